@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from feedtone.classifier.features import FEATURES, per_feature, usable
 from feedtone.functions.measures import is_finite
 from feedtone.operators.ordering import in_blocks, running_sums
+from feedtone.sources.tables import local_table
 from feedtone.storage.scratch import checkpoint
 
 # Estimated bin edges are off by at most one part in this many of the rows.
@@ -23,7 +24,10 @@ def feature_profile(rows: DataFrame) -> DataFrame:
         return F.zeroifnull(F.sum(F.when(condition, n_rows)))
 
     counts = per_feature(rows).groupBy("feature", value).count()
-    return counts.groupBy("feature").agg(
+    # Naming the features once more gives each its row even if the table is empty.
+    names = local_table(rows.sparkSession, zip(FEATURES), "feature string")
+    by_feature = counts.unionByName(names, allowMissingColumns=True).groupBy("feature")
+    return by_feature.agg(
         rows_where(value.isNull()).alias("n_null"),
         rows_where(~is_finite(value)).alias("n_not_finite"),
         rows_where(is_finite(value)).alias("n_values"),

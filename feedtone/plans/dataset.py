@@ -10,6 +10,7 @@ from feedtone.operators import scoring
 from feedtone.operators.tracking import track
 from feedtone.operators.word_lists import StopList, WordList, WordLists
 from feedtone.sources.tables import read_table, spread, stream_table
+from feedtone.sources.word_files import write_word_file
 
 WORD_LIST_NAMES = ("stop_words", "positive_words", "negative_words")
 
@@ -35,6 +36,13 @@ class Dataset:
     def lists(self) -> WordLists:
         return WordLists.from_tables(*map(self.table, WORD_LIST_NAMES))
 
+    def export_lists(self, folder: str) -> list[str]:
+        """Write the three word lists as the text files that the jobs take, and return the paths."""
+        paths = [f"{folder}/{name}" for name in WORD_LIST_NAMES]
+        for name, path in zip(WORD_LIST_NAMES, paths):
+            write_word_file(self.table(name), path)
+        return paths
+
     @cached_property
     def stop_list(self) -> StopList:
         return StopList(WordList.of(self.table("stop_words")))

@@ -6,14 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedtone.jobs import list_growth
 from feedtone.operators import scoring
+from feedtone.operators.word_lists import WordLists
 from feedtone.plans.dataset import Dataset
 from feedtone.reports import lexicon
 from feedtone.storage.scratch import scratch_path
 
 
 def load_word_lists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The size of each list, its repeated entries, and those that can never score."""
-    return lexicon.list_audit(Dataset(spark, data_dir).lists)
+    """Export the lists as text files, load those, and count repeated and useless entries."""
+    paths = Dataset(spark, data_dir).export_lists(scratch_path(spark, "lists"))
+    return lexicon.list_audit(WordLists.from_files(spark, *paths))
 
 
 def lexicon_word_usage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -84,3 +84,21 @@ def stream_topic(
     if KafkaTopic.is_address(address):
         return KafkaTopic.parse(address).stream(spark)
     return stream_table(spark, "topic_records", address, max_files_per_batch)
+
+
+def stream_json_messages(
+    spark: SparkSession, address: str, max_files_per_batch: int | None = None
+) -> DataFrame:
+    """Follow the JSON messages of a Kafka topic or of a folder of Parquet files."""
+    if KafkaTopic.is_address(address):
+        return json_messages_of(KafkaTopic.parse(address).stream(spark))
+    return stream_table(spark, "json_records", address, max_files_per_batch)
+
+
+def json_messages_of(records: DataFrame) -> DataFrame:
+    """Topic records as JSON messages, whose id joins the partition (top 16 bits) and the offset."""
+    return records.select(
+        (F.shiftleft("topic_partition", 48) + F.col("record_offset")).alias("message_id"),
+        F.col("published_at").alias("received_at"),
+        F.col("record_value").alias("payload"),
+    )
