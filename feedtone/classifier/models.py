@@ -50,7 +50,10 @@ def predict(
     model: PipelineModel, rows: DataFrame, *also: Column, into: str = "predicted_label"
 ) -> DataFrame:
     """Add the predicted label, and ``also``, which may use the model's other output columns."""
-    return model.transform(rows).select(*rows.columns, *also, F.col("predicted_label").alias(into))
+    # Categories are looked up as text. Adding zero turns -0.0 into the 0.0 that it equals.
+    doubles = {name: F.col(name) + 0.0 for name, kind in rows.dtypes if kind == "double"}
+    outputs = model.transform(rows.withColumns(doubles))
+    return outputs.select(*rows.columns, *also, F.col("predicted_label").alias(into))
 
 
 def save_model(spark: SparkSession, model: PipelineModel, path: str) -> None:
