@@ -18,8 +18,9 @@ from feedtone.operators.word_lists import WordList, WordLists
 from feedtone.plans import catalogue
 from feedtone.reports.lexicon import list_audit
 from feedtone.session import build_session
-from feedtone.sources.tables import read_table, spread, stream_table
+from feedtone.sources.tables import read_table, read_texts, stream_table
 from feedtone.sources.topics import KafkaTopic, stream_json_messages, stream_topic
+from feedtone.storage.scratch import scratch_scope
 from feedtone.streaming import live_tables, scorers
 from feedtone.streaming.ingest import Ingest
 from feedtone.streaming.job import INTERVAL_MS, StreamJob
@@ -99,7 +100,7 @@ def _topic(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _stored_feed(spark: SparkSession, args: Namespace) -> DataFrame:
-    return spread(read_table(spark, "feed_posts", args.source))
+    return read_texts(spark, "feed_posts", args.source)
 
 
 def _run(job: StreamJob, stream: DataFrame, args: Namespace) -> None:
@@ -144,7 +145,7 @@ def score_json(spark: SparkSession, args: Namespace) -> None:
 @_command("training-csv", RECORDS, OUTPUT, *LISTS)
 def training_csv(spark: SparkSession, args: Namespace) -> None:
     """Score stored topic records into the CSV files that the classifier trains on."""
-    records = spread(read_table(spark, "topic_records", args.source))
+    records = read_texts(spark, "topic_records", args.source)
     training.build_training_csv(records, _lists(spark, args), args.output)
 
 
@@ -222,10 +223,10 @@ def apply_deletions(spark: SparkSession, args: Namespace) -> None:
     PostStore(spark, args.table).apply_deletions(read_table(spark, "feed_notices", args.notices))
 
 
-@_command("rescore", TABLE, *LISTS)
+@_command("rescore", FEED, TABLE, *LISTS)
 def rescore(spark: SparkSession, args: Namespace) -> None:
-    """Update the table of labelled posts after the lexicons have changed."""
-    changed = PostStore(spark, args.table).rescore(_lists(spark, args))
+    """Update the table of labelled posts after the word lists have changed."""
+    changed = PostStore(spark, args.table).rescore(_stored_feed(spark, args), _lists(spark, args))
     changed.groupBy("old_label", "new_label").count().show()
 
 
@@ -284,6 +285,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     parser = build_parser()
     args = parser.parse_args(argv)
     try:
-        args.run(spark or build_session(f"feedtone {args.command}", args.master), args)
+        with scratch_scope():
+            args.run(spark or build_session(f"feedtone {args.command}", args.master), args)
     except (FileExistsError, FileNotFoundError) as error:
         parser.exit(1, f"feedtone {args.command}: {error}\n")

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+from functools import reduce
+from operator import or_
 from string import ascii_letters, ascii_lowercase, digits
 
 from pyspark.sql import Column
@@ -10,11 +13,12 @@ from pyspark.sql import functions as F
 # Character codes 9 to 13. They survive cleaning but, unlike the blank, do not separate tokens.
 BREAKS = "\t\n\x0b\f\r"
 WHITE_SPACE = " " + BREAKS
+TERM_CHARACTERS = f"{ascii_letters}{digits}_"
 
 # Classes are spelled out letter by letter: Java compiles those into a single bit table, whereas
 # a class of several ranges measured up to five times slower with all cores busy.
 LETTERS_PATTERN = f"[{ascii_letters}]+"
-TERM_PATTERN = f"[{ascii_letters}{digits}_]+"
+TERM_PATTERN = f"[{TERM_CHARACTERS}]+"
 _DROPPED_PATTERN = f"[^{ascii_letters}{WHITE_SPACE}]+"
 _RUN_PATTERN = f"[{ascii_lowercase}]+|[{WHITE_SPACE}]+"
 
@@ -37,14 +41,9 @@ def runs(cleaned: Column | str) -> Column:
     return F.regexp_extract_all(cleaned, F.lit(_RUN_PATTERN), 0)
 
 
-def count_words(text: Column | str) -> Column:
-    """The number of maximal runs of ASCII letters."""
-    return F.regexp_count(text, F.lit(LETTERS_PATTERN))
-
-
 def has_breaks(text: Column | str) -> Column:
     """Whether the text holds white space other than blanks."""
-    return F.rlike(text, F.lit(f"[{BREAKS}]"))
+    return reduce(or_, (F.contains(text, F.lit(character)) for character in BREAKS))
 
 
 def tokens(text: Column | str) -> Column:
@@ -69,6 +68,18 @@ def terms(text: Column | str) -> Column:
     return F.transform(F.regexp_extract_all(text, F.lit(TERM_PATTERN), 0), F.lower)
 
 
+def terms_among(text: Column, wanted: Collection[str]) -> Column:
+    """Those of the text's ``terms`` that are in ``wanted``, in half the time of filtering them.
+
+    The pattern passes over every term whose first characters fit none of the wanted ones.
+    """
+    places = ("".join(sorted(set(characters))) for characters in zip(*wanted))
+    opening = "".join(f"[{characters}{characters.upper()}]" for characters in places)
+    pattern = f"[^{TERM_CHARACTERS}]({opening}[{TERM_CHARACTERS}]*)"
+    likely = F.regexp_extract_all(F.concat(F.lit(" "), text), F.lit(pattern), 1)
+    return F.filter(F.transform(likely, F.lower), lambda term: term.isin(sorted(wanted)))
+
+
 def hashtags_in(text: Column | str) -> Column:
     """The terms that follow a ``#`` anywhere in the text, left to right, in their own case."""
     return F.regexp_extract_all(text, F.lit(f"#({TERM_PATTERN})"), 1)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from feedtone.functions.measures import mean_ratios
 from feedtone.operators.deliveries import RECORD_POSITION
-from feedtone.operators.scoring import score_records
+from feedtone.operators.scoring import records_as_posts
 from feedtone.operators.word_lists import WordLists
 from feedtone.sources.scored_text import SCORED_SCHEMA
 from feedtone.storage.folders import Folder
@@ -48,7 +48,7 @@ class ScoredTopic:
         """Replace each day in the range that has records, and leave all other days as they are."""
         chosen = on_days(records, "published_at", first_day, last_day)
         once = chosen.select(*RECORD_POSITION, "published_at", "record_value").distinct()
-        self.table.replace(score_records(once, lists))
+        self.table.replace(records_as_posts(once, lists))
 
     def summary(self) -> DataFrame:
         """The stored records and their mean shares for each day and label."""

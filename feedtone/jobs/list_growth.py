@@ -4,17 +4,19 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedtone.functions.measures import NEGATIVE, POSITIVE, label_of, n_posts
+from feedtone.functions.measures import NEGATIVE, POSITIVE, label_of, sums
 from feedtone.functions.text import is_word
-from feedtone.operators.scoring import label_tokens, score, with_text
+from feedtone.operators.scoring import score, score_tokens, with_text
 from feedtone.operators.word_lists import WordList, WordLists
 from feedtone.reports.lexicon import lexicon_lines
 from feedtone.sources.word_files import write_word_file
 from feedtone.storage.scratch import materialize
 
+_SIDES = (POSITIVE, NEGATIVE)
+
 
 def grow_lexicons(
     posts: DataFrame, lists: WordLists, passes: int = 3, min_posts: int = 5, min_percent: int = 90
@@ -23,48 +25,60 @@ def grow_lexicons(
 
     A post leans to the lexicon that holds more of its tokens. An unlisted word joins one if it is
     in ``min_posts`` leaning posts and ``min_percent`` of them lean that way; from the next pass on
-    it makes posts lean itself. Texts are scored once: later passes only count the added words.
+    it makes posts lean itself.
+
+    Texts are scored once. Later passes look only for the added words, and correct the votes of
+    just those posts whose leaning has changed.
     """
-    margin = F.col("pos_hits") - F.col("neg_hits")
-    words = F.array_remove("tokens", "").alias("tokens")
-    base = materialize(score(with_text(posts), lists).select(words, margin.alias("margin")))
+    if passes < 1:
+        raise ValueError("at least one pass is needed")
+    margin = (F.col("pos_hits") - F.col("neg_hits")).alias("margin")
+    stored = materialize(score(with_text(posts), lists).select("cleaned_text", margin))
+    texts = stored.select(F.split("cleaned_text", " ").alias("tokens"), "margin")
 
-    leaning, listed, found = base, lexicon_lines(lists).select("word"), []
+    ballots, found = _ballots(texts, F.lit(0), F.col("margin")), []
+    listed = lexicon_lines(lists).select("word")
     for pass_no in range(1, passes + 1):
-        new = materialize(_candidates(leaning, listed, pass_no, min_posts, min_percent))
-        found.append(new)
-        added = reduce(DataFrame.union, found)
-        if pass_no == passes or new.isEmpty():
-            return added
-        sides = WordList.load(*(added.where(F.col("side") == name) for name in (POSITIVE, NEGATIVE)))
-        added_hits = label_tokens(base, WordLists(lists.stop, *sides))
-        leaning = added_hits.withColumn("margin", F.col("margin") + margin)
+        votes = materialize(ballots.groupBy("word").agg(*sums(*_SIDES)))
+        clear = _clear_words(votes, min_posts, min_percent).join(listed, "word", "anti")
+        new = lists.stop.drop_from(clear).select(
+            "word", "side", F.lit(pass_no).alias("round_no"), "n_posts", "n_agreeing"
+        )
+        found.append(new := materialize(new))
+        if pass_no == passes:
+            break
+        added = WordList.load(*(new.where(F.col("side") == side) for side in _SIDES))
+        texts = score_tokens(texts, WordLists(lists.stop, *added)).select(
+            "tokens", F.col("margin").alias("before"), (F.col("margin") + margin).alias("margin")
+        )
+        ballots = votes.union(_ballots(texts, F.col("before"), F.col("margin")))
         listed = listed.union(new.select("word"))
-    raise ValueError("at least one pass is needed")
+    return reduce(DataFrame.union, found)
 
 
 def write_grown_lexicons(lists: WordLists, added: DataFrame, folder: str) -> None:
     """Write the old lines and the added words as ``positive_words`` and ``negative_words``."""
     lines = lexicon_lines(lists).union(added.select("side", "word"))
-    for side in (POSITIVE, NEGATIVE):
+    for side in _SIDES:
         write_word_file(lines.where(F.col("side") == side), f"{folder}/{side}_words")
 
 
-def _candidates(
-    posts: DataFrame, listed: DataFrame, pass_no: int, min_posts: int, min_percent: int
-) -> DataFrame:
-    margin, n_leaning, n_positive = F.col("margin"), F.col("n_posts"), F.col("n_positive")
-    words = F.explode(F.when(margin != 0, F.array_distinct("tokens"))).alias("word")
-    by_word = posts.select(words, margin).groupBy("word")
-    votes = by_word.agg(n_posts(), F.count_if(margin > 0).alias("n_positive"))
-    n_agreeing = F.greatest(n_positive, n_leaning - n_positive)
-    is_clear = (n_leaning >= min_posts) & (n_agreeing * 100 >= n_leaning * min_percent)
-    # Inside ``when``, the pattern is tested on the few clear words rather than on every token.
-    unlisted = votes.where(F.when(is_clear, is_word("word"))).join(listed, "word", "anti")
-    return unlisted.select(
+def _ballots(texts: DataFrame, before: Column, after: Column) -> DataFrame:
+    """What a post adds to or takes from each side's votes for its words as its margin moves."""
+    words = F.when(F.signum(before) != F.signum(after), F.array_distinct("tokens"))
+    return texts.select(
+        F.explode(words).alias("word"),
+        ((after > 0).cast("bigint") - (before > 0).cast("bigint")).alias(POSITIVE),
+        ((after < 0).cast("bigint") - (before < 0).cast("bigint")).alias(NEGATIVE),
+    )
+
+
+def _clear_words(votes: DataFrame, min_posts: int, min_percent: int) -> DataFrame:
+    n_posts, n_agreeing = F.col(POSITIVE) + F.col(NEGATIVE), F.greatest(*_SIDES)
+    is_clear = (n_posts >= min_posts) & (n_agreeing * 100 >= n_posts * min_percent)
+    return votes.where(is_clear & is_word("word")).select(
         "word",
-        label_of(n_agreeing == n_positive).alias("side"),
-        F.lit(pass_no).alias("round_no"),
-        "n_posts",
+        label_of(n_agreeing == F.col(POSITIVE)).alias("side"),
+        n_posts.alias("n_posts"),
         n_agreeing.alias("n_agreeing"),
     )

@@ -5,18 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedtone.functions.text import tokens
 from feedtone.operators.deliveries import latest_deliveries
-from feedtone.operators.scoring import label_tokens, score
+from feedtone.operators.scoring import score
 from feedtone.operators.word_lists import WordList, WordLists
 from feedtone.storage.folders import Folder
 from feedtone.storage.partitioned import BY_POST_ID, PartitionedTable
 from feedtone.storage.scratch import materialize
 
 _SCHEMA = (
-    "post_id bigint, user_id bigint, created_at timestamp_ntz, filtered_text string, "
+    "post_id bigint, user_id bigint, created_at timestamp_ntz, received_at timestamp_ntz, "
     "pos_hits int, neg_hits int, label string"
 )
+_DELIVERY = ["post_id", "received_at"]
+_SCORES = ["pos_hits", "neg_hits", "label"]
 
 
 def without_hyphens(lists: WordLists) -> WordLists:
@@ -27,7 +28,10 @@ def without_hyphens(lists: WordLists) -> WordLists:
 
 
 class PostStore:
-    """One row per post. Every change rewrites only the partitions that hold a changed post."""
+    """One row per post, without its text.
+
+    A change rewrites only the partitions that hold a changed post, and may be made twice.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.table = PartitionedTable(Folder(spark, path), _SCHEMA, BY_POST_ID)
@@ -37,6 +41,8 @@ class PostStore:
         self.table.create(latest_deliveries(score(deliveries, lists), self.table.columns[1:]))
 
     def read(self) -> DataFrame:
+        if not self.table.root.exists():
+            raise FileNotFoundError(f"table of posts not found: {self.table.root.path}")
         return self.table.read().select(self.table.columns)
 
     def apply_deletions(self, notices: DataFrame) -> None:
@@ -46,17 +52,17 @@ class PostStore:
         affected = self.table.partitions_of(self.read().join(deleted, "post_id", "semi"))
         self.table.rewrite(affected, lambda posts: posts.join(deleted, "post_id", "anti"))
 
-    def rescore(self, lists: WordLists) -> DataFrame:
-        """Count the hits of the stored texts with new lexicons; the stop list is not applied again.
+    def rescore(self, deliveries: DataFrame, lists: WordLists) -> DataFrame:
+        """Score the deliveries with changed word lists, and update the posts stored from them.
 
-        Returns the posts whose hits changed, with their labels before and after.
+        Returns the posts whose scores changed, with their labels before and after.
         """
         self.table.recover()
-        scores = ("pos_hits", "neg_hits", "label")
-        stored = self.read().withColumnsRenamed({name: f"old_{name}" for name in scores})
-        again = label_tokens(stored.withColumn("tokens", tokens("filtered_text")), lists)
-        differs = F.expr("pos_hits != old_pos_hits OR neg_hits != old_neg_hits")
-        changed = materialize(again.where(differs).select(*self.table.columns, "old_label"))
+        stored = self.read().withColumnsRenamed({name: f"old_{name}" for name in _SCORES})
+        again = score(deliveries, lists).select(*_DELIVERY, *_SCORES).distinct()
+        differs = F.struct(*_SCORES) != F.struct(*(f"old_{name}" for name in _SCORES))
+        both = stored.join(again, _DELIVERY)
+        changed = materialize(both.where(differs).select(*self.table.columns, "old_label"))
 
         def update(posts: DataFrame) -> DataFrame:
             return posts.join(changed, "post_id", "anti").union(changed.drop("old_label"))

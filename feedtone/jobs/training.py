@@ -10,7 +10,7 @@ from feedtone.classifier.features import FEATURES, SEED, TEST, TRAIN, side, with
 from feedtone.classifier.inspection import rule_lines
 from feedtone.classifier.models import predict, save_and_reload
 from feedtone.classifier.trees import categories_of, tally, train_categorical_tree
-from feedtone.operators.scoring import score_records
+from feedtone.operators.scoring import records_as_posts
 from feedtone.operators.word_lists import WordList, WordLists
 from feedtone.sources.training_csv import parse_training_files, write_training_csv
 from feedtone.storage.folders import Folder
@@ -22,7 +22,7 @@ MODEL_NAME = "decision_tree"
 
 def build_training_csv(records: DataFrame, lists: WordLists, path: str) -> None:
     """Score the topic records and write them as the seven-column training CSV."""
-    write_training_csv(with_features(score_records(records, lists)), path)
+    write_training_csv(with_features(records_as_posts(records, lists)), path)
 
 
 def train_from_csv(
@@ -67,7 +67,7 @@ def feed_to_classifier(
     spark, csv_path = feed.sparkSession, f"{output}/training_csv"
     records = Ingest(spark, f"{output}/topic", keywords).catch_up(feed)
 
-    rows = with_features(score_records(records, lists))
+    rows = with_features(records_as_posts(records, lists))
     write_training_csv(rows.withColumn("id", F.col("record_offset")), csv_path)
 
     lines = parse_training_files(spark, csv_path).withColumn("line_id", F.col("id"))

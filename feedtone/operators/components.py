@@ -10,38 +10,45 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedtone.operators.joins import fits_broadcast, join_lookup
+from feedtone.operators.joins import join_lookup
 from feedtone.storage.scratch import materialize
 
 
-def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """Add ``component`` to the one-column ``nodes``: some node that all connected ones share.
+def connected_components(links: DataFrame, small: bool) -> DataFrame:
+    """Each ``node`` that has a link, and its ``component``: a node that all connected ones share.
 
-    ``links`` has two columns of different nodes. In every step each node takes the name of the
-    neighbour (or itself) with the smallest hash, and links within one name vanish. The graph is
-    expected to shrink by at least a quarter each time, so even a long chain needs few steps.
+    ``links`` has two columns of different whole numbers. ``small`` is what ``fits_broadcast`` says
+    about a table with a row for each node.
+
+    In every step each node takes the name of the neighbour (or itself) with the smallest hash, and
+    links within one name vanish. The graph is expected to shrink by at least a quarter each time,
+    so even a long chain needs few steps.
     """
-    named = nodes.withColumn("component", F.col(nodes.columns[0]))
-    links = materialize(links.toDF("a", "b"))
+    links, renamings = materialize(links.toDF("a", "b")), []
     for step in count():
-        if links.isEmpty():
-            return named
-        names = materialize(_new_names(links, step))
-        small = fits_broadcast(names)
-        named = _rename(named, "component", names, small)
+        names = _new_names(links, step)
+        renamings.append(names)
         renamed = _rename(_rename(links, "a", names, small), "b", names, small)
-        between = renamed.where(F.col("a") != F.col("b"))
         ends = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
-        links = materialize(between.select(*ends).distinct())
+        links = materialize(renamed.where(F.col("a") != F.col("b")).select(*ends).distinct())
+        if links.isEmpty():
+            break
+
+    # Later renamings are smaller, so they are chained from the last to the first.
+    final = renamings.pop()
+    for names in reversed(renamings):
+        final = _rename(names, "component", final, small)
+    return final
 
 
 def _new_names(links: DataFrame, step: int) -> DataFrame:
-    ranked = [
-        F.struct(F.xxhash64(F.lit(step), end).alias("rank"), F.col(end).alias("name"))
-        for end in ("a", "b")
-    ]
-    offers = links.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ranked).alias("best"))
-    return offers.groupBy("node").agg(F.min("best")["name"].alias("new_name"))
+    rank_a, rank_b = (F.xxhash64(F.lit(step), end) for end in ("a", "b"))
+    offers = links.select(
+        F.explode(F.array("a", "b")).alias("node"),
+        F.when(rank_a < rank_b, F.col("a")).otherwise(F.col("b")).alias("name"),
+        F.least(rank_a, rank_b).alias("rank"),
+    )
+    return offers.groupBy("node").agg(F.min_by("name", "rank").alias("component"))
 
 
 def _rename(rows: DataFrame, column: str, names: DataFrame, small: bool) -> DataFrame:

@@ -7,6 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedtone.functions.measures import POSITIVE, label_of
+
+# Records in the same position are copies of each other.
 RECORD_POSITION = ["topic_partition", "record_offset"]
 
 
@@ -15,10 +18,11 @@ def latest_deliveries(posts: DataFrame, columns: Sequence[str], *also: Column) -
 
     Score first and pass only the scores, and no text is shuffled.
     """
-    latest = [F.max_by(name, "received_at").alias(name) for name in columns]
-    return posts.groupBy("post_id").agg(*also, *latest)
 
+    def latest(name: str) -> Column:
+        if name == "label":
+            # Spark aggregates truth values by hash, but strings only by sorting.
+            return label_of(F.max_by(F.col(name) == POSITIVE, "received_at"))
+        return F.max_by(name, "received_at")
 
-def distinct_records(records: DataFrame) -> DataFrame:
-    """Each position in the topic once; records in the same position are copies."""
-    return records.dropDuplicates(RECORD_POSITION)
+    return posts.groupBy("post_id").agg(*also, *(latest(name).alias(name) for name in columns))

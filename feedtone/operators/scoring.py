@@ -2,8 +2,18 @@
 
 A text is ``positive`` if it has tokens and at least as many positive as negative hits, and
 ``negative`` otherwise. So a text without any hit is positive, and one of which only blanks remain
-is negative. Every step only adds columns, all of them null where the text is null; with inlined
-word lists the steps are plain projections that also apply to streaming DataFrames.
+is negative.
+
+The scores of a text are these columns, all of them null where the text is null:
+
+- ``n_tokens``: its tokens after the stop words are gone;
+- ``pos_words``, ``neg_words``: the tokens that are in either lexicon, in order;
+- ``pos_hits``, ``neg_hits``: how many those are;
+- ``ratio_pos``, ``ratio_neg``: their shares of all tokens, null without tokens;
+- ``label``.
+
+With inlined word lists every step is a plain projection: it needs no shuffle, applies to streaming
+DataFrames as well, and Spark computes only the columns that are used.
 """
 
 from __future__ import annotations
@@ -22,85 +32,69 @@ def with_text(rows: DataFrame, column: str = "text") -> DataFrame:
 
 
 def remove_stop_words(rows: DataFrame, stop: StopList, column: str = "text") -> DataFrame:
-    """Add ``cleaned_text``, ``filtered_text`` and the ``tokens`` of the latter.
+    """Add ``cleaned_text``, ``filtered_text``, the ``tokens`` of the latter, and ``n_removed``.
 
     The white space around a deleted word stays, so the word leaves an empty token behind.
     """
     rows = rows.withColumn("cleaned_text", clean_text(column))
-    rows, is_stop = stop.prepare_test(rows, runs("cleaned_text"))
     # In most texts only blanks separate the words, and those split much faster than a pattern.
-    by_runs = f"concat_ws('', filter(_runs, word -> NOT {is_stop}))"
-    by_blanks = (
-        f"concat_ws(' ', transform(split(cleaned_text, ' '), word -> if({is_stop}, '', word)))"
-    )
-    filtered = F.expr(
-        f"CASE WHEN _runs IS NOT NULL THEN {by_runs} "
-        f"WHEN cleaned_text IS NOT NULL THEN {by_blanks} END"
-    )
-    return (
-        rows.withColumn("_runs", F.when(has_breaks("cleaned_text"), runs("cleaned_text")))
-        .withColumn("filtered_text", filtered)
-        .withColumn("tokens", tokens("filtered_text"))
-        .drop("_runs", "_listed")
+    rows = rows.withColumn("_glue", F.when(has_breaks("cleaned_text"), "").otherwise(" "))
+    parts = F.when(F.col("_glue") == "", runs("cleaned_text"))
+    rows = rows.withColumn("_parts", parts.otherwise(F.split("cleaned_text", " ")))
+
+    rows, is_stop = stop.prepare_test(rows, "_parts")
+    rows = rows.withColumn("_kept", F.expr(f"transform(_parts, word -> if({is_stop}, '', word))"))
+    n_before, n_after = (F.array_size(F.array_remove(name, "")) for name in ("_parts", "_kept"))
+    rows = rows.withColumns(
+        {"filtered_text": F.expr("array_join(_kept, _glue)"), "n_removed": n_before - n_after}
     )
+    rows = rows.drop("_glue", "_parts", "_kept", "_listed")
+    return rows.withColumn("tokens", tokens("filtered_text"))
 
 
-def label_tokens(rows: DataFrame, lists: WordLists) -> DataFrame:
-    """From ``tokens`` add ``pos_words``, ``neg_words``, ``pos_hits``, ``neg_hits`` and ``label``."""
+def score_tokens(rows: DataFrame, lists: WordLists) -> DataFrame:
+    """Add the scores of the array ``tokens``, to which the stop list is not applied."""
     rows = lists.positive.pick(rows, "tokens", "pos_words")
     rows = lists.negative.pick(rows, "tokens", "neg_words")
-    return _decide(rows, F.array_size("tokens") > 0)
+    return _decide(rows.withColumn("n_tokens", F.array_size("tokens")), F.col("n_tokens") > 0)
 
 
-def score_tokens(rows: DataFrame, lists: WordLists) -> DataFrame:
-    """Like ``label_tokens``, plus ``n_tokens`` and the shares ``ratio_pos`` and ``ratio_neg``."""
-    n_tokens = F.array_size("tokens")
-    return label_tokens(rows, lists).withColumns(
-        {
-            "n_tokens": n_tokens,
-            "ratio_pos": F.try_divide("pos_hits", n_tokens),
-            "ratio_neg": F.try_divide("neg_hits", n_tokens),
-        }
-    )
-
-
-def score(rows: DataFrame, lists: WordLists, column: str = "text") -> DataFrame:
-    """Add the columns of ``remove_stop_words`` and of ``score_tokens``."""
+def filter_and_score(rows: DataFrame, lists: WordLists, column: str = "text") -> DataFrame:
+    """Add the columns of ``remove_stop_words`` and the scores."""
     return score_tokens(remove_stop_words(rows, lists.stop, column), lists)
 
 
-def label(rows: DataFrame, lists: WordLists, column: str = "text") -> DataFrame:
-    """Add ``cleaned_text`` and the columns of ``label_tokens``, faster than ``score`` does.
+def score(rows: DataFrame, lists: WordLists, column: str = "text") -> DataFrame:
+    """Add ``cleaned_text`` and the scores, without the cost of building the filtered text.
 
     Deleting stop words from every text gives the same hits as deleting them once from the
-    lexicons, so the filtered text is never built.
+    lexicons, and it lowers the number of tokens only where they end the text.
     """
     if not lists.are_inlined_words:
-        filtered = remove_stop_words(rows, lists.stop, column)
-        return label_tokens(filtered, lists).drop("filtered_text", "tokens")
+        return filter_and_score(rows, lists, column).drop("filtered_text", "tokens", "n_removed")
 
     rows = rows.withColumn("cleaned_text", clean_text(column))
-    rows = rows.withColumn("_pieces", F.split("cleaned_text", " "))
-    rows, is_stop = lists.stop.prepare_test(rows, "_pieces")
+    rows = rows.withColumn("_parts", F.split("cleaned_text", " "))
+    rows, is_stop = lists.stop.prepare_test(rows, "_parts")
     hits = {
-        name: F.expr(f"filter(_pieces, word -> {one_of(lists.stop.survivors(lexicon.tokens))})")
+        name: F.expr(f"filter(_parts, word -> {one_of(lists.stop.survivors(lexicon.tokens))})")
         for name, lexicon in (("pos_words", lists.positive), ("neg_words", lists.negative))
     }
-    has_tokens = F.expr(
-        f"array_size(_pieces) = 1 OR exists(_pieces, word -> word != '' AND NOT {is_stop})"
-    )
-    return _decide(rows.withColumns(hits), has_tokens).drop("_pieces")
+    can_end = f"array_size(_parts) = 1 OR (word != '' AND NOT {is_stop})"
+    n_tokens = f"aggregate(reverse(_parts), 0, (n, word) -> if(n > 0 OR {can_end}, n + 1, 0))"
+    rows = rows.withColumns({**hits, "n_tokens": F.expr(n_tokens)})
+    return _decide(rows, F.expr(f"exists(_parts, word -> {can_end})")).drop("_parts")
 
 
 def score_records(records: DataFrame, lists: WordLists) -> DataFrame:
-    """Score the topic records that have a value. ``id`` is its length, ``text`` what remains."""
-    scored = score(with_text(records, "record_value"), lists, "record_value")
-    return scored.withColumns({"id": utf16_length("record_value"), "text": F.col("filtered_text")})
+    """``score`` the topic records that have a value."""
+    return score(with_text(records, "record_value"), lists, "record_value")
 
 
-def label_records(records: DataFrame, lists: WordLists) -> DataFrame:
-    """Label the topic records that have a value."""
-    return label(with_text(records, "record_value"), lists, "record_value")
+def records_as_posts(records: DataFrame, lists: WordLists) -> DataFrame:
+    """Like ``score_records``, with the value's length as ``id`` and what remains as ``text``."""
+    scored = filter_and_score(with_text(records, "record_value"), lists, "record_value")
+    return scored.withColumns({"id": utf16_length("record_value"), "text": F.col("filtered_text")})
 
 
 def _decide(rows: DataFrame, has_tokens: Column) -> DataFrame:
@@ -109,6 +103,8 @@ def _decide(rows: DataFrame, has_tokens: Column) -> DataFrame:
         {
             "pos_hits": pos_hits,
             "neg_hits": neg_hits,
-            "label": label_of(has_tokens & (pos_hits >= neg_hits)),
+            "ratio_pos": F.try_divide(pos_hits, "n_tokens"),
+            "ratio_neg": F.try_divide(neg_hits, "n_tokens"),
+            "label": label_of((pos_hits >= neg_hits) & has_tokens),
         }
     )

@@ -14,11 +14,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedtone.functions.arrays import let
-from feedtone.functions.text import TERM_PATTERN, terms
+from feedtone.functions.text import TERM_PATTERN, terms, terms_among
 from feedtone.operators.joins import join_lookup, with_matches
 from feedtone.operators.word_lists import WordList
 
-# Up to this many keywords are tried one by one inside the row; more are joined on their terms.
+# Up to this many keywords are matched inside the row; more are joined on their terms.
 INLINE_KEYWORDS = 500
 
 
@@ -41,29 +41,31 @@ def per_keyword(tracked: DataFrame) -> DataFrame:
     return tracked.withColumn("keyword", F.explode("keywords"))
 
 
-def _post_terms() -> Column:
-    return terms(F.concat_ws(" ", "text", "hashtags"))
+def _text_and_tags() -> Column:
+    return F.concat_ws(" ", "text", "hashtags")
 
 
 def _match_in_row(keywords: frozenset[str]) -> Column:
-    wanted = [
-        {"keyword": keyword, "terms": [term.lower() for term in found]}
-        for keyword in sorted(keywords)
-        if (found := re.findall(TERM_PATTERN, keyword))
-    ]
-    table = F.from_json(
-        F.lit(json.dumps(wanted)), "array<struct<keyword: string, terms: array<string>>>"
+    """Try only the keywords whose first term the post has."""
+    starting_with: dict[str, list[dict]] = {}
+    for keyword in sorted(keywords):
+        if wanted := [term.lower() for term in re.findall(TERM_PATTERN, keyword)]:
+            for term in wanted:
+                starting_with.setdefault(term, [])
+            starting_with[wanted[0]].append({"keyword": keyword, "terms": wanted})
+    index = F.from_json(
+        F.lit(json.dumps(starting_with)),
+        "map<string, array<struct<keyword: string, terms: array<string>>>>",
     )
-    vocabulary = sorted({term for entry in wanted for term in entry["terms"]})
 
     def matching(present: Column) -> Column:
         def is_complete(entry: Column) -> Column:
             return F.forall(entry["terms"], lambda term: F.array_contains(present, term))
 
-        matched = F.filter(table, is_complete)["keyword"]
-        return F.when(F.array_size(present) > 0, matched).otherwise(F.array())
+        candidates = F.flatten(F.transform(present, lambda term: index[term]))
+        return F.filter(candidates, is_complete)["keyword"]
 
-    return let(F.filter(_post_terms(), lambda term: term.isin(vocabulary)), matching)
+    return let(F.array_distinct(terms_among(_text_and_tags(), starting_with)), matching)
 
 
 def _match_by_join(numbered: DataFrame, keywords: WordList) -> DataFrame:
@@ -73,6 +75,7 @@ def _match_by_join(numbered: DataFrame, keywords: WordList) -> DataFrame:
         F.array_size(own_terms).alias("n_terms"),
         F.explode(own_terms).alias("term"),
     )
-    present = numbered.select("_row", F.explode(F.array_distinct(_post_terms())).alias("term"))
+    post_terms = F.array_distinct(terms(_text_and_tags()))
+    present = numbered.select("_row", F.explode(post_terms).alias("term"))
     counted = join_lookup(present, wanted, "term").groupBy("_row", "match", "n_terms").count()
     return counted.where(F.col("count") == F.col("n_terms"))

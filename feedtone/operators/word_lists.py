@@ -123,6 +123,11 @@ class StopList:
             is_stop += f" OR (octet_length(word) IN ({lengths}) AND word RLIKE r'{pattern}')"
         return rows, f"({is_stop})"
 
+    def drop_from(self, words: DataFrame) -> DataFrame:
+        """The rows whose ``word`` is not a stop word."""
+        rows, is_stop = self.prepare_test(words, F.array("word"))
+        return rows.where(f"NOT {is_stop}").drop("_listed")
+
     def survivors(self, words: frozenset[str]) -> set[str]:
         """Those of ``words`` that this (inlined) list does not delete."""
         dotted = re.compile(self._dotted_pattern)

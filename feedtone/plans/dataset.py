@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from feedtone.operators import scoring
 from feedtone.operators.tracking import track
 from feedtone.operators.word_lists import StopList, WordList, WordLists
-from feedtone.sources.tables import read_table, spread, stream_table
+from feedtone.sources.tables import read_table, read_texts, stream_table
 from feedtone.sources.word_files import write_word_file
 
 WORD_LIST_NAMES = ("stop_words", "positive_words", "negative_words")
@@ -22,15 +22,18 @@ class Dataset:
         self.spark = spark
         self.folder = str(folder).rstrip("/")
 
+    def path(self, name: str) -> str:
+        return f"{self.folder}/{name}.parquet"
+
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, name, f"{self.folder}/{name}.parquet")
+        return read_table(self.spark, name, self.path(name))
 
     def texts(self, name: str) -> DataFrame:
         """A table whose texts are about to be processed, which should keep all cores busy."""
-        return spread(self.table(name))
+        return read_texts(self.spark, name, self.path(name))
 
     def stream(self, name: str) -> DataFrame:
-        return stream_table(self.spark, name, f"{self.folder}/{name}.parquet")
+        return stream_table(self.spark, name, self.path(name))
 
     @cached_property
     def lists(self) -> WordLists:
@@ -55,12 +58,9 @@ class Dataset:
         """Every delivery of a post that has a text."""
         return scoring.with_text(self.texts("feed_posts"))
 
-    def labelled_posts(self) -> DataFrame:
-        return scoring.label(self.posts(), self.lists)
-
     def scored_posts(self) -> DataFrame:
         return scoring.score(self.posts(), self.lists)
 
     def tracked_posts(self) -> DataFrame:
-        """The labelled posts that match any keyword. The others are never scored."""
-        return scoring.label(track(self.posts(), self.keywords), self.lists)
+        """The scored posts that match any keyword. The others are never scored."""
+        return scoring.score(track(self.posts(), self.keywords), self.lists)

@@ -17,17 +17,17 @@ def feed_health_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fanout_label_bias(spark: SparkSession, data_dir: str) -> DataFrame:
     """How publishing once per hashtag, and then pairing scores, shifts the balance of labels."""
-    return feed.fanout_bias(Dataset(spark, data_dir).labelled_posts())
+    return feed.fanout_bias(Dataset(spark, data_dir).scored_posts())
 
 
 def sentiment_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each language's labels rest on lexicon words, and how many are defaults."""
-    return feed.by_language(Dataset(spark, data_dir).labelled_posts())
+    return feed.by_language(Dataset(spark, data_dir).scored_posts())
 
 
 def sentiment_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """An unbroken hourly series of volume and sentiment, with a trailing 24-hour share."""
-    return feed.timeline(Dataset(spark, data_dir).labelled_posts())
+    return feed.timeline(Dataset(spark, data_dir).scored_posts())
 
 
 def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,4 +38,4 @@ def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def author_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """How positive each author is, how often their mood flips, and their longest negative streak."""
     data = Dataset(spark, data_dir)
-    return authors.author_profiles(scoring.label(data.texts("feed_posts"), data.lists))
+    return authors.author_profiles(scoring.score(data.texts("feed_posts"), data.lists))

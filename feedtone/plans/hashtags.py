@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from feedtone.plans.dataset import Dataset
-from feedtone.reports import hashtag_graph, hashtags
+from feedtone.reports import hashtags
+from feedtone.reports.hashtag_graph import HashtagGraph
 
 
 def sentiment_by_hashtag(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -15,29 +16,29 @@ def sentiment_by_hashtag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_hashtags_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's ten most used hashtags, with their sentiment."""
-    return hashtags.daily_top(Dataset(spark, data_dir).labelled_posts())
+    return hashtags.daily_top(Dataset(spark, data_dir).scored_posts())
 
 
 def trending_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hours in which a hashtag runs at over three times its rate of the day before."""
-    return hashtags.trending(Dataset(spark, data_dir).labelled_posts())
+    return hashtags.trending(Dataset(spark, data_dir).scored_posts())
 
 
 def approx_hashtag_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates of how many different authors use each hashtag, and how many do so negatively."""
-    return hashtags.reach(Dataset(spark, data_dir).labelled_posts())
+    return hashtags.reach(Dataset(spark, data_dir).scored_posts())
 
 
 def hashtag_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which hashtags are used together, how closely, and with what sentiment."""
-    return hashtag_graph.pairs(Dataset(spark, data_dir).labelled_posts())
+    return HashtagGraph(Dataset(spark, data_dir).scored_posts()).pairs()
 
 
 def hashtag_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hashtags grouped into themes by chains of close co-use, with each theme's sentiment."""
-    return hashtag_graph.clusters(Dataset(spark, data_dir).labelled_posts())
+    return HashtagGraph(Dataset(spark, data_dir).scored_posts()).clusters()
 
 
 def spread_hashtag_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hashtag's positive share, steadied by blending in that of the tags used with it."""
-    return hashtag_graph.blended_sentiment(Dataset(spark, data_dir).labelled_posts())
+    return HashtagGraph(Dataset(spark, data_dir).scored_posts()).blended_sentiment()

@@ -9,7 +9,7 @@ from feedtone.classifier import experiments, inspection, trees, validation
 from feedtone.classifier.features import with_features
 from feedtone.classifier.models import save_and_reload
 from feedtone.jobs import training
-from feedtone.operators.scoring import score_records
+from feedtone.operators.scoring import records_as_posts
 from feedtone.plans.dataset import Dataset
 from feedtone.sources.training_csv import parse_training_lines
 from feedtone.storage.scratch import scratch_path
@@ -61,7 +61,7 @@ def tree_depth_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame
 def daily_retrain_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accuracy on each day's topic records of a tree trained on all earlier days."""
     data = Dataset(spark, data_dir)
-    rows = with_features(score_records(data.texts("topic_records"), data.lists))
+    rows = with_features(records_as_posts(data.texts("topic_records"), data.lists))
     return validation.daily_backtest(rows.withColumn("day", F.col("published_at").cast("date")))
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedtone.functions.text import clean_text, count_words, utf16_length
+from feedtone.functions.text import clean_text, utf16_length
 from feedtone.jobs.post_store import PostStore, without_hyphens
 from feedtone.operators import json_posts, publishing, scoring, tracking
 from feedtone.plans.dataset import Dataset
@@ -53,14 +53,14 @@ def remove_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cleaned text without its stop words, and how many those were."""
     data = Dataset(spark, data_dir)
     filtered = scoring.remove_stop_words(data.posts(), data.stop_list)
-    n_removed = (count_words("cleaned_text") - count_words("filtered_text")).alias("n_removed")
-    return filtered.select("post_id", F.col("filtered_text").alias("text"), n_removed)
+    return filtered.select("post_id", F.col("filtered_text").alias("text"), "n_removed")
 
 
 def score_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each post's filtered text, tokens, lexicon hits, shares and label."""
     scores = ["n_tokens", "pos_hits", "neg_hits", "ratio_pos", "ratio_neg", "label"]
-    scored = Dataset(spark, data_dir).scored_posts()
+    data = Dataset(spark, data_dir)
+    scored = scoring.filter_and_score(data.posts(), data.lists)
     return scored.select("post_id", F.col("filtered_text").alias("text"), *scores)
 
 
@@ -78,4 +78,4 @@ def rescore_with_repaired_lists(spark: SparkSession, data_dir: str) -> DataFrame
     data = Dataset(spark, data_dir)
     store = PostStore(spark, scratch_path(spark, "posts"))
     store.create(data.texts("feed_posts"), data.lists)
-    return store.rescore(without_hyphens(data.lists))
+    return store.rescore(data.texts("feed_posts"), without_hyphens(data.lists))

@@ -21,7 +21,7 @@ def load_word_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 def lexicon_word_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often every lexicon entry scores, and how many labels hang on it."""
     data = Dataset(spark, data_dir)
-    return lexicon.word_usage(data.labelled_posts(), data.lists)
+    return lexicon.word_usage(data.scored_posts(), data.lists)
 
 
 def unlisted_word_polarity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +33,7 @@ def unlisted_word_polarity(spark: SparkSession, data_dir: str) -> DataFrame:
 def stop_list_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labels and lexicon hits that change because stop words are deleted before scoring."""
     data = Dataset(spark, data_dir)
-    return lexicon.stop_list_impact(data.labelled_posts(), data.lists)
+    return lexicon.stop_list_impact(data.scored_posts(), data.lists)
 
 
 def approx_frequent_words(spark: SparkSession, data_dir: str) -> DataFrame:

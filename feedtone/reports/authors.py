@@ -10,14 +10,14 @@ from feedtone.operators.deliveries import latest_deliveries
 from feedtone.operators.ordering import in_blocks
 
 
-def author_profiles(labelled_deliveries: DataFrame) -> DataFrame:
+def author_profiles(scored_deliveries: DataFrame) -> DataFrame:
     """Per author: posts, positive posts, changes of label, longest negative streak, last label.
 
     A post counts once, as last delivered, and not at all if it then has no label. One author may
     have written a large share of all posts, so posts are cut into blocks of even size; each block
     summarises its stretch of an author's posts, and the summaries are chained in order.
     """
-    deliveries = labelled_deliveries.withColumn("is_positive", F.col("label") == POSITIVE)
+    deliveries = scored_deliveries.withColumn("is_positive", F.col("label") == POSITIVE)
     posts = latest_deliveries(deliveries, ["user_id", "created_at", "is_positive"])
     blocks = in_blocks(posts.dropna(subset="is_positive"), "user_id", "created_at", "post_id")
 

@@ -1,6 +1,6 @@
 """The feed as a whole: its health, and its sentiment by hour, day and language.
 
-``labelled`` and ``scored`` stand for posts with a text after ``scoring.label`` or ``scoring.score``.
+``scored`` stands for posts with a text after ``scoring.score``.
 """
 
 from __future__ import annotations
@@ -42,10 +42,10 @@ def hourly_health(
     return hours.withColumn("coverage", F.try_divide("n_posts", n_written))
 
 
-def fanout_bias(labelled: DataFrame) -> DataFrame:
+def fanout_bias(scored: DataFrame) -> DataFrame:
     """Each label's weight among posts, among records (k per post) and among pairs (k * k)."""
     n_tags = F.zeroifnull(F.array_size("hashtags")).cast("bigint")
-    counts = labelled.groupBy("label").agg(
+    counts = scored.groupBy("label").agg(
         n_posts(), F.sum(n_tags).alias("n_records"), F.sum(n_tags * n_tags).alias("n_pairs")
     )
     both_labels = Window.partitionBy()
@@ -57,13 +57,13 @@ def fanout_bias(labelled: DataFrame) -> DataFrame:
     )
 
 
-def by_language(labelled: DataFrame) -> DataFrame:
+def by_language(scored: DataFrame) -> DataFrame:
     """Per language: how many labels rest on lexicon hits, and how many are only defaults."""
     pos_hits, neg_hits = F.col("pos_hits"), F.col("neg_hits")
     no_hits = pos_hits + neg_hits == 0
     # Only a text without tokens is negative without a hit.
     no_tokens = no_hits & (F.col("label") == "negative")
-    return labelled.groupBy(F.coalesce("lang", F.lit("und")).alias("lang")).agg(
+    return scored.groupBy(F.coalesce("lang", F.lit("und")).alias("lang")).agg(
         n_posts(),
         F.count_if(no_tokens).alias("n_no_tokens"),
         F.count_if(no_hits & ~no_tokens).alias("n_no_hits"),
@@ -74,12 +74,12 @@ def by_language(labelled: DataFrame) -> DataFrame:
     )
 
 
-def timeline(labelled: DataFrame, trailing_hours: int = 24) -> DataFrame:
+def timeline(scored: DataFrame, trailing_hours: int = 24) -> DataFrame:
     """Volume and positive share of every hour, empty ones too, and the share of the last day."""
-    hours = labelled.groupBy(hour_number("created_at").alias("hour"))
+    hours = scored.groupBy(hour_number("created_at").alias("hour"))
     hourly = checkpoint(hours.agg(n_posts(), n_positive()))
     first, last = hourly.agg(F.min("hour"), F.max("hour")).first()
-    all_hours = labelled.sparkSession.range(first or 0, 0 if last is None else last + 1)
+    all_hours = scored.sparkSession.range(first or 0, 0 if last is None else last + 1)
 
     # Each hour is handed to the hours that trail it, so no task has to sort the whole series.
     handed = hourly.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(trailing_hours - 1))))

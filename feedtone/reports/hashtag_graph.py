@@ -1,9 +1,4 @@
-"""Hashtags that are used together: pairs, themes, and sentiment blended between neighbours.
-
-Pairs are formed inside each post's own list of tags, never by joining posts on a tag, so a hot tag
-adds no more work than a rare one. Posts with the same tags are counted once beforehand.
-``labelled`` stands for posts with a text after ``scoring.label``.
-"""
+"""Hashtags that are used together: pairs, themes, and sentiment blended between neighbours."""
 
 from __future__ import annotations
 
@@ -22,86 +17,87 @@ _COUNTS = ("n_posts", "n_positive")
 _STEPS_PER_CUT = 5
 
 
-def pairs(labelled: DataFrame) -> DataFrame:
-    """Per pair of tags that share a post: those posts, the positive ones, and the Jaccard index."""
-    tag_sets = _tag_sets(labelled)
-    sized = _with_union_size(_pair_counts(tag_sets), _tag_counts(tag_sets))
-    jaccard = F.col("n_posts") / F.col("n_either")
-    return sized.select("tag_a", "tag_b", *_COUNTS, jaccard.alias("jaccard"))
-
-
-def clusters(labelled: DataFrame, min_posts: int = 2, min_percent: int = 10) -> DataFrame:
-    """Give every tag its theme: the first tag, size, posts and positive posts of its cluster.
+class HashtagGraph:
+    """The tags of scored posts, as nodes that are linked by the posts they share.
 
-    Two tags are linked if they share at least ``min_posts`` posts that make up ``min_percent`` of
-    the posts with either. A cluster is all that chains of links connect.
+    Links are formed inside each post's own list of tags, never by joining posts on a tag, so a hot
+    tag adds no more work than a rare one. The posts are read once, on construction; those with the
+    same tags are counted together and stored, and all reports start from there.
     """
-    tag_sets = _tag_sets(labelled)
-    tags = _tag_counts(tag_sets)
-    shared = _with_union_size(_pair_counts(tag_sets).where(F.col("n_posts") >= min_posts), tags)
-    links = shared.where(F.col("n_posts") * 100 >= F.col("n_either") * min_percent)
-    members = materialize(connected_components(tags.select("tag"), links.select("tag_a", "tag_b")))
-    small = fits_broadcast(members)
-
-    # A post counts once for a cluster, however many of the cluster's tags it has.
-    uses = tag_sets.select("set_id", *_COUNTS, F.explode("tags").alias("tag"))
-    reached = join_lookup(uses, members, "tag", small=small).drop("tag").distinct()
-    volumes = reached.groupBy("component").agg(*sums(*_COUNTS))
-    names = members.groupBy("component").agg(
-        F.min("tag").alias("cluster_tag"), F.count("*").alias("n_tags")
-    )
-    themes = materialize(names.join(volumes, "component"))
-    return join_lookup(members, themes, "component").drop("component")
-
-
-def blended_sentiment(labelled: DataFrame, steps: int = 10) -> DataFrame:
-    """Per tag: its own positive share, and that share steadied by the tags used with it.
-
-    In each step every tag takes half its own share and half the mean of its neighbours' previous
-    values, weighted by the posts they share. A tag without neighbours keeps its own share.
-    """
-    tag_sets = _tag_sets(labelled)
-    own_share = (F.col("n_positive") / F.col("n_posts")).alias("own_share")
-    own = _tag_counts(tag_sets).select("tag", own_share)
-    small = fits_broadcast(own)
-    both_ways = F.stack(F.lit(2), "tag_a", "tag_b", "tag_b", "tag_a").alias("tag", "neighbour")
-    links = _pair_counts(tag_sets).select(both_ways, "n_posts")
-    links = materialize(join_lookup(links, own, "tag", small=small))
-    with_values = lookup_joiner(links, "neighbour", "inner", small)
-
-    neighbour_mean = F.sum(F.col("n_posts") * F.col("value")) / F.sum("n_posts")
-    blended = ((F.first("own_share") + neighbour_mean) / 2).alias("value")
-    values = own.toDF("tag", "value")
-    for step in range(steps):
-        if step and step % _STEPS_PER_CUT == 0:
-            values = materialize(values)
-        values = with_values(values.toDF("neighbour", "value")).groupBy("tag").agg(blended)
-    spread_share = F.coalesce("value", "own_share").alias("spread_share")
-    return own.join(values, "tag", "left").select("tag", "own_share", spread_share)
-
-
-def _tag_sets(labelled: DataFrame) -> DataFrame:
-    """Each different sorted set of ``tags``, with its counts and a ``set_id``."""
-    tags = F.sort_array(distinct_tags("hashtags")).alias("tags")
-    counted = with_hashtags(labelled).select(tags, "label").groupBy("tags").agg(n_posts(), n_positive())
-    return materialize(counted.withColumn("set_id", F.monotonically_increasing_id()))
-
-
-def _tag_counts(tag_sets: DataFrame) -> DataFrame:
-    uses = tag_sets.withColumn("tag", F.explode("tags"))
-    return materialize(uses.groupBy("tag").agg(*sums(*_COUNTS)))
-
-
-def _pair_counts(tag_sets: DataFrame) -> DataFrame:
-    seconds = tag_sets.select("*", F.posexplode("tags").alias("n_before", "tag_b"))
-    paired = seconds.withColumn("tag_a", F.explode(F.slice("tags", 1, "n_before")))
-    return paired.groupBy("tag_a", "tag_b").agg(*sums(*_COUNTS))
-
-
-def _with_union_size(pair_counts: DataFrame, tag_counts: DataFrame) -> DataFrame:
-    """Add ``n_either``, the number of posts with one tag of the pair or both."""
-    uses = tag_counts.select("tag", "n_posts")
-    small = fits_broadcast(uses)
-    sized = join_lookup(pair_counts, uses.toDF("tag_a", "n_a"), "tag_a", small=small)
-    sized = join_lookup(sized, uses.toDF("tag_b", "n_b"), "tag_b", small=small)
-    return sized.withColumn("n_either", F.col("n_a") + F.col("n_b") - F.col("n_posts"))
+
+    def __init__(self, scored: DataFrame):
+        sorted_tags = F.sort_array(distinct_tags("hashtags")).alias("tags")
+        alike = with_hashtags(scored).select(sorted_tags, "label").groupBy("tags")
+        self._tag_sets = _store_with_ids(alike.agg(n_posts(), n_positive()), "set_id")
+        self._tags = _store_with_ids(self._uses().groupBy("tag").agg(*sums(*_COUNTS)), "node")
+        # No table that is looked up below has more rows or bytes than this one.
+        self._small = fits_broadcast(self._tags)
+
+    def pairs(self) -> DataFrame:
+        """Per pair of tags that share a post: those posts, the positive ones, the Jaccard index."""
+        jaccard = F.col("n_posts") / F.col("n_either")
+        return self._links().select("tag_a", "tag_b", *_COUNTS, jaccard.alias("jaccard"))
+
+    def clusters(self, min_posts: int = 2, min_percent: int = 10) -> DataFrame:
+        """Give every tag its theme: the first tag, size, posts and positive posts of its cluster.
+
+        Two tags are close if they share at least ``min_posts`` posts that make up ``min_percent``
+        of the posts with either. A cluster is all that chains of close tags connect.
+        """
+        is_close = F.col("n_posts") * 100 >= F.col("n_either") * min_percent
+        close = self._links(min_posts).where(is_close).select("node_a", "node_b")
+        placed = self._join(self._tags, connected_components(close, self._small), "node", "left")
+        members = materialize(placed.select("tag", F.coalesce("component", "node").alias("theme")))
+
+        # A post counts once for a cluster, however many of the cluster's tags it has.
+        reached = self._join(self._uses(), members, "tag").drop("tag").distinct()
+        themes = reached.unionByName(members, allowMissingColumns=True).groupBy("theme")
+        summaries = themes.agg(
+            F.min("tag").alias("cluster_tag"), F.count("tag").alias("n_tags"), *sums(*_COUNTS)
+        )
+        return self._join(members, summaries, "theme").drop("theme")
+
+    def blended_sentiment(self, steps: int = 10) -> DataFrame:
+        """Per tag: its own positive share, and that share steadied by the tags used with it.
+
+        In each step every tag takes half its own share and half the mean of its neighbours' last
+        values, weighted by the posts they share. A tag without neighbours keeps its own share.
+        """
+        own_share = (F.col("n_positive") / F.col("n_posts")).alias("own_share")
+        own = self._tags.select("node", own_share)
+        both_ways = F.stack(F.lit(2), "node_a", "node_b", "node_b", "node_a")
+        links = self._links().select(both_ways.alias("node", "neighbour"), "n_posts")
+        links = materialize(self._join(links, own, "node"))
+        with_values = lookup_joiner(links, "neighbour", "inner", self._small)
+
+        neighbour_mean = F.sum(F.col("n_posts") * F.col("value")) / F.sum("n_posts")
+        blended = ((F.first("own_share") + neighbour_mean) / 2).alias("value")
+        values = own.toDF("node", "value")
+        for step in range(steps):
+            if step and step % _STEPS_PER_CUT == 0:
+                values = materialize(values)
+            values = with_values(values.toDF("neighbour", "value")).groupBy("node").agg(blended)
+        spread_share = F.coalesce("value", own_share).alias("spread_share")
+        return self._tags.join(values, "node", "left").select("tag", own_share, spread_share)
+
+    def _uses(self) -> DataFrame:
+        return self._tag_sets.select("set_id", *_COUNTS, F.explode("tags").alias("tag"))
+
+    def _links(self, min_posts: int = 1) -> DataFrame:
+        """Each pair's counts, both nodes, and ``n_either``: the posts with one tag or both."""
+        seconds = self._tag_sets.select("*", F.posexplode("tags").alias("n_before", "tag_b"))
+        paired = seconds.withColumn("tag_a", F.explode(F.slice("tags", 1, "n_before")))
+        links = paired.groupBy("tag_a", "tag_b").agg(*sums(*_COUNTS))
+        links = links.where(F.col("n_posts") >= min_posts)
+        ends = self._tags.select("tag", "node", "n_posts")
+        for end in ("a", "b"):
+            tag = f"tag_{end}"
+            links = self._join(links, ends.toDF(tag, f"node_{end}", f"n_{end}"), tag)
+        return links.withColumn("n_either", F.col("n_a") + F.col("n_b") - F.col("n_posts"))
+
+    def _join(self, rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+        return join_lookup(rows, lookup, key, how, self._small)
+
+
+def _store_with_ids(rows: DataFrame, name: str) -> DataFrame:
+    return materialize(rows.withColumn(name, F.monotonically_increasing_id()))

@@ -1,7 +1,7 @@
 """Volume, sentiment and reach of single hashtags.
 
 A post's tags are its different hashtags after lower-casing, so it counts once for each.
-``labelled`` and ``scored`` stand for posts with a text after ``scoring.label`` or ``scoring.score``.
+``scored`` stands for posts with a text after ``scoring.score``.
 """
 
 from __future__ import annotations
@@ -35,20 +35,20 @@ def sentiment(scored: DataFrame) -> DataFrame:
     return tags.agg(n_posts(), n_positive(), positive_share, *mean_ratios())
 
 
-def daily_top(labelled: DataFrame, places: int = 10) -> DataFrame:
+def daily_top(scored: DataFrame, places: int = 10) -> DataFrame:
     """Each day's most used tags; ties go to the tag that sorts first."""
     day = F.col("created_at").cast("date").alias("day")
-    counts = per_tag(labelled).groupBy(day, "tag").agg(n_posts(), n_positive())
+    counts = per_tag(scored).groupBy(day, "tag").agg(n_posts(), n_positive())
     ranked = top(counts, places, ["day"], [F.desc("n_posts"), "tag"])
     return ranked.select("day", "place", "tag", "n_posts", "n_positive")
 
 
 def trending(
-    labelled: DataFrame, min_posts: int = 5, factor: int = 3, baseline_hours: int = 24
+    scored: DataFrame, min_posts: int = 5, factor: int = 3, baseline_hours: int = 24
 ) -> DataFrame:
     """The hours in which a tag exceeds ``factor`` times its hourly rate of the hours before."""
     hour = floor_time("created_at", HOUR).alias("hour_start")
-    hourly = per_tag(labelled).groupBy("tag", hour).agg(n_posts(), n_positive())
+    hourly = per_tag(scored).groupBy("tag", hour).agg(n_posts(), n_positive())
     # However hot a tag is, its window holds no more than one row per hour.
     before = Window.partitionBy("tag").orderBy(hour_number("hour_start"))
     n_before = F.zeroifnull(F.sum("n_posts").over(before.rangeBetween(-baseline_hours, -1)))
@@ -56,7 +56,7 @@ def trending(
     return hourly.withColumn("n_before", n_before).where((F.col("n_posts") >= min_posts) & is_surge)
 
 
-def reach(labelled: DataFrame) -> DataFrame:
+def reach(scored: DataFrame) -> DataFrame:
     """Per tag: its posts, and estimates of its different authors and negative authors.
 
     Theta sketches are used because, unlike HyperLogLog sketches, their estimate does not depend on
@@ -70,4 +70,4 @@ def reach(labelled: DataFrame) -> DataFrame:
         F.theta_sketch_estimate(F.theta_sketch_agg(author, REACH_SKETCH_BITS)).alias(name)
         for name, author in authors.items()
     ]
-    return per_tag(labelled).groupBy("tag").agg(n_posts(), *estimates)
+    return per_tag(scored).groupBy("tag").agg(n_posts(), *estimates)

@@ -11,7 +11,7 @@ from feedtone.functions.text import hashtags_in
 from feedtone.operators.deliveries import RECORD_POSITION
 from feedtone.operators.ordering import top
 from feedtone.operators.pairing import BATCH_INTERVAL, batch_start
-from feedtone.operators.scoring import label, with_text
+from feedtone.operators.scoring import score, with_text
 from feedtone.operators.spans import Spans
 from feedtone.operators.word_lists import WordLists
 
@@ -41,8 +41,8 @@ def batch_previews(
     """The first records of each interval by partition and offset. Only those are labelled."""
     timed = with_text(records, "record_value").withColumn("batch_start", batch_start(interval))
     first = top(timed, places, ["batch_start"], RECORD_POSITION)
-    labelled = label(first, lists, "record_value")
-    return labelled.select("batch_start", "place", *RECORD_POSITION, "record_value", "label")
+    scored = score(first, lists, "record_value")
+    return scored.select("batch_start", "place", *RECORD_POSITION, "record_value", "label")
 
 
 def collapse_copies(
@@ -53,8 +53,8 @@ def collapse_copies(
     once = valued.select(*RECORD_POSITION, "published_at", "record_value").distinct()
     runs = Spans("record_value", pause)
     daily = runs.of_events(once, "published_at", [F.count("*").alias("n_records")])
-    labelled = label(runs.merge_across_days(daily), lists, "record_value")
-    return labelled.select("record_value", "first_at", "last_at", "n_records", "label")
+    scored = score(runs.merge_across_days(daily), lists, "record_value")
+    return scored.select("record_value", "first_at", "last_at", "n_records", "label")
 
 
 def delivery_audit(records: DataFrame) -> DataFrame:

@@ -42,6 +42,17 @@ def read_table(spark: SparkSession, table: str, path: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[table]).option("recursiveFileLookup", True).parquet(path)
 
 
+def read_texts(spark: SparkSession, table: str, path: str) -> DataFrame:
+    """Like ``read_table``, for rows whose processing costs far more than reading them.
+
+    A Parquet row group is read by a single task however many cores idle, so a small table is dealt
+    out to all of them. One with more splits than cores, or a file per core, is not shuffled.
+    """
+    rows, cores = read_table(spark, table, path), spark.sparkContext.defaultParallelism
+    is_large = rows.rdd.getNumPartitions() > cores or len(rows.inputFiles()) >= cores
+    return rows if is_large else rows.repartition(cores)
+
+
 def stream_table(
     spark: SparkSession, table: str, path: str, max_files_per_batch: int | None = None
 ) -> DataFrame:
@@ -61,15 +72,3 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence[object]], schema: s
     fields = StructType.fromDDL(schema)
     named = [dict(zip(fields.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(fields)), fields)
-
-
-def spread(scan: DataFrame) -> DataFrame:
-    """Deal a small scan or micro-batch out to all cores before its texts are processed.
-
-    One Parquet row group or one topic partition is read by a single task, however many cores
-    idle. An input with a file per core, or with more splits than cores, is not shuffled.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    if len(scan.inputFiles()) >= cores or scan.rdd.getNumPartitions() > cores:
-        return scan
-    return scan.repartition(cores)

@@ -6,11 +6,16 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feedtone.storage.folders import Draft, Folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_drafts_in_scope: ContextVar[list[Draft]] = ContextVar("drafts_in_scope")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -32,9 +37,24 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Write the rows as Parquet and read them back, with a fresh plan and their true size."""
-    path = scratch_path(rows.sparkSession, "rows")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    spark = rows.sparkSession
+    draft = Draft(Folder(spark, scratch_path(spark, "rows")))
+    _drafts_in_scope.get([]).append(draft)
+    rows.write.parquet(draft.path)
+    return spark.read.schema(rows.schema).parquet(draft.path)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """At the end of the block, remove what ``materialize`` wrote within it."""
+    drafts: list[Draft] = []
+    outer = _drafts_in_scope.set(drafts)
+    try:
+        yield
+    finally:
+        _drafts_in_scope.reset(outer)
+        for draft in drafts:
+            draft.discard()
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

@@ -7,8 +7,8 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from feedtone.sources.tables import spread
 from feedtone.storage.folders import Folder
+from feedtone.storage.scratch import scratch_scope
 
 INTERVAL_MS = 5000
 
@@ -43,7 +43,7 @@ class StreamJob(ABC):
             trigger = {"processingTime": f"{interval_ms} milliseconds"}
         return (
             stream.select(*self.reads)
-            .writeStream.foreachBatch(lambda batch, batch_id: self.process(spread(batch), batch_id))
+            .writeStream.foreachBatch(self._run_batch)
             .option("checkpointLocation", (self.output / "_checkpoint").path)
             .trigger(**trigger)
             .start()
@@ -53,3 +53,11 @@ class StreamJob(ABC):
         """Process all that has arrived since the last run, stop, and return the ``result``."""
         self.start(stream, interval_ms=None).awaitTermination()
         return self.result()
+
+    def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
+        # One file or topic partition is read by one task. Rebalancing gives such a batch as many
+        # tasks as its size is worth, so a small one stays one task and one output file.
+        if batch.rdd.getNumPartitions() <= self.spark.sparkContext.defaultParallelism:
+            batch = batch.hint("rebalance")
+        with scratch_scope():
+            self.process(batch, batch_id)

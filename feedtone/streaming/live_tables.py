@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from feedtone.functions.measures import n_negative, n_positive, n_posts, sums
 from feedtone.functions.times import HOUR, floor_time
 from feedtone.operators.deliveries import latest_deliveries
-from feedtone.operators.scoring import label, label_records, score, with_text
+from feedtone.operators.scoring import score, score_records, with_text
 from feedtone.operators.spans import Spans
 from feedtone.operators.tracking import per_keyword, track
 from feedtone.operators.word_lists import WordList, WordLists
@@ -80,7 +80,7 @@ class LabelWindows(LiveTable):
 
     def summarise(self, batch: DataFrame) -> DataFrame:
         start = floor_time("published_at", self.window).alias("window_start")
-        return label_records(batch, self.lists).groupBy(start).agg(n_positive(), n_negative())
+        return score_records(batch, self.lists).groupBy(start).agg(n_positive(), n_negative())
 
     def combine(self, summaries: DataFrame) -> DataFrame:
         return summaries.groupBy("window_start").agg(*sums("n_positive", "n_negative"))
@@ -96,7 +96,7 @@ class HashtagWindows(LiveTable):
 
     def summarise(self, batch: DataFrame) -> DataFrame:
         start = F.window("created_at", self.window, self.slide)["start"].alias("window_start")
-        tagged = per_tag(label(with_text(batch), self.lists))
+        tagged = per_tag(score(with_text(batch), self.lists))
         return tagged.groupBy("tag", start).agg(n_posts(), n_positive())
 
     def combine(self, summaries: DataFrame) -> DataFrame:
@@ -119,7 +119,7 @@ class HashtagBursts(LiveTable):
     bursts = Spans("tag", timedelta(minutes=10))
 
     def summarise(self, batch: DataFrame) -> DataFrame:
-        tagged = per_tag(label(with_text(batch), self.lists))
+        tagged = per_tag(score(with_text(batch), self.lists))
         return self.bursts.of_events(tagged, "created_at", [n_posts(), n_positive()])
 
     def combine(self, summaries: DataFrame) -> DataFrame:
@@ -140,7 +140,7 @@ class KeywordTable(LiveTable):
 
     def matches(self, batch: DataFrame) -> DataFrame:
         """One labelled row for each keyword of each post that has a text."""
-        return per_keyword(label(track(with_text(batch), self.keywords), self.lists))
+        return per_keyword(score(track(with_text(batch), self.keywords), self.lists))
 
 
 class KeywordTotals(KeywordTable):

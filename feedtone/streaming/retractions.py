@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedtone.operators.joins import join_lookup
-from feedtone.operators.scoring import label
+from feedtone.operators.scoring import score
 from feedtone.operators.word_lists import WordLists
 from feedtone.storage.batch_folders import BatchFolders
 from feedtone.storage.partitioned import DailyLog
@@ -57,7 +57,7 @@ class Retractions(StreamJob):
         is_post = F.col("notice_id").isNull()
         posts = batch.where(is_post).withColumnRenamed("received_at", "post_received_at")
         notices = batch.where(~is_post).withColumnRenamed("received_at", "notice_received_at")
-        post_days = self.posts.append(label(posts, self.lists), batch_id)
+        post_days = self.posts.append(score(posts, self.lists), batch_id)
         notice_days = self.notices.append(notices, batch_id)
 
         # A match belongs to the batch that brings the later of its two rows.

@@ -11,7 +11,7 @@ from feedtone.classifier.features import FEATURES, TEST, TRAIN, side, with_featu
 from feedtone.classifier.models import load_model, predict, save_model
 from feedtone.classifier.trees import retally, tally, train_tree
 from feedtone.operators.deliveries import RECORD_POSITION
-from feedtone.operators.scoring import score_records
+from feedtone.operators.scoring import records_as_posts
 from feedtone.operators.word_lists import WordLists
 from feedtone.sources.tables import local_table
 from feedtone.storage.batch_folders import BatchFolders
@@ -56,7 +56,7 @@ class Retrainer(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         if self.decisions.folder(batch_id).exists():
             return
-        split = with_split(with_features(score_records(batch, self.lists)), ["text"])
+        split = with_split(with_features(records_as_posts(batch, self.lists)), ["text"])
         with cached(split.select(*RECORD_POSITION, "split_name", *FEATURES, "label")) as rows:
             new = tally(rows, "split_name")
             self.examples.merge(new, lambda both: retally(both, "split_name"), batch_id)
