@@ -1,11 +1,12 @@
-"""Measures of predictions, computed from tallies with ``label``, ``predicted_label``, ``weight``."""
+"""Measures of predictions, taken from tallies with ``label``, ``predicted_label``, ``weight``."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedtone.classifier.features import TEST, rule_label, usable
+from feedtone.classifier.features import rule_label, usable
+from feedtone.classifier.splitting import TEST
 from feedtone.storage.scratch import checkpoint
 
 

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from feedtone.classifier import trees
 from feedtone.classifier.evaluation import label_metrics
-from feedtone.classifier.features import FEATURES, SEED, TRAIN, per_feature, side, usable, with_split
+from feedtone.classifier.features import FEATURES, per_feature, usable
 from feedtone.classifier.models import predict, save_and_reload, save_model
+from feedtone.classifier.splitting import SEED, TRAIN, side, with_split
 from feedtone.classifier.word_counts import train_word_counts
 from feedtone.operators.joins import fits_broadcast, join_lookup
 from feedtone.storage.scratch import checkpoint
@@ -18,7 +19,7 @@ _IDENTITY = ["row_id", "label", "split_name"]
 
 
 def numeric_tree(rows: DataFrame, model_path: str, seed: int = SEED) -> DataFrame:
-    """Train and save a tree on the raw numbers; give each row the reloaded tree's leaf and label."""
+    """Train and save a tree on raw numbers; give each row the reloaded tree's leaf and label."""
     split, examples = _split_and_tally(rows, seed)
     model = trees.train_tree(side(examples, TRAIN), seed=seed)
     reloaded = save_and_reload(rows.sparkSession, model, model_path)
@@ -34,7 +35,7 @@ def held_out_metrics(rows: DataFrame, seed: int = SEED) -> DataFrame:
 def unseen_categories(rows: DataFrame, seed: int = SEED) -> DataFrame:
     """Classify by a categorical tree that knows the values of the training side only.
 
-    Nothing about the test side leaks into it. ``n_unseen`` counts a row's values that are new to it.
+    Nothing about the test side leaks into it. ``n_unseen`` counts a row's values that are new.
     """
     split, examples = _split_and_tally(rows, seed)
     training = side(examples, TRAIN)

@@ -1,8 +1,7 @@
-"""The four features that the trees learn from, and the split into training and test rows."""
+"""The four features that the trees learn from."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
@@ -11,12 +10,8 @@ from pyspark.sql import functions as F
 
 from feedtone.functions.measures import is_finite, label_of
 
-FEATURES = ["ratio_pos_words", "ratio_neg_words", "no_words", "no_chars"]
-TRAIN = "train"
-TEST = "test"
-TRAIN_SHARE = 0.7
-SEED = 42
-_DRAWS = 1_000_000
+SHARES = ["ratio_pos_words", "ratio_neg_words"]
+FEATURES = [*SHARES, "no_words", "no_chars"]
 
 
 def with_features(scored: DataFrame) -> DataFrame:
@@ -44,31 +39,3 @@ def per_feature(rows: DataFrame, *keep: str) -> DataFrame:
 def rule_label() -> Column:
     """The label that the lexicon rule gives to the features; a learned model has to match it."""
     return label_of(F.col("ratio_pos_words") >= F.col("ratio_neg_words"))
-
-
-def draw(key: Sequence[str], outcomes: int, seed: int = SEED) -> Column:
-    """A random number from 0 to ``outcomes - 1`` that depends only on the row's key and the seed.
-
-    Unlike ``rand`` or ``randomSplit`` it survives any repartitioning and any repeated task.
-    """
-    return F.pmod(F.xxhash64(F.lit(seed), *key), F.lit(outcomes))
-
-
-def with_split(
-    rows: DataFrame, key: Sequence[str], seed: int = SEED, train_share: float = TRAIN_SHARE
-) -> DataFrame:
-    """Add ``split_name``: ``train`` with probability ``train_share``, else ``test``."""
-    is_train = draw(key, _DRAWS, seed) < train_share * _DRAWS
-    return rows.withColumn("split_name", F.when(is_train, TRAIN).otherwise(TEST))
-
-
-def side(rows: DataFrame, split_name: str) -> DataFrame:
-    """The rows on one side of the split."""
-    return rows.where(F.col("split_name") == split_name)
-
-
-def split_features(rows: DataFrame, seed: int = SEED) -> DataFrame:
-    """All training rows with their side of the split, without id and text, and null for NaN."""
-    ratios = {name: F.when(~F.isnan(name), F.col(name)) for name in FEATURES[:2]}
-    split = with_split(rows.withColumns(ratios), ["row_id"], seed)
-    return split.select("row_id", "split_name", *FEATURES, "label")

@@ -8,21 +8,24 @@ from __future__ import annotations
 
 from pyspark.ml import Estimator, PipelineModel, Transformer
 from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
-from pyspark.ml.feature import StringIndexerModel, VectorAssembler
+from pyspark.ml.feature import StringIndexer, StringIndexerModel, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedtone.classifier.features import FEATURES, SEED, usable
+from feedtone.classifier.features import FEATURES, usable
 from feedtone.classifier.models import INDEXED_LABEL, fit, label_summary
-from feedtone.operators.ordering import top
+from feedtone.classifier.splitting import SEED
+from feedtone.functions.measures import sums
 from feedtone.operators.repeats import split_count
 from feedtone.storage.scratch import checkpoint
 
 MAX_DEPTH = 5
 MAX_BINS = 32
-# A model holds its categories in memory. Values rarer than this many share the unseen category.
-MAX_CATEGORIES = 20_000
+# A model holds its categories in memory. Beyond this many, the rarest values of a feature share
+# the category of unseen values; their rows are still learned from and classified.
+MAX_CATEGORIES = 100_000
 
+_INDEXED = [f"indexed_{name}" for name in FEATURES]
 _COLUMNS = {"labelCol": INDEXED_LABEL, "weightCol": "weight", "rawPredictionCol": ""}
 
 
@@ -33,7 +36,7 @@ def tally(rows: DataFrame, *by: str) -> DataFrame:
 
 def retally(examples: DataFrame, *by: str) -> DataFrame:
     """Add up tallies, keeping only the distinctions in ``by``."""
-    return examples.groupBy(*by, *FEATURES, "label").agg(F.sum("weight").alias("weight"))
+    return examples.groupBy(*by, *FEATURES, "label").agg(*sums("weight"))
 
 
 def usable_examples(rows: DataFrame) -> DataFrame:
@@ -41,14 +44,15 @@ def usable_examples(rows: DataFrame) -> DataFrame:
     return checkpoint(tally(usable(rows)))
 
 
-def categories_of(examples: DataFrame) -> list[list[str]]:
-    """Each feature's values as text, by falling frequency."""
+def categories_of(examples: DataFrame) -> StringIndexerModel:
+    """An indexer of each feature's values, with one more index for all other values."""
     as_text = examples.select("weight", *(F.col(name).cast("string") for name in FEATURES))
     values = as_text.unpivot("weight", FEATURES, "feature", "value").groupBy("feature", "value")
-    order = [F.desc("weight"), F.col("value").cast("double")]
-    ranked = top(values.agg(F.sum("weight").alias("weight")), MAX_CATEGORIES, ["feature"], order)
-    found = sorted(ranked.select("place", "feature", "value").collect())
-    return [[value for _, feature, value in found if feature == name] for name in FEATURES]
+    ranked = values.agg(*sums("weight")).orderBy(F.desc("weight"), "feature", "value")
+    known = ranked.limit(MAX_CATEGORIES).withColumns(
+        {name: F.when(F.col("feature") == name, F.col("value")) for name in FEATURES}
+    )
+    return StringIndexer(inputCols=FEATURES, outputCols=_INDEXED, handleInvalid="keep").fit(known)
 
 
 def train_tree(examples: DataFrame, max_depth: int = MAX_DEPTH, seed: int = SEED) -> PipelineModel:
@@ -57,13 +61,11 @@ def train_tree(examples: DataFrame, max_depth: int = MAX_DEPTH, seed: int = SEED
 
 
 def train_categorical_tree(
-    examples: DataFrame, categories: list[list[str]], max_depth: int = MAX_DEPTH, seed: int = SEED
+    examples: DataFrame, indexer: StringIndexerModel, max_depth: int = MAX_DEPTH, seed: int = SEED
 ) -> PipelineModel:
-    """A Gini tree that takes each feature's values as categories, plus one for all others."""
-    indexed = [f"indexed_{name}" for name in FEATURES]
-    indexer = StringIndexerModel.from_arrays_of_labels(categories, FEATURES, indexed, "keep")
-    bins = max(MAX_BINS, *(len(values) + 1 for values in categories))
-    return _train(examples, [indexer, _assembler(indexed)], _tree(max_depth, bins, seed))
+    """A Gini tree that takes each feature's values as the categories that ``indexer`` knows."""
+    bins = max(MAX_BINS, *(len(values) + 1 for values in indexer.labelsArray))
+    return _train(examples, [indexer, _assembler(_INDEXED)], _tree(max_depth, bins, seed))
 
 
 def train_forest(examples: DataFrame, trees: int = 20, seed: int = SEED) -> PipelineModel:

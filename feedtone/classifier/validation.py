@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedtone.classifier.evaluation import n_correct, weight_where
-from feedtone.classifier.features import SEED, draw, usable
+from feedtone.classifier.features import usable
 from feedtone.classifier.inspection import tree_nodes
 from feedtone.classifier.models import predict, save_model
+from feedtone.classifier.splitting import SEED, draw
 from feedtone.classifier.trees import tally, train_tree
 from feedtone.functions.measures import POSITIVE
 from feedtone.sources.tables import local_table

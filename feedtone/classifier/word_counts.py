@@ -19,7 +19,8 @@ WORD_BUCKETS = 2**18
 _SHARDS = 64
 
 _SELECT_WORDS = f"""
-    SELECT *, transform(regexp_extract_all(text, '{LETTERS_PATTERN}', 0), run -> lower(run)) AS words
+    SELECT *,
+        transform(regexp_extract_all(text, '{LETTERS_PATTERN}', 0), run -> lower(run)) AS words
     FROM __THIS__
 """
 

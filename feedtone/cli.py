@@ -9,19 +9,20 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedtone.classifier.features import SEED
+from feedtone.classifier.splitting import SEED
 from feedtone.jobs import list_growth, training
 from feedtone.jobs.backfill import ScoredTopic, on_days
 from feedtone.jobs.keyword_reach import KeywordReach
-from feedtone.jobs.post_store import PostStore
+from feedtone.jobs.post_store import PostStore, using_any
 from feedtone.operators.word_lists import WordList, WordLists
 from feedtone.plans import catalogue
 from feedtone.reports.lexicon import list_audit
 from feedtone.session import build_session
 from feedtone.sources.tables import read_table, read_texts, stream_table
 from feedtone.sources.topics import KafkaTopic, stream_json_messages, stream_topic
+from feedtone.sources.word_files import read_word_file
 from feedtone.storage.scratch import scratch_scope
-from feedtone.streaming import live_tables, scorers
+from feedtone.streaming import hashtag_activity, live_tables, scorers
 from feedtone.streaming.ingest import Ingest
 from feedtone.streaming.job import INTERVAL_MS, StreamJob
 from feedtone.streaming.retractions import Retractions, posts_and_deletions
@@ -149,6 +150,12 @@ def training_csv(spark: SparkSession, args: Namespace) -> None:
     training.build_training_csv(records, _lists(spark, args), args.output)
 
 
+@_command("convert-scores", _required("--source", "folder or pattern of saved scores"), OUTPUT)
+def convert_scores(spark: SparkSession, args: Namespace) -> None:
+    """Turn the text that the score command saved into training CSV, without scoring again."""
+    training.convert_saved_scores(spark, args.source, args.output)
+
+
 @_command(
     "train",
     _argument("model_prefix", f"the model is saved as this prefix plus {training.MODEL_NAME}"),
@@ -190,8 +197,8 @@ _register_stream("retrain", Retrainer, TOPIC)
 _register_stream("drop-redeliveries", scorers.RedeliveryFilter, TOPIC)
 _register_stream("label-windows", live_tables.LabelWindows, TOPIC)
 _register_stream("current-posts", live_tables.CurrentPosts, FEED)
-_register_stream("hashtag-windows", live_tables.HashtagWindows, FEED)
-_register_stream("hashtag-bursts", live_tables.HashtagBursts, FEED)
+_register_stream("hashtag-windows", hashtag_activity.HashtagWindows, FEED)
+_register_stream("hashtag-bursts", hashtag_activity.HashtagBursts, FEED)
 _register_stream("keyword-totals", live_tables.KeywordTotals, FEED, KEYWORDS)
 _register_stream("negative-alerts", live_tables.NegativeAlerts, FEED, KEYWORDS)
 
@@ -223,10 +230,20 @@ def apply_deletions(spark: SparkSession, args: Namespace) -> None:
     PostStore(spark, args.table).apply_deletions(read_table(spark, "feed_notices", args.notices))
 
 
-@_command("rescore", FEED, TABLE, *LISTS)
+@_command(
+    "rescore",
+    FEED,
+    TABLE,
+    *LISTS,
+    _argument("--changed-words", "text file of the changed lexicon entries; skips all other posts"),
+)
 def rescore(spark: SparkSession, args: Namespace) -> None:
     """Update the table of labelled posts after the word lists have changed."""
-    changed = PostStore(spark, args.table).rescore(_stored_feed(spark, args), _lists(spark, args))
+    deliveries, lists = _stored_feed(spark, args), _lists(spark, args)
+    if args.changed_words:
+        words = WordList.of(read_word_file(spark, args.changed_words))
+        deliveries = using_any(deliveries, words, lists.stop)
+    changed = PostStore(spark, args.table).rescore(deliveries, lists)
     changed.groupBy("old_label", "new_label").count().show()
 
 

@@ -21,7 +21,8 @@ class KeywordReach:
 
     def __init__(self, spark: SparkSession, path: str):
         schema = "keyword string, created_on date, n_posts bigint, authors binary"
-        self.table = PartitionedTable(Folder(spark, path), schema, Partitioning.by_day("created_on"))
+        by_day = Partitioning.by_day("created_on")
+        self.table = PartitionedTable(Folder(spark, path), schema, by_day)
 
     def add_days(self, posts: DataFrame, keywords: WordList) -> None:
         """Summarise whole days of posts. A day that is added again is replaced."""

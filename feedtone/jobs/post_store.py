@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedtone.operators.deliveries import latest_deliveries
+from feedtone.operators.filters import where_computed
+from feedtone.operators.notices import DELETE, about_posts
 from feedtone.operators.scoring import score
-from feedtone.operators.word_lists import WordList, WordLists
+from feedtone.operators.word_lists import StopList, WordList, WordLists
+from feedtone.reports.lexicon import lexicon_lines
 from feedtone.storage.folders import Folder
 from feedtone.storage.partitioned import BY_POST_ID, PartitionedTable
 from feedtone.storage.scratch import materialize
@@ -27,6 +30,22 @@ def without_hyphens(lists: WordLists) -> WordLists:
     return WordLists(lists.stop, *WordList.load(*lexicons))
 
 
+def changed_entries(before: WordLists, after: WordLists) -> WordList:
+    """The entries that were added to or taken off either lexicon."""
+    old, new = (
+        lexicon_lines(lists).withColumn("version", F.lit(version))
+        for version, lists in enumerate([before, after])
+    )
+    in_one_only = (F.min("version") == F.max("version")).alias("is_changed")
+    return WordList.of(old.union(new).groupBy("side", "word").agg(in_one_only).where("is_changed"))
+
+
+def using_any(deliveries: DataFrame, words: WordList, stop: StopList) -> DataFrame:
+    """The deliveries with a token among ``words``: no others change when those entries do."""
+    found = score(deliveries, WordLists(stop, positive=words, negative=words))
+    return where_computed(found, F.col("pos_hits") > 0).select(deliveries.columns)
+
+
 class PostStore:
     """One row per post, without its text.
 
@@ -48,13 +67,14 @@ class PostStore:
     def apply_deletions(self, notices: DataFrame) -> None:
         """Remove from the files every post that a ``delete`` notice names."""
         self.table.recover()
-        deleted = notices.where(F.col("kind") == "delete").select("post_id").distinct()
+        deleted = about_posts(notices, DELETE).select("post_id").distinct()
         affected = self.table.partitions_of(self.read().join(deleted, "post_id", "semi"))
         self.table.rewrite(affected, lambda posts: posts.join(deleted, "post_id", "anti"))
 
     def rescore(self, deliveries: DataFrame, lists: WordLists) -> DataFrame:
         """Score the deliveries with changed word lists, and update the posts stored from them.
 
+        Narrow the deliveries down with ``using_any``, and only those are scored and shuffled.
         Returns the posts whose scores changed, with their labels before and after.
         """
         self.table.recover()

@@ -1,4 +1,4 @@
-"""From topic records to the training CSV, from that to a saved tree, and the whole way in one go."""
+"""From topic records to the training CSV, from that to a saved tree, and the whole way at once."""
 
 from __future__ import annotations
 
@@ -6,12 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedtone.classifier.evaluation import error_rate
-from feedtone.classifier.features import FEATURES, SEED, TEST, TRAIN, side, with_features, with_split
+from feedtone.classifier.features import FEATURES, with_features
 from feedtone.classifier.inspection import rule_lines
 from feedtone.classifier.models import predict, save_and_reload
+from feedtone.classifier.splitting import SEED, TEST, TRAIN, side, with_split
 from feedtone.classifier.trees import categories_of, tally, train_categorical_tree
+from feedtone.functions.text import tokens
 from feedtone.operators.scoring import records_as_posts
 from feedtone.operators.word_lists import WordList, WordLists
+from feedtone.sources.scored_text import read_scored_text
 from feedtone.sources.training_csv import parse_training_files, write_training_csv
 from feedtone.storage.folders import Folder
 from feedtone.storage.scratch import checkpoint, materialize
@@ -25,6 +28,14 @@ def build_training_csv(records: DataFrame, lists: WordLists, path: str) -> None:
     write_training_csv(with_features(records_as_posts(records, lists)), path)
 
 
+def convert_saved_scores(spark: SparkSession, scores_path: str, csv_path: str) -> None:
+    """Write what the stream scorer saved as training CSV, with the labels it gave at the time."""
+    saved = read_scored_text(spark, scores_path).withColumns(
+        {"n_tokens": F.array_size(tokens("text")), "filtered_text": F.col("text")}
+    )
+    write_training_csv(with_features(saved), csv_path)
+
+
 def train_from_csv(
     spark: SparkSession, model_prefix: str, csv_path: str, seed: int = SEED
 ) -> DataFrame:

@@ -4,7 +4,7 @@ A session window would send all events of a hot key to one task. Here events are
 cells as long as the pause, within which they always belong together. Cells are merged day by day,
 so a task sees at most a day's cells of a key. Only spans near midnight are then merged across days.
 
-A span has the key, ``first_at``, ``last_at`` and any number of counts that add up.
+Cells and spans have the key, ``first_at``, ``last_at`` and any number of counts that add up.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from feedtone.functions.measures import sums
@@ -27,41 +27,39 @@ class Spans:
     key: str
     pause: timedelta
 
-    def of_events(self, events: DataFrame, time: str, counts: Sequence[Column]) -> DataFrame:
-        """Spans that stop at midnight, with the given aggregates over their events."""
-        cell = floor_time(time, self.pause).alias("_cell")
-        cells = events.groupBy(self.key, cell, _day(F.col(time)).alias("_day")).agg(
-            F.min(time).alias("first_at"), F.max(time).alias("last_at"), *counts
-        )
-        return self.merge_within_days(cells.drop("_cell", "_day"))
+    def cells(self, events: DataFrame, time: str, counts: Sequence[Column]) -> DataFrame:
+        """The cells that hold events, with the given aggregates over those."""
+        ends = F.min(time).alias("first_at"), F.max(time).alias("last_at")
+        return self._by_cell(events, time).agg(*ends, *counts).drop("_cell", "_day")
 
-    def merge_within_days(self, spans: DataFrame) -> DataFrame:
-        """Merge the spans of one day that overlap or lie within the pause of each other."""
-        by_day = spans.withColumn("_day", _day(F.col("first_at")))
-        return self._merge(by_day, [self.key, "_day"]).drop("_day")
+    def add_up(self, cells: DataFrame) -> DataFrame:
+        """Turn the ``cells`` of several sets of events into those of all the events."""
+        return self._by_cell(cells, "first_at").agg(*self._totals(cells)).drop("_cell", "_day")
 
-    def merge_across_days(self, daily: DataFrame) -> DataFrame:
-        """Complete the result of ``of_events`` or ``merge_within_days``."""
-        near_midnight = _day(F.col("first_at") - self.pause) != _day(F.col("last_at") + self.pause)
-        joined = self._merge(daily.where(near_midnight), [self.key])
+    def of_cells(self, cells: DataFrame) -> DataFrame:
+        """Merge the cells that lie within the pause of each other."""
+        first_at, last_at = F.col("first_at"), F.col("last_at")
+        daily = self._merge(cells, within=first_at.cast("date"))
+        near_midnight = (first_at - self.pause).cast("date") != (last_at + self.pause).cast("date")
+        joined = self._merge(daily.where(near_midnight), within=F.lit(0))
         return daily.where(~near_midnight).unionByName(joined)
 
-    def _merge(self, spans: DataFrame, keys: list[str]) -> DataFrame:
-        counts = [name for name in spans.columns if name not in (*keys, "first_at", "last_at")]
-        in_order = Window.partitionBy(*keys).orderBy("first_at")
-        reached = F.max("last_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    def _by_cell(self, rows: DataFrame, time: str) -> GroupedData:
+        cell, day = floor_time(time, self.pause), F.col(time).cast("date")
+        return rows.groupBy(self.key, cell.alias("_cell"), day.alias("_day"))
+
+    def _totals(self, spans: DataFrame) -> list[Column]:
+        counts = spans.drop(self.key, "first_at", "last_at").columns
+        ends = F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at")
+        return [*ends, *sums(*counts)]
+
+    def _merge(self, spans: DataFrame, within: Column) -> DataFrame:
+        in_order = Window.partitionBy(self.key, "_within").orderBy("first_at")
         return (
-            spans.withColumn("_opens", F.col("first_at") > reached + self.pause)
+            spans.withColumn("_within", within)
+            .withColumn("_opens", F.col("first_at") > F.lag("last_at").over(in_order) + self.pause)
             .withColumn("_span", F.count_if("_opens").over(in_order))
-            .groupBy(*keys, "_span")
-            .agg(
-                F.min("first_at").alias("first_at"),
-                F.max("last_at").alias("last_at"),
-                *sums(*counts),
-            )
-            .drop("_span")
+            .groupBy(self.key, "_within", "_span")
+            .agg(*self._totals(spans))
+            .drop("_within", "_span")
         )
-
-
-def _day(time: Column) -> Column:
-    return time.cast("date")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from feedtone.functions.arrays import let
 from feedtone.functions.text import TERM_PATTERN, terms, terms_among
+from feedtone.operators.filters import where_computed
 from feedtone.operators.joins import join_lookup, with_matches
 from feedtone.operators.word_lists import WordList
 
@@ -31,9 +32,7 @@ def with_keywords(posts: DataFrame, keywords: WordList) -> DataFrame:
 
 def track(posts: DataFrame, keywords: WordList) -> DataFrame:
     """Keep the posts that match any keyword, with the column of ``with_keywords``."""
-    # A filter would be pushed below the projection, and every post would be matched twice.
-    if_any = F.filter(F.array("keywords"), lambda found: F.array_size(found) > 0)
-    return with_keywords(posts, keywords).withColumn("keywords", F.explode(if_any))
+    return where_computed(with_keywords(posts, keywords), F.array_size("keywords") > 0)
 
 
 def per_keyword(tracked: DataFrame) -> DataFrame:
@@ -41,6 +40,11 @@ def per_keyword(tracked: DataFrame) -> DataFrame:
     return tracked.withColumn("keyword", F.explode("keywords"))
 
 
+def for_every_keyword(counts: DataFrame, keywords: WordList) -> DataFrame:
+    """Complete a table with a row per ``keyword`` by zeros for those that nothing has matched."""
+    return keywords.lines.toDF("keyword").distinct().join(counts, "keyword", "left").fillna(0)
+
+
 def _text_and_tags() -> Column:
     return F.concat_ws(" ", "text", "hashtags")
 

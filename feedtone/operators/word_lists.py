@@ -1,7 +1,8 @@
 """Word lists, and how a query tests words against them.
 
-Lists of up to ``INLINE_LINES`` lines become hash sets inside the query plan, so a test needs no
-shuffle. Longer lists stay tables and are joined; the results are the same.
+Lists of up to ``INLINE_LINES`` lines, none longer than ``INLINE_LINE_BYTES``, become hash sets
+inside the query plan, so a test needs no shuffle. Larger lists stay tables and are joined; the
+results are the same.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from feedtone.sources.tables import local_table
 from feedtone.sources.word_files import read_word_file
 
 INLINE_LINES = 100_000
+INLINE_LINE_BYTES = 256
 
 _WORD = re.compile("[a-z]+")
 _TOKEN = re.compile(f"[a-z{BREAKS}]*")
@@ -46,9 +48,10 @@ class WordList:
     def load(*tables: DataFrame) -> list[WordList]:
         """Make a list of each table with a column ``word``, all in one bounded Spark job."""
         lines = [table.select("word") for table in tables]
-        numbered = (table.withColumn("list_no", F.lit(no)) for no, table in enumerate(lines))
+        if_short = F.when(F.octet_length("word") <= INLINE_LINE_BYTES, F.col("word"))
+        numbered = (table.select(if_short, F.lit(no)) for no, table in enumerate(lines))
         found = reduce(DataFrame.union, numbered).coalesce(1).take(INLINE_LINES + 1)
-        if len(found) > INLINE_LINES:
+        if len(found) > INLINE_LINES or any(word is None for word, _ in found):
             if len(lines) == 1:
                 return [WordList(lines[0], None)]
             return [WordList.of(table) for table in lines]
@@ -108,9 +111,9 @@ class StopList:
         self.lines = source.lines
         self.plain = source.only_words()
         if source.entries is None:
-            source = WordList.of(source.lines.where(F.col("word").contains(".")))
+            source = WordList.of(source.lines.where(F.col("word").rlike(f"^{_DOTTED.pattern}$")))
         if source.entries is None:
-            raise ValueError(f"a stop list may hold at most {INLINE_LINES} entries with a dot")
+            raise ValueError("the stop list's entries with a dot are too many or too long")
         self._dotted = sorted(filter(_DOTTED.fullmatch, source.entries))
         self._dotted_pattern = "|".join(self._dotted).replace(".", "[a-z]")
 

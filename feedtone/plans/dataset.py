@@ -58,7 +58,12 @@ class Dataset:
         """Every delivery of a post that has a text."""
         return scoring.with_text(self.texts("feed_posts"))
 
+    def scored_deliveries(self) -> DataFrame:
+        """Every delivery with its scores, which are null for a null text."""
+        return scoring.score(self.texts("feed_posts"), self.lists)
+
     def scored_posts(self) -> DataFrame:
+        """The ``posts`` with their scores."""
         return scoring.score(self.posts(), self.lists)
 
     def tracked_posts(self) -> DataFrame:

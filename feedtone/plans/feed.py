@@ -4,9 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedtone.operators import scoring
 from feedtone.plans.dataset import Dataset
-from feedtone.reports import authors, feed
+from feedtone.reports import authors, feed, revisions
 
 
 def feed_health_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,6 +35,22 @@ def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def author_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How positive each author is, how often their mood flips, and their longest negative streak."""
+    """How positive each author is, how often their mood flips, and their longest negative run."""
+    return authors.author_profiles(Dataset(spark, data_dir).scored_deliveries())
+
+
+def redelivery_label_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often a later delivery of a post changes its score or its label."""
+    return revisions.label_changes(Dataset(spark, data_dir).scored_deliveries())
+
+
+def deletions_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each day's negative posts are deleted more often, or sooner, than its positive."""
+    data = Dataset(spark, data_dir)
+    return revisions.deletion_rates(data.scored_deliveries(), data.table("feed_notices"))
+
+
+def posts_to_scrub(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The posts whose location the feed's scrub notices order to be removed."""
     data = Dataset(spark, data_dir)
-    return authors.author_profiles(scoring.score(data.texts("feed_posts"), data.lists))
+    return revisions.posts_to_scrub(data.table("feed_posts"), data.table("feed_notices"))

@@ -76,3 +76,35 @@ AUTHOR_SENTIMENT = f"""{WITH_POSTS},
            arg_max(label, last_place) AS last_label
     FROM streaks GROUP BY user_id
 """
+
+REDELIVERY_LABEL_CHANGES = f"""{WITH_POSTS},
+    earliest AS (
+        SELECT * FROM deliveries
+        QUALIFY row_number() OVER (PARTITION BY post_id ORDER BY received_at) = 1
+    )
+    SELECT earliest.label AS first_label, latest.label AS last_label, count(*) AS n_posts,
+           count(*) FILTER (
+               earliest.pos_hits - earliest.neg_hits
+               IS DISTINCT FROM latest.pos_hits - latest.neg_hits
+           ) AS n_rescored
+    FROM earliest JOIN latest USING (post_id) WHERE earliest.received_at < latest.received_at
+    GROUP BY ALL
+"""
+
+DELETIONS_BY_LABEL = f"""{WITH_POSTS}
+    SELECT created_at::DATE AS day, label, count(DISTINCT post_id) AS n_posts,
+           count(DISTINCT post_id) FILTER (noticed_at IS NOT NULL) AS n_deleted,
+           count(DISTINCT post_id) FILTER (noticed_at <= created_at + INTERVAL 1 HOUR)
+               AS n_in_first_hour,
+           n_deleted / n_posts AS deleted_share
+    FROM latest
+    LEFT JOIN (SELECT post_id, received_at AS noticed_at FROM feed_notices WHERE kind = 'delete')
+    USING (post_id)
+    WHERE text IS NOT NULL GROUP BY day, label
+"""
+
+POSTS_TO_SCRUB = """
+    SELECT user_id, feed_posts.post_id, max(feed_notices.post_id) AS up_to_post_id
+    FROM feed_posts JOIN feed_notices USING (user_id)
+    WHERE kind = 'scrub_geo' AND feed_posts.post_id <= feed_notices.post_id GROUP BY ALL
+"""

@@ -2,6 +2,16 @@
 
 from feedtone.plans.common_sql import LEXICON_ENTRIES, N_POSITIVE, WITH_POSTS
 
+KEYWORD_YIELD = f"""{WITH_POSTS},
+    counted AS (SELECT *, count(*) OVER (PARTITION BY row_no) = 1 AS is_alone FROM matches)
+    SELECT keyword, count(row_no) AS n_posts,
+           coalesce(sum(len(hashtags)), 0)::BIGINT AS n_records,
+           count(*) FILTER (is_alone) AS n_own_posts,
+           coalesce(sum(len(hashtags)) FILTER (is_alone), 0)::BIGINT AS n_own_records
+    FROM (SELECT DISTINCT keyword FROM track_keywords) LEFT JOIN counted USING (keyword)
+    GROUP BY keyword
+"""
+
 SENTIMENT_BY_KEYWORD_DAY = f"""{WITH_POSTS},
     dated AS (SELECT *, created_at::DATE AS day FROM matches WHERE text IS NOT NULL),
     totals AS (SELECT day, count(DISTINCT row_no) AS n_tracked FROM dated GROUP BY day)

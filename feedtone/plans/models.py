@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedtone.classifier import experiments, inspection, trees, validation
+from feedtone.classifier import drift, experiments, inspection, trees, validation
 from feedtone.classifier.features import with_features
 from feedtone.classifier.models import save_and_reload
 from feedtone.jobs import training
@@ -60,9 +60,12 @@ def tree_depth_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame
 
 def daily_retrain_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accuracy on each day's topic records of a tree trained on all earlier days."""
-    data = Dataset(spark, data_dir)
-    rows = with_features(records_as_posts(data.texts("topic_records"), data.lists))
-    return validation.daily_backtest(rows.withColumn("day", F.col("published_at").cast("date")))
+    return validation.daily_backtest(_dated_records(spark, data_dir))
+
+
+def daily_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each feature of each day's topic records lies from that of the training rows."""
+    return drift.daily_drift(_dated_records(spark, data_dir), _rows(spark, data_dir))
 
 
 def tree_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,3 +90,9 @@ def model_settings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return Dataset(spark, data_dir).table("training_rows")
+
+
+def _dated_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    data = Dataset(spark, data_dir)
+    rows = with_features(records_as_posts(data.texts("topic_records"), data.lists))
+    return rows.withColumn("day", F.col("published_at").cast("date"))

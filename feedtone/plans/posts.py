@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedtone.functions.text import clean_text, utf16_length
-from feedtone.jobs.post_store import PostStore, without_hyphens
+from feedtone.jobs.post_store import PostStore, changed_entries, using_any, without_hyphens
 from feedtone.operators import json_posts, publishing, scoring, tracking
 from feedtone.plans.dataset import Dataset
 from feedtone.sources.topics import folder_topic
@@ -77,5 +77,7 @@ def rescore_with_repaired_lists(spark: SparkSession, data_dir: str) -> DataFrame
     """Store the labelled posts, then update those that hyphen-free lexicons score differently."""
     data = Dataset(spark, data_dir)
     store = PostStore(spark, scratch_path(spark, "posts"))
-    store.create(data.texts("feed_posts"), data.lists)
-    return store.rescore(data.texts("feed_posts"), without_hyphens(data.lists))
+    deliveries, repaired = data.texts("feed_posts"), without_hyphens(data.lists)
+    store.create(deliveries, data.lists)
+    affected = using_any(deliveries, changed_entries(data.lists, repaired), repaired.stop)
+    return store.rescore(affected, repaired)

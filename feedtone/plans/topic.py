@@ -49,6 +49,11 @@ def topic_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return topic.delivery_audit(Dataset(spark, data_dir).table("topic_records"))
 
 
+def publisher_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The publisher's runs between restarts, with the records that each numbered but lost."""
+    return topic.publisher_runs(Dataset(spark, data_dir).table("topic_records"))
+
+
 def backfill_scored_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the whole history into a table divided by day, and summarise that table."""
     data = Dataset(spark, data_dir)

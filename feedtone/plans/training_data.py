@@ -9,6 +9,7 @@ from feedtone.jobs import training
 from feedtone.plans.dataset import Dataset
 from feedtone.sources import training_csv
 from feedtone.storage.scratch import scratch_path
+from feedtone.streaming.scorers import TopicScorer
 
 
 def build_training_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,6 +19,14 @@ def build_training_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return training_csv.read_training_csv(spark, path)
 
 
+def convert_saved_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the stream scorer, then turn the text it saved into training CSV and read that back."""
+    data, folder = Dataset(spark, data_dir), scratch_path(spark, "saved-scores")
+    TopicScorer(spark, f"{folder}/scored", data.lists).catch_up(data.stream("topic_records"))
+    training.convert_saved_scores(spark, f"{folder}/scored", f"{folder}/csv")
+    return training_csv.read_training_csv(spark, f"{folder}/csv")
+
+
 def load_training_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training lines parsed by their declared schema, with nulls for bad cells."""
     return training_csv.parse_training_lines(Dataset(spark, data_dir).texts("training_lines"))

@@ -9,6 +9,8 @@ BUILD_TRAINING_CSV = f"""{WITH_RECORDS}
     FROM records
 """
 
+CONVERT_SAVED_SCORES = BUILD_TRAINING_CSV
+
 
 def _whole(cell: str, data_type: str) -> str:
     return f"if({cell} ~ '^[+-]?[0-9]+$', try_cast({cell} AS {data_type}), NULL)"
@@ -44,19 +46,19 @@ LABEL_INDEX = """
     FROM training_rows WHERE label IS NOT NULL GROUP BY label
 """
 
-_FEATURE_CELLS = """
+FEATURE_CELLS = """
     unnest(['ratio_pos_words', 'ratio_neg_words', 'no_words', 'no_chars']) AS feature,
     unnest([1, 2, 3, 4]) AS feature_no,
     unnest([ratio_pos_words, ratio_neg_words, no_words, no_chars]) AS feature_value
 """
 
-_WITH_USABLE = f"""
+WITH_USABLE = f"""
     WITH usable AS (
         FROM training_rows
         WHERE label IS NOT NULL AND isfinite(ratio_pos_words) AND isfinite(ratio_neg_words)
               AND no_words IS NOT NULL AND no_chars IS NOT NULL
     ),
-    cells AS (SELECT row_id, label, {_FEATURE_CELLS} FROM usable),
+    cells AS (SELECT row_id, label, {FEATURE_CELLS} FROM usable),
     indexed AS (
         SELECT feature,
                (row_number() OVER (PARTITION BY feature ORDER BY count(*) DESC, feature_value) - 1)
@@ -66,9 +68,9 @@ _WITH_USABLE = f"""
     )
 """
 
-FEATURE_INDEX = f"{_WITH_USABLE} SELECT * FROM indexed"
+FEATURE_INDEX = f"{WITH_USABLE} SELECT * FROM indexed"
 
-FEATURE_VECTORS = f"""{_WITH_USABLE},
+FEATURE_VECTORS = f"""{WITH_USABLE},
     classes AS (
         SELECT label, row_number() OVER (ORDER BY count(*) DESC, label) - 1 AS label_index
         FROM usable GROUP BY label
@@ -79,10 +81,10 @@ FEATURE_VECTORS = f"""{_WITH_USABLE},
 """
 
 FEATURE_PROFILE = f"""
-    WITH cells AS (SELECT row_id, {_FEATURE_CELLS} FROM training_rows),
+    WITH cells AS (SELECT row_id, {FEATURE_CELLS} FROM training_rows),
     judged AS (
         SELECT *, if(isfinite(feature_value), feature_value, NULL) AS finite
-        FROM unnest(['ratio_pos_words', 'ratio_neg_words', 'no_words', 'no_chars']) AS named(feature)
+        FROM unnest(['ratio_pos_words', 'ratio_neg_words', 'no_words', 'no_chars']) AS f(feature)
         LEFT JOIN cells USING (feature)
     )
     SELECT feature, count(row_id) - count(feature_value) AS n_null,
@@ -92,7 +94,7 @@ FEATURE_PROFILE = f"""
     FROM judged GROUP BY feature
 """
 
-SPLIT_IMPURITY = f"""{_WITH_USABLE},
+SPLIT_IMPURITY = f"""{WITH_USABLE},
     sides AS (
         SELECT feature, indexed.feature_value AS threshold, label,
                count(*) FILTER (cells.feature_value <= indexed.feature_value) AS on_left,
@@ -109,7 +111,7 @@ SPLIT_IMPURITY = f"""{_WITH_USABLE},
     FROM sides GROUP BY feature, threshold HAVING n_right > 0
 """
 
-RULE_CONFUSION = f"""{_WITH_USABLE},
+RULE_CONFUSION = f"""{WITH_USABLE},
     counts AS (
         SELECT label, if(ratio_pos_words >= ratio_neg_words, 'positive', 'negative')
                           AS predicted_label,

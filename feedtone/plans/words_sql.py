@@ -5,7 +5,8 @@ from feedtone.plans.common_sql import LEXICON_ENTRIES, N_NEGATIVE, N_POSITIVE, W
 
 def _lexicon_audit(side: str, other: str) -> str:
     return f"""
-    SELECT '{side}', count(*), count(DISTINCT word), count(DISTINCT word) FILTER (word !~ '^[a-z]+$'),
+    SELECT '{side}', count(*), count(DISTINCT word),
+           count(DISTINCT word) FILTER (word !~ '^[a-z]+$'),
            count(DISTINCT word) FILTER (word ~ '^[a-z]+$' AND EXISTS (
                FROM stop_words AS stop
                WHERE stop.word ~ '^[a-z.]+$' AND entry.word LIKE replace(stop.word, '.', '_')

@@ -11,16 +11,12 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedtone.functions.measures import n_positive, n_posts, sums
+from feedtone.functions.measures import NEGATIVE, n_positive, n_posts, sums
 from feedtone.functions.times import HOUR, floor_time, hour_number, start_of_hour
+from feedtone.operators.notices import DELETE, LIMIT, SCRUB_GEO, STALL
 from feedtone.storage.scratch import checkpoint
 
-NOTICE_COUNTS = {
-    "n_deletes": "delete",
-    "n_limits": "limit",
-    "n_scrubs": "scrub_geo",
-    "n_stalls": "stall",
-}
+NOTICE_COUNTS = {"n_deletes": DELETE, "n_limits": LIMIT, "n_scrubs": SCRUB_GEO, "n_stalls": STALL}
 # Estimated quantiles are off by at most one part in this many of the rows.
 QUANTILE_ACCURACY = 1000
 
@@ -35,7 +31,7 @@ def hourly_health(
     arrived = posts.groupBy(hour).agg(n_posts(), F.count_if(is_late).alias("n_late"))
     noticed = notices.groupBy(hour).agg(
         *(F.count_if(kind == value).alias(name) for name, value in NOTICE_COUNTS.items()),
-        F.sum(F.when((kind == "limit") & (missed > 0), missed)).alias("n_missed"),
+        F.sum(F.when((kind == LIMIT) & (missed > 0), missed)).alias("n_missed"),
     )
     hours = arrived.join(noticed, "hour_start", "full").fillna(0)
     n_written = F.col("n_posts") + F.col("n_missed")
@@ -62,7 +58,7 @@ def by_language(scored: DataFrame) -> DataFrame:
     pos_hits, neg_hits = F.col("pos_hits"), F.col("neg_hits")
     no_hits = pos_hits + neg_hits == 0
     # Only a text without tokens is negative without a hit.
-    no_tokens = no_hits & (F.col("label") == "negative")
+    no_tokens = no_hits & (F.col("label") == NEGATIVE)
     return scored.groupBy(F.coalesce("lang", F.lit("und")).alias("lang")).agg(
         n_posts(),
         F.count_if(no_tokens).alias("n_no_tokens"),

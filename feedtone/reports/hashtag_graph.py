@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedtone.functions.measures import n_positive, n_posts, sums
@@ -12,6 +12,9 @@ from feedtone.operators.joins import fits_broadcast, join_lookup, lookup_joiner
 from feedtone.reports.hashtags import with_hashtags
 from feedtone.storage.scratch import materialize
 
+# The links of a post with more tags than this are formed by many tasks rather than by one.
+LONG_LIST = 100
+
 _COUNTS = ("n_posts", "n_positive")
 # Blending stores its values after this many steps, which bounds the work redone after a failure.
 _STEPS_PER_CUT = 5
@@ -62,31 +65,40 @@ class HashtagGraph:
 
         In each step every tag takes half its own share and half the mean of its neighbours' last
         values, weighted by the posts they share. A tag without neighbours keeps its own share.
+
+        No pairs are formed: what a post's other tags add up to is its total minus the tag's value.
         """
         own_share = (F.col("n_positive") / F.col("n_posts")).alias("own_share")
-        own = self._tags.select("node", own_share)
-        both_ways = F.stack(F.lit(2), "node_a", "node_b", "node_b", "node_a")
-        links = self._links().select(both_ways.alias("node", "neighbour"), "n_posts")
-        links = materialize(self._join(links, own, "node"))
-        with_values = lookup_joiner(links, "neighbour", "inner", self._small)
-
-        neighbour_mean = F.sum(F.col("n_posts") * F.col("value")) / F.sum("n_posts")
+        own = self._tags.select("tag", "node", own_share)
+        in_company = self._uses().where(F.col("n_others") > 0)
+        uses = materialize(self._join(in_company, own, "tag").drop("tag", "n_positive"))
+        with_values = lookup_joiner(uses, "node", "inner", self._small)
+
+        weight = F.col("n_posts")
+        others = F.sum("value").over(Window.partitionBy("set_id")) - F.col("value")
+        neighbour_mean = F.sum(weight * F.col("others")) / F.sum(weight * F.col("n_others"))
         blended = ((F.first("own_share") + neighbour_mean) / 2).alias("value")
-        values = own.toDF("node", "value")
+        values = own.select("node", F.col("own_share").alias("value"))
         for step in range(steps):
             if step and step % _STEPS_PER_CUT == 0:
                 values = materialize(values)
-            values = with_values(values.toDF("neighbour", "value")).groupBy("node").agg(blended)
-        spread_share = F.coalesce("value", own_share).alias("spread_share")
-        return self._tags.join(values, "node", "left").select("tag", own_share, spread_share)
+            values = with_values(values).withColumn("others", others).groupBy("node").agg(blended)
+        spread_share = F.coalesce("value", "own_share").alias("spread_share")
+        return own.join(values, "node", "left").select("tag", "own_share", spread_share)
 
     def _uses(self) -> DataFrame:
-        return self._tag_sets.select("set_id", *_COUNTS, F.explode("tags").alias("tag"))
+        """One row for each tag of each set, which holds ``n_others`` more."""
+        n_others = (F.array_size("tags") - 1).alias("n_others")
+        return self._tag_sets.select("set_id", *_COUNTS, n_others, F.explode("tags").alias("tag"))
 
     def _links(self, min_posts: int = 1) -> DataFrame:
         """Each pair's counts, both nodes, and ``n_either``: the posts with one tag or both."""
         seconds = self._tag_sets.select("*", F.posexplode("tags").alias("n_before", "tag_b"))
-        paired = seconds.withColumn("tag_a", F.explode(F.slice("tags", 1, "n_before")))
+        is_long = F.array_size("tags") > LONG_LIST
+        cores = seconds.sparkSession.sparkContext.defaultParallelism
+        dealt = seconds.where(is_long).repartition(cores, "set_id", "n_before")
+        firsts = F.explode(F.slice("tags", 1, "n_before"))
+        paired = seconds.where(~is_long).union(dealt).withColumn("tag_a", firsts)
         links = paired.groupBy("tag_a", "tag_b").agg(*sums(*_COUNTS))
         links = links.where(F.col("n_posts") >= min_posts)
         ends = self._tags.select("tag", "node", "n_posts")

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from feedtone.functions.text import hashtags_in
 from feedtone.operators.deliveries import RECORD_POSITION
-from feedtone.operators.ordering import top
+from feedtone.operators.ordering import in_blocks, running_sums, top
 from feedtone.operators.pairing import BATCH_INTERVAL, batch_start
 from feedtone.operators.scoring import score, with_text
 from feedtone.operators.spans import Spans
 from feedtone.operators.word_lists import WordLists
+from feedtone.storage.scratch import checkpoint
 
 # The audit sorts blocks of 2 ** 16 offsets, never a whole topic partition.
 AUDIT_BLOCK_BITS = 16
@@ -52,8 +53,8 @@ def collapse_copies(
     valued = with_text(records, "record_value")
     once = valued.select(*RECORD_POSITION, "published_at", "record_value").distinct()
     runs = Spans("record_value", pause)
-    daily = runs.of_events(once, "published_at", [F.count("*").alias("n_records")])
-    scored = score(runs.merge_across_days(daily), lists, "record_value")
+    cells = runs.cells(once, "published_at", [F.count("*").alias("n_records")])
+    scored = score(runs.of_cells(cells), lists, "record_value")
     return scored.select("record_value", "first_at", "last_at", "n_records", "label")
 
 
@@ -94,3 +95,29 @@ def delivery_audit(records: DataFrame) -> DataFrame:
         F.zeroifnull(F.max("gap")).alias("longest_gap"),
         F.count_if("is_late").alias("n_out_of_order"),
     )
+
+
+def publisher_runs(records: DataFrame) -> DataFrame:
+    """Cut the topic at the publisher's restarts, and count what each run sent but lost.
+
+    A run starts when a record with the key 0 is published; records before the first such form run
+    0. A run has sent one record for each number up to its highest key. Offsets cannot show a loss
+    on the way to the topic, since a record that never arrives takes none.
+    """
+    key = F.col("record_key")
+    number = F.when(key.rlike(r"\A[0-9]{1,18}\z"), key.try_cast("bigint")).alias("number")
+    once = records.select(*RECORD_POSITION, "published_at", number).distinct()
+    moments = once.groupBy("published_at").agg(
+        F.count("*").alias("n_records"),
+        F.max("number").alias("number"),
+        (F.count_if(F.col("number") == 0) > 0).cast("int").alias("restarts"),
+    )
+    blocks = checkpoint(in_blocks(moments, "published_at"))
+    numbered = running_sums(blocks, [], "published_at", ["restarts"])
+    return numbered.groupBy(F.col("restarts_so_far").alias("run_no")).agg(
+        F.min("published_at").alias("first_at"),
+        F.max("published_at").alias("last_at"),
+        F.sum("n_records").alias("n_records"),
+        F.max("number").alias("highest_key"),
+        F.greatest(F.max("number") + 1 - F.sum("n_records"), F.lit(0)).alias("n_lost"),
+    )

@@ -6,9 +6,12 @@ from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+# Shuffling texts costs about a third of scoring them, so it pays below this share of busy cores.
+_BUSY_SHARE = 2 / 3
 _WORD_LIST = "line_no bigint, word string"
 
 SCHEMAS = {
@@ -45,12 +48,23 @@ def read_table(spark: SparkSession, table: str, path: str) -> DataFrame:
 def read_texts(spark: SparkSession, table: str, path: str) -> DataFrame:
     """Like ``read_table``, for rows whose processing costs far more than reading them.
 
-    A Parquet row group is read by a single task however many cores idle, so a small table is dealt
-    out to all of them. One with more splits than cores, or a file per core, is not shuffled.
+    A Parquet row group is read by a single task however many cores idle, so a table with too few
+    of them is dealt out to all cores. A large table is never shuffled.
     """
     rows, cores = read_table(spark, table, path), spark.sparkContext.defaultParallelism
-    is_large = rows.rdd.getNumPartitions() > cores or len(rows.inputFiles()) >= cores
-    return rows if is_large else rows.repartition(cores)
+    if _keeps_busy(rows, cores):
+        return rows
+    # A row's place in its file differs between copies, and is the same when a task is run again.
+    return rows.repartition(cores, "_metadata.row_index")
+
+
+def _keeps_busy(rows: DataFrame, cores: int) -> bool:
+    n_splits = rows.rdd.getNumPartitions()
+    if not _BUSY_SHARE * cores <= n_splits <= 2 * cores:
+        return n_splits > cores
+    # Splits are cut by bytes and may hold no row group. Counting their rows reads no column.
+    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return sum(sizes) >= _BUSY_SHARE * cores * max(sizes, default=0)
 
 
 def stream_table(

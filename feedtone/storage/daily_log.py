@@ -1,0 +1,53 @@
+"""What a stream remembers of its earlier batches."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable
+from datetime import date
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from feedtone.storage.folders import Folder
+from feedtone.storage.partitioned import read_partitions, replacing_partitions
+
+
+class DailyLog:
+    """An append-only table divided by day and micro-batch, in which a stream looks up its past.
+
+    It stands in for streaming state that no watermark could ever expire: a batch reads only the
+    days it touches, and a replayed batch replaces its own folders.
+    """
+
+    def __init__(self, root: Folder, schema: str, time_column: str):
+        self.root = root
+        self.columns = StructType.fromDDL(schema).names
+        self._schema = f"{schema}, day date, batch bigint"
+        self._day = F.col(time_column).cast("date").alias("day")
+
+    def append(self, rows: DataFrame, batch_id: int) -> list[date]:
+        """Store the rows of a batch and return the days they fall on."""
+        placed = rows.select(*self.columns, self._day).hint("rebalance", "day")
+        writer = placed.withColumn("batch", F.lit(batch_id)).write.partitionBy("day", "batch")
+        replacing_partitions(writer).parquet(self.root.path)
+        written = self.root.glob(f"day=*/batch={batch_id}")
+        return [date.fromisoformat(folder.parent.name.removeprefix("day=")) for folder in written]
+
+    def days_of(self, rows: DataFrame) -> list[date]:
+        """The days that the rows fall on."""
+        return [day for (day,) in rows.select(self._day).distinct().collect()]
+
+    def read(self) -> DataFrame:
+        """All rows."""
+        return read_partitions(self.root, self._schema, None).select(self.columns)
+
+    def of_batch(self, batch_id: int, days: Iterable[date]) -> DataFrame:
+        """The rows that one batch stored on the given days."""
+        names = (f"day={day}/batch={batch_id}" for day in days)
+        return read_partitions(self.root, self._schema, names).select(self.columns)
+
+    def before(self, batch_id: int, days: Iterable[date]) -> DataFrame:
+        """The rows that earlier batches stored on the given days."""
+        rows = read_partitions(self.root, self._schema, (f"day={day}" for day in days))
+        return rows.where(F.col("batch") < batch_id).select(self.columns)

@@ -5,7 +5,6 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
@@ -36,7 +35,7 @@ BY_POST_ID = Partitioning("stripe", "bigint", "pmod(shiftright(post_id, 28), 102
 UNDIVIDED = Partitioning("part", "int", "0")
 
 
-def _read_folders(root: Folder, schema: str, names: Iterable[str] | None) -> DataFrame:
+def read_partitions(root: Folder, schema: str, names: Iterable[str] | None) -> DataFrame:
     """Read the named partition folders of ``root`` without listing the others, or all of them."""
     folders = [root] if names is None else [root / name for name in names]
     paths = [folder.path for folder in folders if folder.exists()]
@@ -45,7 +44,8 @@ def _read_folders(root: Folder, schema: str, names: Iterable[str] | None) -> Dat
     return root.spark.read.schema(schema).option("basePath", root.path).parquet(*paths)
 
 
-def _replacing(writer: DataFrameWriter) -> DataFrameWriter:
+def replacing_partitions(writer: DataFrameWriter) -> DataFrameWriter:
+    """Make the writer replace the partitions that receive rows, and leave all others."""
     return writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
 
 
@@ -67,7 +67,7 @@ class PartitionedTable:
     def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
         """The rows of the given partitions, by default of all, with the partition column."""
         names = None if partitions is None else map(self._folder_name, partitions)
-        return _read_folders(self.root, self._schema, names)
+        return read_partitions(self.root, self._schema, names)
 
     def partitions_of(self, rows: DataFrame) -> list[object]:
         """The partitions that the rows belong in: one value for each folder."""
@@ -82,7 +82,7 @@ class PartitionedTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Replace the partitions that the rows belong in and leave the others."""
-        _replacing(self._writer(rows)).parquet(self.root.path)
+        replacing_partitions(self._writer(rows)).parquet(self.root.path)
 
     def merge(self, changes: DataFrame, reduce: Transform, change_id: int) -> None:
         """Fold ``changes`` into the table, once for each ``change_id``.
@@ -129,51 +129,11 @@ class PartitionedTable:
         return placed.hint("rebalance", self._partition).write.partitionBy(self._partition)
 
     def _copy_in(self, draft: Folder, name: str) -> None:
-        rows = _read_folders(draft, self._schema, None)
-        _replacing(rows.write.partitionBy(self._partition)).parquet(self.root.path)
+        rows = read_partitions(draft, self._schema, None)
+        replacing_partitions(rows.write.partitionBy(self._partition)).parquet(self.root.path)
         for folder in draft.glob(self._folder_name("*")):
             if not folder.glob("*.parquet"):
                 # A dynamic overwrite passes over partitions that receive no rows.
                 no_rows = rows.select(self.columns).limit(0)
                 no_rows.write.mode("overwrite").parquet((self.root / folder.name).path)
         (self.root / f"_done/{name}").mkdir()
-
-
-class DailyLog:
-    """An append-only table divided by day and micro-batch, in which a stream looks up its past.
-
-    It stands in for streaming state that no watermark could ever expire: a batch reads only the
-    days it touches, and a replayed batch replaces its own folders.
-    """
-
-    def __init__(self, root: Folder, schema: str, time_column: str):
-        self.root = root
-        self.columns = StructType.fromDDL(schema).names
-        self._schema = f"{schema}, day date, batch bigint"
-        self._day = F.col(time_column).cast("date").alias("day")
-
-    def append(self, rows: DataFrame, batch_id: int) -> list[date]:
-        """Store the rows of a batch and return the days they fall on."""
-        placed = rows.select(*self.columns, self._day).hint("rebalance", "day")
-        writer = placed.withColumn("batch", F.lit(batch_id)).write.partitionBy("day", "batch")
-        _replacing(writer).parquet(self.root.path)
-        written = self.root.glob(f"day=*/batch={batch_id}")
-        return [date.fromisoformat(folder.parent.name.removeprefix("day=")) for folder in written]
-
-    def days_of(self, rows: DataFrame) -> list[date]:
-        """The days that the rows fall on."""
-        return [day for (day,) in rows.select(self._day).distinct().collect()]
-
-    def read(self) -> DataFrame:
-        """All rows."""
-        return _read_folders(self.root, self._schema, None).select(self.columns)
-
-    def of_batch(self, batch_id: int, days: Iterable[date]) -> DataFrame:
-        """The rows that one batch stored on the given days."""
-        names = (f"day={day}/batch={batch_id}" for day in days)
-        return _read_folders(self.root, self._schema, names).select(self.columns)
-
-    def before(self, batch_id: int, days: Iterable[date]) -> DataFrame:
-        """The rows that earlier batches stored on the given days."""
-        rows = _read_folders(self.root, self._schema, (f"day={day}" for day in days))
-        return rows.where(F.col("batch") < batch_id).select(self.columns)

@@ -17,10 +17,8 @@ from feedtone.functions.measures import n_negative, n_positive, n_posts, sums
 from feedtone.functions.times import HOUR, floor_time
 from feedtone.operators.deliveries import latest_deliveries
 from feedtone.operators.scoring import score, score_records, with_text
-from feedtone.operators.spans import Spans
-from feedtone.operators.tracking import per_keyword, track
+from feedtone.operators.tracking import for_every_keyword, per_keyword, track
 from feedtone.operators.word_lists import WordList, WordLists
-from feedtone.reports.hashtags import per_tag
 from feedtone.storage.partitioned import BY_POST_ID, UNDIVIDED, PartitionedTable, Partitioning
 from feedtone.streaming.job import StreamJob
 
@@ -67,7 +65,8 @@ class CurrentPosts(LiveTable):
 
     def combine(self, summaries: DataFrame) -> DataFrame:
         first = F.min("first_received_at").alias("first_received_at")
-        return latest_deliveries(summaries, ["received_at", "ratio_pos", "ratio_neg", "label"], first)
+        of_latest = ["received_at", "ratio_pos", "ratio_neg", "label"]
+        return latest_deliveries(summaries, of_latest, first)
 
 
 class LabelWindows(LiveTable):
@@ -86,49 +85,6 @@ class LabelWindows(LiveTable):
         return summaries.groupBy("window_start").agg(*sums("n_positive", "n_negative"))
 
 
-class HashtagWindows(LiveTable):
-    """Each tag's posts and positive posts in hour-long windows that start every quarter hour."""
-
-    reads = ("created_at", "text", "hashtags")
-    schema = "tag string, window_start timestamp_ntz, n_posts bigint, n_positive bigint"
-    partitioning = Partitioning.by_day("window_start")
-    window, slide = "1 hour", "15 minutes"
-
-    def summarise(self, batch: DataFrame) -> DataFrame:
-        start = F.window("created_at", self.window, self.slide)["start"].alias("window_start")
-        tagged = per_tag(score(with_text(batch), self.lists))
-        return tagged.groupBy("tag", start).agg(n_posts(), n_positive())
-
-    def combine(self, summaries: DataFrame) -> DataFrame:
-        return summaries.groupBy("tag", "window_start").agg(*sums("n_posts", "n_positive"))
-
-
-class HashtagBursts(LiveTable):
-    """Each tag's bursts of posts at most ten minutes apart; a late post may join two bursts.
-
-    The table cuts bursts at midnight, so that a batch rewrites only its own days. ``result`` joins
-    the pieces again.
-    """
-
-    reads = ("created_at", "text", "hashtags")
-    schema = (
-        "tag string, first_at timestamp_ntz, last_at timestamp_ntz, "
-        "n_posts bigint, n_positive bigint"
-    )
-    partitioning = Partitioning.by_day("first_at")
-    bursts = Spans("tag", timedelta(minutes=10))
-
-    def summarise(self, batch: DataFrame) -> DataFrame:
-        tagged = per_tag(score(with_text(batch), self.lists))
-        return self.bursts.of_events(tagged, "created_at", [n_posts(), n_positive()])
-
-    def combine(self, summaries: DataFrame) -> DataFrame:
-        return self.bursts.merge_within_days(summaries)
-
-    def result(self) -> DataFrame:
-        return self.bursts.merge_across_days(super().result())
-
-
 class KeywordTable(LiveTable):
     """A live table about the posts that match tracked keywords."""
 
@@ -159,8 +115,7 @@ class KeywordTotals(KeywordTable):
 
     def result(self) -> DataFrame:
         """The scoreboard, with zeros for the keywords that nothing has matched yet."""
-        tracked = self.keywords.lines.toDF("keyword").distinct()
-        return tracked.join(super().result(), "keyword", "left").fillna(0)
+        return for_every_keyword(super().result(), self.keywords)
 
 
 class NegativeAlerts(KeywordTable):

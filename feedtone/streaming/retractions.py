@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedtone.operators.joins import join_lookup
+from feedtone.operators.notices import DELETE, about_posts
 from feedtone.operators.scoring import score
 from feedtone.operators.word_lists import WordLists
 from feedtone.storage.batch_folders import BatchFolders
-from feedtone.storage.partitioned import DailyLog
+from feedtone.storage.daily_log import DailyLog
 from feedtone.streaming.job import StreamJob
 
 REACH = timedelta(days=1)
@@ -20,8 +21,7 @@ REACH = timedelta(days=1)
 
 def posts_and_deletions(posts: DataFrame, notices: DataFrame) -> DataFrame:
     """Both streams as one, in which only the deletion notices have a ``notice_id``."""
-    deletions = notices.where((F.col("kind") == "delete") & F.col("post_id").isNotNull())
-    return posts.unionByName(deletions, allowMissingColumns=True)
+    return posts.unionByName(about_posts(notices, DELETE), allowMissingColumns=True)
 
 
 class Retractions(StreamJob):

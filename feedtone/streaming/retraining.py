@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedtone.classifier.evaluation import accuracy
-from feedtone.classifier.features import FEATURES, TEST, TRAIN, side, with_features, with_split
+from feedtone.classifier.features import FEATURES, with_features
 from feedtone.classifier.models import load_model, predict, save_model
+from feedtone.classifier.splitting import TEST, TRAIN, side, with_split
 from feedtone.classifier.trees import retally, tally, train_tree
 from feedtone.operators.deliveries import RECORD_POSITION
 from feedtone.operators.scoring import records_as_posts
@@ -39,7 +40,7 @@ class Retrainer(StreamJob):
     Records are labelled by the lexicon rule and added to a stored tally, so that training never
     reads earlier texts again. They are split by their text, which keeps the copies of a post on
     one side, and both trees are measured on the whole test side. A winner is saved under its
-    batch's number, where a restarted job finds it; the batch is then classified by the running tree.
+    batch's number, where a restarted job finds it; the running tree then classifies the batch.
     """
 
     reads = (*RECORD_POSITION, "record_value")
@@ -87,7 +88,8 @@ class Retrainer(StreamJob):
         if switched and not has_won:
             save_model(self.spark, tree, (self.models / str(batch_id)).path)
             self._loaded = {batch_id: tree}
-        return sizes[TRAIN], sizes.get(TEST, 0), old, new, switched, batch_id if switched else running
+        version = batch_id if switched else running
+        return sizes[TRAIN], sizes.get(TEST, 0), old, new, switched, version
 
     def _classify(self, rows: DataFrame, version: int | None) -> DataFrame:
         rows = rows.withColumn("model_version", F.lit(version).cast("bigint"))

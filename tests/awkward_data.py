@@ -93,6 +93,8 @@ def _notices(rng: random.Random, posts: list[tuple]) -> list[tuple]:
     rows += [(START, "delete", post_id, None, 3) for post_id in (None, 404, 404)]
     rows += [(START, kind, 2, None, 5) for kind in ("DELETE", "stall", "other")]
     rows += [(START, "limit", None, None, missed) for missed in (None, -3, 0, 2**31 - 1, 2**31 - 1)]
+    rows += [(START, "scrub_geo", post_id, 7, None) for post_id in (None, 5 * 10**7, 2 * 10**8)]
+    rows += [(START, "scrub_geo", 1, author, None) for author in (None, 9, 9)]
     rows.append((START - 9 * day, "stall", None, None, None))
     return [(no, *row) for no, row in enumerate(rows)]
 
@@ -106,7 +108,10 @@ def _records(rng: random.Random) -> list[tuple]:
     rows, offset = [], 65_500
     for published_at, text in timed:
         offset += rng.choice([1] * 20 + [2, 7, 200_000])
-        rows.append((offset, rng.choice([0] * 8 + [1]), published_at, rng.choice(["0", None]), text))
+        partition, key = rng.choice([0] * 8 + [1]), rng.choice(["0", None])
+        rows.append((offset, partition, published_at, key, text))
+    keys = ["0", "1", "40", "x", "-3", "9" * 19, "0", "2"]
+    rows += [(no, 2, START + timedelta(days=2, seconds=no), key, "") for no, key in enumerate(keys)]
     rows += rng.sample(rows, 30) + [(5, 9, START - timedelta(hours=1), None, None)]
     rng.shuffle(rows)
     return rows

@@ -20,7 +20,11 @@ from tests.support import write_tables
 def spark() -> Iterator[SparkSession]:
     settings = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "4g",
+        # Many short jobs run fastest with the quick compiler alone and a small young heap.
+        "spark.driver.extraJavaOptions": (
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xmn768m"
+        ),
         "spark.ui.showConsoleProgress": "false",
         # No result may depend on the zone; this one has a half-hour offset and summer time.
         "spark.sql.session.timeZone": "America/St_Johns",

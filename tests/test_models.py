@@ -11,7 +11,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from feedtone.classifier import experiments, inspection, trees, validation
-from feedtone.classifier.features import FEATURES, split_features, usable
+from feedtone.classifier.features import FEATURES, usable
 from feedtone.classifier.models import (
     INDEXED_LABEL,
     classifier_of,
@@ -20,6 +20,7 @@ from feedtone.classifier.models import (
     predict,
     save_and_reload,
 )
+from feedtone.classifier.splitting import split_features
 from feedtone.classifier.word_counts import train_word_counts
 from feedtone.plans import models, streams, training_data
 from feedtone.plans.common_sql import WITH_POSTS, WITH_RECORDS
@@ -117,8 +118,10 @@ def test_metrics_agree_with_the_rows_of_the_same_tree(spark, data_dir):
                count(*) FILTER (split_name = 'test' AND predicted_label = label) AS n_correct,
                (SELECT avg((label != predicted_label)::INT) FROM test) AS test_error
         FROM predicted AS p GROUP BY label"""
-    shares = f"""SELECT * EXCLUDE (test_error), n_correct / nullif(n_predicted, 0) AS label_precision,
-        n_correct / nullif(n_test, 0) AS label_recall, test_error FROM ({expected})"""
+    shares = f"""
+        SELECT * EXCLUDE (test_error), n_correct / nullif(n_predicted, 0) AS label_precision,
+               n_correct / nullif(n_test, 0) AS label_recall, test_error
+        FROM ({expected})"""
     predicted = models.train_numeric_tree(spark, data_dir)
     assert_same(
         models.tree_test_metrics(spark, data_dir), query(data_dir, shares, predicted=predicted)
@@ -204,7 +207,8 @@ def test_rules_name_features_values_and_labels(spark):
 
 
 def test_rule_table_is_a_whole_tree(spark, sample_dir):
-    lines = [line.strip() for _, line in sorted(models.tree_debug_text(spark, sample_dir).collect())]
+    numbered = sorted(models.tree_debug_text(spark, sample_dir).collect())
+    lines = [line.strip() for _, line in numbered]
     n_splits = sum(line.startswith("if ") for line in lines)
     assert n_splits == lines.count("else:") > 0
     assert sum(line.startswith("predict ") for line in lines) == n_splits + 1
@@ -224,7 +228,9 @@ def test_a_reloaded_model_predicts_as_before_without_labels(spark, awkward_dir,
     examples = trees.usable_examples(rows)
     model = {
         "numeric": lambda: trees.train_tree(examples),
-        "categorical": lambda: trees.train_categorical_tree(examples, trees.categories_of(examples)),
+        "categorical": lambda: trees.train_categorical_tree(
+            examples, trees.categories_of(examples)
+        ),
         "words": lambda: train_word_counts(rows),
     }[kind]()
     reloaded = save_and_reload(spark, model, str(tmp_path / "model"))

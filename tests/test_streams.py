@@ -16,7 +16,7 @@ from feedtone.plans import streams, streams_sql
 from feedtone.plans.dataset import Dataset
 from feedtone.sources.tables import stream_table
 from feedtone.sources.topics import stream_topic
-from feedtone.streaming import live_tables, scorers
+from feedtone.streaming import hashtag_activity, live_tables, scorers
 from feedtone.streaming.ingest import Ingest
 from feedtone.streaming.job import StreamJob
 from feedtone.streaming.retractions import Retractions, posts_and_deletions
@@ -102,8 +102,8 @@ JOBS = [
     (scorers.RedeliveryFilter, "topic_records", streams_sql.STREAM_DROP_REDELIVERIES),
     (live_tables.CurrentPosts, "feed_posts", streams_sql.UPSERT_SCORED_POSTS),
     (live_tables.LabelWindows, "topic_records", streams_sql.STREAM_LABEL_WINDOWS),
-    (live_tables.HashtagWindows, "feed_posts", streams_sql.STREAM_HASHTAG_SLIDING),
-    (live_tables.HashtagBursts, "feed_posts", streams_sql.STREAM_HASHTAG_BURSTS),
+    (hashtag_activity.HashtagWindows, "feed_posts", streams_sql.STREAM_HASHTAG_SLIDING),
+    (hashtag_activity.HashtagBursts, "feed_posts", streams_sql.STREAM_HASHTAG_BURSTS),
     (live_tables.KeywordTotals, "feed_posts", streams_sql.STREAM_KEYWORD_TOTALS),
     (live_tables.NegativeAlerts, "feed_posts", streams_sql.STREAM_NEGATIVE_ALERTS),
 ]
@@ -124,7 +124,8 @@ def assert_published(published, data_dir):
     rows = sorted(published.collect(), key=lambda row: int(row.record_key))
     assert [row.record_key for row in rows] == [str(key) for key in range(len(rows))]
     for before, row in zip(rows, rows[1:]):
-        assert row.tag_pos == 0 or (row.post_id, row.tag_pos - 1) == (before.post_id, before.tag_pos)
+        follows = (row.post_id, row.tag_pos - 1) == (before.post_id, before.tag_pos)
+        assert row.tag_pos == 0 or follows
 
 
 def test_ingest_of_the_sample(spark, sample_dir):
@@ -136,16 +137,19 @@ def test_ingest_numbers_on_across_restarts(spark, awkward_dir, keywords, tmp_pat
     with settings(spark, MANY_TASKS):
         published = run_roughly(lambda: Ingest(spark, output, keywords, broker), feed)
     assert_published(published, awkward_dir)
-    assert sorted(broker.received) == sorted(rows_of(published.select("record_key", "record_value")))
+    saved = rows_of(published.select("record_key", "record_value"))
+    assert sorted(broker.received) == sorted(saved)
 
 
 def test_the_scorer_follows_what_ingest_publishes(spark, lists, keywords, tmp_path, output):
-    feed, topic, broker = Inbox(spark, tmp_path, "feed_posts"), str(tmp_path / "t"), RecordingTopic()
+    feed, topic = Inbox(spark, tmp_path, "feed_posts"), str(tmp_path / "topic")
+    arrivals = [post(1, "bad rain", ["a", "b"])], [post(2, "Good", ["Sun"]), post(3, "x")]
+    broker = RecordingTopic()
     ingesting = Ingest(spark, topic, keywords).start(feed.stream(), interval_ms=100)
     scorer = scorers.TopicScorer(spark, output, lists, broker)
     scoring = scorer.start(stream_topic(spark, topic), interval_ms=100)
     try:
-        for arrival in ([post(1, "bad rain", ["a", "b"])], [post(2, "Good", ["Sun"]), post(3, "x")]):
+        for arrival in arrivals:
             feed.deliver(arrival)
             ingesting.processAllAvailable()
             scoring.processAllAvailable()
@@ -193,7 +197,8 @@ def test_a_late_post_withdraws_an_alert(spark, lists, keywords, tmp_path, output
 
 
 def test_a_late_post_joins_two_bursts_across_midnight(spark, lists, tmp_path, output):
-    feed, job = Inbox(spark, tmp_path, "feed_posts"), live_tables.HashtagBursts(spark, output, lists)
+    feed = Inbox(spark, tmp_path, "feed_posts")
+    job = hashtag_activity.HashtagBursts(spark, output, lists)
     feed.deliver([post(1, "good", ["a"], minute=20), post(2, "bad", ["A"], minute=40)])
     assert job.catch_up(feed.stream()).count() == 2
     feed.deliver([post(3, "good", ["a"], minute=30)])
