@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedtone.classifier import evaluation, features, indexing, statistics
+from feedtone.classifier import evaluation, indexing, splitting, statistics
 from feedtone.jobs import training
 from feedtone.plans.dataset import Dataset
 from feedtone.sources import training_csv
@@ -49,7 +49,7 @@ def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training rows split at random, but repeatably, into 70% to train and 30% to test."""
-    return features.split_features(_rows(spark, data_dir))
+    return splitting.split_features(_rows(spark, data_dir))
 
 
 def feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,6 +45,11 @@ def awkward_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -
     return write_tables(tmp_path_factory.mktemp("awkward"), awkward_data.TABLES)
 
 
+@pytest.fixture(params=["sample_dir", "awkward_dir"])
+def data_dir(request: pytest.FixtureRequest) -> str:
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="session")
 def lists(spark: SparkSession, awkward_dir: str) -> WordLists:
     return Dataset(spark, awkward_dir).lists

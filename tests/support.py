@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import importlib
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from feedtone.plans import catalogue
 from feedtone.sources.tables import SCHEMAS
 
 # With these, even a handful of rows is spread over many tasks, as a large table would be.
@@ -36,6 +38,17 @@ def write_tables(folder: Path, tables: Mapping[str, Iterable[Sequence]]) -> str:
     return str(folder)
 
 
+def data_files(folder: Path) -> set[Path]:
+    """Every Parquet file at or below the folder, hidden ones too."""
+    return set(folder.rglob("*.parquet"))
+
+
+def statement_of(plan: str) -> str | None:
+    """The SQL that says what the named plan returns, if there is any."""
+    statements = importlib.import_module(f"{catalogue()[plan].__module__}_sql")
+    return getattr(statements, plan.upper(), None)
+
+
 def query(data_dir: str, sql: str, **results: DataFrame) -> pa.Table:
     """Run SQL over the tables in ``data_dir`` and over the named Spark results."""
     with duckdb.connect() as connection:

@@ -31,11 +31,6 @@ from feedtone.sources.tables import SCHEMAS, local_table
 from tests.support import assert_same, query, rows_of
 
 
-@pytest.fixture(params=["sample_dir", "awkward_dir"])
-def data_dir(request):
-    return request.getfixturevalue(request.param)
-
-
 def usable_rows(data_dir: str) -> pd.DataFrame:
     rows = query(data_dir, "FROM training_rows").to_pandas()
     return rows[rows.label.notna() & rows[FEATURES].map(math.isfinite).all(axis=1)]

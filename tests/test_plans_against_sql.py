@@ -2,26 +2,14 @@
 
 from __future__ import annotations
 
-import importlib
-import importlib.util
-
 import pytest
 
 from feedtone.plans import catalogue
 from feedtone.sources.tables import SCHEMAS
-from tests.support import MANY_TASKS, assert_same, query, settings, write_tables
+from tests.support import MANY_TASKS, assert_same, query, settings, statement_of, write_tables
 
 PLANS = catalogue()
-
-
-def _statement(name: str) -> str | None:
-    module = f"{PLANS[name].__module__}_sql"
-    if importlib.util.find_spec(module) is None:
-        return None
-    return getattr(importlib.import_module(module), name.upper(), None)
-
-
-STATEMENTS = {name: sql for name in PLANS if (sql := _statement(name))}
+STATEMENTS = {name: sql for name in PLANS if (sql := statement_of(name))}
 
 
 @pytest.fixture(scope="module")
