@@ -89,13 +89,19 @@ def _assembler(columns: list[str]) -> VectorAssembler:
 def _train(examples: DataFrame, encoders: list[Transformer], learner: Estimator) -> PipelineModel:
     """``examples`` is a tally that is read several times, so it should be stored."""
     summary = label_summary(examples)
-    # Spark picks thresholds from a sample that ignores weights, and allows no more bins than
-    # examples. Cutting heavy examples into pieces of the mean weight serves both, and at most
-    # doubles their number.
-    n_wanted = max(sum(row.n_examples for row in summary), learner.getMaxBins())
-    mean_weight = sum(row.weight for row in summary) / n_wanted
-    scale = 1 if mean_weight >= 1 else n_wanted
-    scaled = examples.withColumn("weight", F.col("weight") * scale)
-    pieces = split_count(scaled, "weight", F.ceil(F.col("weight") / (mean_weight * scale)))
-    evened = pieces.withColumn("weight", F.col("weight") / scale)
+    n_pieces = max(sum(row.n_examples for row in summary), learner.getMaxBins())
+    evened = _even_out(examples, sum(row.weight for row in summary), n_pieces)
     return fit(evened, [row.label for row in summary], [*encoders, learner])
+
+
+def _even_out(examples: DataFrame, total_weight: int, n_pieces: int) -> DataFrame:
+    """Cut heavy examples up, so that there are between ``n_pieces`` and twice as many in all.
+
+    Spark picks thresholds from a sample that ignores weights, and allows no more bins than
+    examples. Pieces of about equal weight serve both.
+    """
+    # Weights are cut as whole numbers: in rows, or in parts of rows if there are too few of those.
+    units_per_row = 1 if total_weight >= n_pieces else n_pieces
+    in_units = examples.withColumn("units", F.col("weight") * units_per_row)
+    pieces = split_count(in_units, "units", F.ceil(F.col("weight") / (total_weight / n_pieces)))
+    return pieces.withColumn("weight", F.col("units") / units_per_row).drop("units")

@@ -37,7 +37,8 @@ def remove_stop_words(rows: DataFrame, stop: StopList, column: str = "text") ->
     The white space around a deleted word stays, so the word leaves an empty token behind.
     """
     rows = rows.withColumn("cleaned_text", clean_text(column))
-    # In most texts only blanks separate the words, and those split much faster than a pattern.
+    # The text is cut into parts and glued together again. In most texts only blanks separate the
+    # words, and those split much faster than a pattern.
     rows = rows.withColumn("_glue", F.when(has_breaks("cleaned_text"), "").otherwise(" "))
     parts = F.when(F.col("_glue") == "", runs("cleaned_text"))
     rows = rows.withColumn("_parts", parts.otherwise(F.split("cleaned_text", " ")))
@@ -80,6 +81,8 @@ def score(rows: DataFrame, lists: WordLists, column: str = "text") -> DataFrame:
         name: F.expr(f"filter(_parts, word -> {one_of(lists.stop.survivors(lexicon.tokens))})")
         for name, lexicon in (("pos_words", lists.positive), ("neg_words", lists.negative))
     }
+    # The tokens end with the last part that is neither empty nor a stop word. A text without a
+    # blank is one token whatever becomes of it.
     can_end = f"array_size(_parts) = 1 OR (word != '' AND NOT {is_stop})"
     n_tokens = f"aggregate(reverse(_parts), 0, (n, word) -> if(n > 0 OR {can_end}, n + 1, 0))"
     rows = rows.withColumns({**hits, "n_tokens": F.expr(n_tokens)})

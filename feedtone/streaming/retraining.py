@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +36,18 @@ _DECISIONS = (
 )
 
 
+class Decision(NamedTuple):
+    """How a batch's new tree fared against the running one, and which runs from then on."""
+
+    batch_id: int
+    n_train: int
+    n_test: int
+    running_accuracy: float | None = None
+    new_accuracy: float | None = None
+    switched: bool = False
+    model_version: int | None = None
+
+
 class Retrainer(StreamJob):
     """Train a new tree after every batch, and switch to it if it beats the running one.
 
@@ -61,22 +75,22 @@ class Retrainer(StreamJob):
         with cached(split.select(*RECORD_POSITION, "split_name", *FEATURES, "label")) as rows:
             new = tally(rows, "split_name")
             self.examples.merge(new, lambda both: retally(both, "split_name"), batch_id)
-            *decision, version = self._compete(batch_id)
-            self.predictions.write(self._classify(rows, version), batch_id)
-        logged = local_table(self.spark, [(batch_id, *decision, version)], _DECISIONS)
-        self.decisions.write(logged, batch_id)
+            decision = self._compete(batch_id)
+            self.predictions.write(self._classify(rows, decision.model_version), batch_id)
+        self.decisions.write(local_table(self.spark, [decision], _DECISIONS), batch_id)
 
     def result(self) -> DataFrame:
         """One row per batch: both trees' accuracy, and which one runs from then on."""
         return self.decisions.read()
 
-    def _compete(self, batch_id: int) -> tuple:
+    def _compete(self, batch_id: int) -> Decision:
         examples = self.examples.read()
-        sizes = dict(examples.groupBy("split_name").sum("weight").collect())
+        by_side = dict(examples.groupBy("split_name").sum("weight").collect())
+        n_train, n_test = by_side.get(TRAIN, 0), by_side.get(TEST, 0)
         saved = [int(folder.name) for folder in self.models.glob("[0-9]*")]
         running = max((version for version in saved if version < batch_id), default=None)
-        if TRAIN not in sizes:
-            return 0, sizes.get(TEST, 0), None, None, False, running
+        if not n_train:
+            return Decision(batch_id, n_train, n_test, model_version=running)
 
         # A batch that is replayed after its tree was saved must come to the same decision.
         has_won = batch_id in saved
@@ -84,12 +98,12 @@ class Retrainer(StreamJob):
         held_out = side(examples, TEST)
         new = accuracy(predict(tree, held_out))
         old = None if running is None else accuracy(predict(self._model(running), held_out))
-        switched = has_won or running is None or (new is not None and new > old)
+        switched = has_won or running is None or (n_test > 0 and new > old)
         if switched and not has_won:
             save_model(self.spark, tree, (self.models / str(batch_id)).path)
             self._loaded = {batch_id: tree}
         version = batch_id if switched else running
-        return sizes[TRAIN], sizes.get(TEST, 0), old, new, switched, version
+        return Decision(batch_id, n_train, n_test, old, new, switched, version)
 
     def _classify(self, rows: DataFrame, version: int | None) -> DataFrame:
         rows = rows.withColumn("model_version", F.lit(version).cast("bigint"))

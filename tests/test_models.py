@@ -54,6 +54,10 @@ def held_out_accuracy(rows: pd.DataFrame, column: str = "predicted_label") -> fl
     return (test[column] == test.label).mean()
 
 
+def commonest_label_share(rows: pd.DataFrame) -> float:
+    return rows.label[rows.split_name == "test"].value_counts(normalize=True).max()
+
+
 def assert_split(rows: pd.DataFrame) -> None:
     n_train = (rows.split_name == "train").sum()
     assert set(rows.split_name) <= {"train", "test"}
@@ -270,8 +274,7 @@ def test_word_counts_beat_the_commonest_label(spark, sample_dir):
     assert_same(result.select("row_id", "label"), query(sample_dir, taken))
     rows = result.toPandas()
     assert_split(rows)
-    commonest = rows.label[rows.split_name == "test"].value_counts(normalize=True).max()
-    assert held_out_accuracy(rows) >= commonest + 0.05
+    assert held_out_accuracy(rows) >= commonest_label_share(rows) + 0.05
 
 
 def test_word_model_ignores_order_and_case_and_equals_plain_naive_bayes(spark):
@@ -328,3 +331,15 @@ def test_the_classifying_stream_mostly_agrees_with_the_lexicon(spark, sample_dir
     assert_same(result.drop("predicted_label"), query(sample_dir, RECORD_LABELS))
     rows = result.toPandas()
     assert (rows.predicted_label == rows.label).mean() >= 0.9
+
+
+def test_more_rows_bring_the_models_closer_to_the_rule(spark, large_dir):
+    unseen = with_inputs(models.tree_unseen_categories(spark, large_dir), large_dir)
+    assert_predicts(unseen, "predicted_label", slack=0.08)
+
+    lines = query(large_dir, LOAD_TRAINING_CSV).to_pandas()
+    from_csv = models.train_tree_from_csv(spark, large_dir).toPandas().merge(lines)
+    assert_predicts(from_csv, "predicted_label", slack=0.08)
+
+    by_words = models.word_count_classifier(spark, large_dir).toPandas()
+    assert held_out_accuracy(by_words) >= commonest_label_share(by_words) + 0.12
