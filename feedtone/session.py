@@ -10,6 +10,10 @@ DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.ui.enabled": "false",
+    # Plans hold the word lists, so describing each of them in full for listeners takes time.
+    "spark.sql.ui.explainMode": "simple",
+    # Lets every stream reuse the code that Spark has generated so far.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Lets Spark drop the checkpoints of DataFrames that are no longer in use.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every expression doubles the time to build a plan.

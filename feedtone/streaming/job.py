@@ -12,6 +12,8 @@ from feedtone.storage.scratch import scratch_scope
 
 INTERVAL_MS = 5000
 
+_COALESCE_CACHED_ROWS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+
 
 class StreamJob(ABC):
     """A stream whose results and checkpoint live together in one output folder.
@@ -55,6 +57,9 @@ class StreamJob(ABC):
         return self.result()
 
     def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
+        # A cached batch would otherwise be saved as one file for each shuffle partition. Every
+        # stream has a session of its own, so this does not affect the caller's.
+        batch.sparkSession.conf.set(_COALESCE_CACHED_ROWS, "true")
         # One file or topic partition is read by one task. Rebalancing gives such a batch as many
         # tasks as its size is worth, so a small one stays one task and one output file.
         if batch.rdd.getNumPartitions() <= self.spark.sparkContext.defaultParallelism:

@@ -25,6 +25,7 @@ def spark() -> Iterator[SparkSession]:
         "spark.driver.extraJavaOptions": (
             "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xmn768m"
         ),
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.ui.showConsoleProgress": "false",
         # No result may depend on the zone; this one has a half-hour offset and summer time.
         "spark.sql.session.timeZone": "America/St_Johns",

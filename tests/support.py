@@ -61,19 +61,17 @@ def query(data_dir: str, sql: str, **results: DataFrame) -> pa.Table:
 
 def rows_of(table: pa.Table | DataFrame) -> list[tuple]:
     """The rows as tuples, in an order that rounding errors do not affect."""
-    arrow = table.toArrow() if isinstance(table, DataFrame) else table
 
     def order(row: tuple) -> tuple[str, list[float]]:
         exact = [None if isinstance(value, float) else [value] for value in row]
         return repr(exact), [value for value in row if isinstance(value, float)]
 
-    return sorted(zip(*(column.to_pylist() for column in arrow.columns)), key=order)
+    return sorted(zip(*(column.to_pylist() for column in _as_arrow(table).columns)), key=order)
 
 
-def assert_same(result: DataFrame, expected: pa.Table | DataFrame) -> None:
+def assert_same(result: pa.Table | DataFrame, expected: pa.Table | DataFrame) -> None:
     """Equal names, types and bags of rows, up to rounding errors."""
-    found = result.toArrow()
-    wanted = expected.toArrow() if isinstance(expected, DataFrame) else expected
+    found, wanted = _as_arrow(result), _as_arrow(expected)
     assert found.column_names == wanted.column_names
     assert [kind.id for kind in found.schema.types] == [kind.id for kind in wanted.schema.types]
     assert found.num_rows == wanted.num_rows
@@ -81,6 +79,10 @@ def assert_same(result: DataFrame, expected: pa.Table | DataFrame) -> None:
         assert all(map(_is_close, found_row, wanted_row)), f"{found_row} != {wanted_row}"
 
 
+def _as_arrow(table: pa.Table | DataFrame) -> pa.Table:
+    return table.toArrow() if isinstance(table, DataFrame) else table
+
+
 def _is_close(found: object, wanted: object) -> bool:
     if isinstance(found, float) and isinstance(wanted, float):
         return math.isclose(found, wanted, rel_tol=1e-9, abs_tol=1e-12)

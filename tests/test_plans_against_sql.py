@@ -2,36 +2,44 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from feedtone.plans import catalogue
 from feedtone.sources.tables import SCHEMAS
-from tests.support import MANY_TASKS, assert_same, query, settings, statement_of, write_tables
+from tests.support import MANY_TASKS, assert_same, query, statement_of, write_tables
 
 PLANS = catalogue()
 STATEMENTS = {name: sql for name in PLANS if (sql := statement_of(name))}
 
 
 @pytest.fixture(scope="module")
-def empty_dir(spark, tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"), dict.fromkeys(SCHEMAS, ()))
+def folders(sample_dir, awkward_dir, tmp_path_factory):
+    empty_dir = write_tables(tmp_path_factory.mktemp("empty"), dict.fromkeys(SCHEMAS, ()))
+    return {"sample": sample_dir, "awkward": awkward_dir, "empty": empty_dir}
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_the_sample(spark, sample_dir, name):
-    expected = query(sample_dir, STATEMENTS[name])
-    assert expected.num_rows > 0
-    assert_same(PLANS[name](spark, sample_dir), expected)
+@pytest.fixture(scope="module")
+def results(request, spark, folders):
+    """The result of each selected case. They run side by side, as small tables leave cores idle."""
+    in_many_tasks = spark.newSession()
+    for setting, value in MANY_TASKS.items():
+        in_many_tasks.conf.set(setting, value)
 
+    def run(name, tables):
+        session = in_many_tasks if tables == "awkward" else spark
+        return PLANS[name](session, folders[tables]).toArrow()
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_awkward_rows_in_many_tasks(spark, awkward_dir, name):
-    expected = query(awkward_dir, STATEMENTS[name])
-    assert expected.num_rows > 0
-    with settings(spark, MANY_TASKS):
-        assert_same(PLANS[name](spark, awkward_dir), expected)
+    cases = [test for test in request.session.items if test.module is request.module]
+    with ThreadPoolExecutor(4) as pool:
+        yield {test: pool.submit(run, **test.callspec.params) for test in cases}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_empty_tables(spark, empty_dir, name):
-    assert_same(PLANS[name](spark, empty_dir), query(empty_dir, STATEMENTS[name]))
+@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
+def test_plan_equals_its_statement(request, folders, results, tables, name):
+    expected = query(folders[tables], STATEMENTS[name])
+    assert expected.num_rows > 0 or tables == "empty"
+    assert_same(results[request.node].result(), expected)

@@ -22,7 +22,7 @@ from feedtone.streaming.job import StreamJob
 from feedtone.streaming.retractions import Retractions, posts_and_deletions
 from feedtone.streaming.retraining import Retrainer
 from tests.awkward_data import START, TABLES
-from tests.support import MANY_TASKS, assert_same, query, rows_of, settings, write_rows
+from tests.support import MANY_TASKS, assert_same, data_files, query, rows_of, settings, write_rows
 
 
 class Inbox:
@@ -141,6 +141,13 @@ def test_ingest_numbers_on_across_restarts(spark, awkward_dir, keywords, tmp_pat
     assert sorted(broker.received) == sorted(saved)
 
 
+def test_a_small_batch_is_saved_as_one_file(spark, awkward_dir, keywords, output):
+    before = spark.conf.getAll
+    Ingest(spark, output, keywords).catch_up(Dataset(spark, awkward_dir).stream("feed_posts"))
+    assert len(data_files(Path(output))) == 1
+    assert spark.conf.getAll == before
+
+
 def test_the_scorer_follows_what_ingest_publishes(spark, lists, keywords, tmp_path, output):
     feed, topic = Inbox(spark, tmp_path, "feed_posts"), str(tmp_path / "topic")
     arrivals = [post(1, "bad rain", ["a", "b"])], [post(2, "Good", ["Sun"]), post(3, "x")]
