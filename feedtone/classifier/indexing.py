@@ -37,7 +37,7 @@ def feature_vectors(rows: DataFrame) -> DataFrame:
             F.col("label" if name == "label" else "feature_value").alias(name),
             F.col("value_index").cast("double").alias(f"indexed_{name}"),
         )
-        rows = join_lookup(rows, lookup, name, small=small)
+        rows = join_lookup(rows, lookup, name, "inner", small)
     vector = F.array(*(f"indexed_{name}" for name in FEATURES))
     return rows.select("row_id", "indexed_label", vector.alias("features"))
 

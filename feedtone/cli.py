@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedtone.classifier.splitting import SEED
 from feedtone.jobs import list_growth, training
-from feedtone.jobs.backfill import ScoredTopic, on_days
+from feedtone.jobs.backfill import ScoredTopic
 from feedtone.jobs.keyword_reach import KeywordReach
 from feedtone.jobs.post_store import PostStore, using_any
+from feedtone.operators.filters import on_days
 from feedtone.operators.word_lists import WordList, WordLists
 from feedtone.plans import catalogue
 from feedtone.reports.lexicon import list_audit
@@ -25,13 +26,14 @@ from feedtone.storage.scratch import scratch_scope
 from feedtone.streaming import hashtag_activity, live_tables, scorers
 from feedtone.streaming.ingest import Ingest
 from feedtone.streaming.job import INTERVAL_MS, StreamJob
+from feedtone.streaming.redeliveries import RedeliveryFilter
 from feedtone.streaming.retractions import Retractions, posts_and_deletions
 from feedtone.streaming.retraining import Retrainer
 
 Command = Callable[[SparkSession, Namespace], None]
 Argument = tuple[str, dict]
 
-_COMMANDS: dict[str, tuple[Command, str, Sequence[Argument]]] = {}
+COMMANDS: dict[str, tuple[Command, str, Sequence[Argument]]] = {}
 
 
 def _positive(text: str) -> int:
@@ -78,7 +80,7 @@ def _summary(documented: object) -> str:
 
 def _command(name: str, *arguments: Argument) -> Callable[[Command], Command]:
     def register(run: Command) -> Command:
-        _COMMANDS[name] = run, _summary(run), arguments
+        COMMANDS[name] = run, _summary(run), arguments
         return run
 
     return register
@@ -190,11 +192,11 @@ def _register_stream(name: str, job: type[StreamJob], source: Argument, *more: A
         stream = _feed(spark, args) if source is FEED else _topic(spark, args)
         _run(job(spark, args.output, _lists(spark, args), *keywords), stream, args)
 
-    _COMMANDS[name] = run, _summary(job), (source, OUTPUT, *more, *LISTS, *PACE)
+    COMMANDS[name] = run, _summary(job), (source, OUTPUT, *more, *LISTS, *PACE)
 
 
 _register_stream("retrain", Retrainer, TOPIC)
-_register_stream("drop-redeliveries", scorers.RedeliveryFilter, TOPIC)
+_register_stream("drop-redeliveries", RedeliveryFilter, TOPIC)
 _register_stream("label-windows", live_tables.LabelWindows, TOPIC)
 _register_stream("current-posts", live_tables.CurrentPosts, FEED)
 _register_stream("hashtag-windows", hashtag_activity.HashtagWindows, FEED)
@@ -289,7 +291,7 @@ def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="feedtone", description=__doc__)
     parser.add_argument("--master", help="Spark master, unless spark-submit names one")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
-    for name, (run, summary, arguments) in _COMMANDS.items():
+    for name, (run, summary, arguments) in COMMANDS.items():
         command = commands.add_parser(name, help=summary, description=summary)
         command.set_defaults(run=run)
         for flag, options in arguments:

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedtone.functions.measures import mean_ratios
-from feedtone.operators.deliveries import RECORD_POSITION
+from feedtone.operators.deliveries import POSITION_SCHEMA, RECORD_POSITION
+from feedtone.operators.filters import on_days
 from feedtone.operators.scoring import records_as_posts
 from feedtone.operators.word_lists import WordLists
 from feedtone.sources.scored_text import SCORED_SCHEMA
@@ -16,25 +17,13 @@ from feedtone.storage.folders import Folder
 from feedtone.storage.partitioned import PartitionedTable, Partitioning
 
 
-def on_days(rows: DataFrame, time: str, first: date | None, last: date | None) -> DataFrame:
-    """The rows from the ``first`` day through the ``last``; None leaves that end open."""
-    if first and last and first > last:
-        raise ValueError(f"the first day, {first}, is after the last, {last}")
-    if first:
-        rows = rows.where(F.col(time) >= F.lit(first).cast("timestamp_ntz"))
-    if last:
-        rows = rows.where(F.col(time) < F.lit(last + timedelta(days=1)).cast("timestamp_ntz"))
-    return rows
-
-
 class ScoredTopic:
     """The table of scored topic records, each position once, in one folder per day."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.table = PartitionedTable(
             Folder(spark, path),
-            "topic_partition bigint, record_offset bigint, published_at timestamp_ntz, "
-            + SCORED_SCHEMA,
+            f"{POSITION_SCHEMA}, published_at timestamp_ntz, {SCORED_SCHEMA}",
             Partitioning.by_day("published_at"),
         )
 

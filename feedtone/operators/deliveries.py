@@ -11,6 +11,7 @@ from feedtone.functions.measures import POSITIVE, label_of
 
 # Records in the same position are copies of each other.
 RECORD_POSITION = ["topic_partition", "record_offset"]
+POSITION_SCHEMA = "topic_partition bigint, record_offset bigint"
 
 
 def latest_deliveries(posts: DataFrame, columns: Sequence[str], *also: Column) -> DataFrame:

@@ -1,11 +1,30 @@
-"""Filtering on conditions that are costly to compute."""
+"""Filters that are placed where they cost least."""
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def on_days(rows: DataFrame, time: str, first: date | None, last: date | None) -> DataFrame:
+    """The rows from the ``first`` day through the ``last``; None leaves that end open.
+
+    A table may be partitioned by the date of ``time``, in a column named like it but ending in
+    ``_on`` rather than ``_at``. Only the chosen days' folders of such a table are read.
+    """
+    if first and last and first > last:
+        raise ValueError(f"the first day, {first}, is after the last, {last}")
+    partition = time.removesuffix("_at") + "_on"
+    day = F.col(partition if partition in rows.columns else time).cast("date")
+    if first:
+        rows = rows.where(day >= first)
+    if last:
+        rows = rows.where(day <= last)
+    return rows
+
+
 def where_computed(rows: DataFrame, condition: Column) -> DataFrame:
     """Like ``rows.where(condition)``, but applied at this point of the plan.
 

@@ -29,16 +29,15 @@ def fits_broadcast(lookup: DataFrame) -> bool:
 
 
 def lookup_joiner(
-    rows: DataFrame, key: str, how: str, small: bool
+    stored: DataFrame, key: str, how: str, small: bool
 ) -> Callable[[DataFrame], DataFrame]:
-    """Prepare ``rows`` once for joins with any number of lookup tables.
+    """Prepare rows that are cheap to read again for joins with any number of lookup tables.
 
     ``small`` is what ``fits_broadcast`` says about those tables.
     """
     if small:
-        return lambda lookup: rows.join(F.broadcast(lookup), key, how)
+        return lambda lookup: stored.join(F.broadcast(lookup), key, how)
 
-    stored = materialize(rows)
     is_hot = F.col(key).isin(stored.stat.freqItems([key], HOT_SHARE).first()[0])
     # A row stays in its input partition when a task is run again, so this salt is repeatable.
     salted = stored.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % SALTS).otherwise(0))
@@ -51,11 +50,14 @@ def lookup_joiner(
     return join
 
 
-def join_lookup(
-    rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", small: bool | None = None
-) -> DataFrame:
-    """Join on ``key`` (inner, left, semi or anti). Pass ``small`` if it was measured before."""
-    return lookup_joiner(rows, key, how, fits_broadcast(lookup) if small is None else small)(lookup)
+def join_stored(stored: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join rows that are cheap to read again on ``key``: inner, left, semi or anti."""
+    return lookup_joiner(stored, key, how, fits_broadcast(lookup))(lookup)
+
+
+def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, how: str, small: bool) -> DataFrame:
+    """Like ``join_stored``, for rows to be computed only once and a lookup table of known size."""
+    return lookup_joiner(rows if small else materialize(rows), key, how, small)(lookup)
 
 
 def with_matches(rows: DataFrame, name: str, find: Callable[[DataFrame], DataFrame]) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from feedtone.functions.arrays import let
 from feedtone.functions.text import TERM_PATTERN, terms, terms_among
 from feedtone.operators.filters import where_computed
-from feedtone.operators.joins import join_lookup, with_matches
+from feedtone.operators.joins import join_stored, with_matches
 from feedtone.operators.word_lists import WordList
 
 # Up to this many keywords are matched inside the row; more are joined on their terms.
@@ -81,5 +81,5 @@ def _match_by_join(numbered: DataFrame, keywords: WordList) -> DataFrame:
     )
     post_terms = F.array_distinct(terms(_text_and_tags()))
     present = numbered.select("_row", F.explode(post_terms).alias("term"))
-    counted = join_lookup(present, wanted, "term").groupBy("_row", "match", "n_terms").count()
+    counted = join_stored(present, wanted, "term").groupBy("_row", "match", "n_terms").count()
     return counted.where(F.col("count") == F.col("n_terms"))

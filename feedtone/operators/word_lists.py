@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedtone.functions.text import BREAKS, is_word
-from feedtone.operators.joins import join_lookup, with_matches
+from feedtone.operators.joins import join_stored, with_matches
 from feedtone.sources.tables import local_table
 from feedtone.sources.word_files import read_word_file
 
@@ -90,7 +90,7 @@ class WordList:
 
         def find(numbered: DataFrame) -> DataFrame:
             used = numbered.select("_row", F.explode(F.array_distinct(tokens)).alias("match"))
-            return join_lookup(used, self.lines.toDF("match"), "match", "semi")
+            return join_stored(used, self.lines.toDF("match"), "match", "semi")
 
         return with_matches(rows, "_listed", find), "array_contains(_listed, word)"
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from feedtone.functions.measures import POSITIVE, label_of, n_posts
 from feedtone.functions.times import HOUR
 from feedtone.operators.deliveries import latest_deliveries
-from feedtone.operators.joins import join_lookup
+from feedtone.operators.joins import join_stored
 from feedtone.operators.notices import DELETE, SCRUB_GEO, about_posts
 from feedtone.storage.scratch import materialize
 
@@ -52,5 +52,5 @@ def posts_to_scrub(deliveries: DataFrame, notices: DataFrame) -> DataFrame:
     """The posts whose location must go: all of an author's up to the last that a notice names."""
     scrubs = about_posts(notices, SCRUB_GEO).groupBy("user_id")
     limits = materialize(scrubs.agg(F.max("post_id").alias("up_to_post_id")))
-    of_authors = join_lookup(deliveries.select("user_id", "post_id"), limits, "user_id")
+    of_authors = join_stored(deliveries.select("user_id", "post_id"), limits, "user_id")
     return of_authors.where(F.col("post_id") <= F.col("up_to_post_id")).distinct()

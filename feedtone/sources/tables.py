@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from feedtone.storage.folders import Folder
+
 # Shuffling texts costs about a third of scoring them, so it pays below this share of busy cores.
 _BUSY_SHARE = 2 / 3
 _WORD_LIST = "line_no bigint, word string"
@@ -41,8 +43,13 @@ SCHEMAS = {
 
 
 def read_table(spark: SparkSession, table: str, path: str) -> DataFrame:
-    """The Parquet file or folder at ``path``, with the schema declared for ``table``."""
-    return spark.read.schema(SCHEMAS[table]).option("recursiveFileLookup", True).parquet(path)
+    """The Parquet files at or below ``path``, with the schema declared for ``table``."""
+    return spark.read.schema(SCHEMAS[table]).options(**_layout(spark, path)).parquet(path)
+
+
+def _layout(spark: SparkSession, path: str) -> dict[str, bool]:
+    """Spark reads either folders of any name, or folders whose names hold partition columns."""
+    return {"recursiveFileLookup": not Folder(spark, path).holds("*=*")}
 
 
 def read_texts(spark: SparkSession, table: str, path: str) -> DataFrame:
@@ -71,7 +78,7 @@ def stream_table(
     spark: SparkSession, table: str, path: str, max_files_per_batch: int | None = None
 ) -> DataFrame:
     """Follow the Parquet files at or below ``path`` as they appear, oldest first."""
-    reader = spark.readStream.schema(SCHEMAS[table]).option("recursiveFileLookup", True)
+    reader = spark.readStream.schema(SCHEMAS[table]).options(**_layout(spark, path))
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
     if path.endswith(".parquet"):

@@ -15,7 +15,7 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._location = spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        self._location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         self._fs = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> Folder:
@@ -46,6 +46,10 @@ class Folder:
         found = self._fs.globStatus((self / pattern)._location) or []
         return [Folder(self.spark, status.getPath().toString()) for status in found]
 
+    def holds(self, pattern: str) -> bool:
+        """Whether ``glob`` would find anything."""
+        return bool(self._fs.globStatus(self._location.suffix(f"/{pattern}")))
+
     def write_text(self, name: str, text: str) -> None:
         """Create the small file ``name`` in this folder; it must not exist yet."""
         stream = self._fs.create((self / name)._location, False)

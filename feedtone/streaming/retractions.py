@@ -8,7 +8,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedtone.operators.joins import join_lookup
+from feedtone.operators.joins import join_stored
 from feedtone.operators.notices import DELETE, about_posts
 from feedtone.operators.scoring import score
 from feedtone.operators.word_lists import WordLists
@@ -82,4 +82,4 @@ def _within_reach(days: Iterable[date]) -> set[date]:
 def _match(posts: DataFrame, notices: DataFrame) -> DataFrame:
     noticed_at = F.col("notice_received_at")
     in_reach = F.col("post_received_at").between(noticed_at - REACH, noticed_at + REACH)
-    return join_lookup(posts, notices, "post_id").where(in_reach)
+    return join_stored(posts, notices, "post_id").where(in_reach)

@@ -13,7 +13,7 @@ from feedtone.classifier.features import FEATURES, with_features
 from feedtone.classifier.models import load_model, predict, save_model
 from feedtone.classifier.splitting import TEST, TRAIN, side, with_split
 from feedtone.classifier.trees import retally, tally, train_tree
-from feedtone.operators.deliveries import RECORD_POSITION
+from feedtone.operators.deliveries import POSITION_SCHEMA, RECORD_POSITION
 from feedtone.operators.scoring import records_as_posts
 from feedtone.operators.word_lists import WordLists
 from feedtone.sources.tables import local_table
@@ -26,10 +26,7 @@ _EXAMPLES = (
     "split_name string, ratio_pos_words double, ratio_neg_words double, no_words int, "
     "no_chars int, label string, weight bigint"
 )
-_PREDICTIONS = (
-    "topic_partition bigint, record_offset bigint, label string, predicted_label string, "
-    "model_version bigint"
-)
+_PREDICTIONS = f"{POSITION_SCHEMA}, label string, predicted_label string, model_version bigint"
 _DECISIONS = (
     "batch_id bigint, n_train bigint, n_test bigint, running_accuracy double, "
     "new_accuracy double, switched boolean, model_version bigint"

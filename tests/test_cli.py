@@ -9,7 +9,7 @@ from pathlib import Path
 import pytest
 
 from feedtone import cli
-from feedtone.plans import feed_sql, posts_sql, streams_sql
+from feedtone.plans import catalogue, feed_sql, posts_sql, streams_sql
 from tests.awkward_data import NEGATIVE, POSITIVE, STOP
 from tests.support import assert_same, query
 
@@ -54,6 +54,11 @@ def test_the_package_runs_as_a_module():
     assert "feed-to-classifier" in printed
 
 
+def test_the_readme_names_every_plan_and_command():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in [*catalogue(), *cli.COMMANDS] if f"`{name}`" not in readme] == []
+
+
 def test_a_missing_word_list_is_named(run, list_flags, tmp_path, capsys):
     with pytest.raises(SystemExit, match="1"):
         run("check-lists", *list_flags[:-1], tmp_path / "absent.txt")

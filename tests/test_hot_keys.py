@@ -50,7 +50,7 @@ def test_a_salted_join_equals_a_plain_one(spark, skewed, how):
 
 
 def test_a_salted_join_splits_the_hot_key(spark, skewed):
-    joined = joins.join_lookup(skewed, spark.range(8000).toDF("key"), "key", small=False)
+    joined = joins.join_lookup(skewed, spark.range(8000).toDF("key"), "key", "inner", small=False)
     placed = joined.select("key", F.spark_partition_id()).collect()
     assert len({task for key, task in placed if key == 0}) > 1
 

@@ -9,9 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedtone.jobs import list_growth
-from feedtone.jobs.backfill import ScoredTopic, on_days
+from feedtone.jobs.backfill import ScoredTopic
 from feedtone.jobs.keyword_reach import KeywordReach
 from feedtone.jobs.post_store import PostStore, changed_entries, using_any, without_hyphens
+from feedtone.operators.filters import on_days
 from feedtone.operators.word_lists import WordLists
 from feedtone.plans import keywords, posts_sql, topic_sql
 from feedtone.plans.dataset import Dataset

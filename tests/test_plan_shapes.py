@@ -7,10 +7,11 @@ import re
 import pyarrow.parquet as pq
 import pytest
 
+from feedtone.operators.filters import on_days
 from feedtone.plans import catalogue
-from feedtone.sources.tables import read_texts
-from tests.awkward_data import TABLES
-from tests.support import settings, write_rows, write_tables
+from feedtone.sources.tables import read_table, read_texts
+from tests.awkward_data import START, TABLES
+from tests.support import assert_same, settings, write_rows, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -97,3 +98,17 @@ def test_texts_are_shuffled_only_if_row_groups_leave_cores_idle(
     with settings(spark, {"spark.sql.files.openCostInBytes": "1024"}):
         read_texts(spark, "feed_posts", str(path)).explain()
     assert ("Exchange" in capsys.readouterr().out) == is_shuffled
+
+
+def test_a_partitioned_table_keeps_its_columns_and_is_read_by_day(
+    spark, awkward_dir, tmp_path, capsys
+):
+    records = read_table(spark, "topic_records", f"{awkward_dir}/topic_records.parquet")
+    dated = records.withColumn("published_on", records["published_at"].cast("date"))
+    path, day = str(tmp_path / "topic"), START.date()
+    dated.write.partitionBy("published_on", "topic_partition").parquet(path)
+
+    of_day = on_days(read_table(spark, "topic_records", path), "published_at", day, day)
+    assert_same(of_day.select(records.columns), on_days(records, "published_at", day, day))
+    of_day.explain("formatted")
+    assert re.search(f"PartitionFilters: .*published_on.* <= {day}", capsys.readouterr().out)

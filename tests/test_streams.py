@@ -19,6 +19,7 @@ from feedtone.sources.topics import stream_topic
 from feedtone.streaming import hashtag_activity, live_tables, scorers
 from feedtone.streaming.ingest import Ingest
 from feedtone.streaming.job import StreamJob
+from feedtone.streaming.redeliveries import RedeliveryFilter
 from feedtone.streaming.retractions import Retractions, posts_and_deletions
 from feedtone.streaming.retraining import Retrainer
 from tests.awkward_data import START, TABLES
@@ -99,7 +100,7 @@ JOBS = [
     (scorers.TopicScorer, "topic_records", streams_sql.SCORE_TOPIC_STREAM),
     (scorers.PairScorer, "topic_records", streams_sql.SCORE_TOPIC_PAIRS_STREAM),
     (scorers.JsonScorer, "json_records", streams_sql.SCORE_JSON_STREAM),
-    (scorers.RedeliveryFilter, "topic_records", streams_sql.STREAM_DROP_REDELIVERIES),
+    (RedeliveryFilter, "topic_records", streams_sql.STREAM_DROP_REDELIVERIES),
     (live_tables.CurrentPosts, "feed_posts", streams_sql.UPSERT_SCORED_POSTS),
     (live_tables.LabelWindows, "topic_records", streams_sql.STREAM_LABEL_WINDOWS),
     (hashtag_activity.HashtagWindows, "feed_posts", streams_sql.STREAM_HASHTAG_SLIDING),
