@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from feedtone.classifier.features import FEATURES
 from feedtone.classifier.models import classifier_of
 from feedtone.sources.tables import local_table
-from feedtone.storage.scratch import scratch_path
+from feedtone.storage.scratch import scratch_folder, scratch_scope
 
 _OTHER_VALUES = "any unseen value"
 
@@ -35,9 +35,10 @@ def tree_nodes(spark: SparkSession, model: PipelineModel) -> dict[int, Node]:
 
     PySpark exposes a tree's structure only through the table that it is saved as.
     """
-    path = scratch_path(spark, "tree")
-    classifier_of(model).write().session(spark).save(path)
-    saved = {row.id: row for row in spark.read.parquet(f"{path}/data").collect()}
+    with scratch_scope():
+        path = scratch_folder(spark).path
+        classifier_of(model).write().session(spark).save(path)
+        saved = {row.id: row for row in spark.read.parquet(f"{path}/data").collect()}
     labels = model.stages[-1].getLabels()
     indexer = model.stages[0]
     categories = indexer.labelsArray if isinstance(indexer, StringIndexerModel) else None

@@ -14,6 +14,7 @@ from feedtone.jobs import list_growth, training
 from feedtone.jobs.backfill import ScoredTopic
 from feedtone.jobs.keyword_reach import KeywordReach
 from feedtone.jobs.post_store import PostStore, using_any
+from feedtone.jobs.stored_feed import publish_stored_feed
 from feedtone.operators.filters import on_days
 from feedtone.operators.word_lists import WordList, WordLists
 from feedtone.plans import catalogue
@@ -54,6 +55,7 @@ FEED = _required("--source", "Parquet file or folder of feed posts")
 RECORDS = _required("--source", "Parquet file or folder of topic records")
 TOPIC = _required("--source", "kafka://host:port/topic, or a folder of topic records")
 NOTICES = _required("--notices", "Parquet file or folder of the feed's control messages")
+TOPIC_FOLDER = _required("--topic", "folder to publish to")
 OUTPUT = _required("--output", "folder for the results")
 TABLE = _required("--table", "folder of the stored table")
 KEYWORDS = _required("--keywords", "words or quoted phrases to follow", nargs="+")
@@ -110,13 +112,21 @@ def _run(job: StreamJob, stream: DataFrame, args: Namespace) -> None:
     job.start(stream, None if args.once else args.interval_ms).awaitTermination()
 
 
-@_command("ingest", FEED, _required("--topic", "folder to publish to"), KEYWORDS, FORWARD, *PACE)
+@_command("ingest", FEED, TOPIC_FOLDER, KEYWORDS, FORWARD, *PACE)
 def ingest(spark: SparkSession, args: Namespace) -> None:
     """Follow the feed by keyword and publish each matching text once per hashtag."""
     job = Ingest(spark, args.topic, _keywords(spark, args), args.forward_to)
     _run(job, _feed(spark, args), args)
 
 
+@_command("publish", FEED, TOPIC_FOLDER, FORWARD)
+def publish(spark: SparkSession, args: Namespace) -> None:
+    """Publish a whole stored feed to a new topic, under running numbers in order of arrival."""
+    records = publish_stored_feed(read_table(spark, "feed_posts", args.source), args.topic)
+    if args.forward_to:
+        args.forward_to.send(records)
+
+
 @_command("score", TOPIC, OUTPUT, *LISTS, FORWARD, *PACE)
 def score(spark: SparkSession, args: Namespace) -> None:
     """Score and label every text on the topic, saving each batch to its own folder."""
@@ -162,11 +172,12 @@ def convert_scores(spark: SparkSession, args: Namespace) -> None:
     "train",
     _argument("model_prefix", f"the model is saved as this prefix plus {training.MODEL_NAME}"),
     _argument("csv_path", "training CSV file, or a folder of them"),
+    _argument("--numeric", "take the features as numbers, not as categories", action="store_true"),
     SPLIT_SEED,
 )
 def train(spark: SparkSession, args: Namespace) -> None:
     """Train a decision tree on the training CSV, print its test error and save it."""
-    training.train_from_csv(spark, args.model_prefix, args.csv_path, args.seed)
+    training.train_from_csv(spark, args.model_prefix, args.csv_path, args.seed, args.numeric)
 
 
 @_command("feed-to-classifier", FEED, OUTPUT, KEYWORDS, *LISTS, SPLIT_SEED)
@@ -306,5 +317,5 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     try:
         with scratch_scope():
             args.run(spark or build_session(f"feedtone {args.command}", args.master), args)
-    except (FileExistsError, FileNotFoundError) as error:
+    except (FileExistsError, FileNotFoundError, ValueError) as error:
         parser.exit(1, f"feedtone {args.command}: {error}\n")

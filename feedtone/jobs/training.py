@@ -10,7 +10,7 @@ from feedtone.classifier.features import FEATURES, with_features
 from feedtone.classifier.inspection import rule_lines
 from feedtone.classifier.models import predict, save_and_reload
 from feedtone.classifier.splitting import SEED, TEST, TRAIN, side, with_split
-from feedtone.classifier.trees import categories_of, tally, train_categorical_tree
+from feedtone.classifier.trees import categories_of, tally, train_categorical_tree, train_tree
 from feedtone.functions.text import tokens
 from feedtone.operators.scoring import records_as_posts
 from feedtone.operators.word_lists import WordList, WordLists
@@ -37,17 +37,20 @@ def convert_saved_scores(spark: SparkSession, scores_path: str, csv_path: str) -
 
 
 def train_from_csv(
-    spark: SparkSession, model_prefix: str, csv_path: str, seed: int = SEED
+    spark: SparkSession, model_prefix: str, csv_path: str, seed: int = SEED, numeric: bool = False
 ) -> DataFrame:
     """``train_from_lines`` on the records of a CSV file or a folder of them."""
-    return train_from_lines(parse_training_files(spark, csv_path), model_prefix, seed)
+    return train_from_lines(parse_training_files(spark, csv_path), model_prefix, seed, numeric)
 
 
-def train_from_lines(parsed: DataFrame, model_prefix: str, seed: int = SEED) -> DataFrame:
-    """Train a categorical tree on 70% of the valid lines, report on it, save it and reload it.
+def train_from_lines(
+    parsed: DataFrame, model_prefix: str, seed: int = SEED, numeric: bool = False
+) -> DataFrame:
+    """Train a tree on 70% of the valid lines, report on it, save it and reload it.
 
-    Categories are indexed over all valid lines. The model goes to the prefix plus ``MODEL_NAME``,
-    unless that exists. Returns each valid line's label, side and prediction, and the test error.
+    Unless the tree is ``numeric``, the features' values are categories, indexed over all valid
+    lines. The model goes to the prefix plus ``MODEL_NAME``, which must not exist. Returns each
+    valid line's label, side and prediction, and the test error.
     """
     spark, model_path = parsed.sparkSession, model_prefix + MODEL_NAME
     Folder(spark, model_path).require_absent()
@@ -56,7 +59,10 @@ def train_from_lines(parsed: DataFrame, model_prefix: str, seed: int = SEED) ->
 
     rows = materialize(with_split(valid.select("line_id", *FEATURES, "label"), ["line_id"], seed))
     examples = checkpoint(tally(rows, "split_name"))
-    trained = train_categorical_tree(side(examples, TRAIN), categories_of(examples), seed=seed)
+    if numeric:
+        trained = train_tree(side(examples, TRAIN), seed=seed)
+    else:
+        trained = train_categorical_tree(side(examples, TRAIN), categories_of(examples), seed=seed)
     model = save_and_reload(spark, trained, model_path)
 
     predicted = predict(model, rows)

@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from feedtone.functions.text import clean_text, utf16_length
 from feedtone.jobs.post_store import PostStore, changed_entries, using_any, without_hyphens
+from feedtone.jobs.stored_feed import publish_stored_feed
 from feedtone.operators import json_posts, publishing, scoring, tracking
 from feedtone.plans.dataset import Dataset
-from feedtone.sources.topics import folder_topic
-from feedtone.storage.folders import Folder
 from feedtone.storage.scratch import scratch_path
 
 
@@ -30,10 +29,9 @@ def hashtag_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def number_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the stored feed to a folder topic, under gapless keys in order of arrival."""
-    records = publishing.unnumbered_records(Dataset(spark, data_dir).table("feed_posts"))
-    topic = folder_topic(Folder(spark, scratch_path(spark, "topic")))
-    topic.write(publishing.number_by_arrival(records), batch_id=0)
-    return topic.read().select("record_key", "record_value", "post_id", "tag_pos")
+    posts = Dataset(spark, data_dir).table("feed_posts")
+    records = publish_stored_feed(posts, scratch_path(spark, "topic"))
+    return records.select("record_key", "record_value", "post_id", "tag_pos")
 
 
 def parse_json_posts(spark: SparkSession, data_dir: str) -> DataFrame:

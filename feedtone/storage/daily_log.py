@@ -34,10 +34,6 @@ class DailyLog:
         written = self.root.glob(f"day=*/batch={batch_id}")
         return [date.fromisoformat(folder.parent.name.removeprefix("day=")) for folder in written]
 
-    def days_of(self, rows: DataFrame) -> list[date]:
-        """The days that the rows fall on."""
-        return [day for (day,) in rows.select(self._day).distinct().collect()]
-
     def read(self) -> DataFrame:
         """All rows."""
         return read_partitions(self.root, self._schema, None).select(self.columns)

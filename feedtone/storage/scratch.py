@@ -35,18 +35,24 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/feedtone/{purpose}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession) -> Folder:
+    """A new place for an intermediate result, which the enclosing ``scratch_scope`` removes."""
+    draft = Draft(Folder(spark, scratch_path(spark, "rows")))
+    _drafts_in_scope.get([]).append(draft)
+    return draft
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Write the rows as Parquet and read them back, with a fresh plan and their true size."""
     spark = rows.sparkSession
-    draft = Draft(Folder(spark, scratch_path(spark, "rows")))
-    _drafts_in_scope.get([]).append(draft)
-    rows.write.parquet(draft.path)
-    return spark.read.schema(rows.schema).parquet(draft.path)
+    path = scratch_folder(spark).path
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """At the end of the block, remove what ``materialize`` wrote within it."""
+    """At the end of the block, remove every ``scratch_folder`` that was made within it."""
     drafts: list[Draft] = []
     outer = _drafts_in_scope.set(drafts)
     try:

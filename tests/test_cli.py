@@ -86,6 +86,14 @@ def test_from_the_feed_to_a_classifying_stream(
     assert (labels.label == labels.predicted_label).mean() > 0.9
 
 
+def test_from_a_stored_feed_to_a_numeric_tree(run, awkward_dir, list_flags, tmp_path, capsys):
+    topic, csv = tmp_path / "topic", tmp_path / "csv"
+    run("publish", "--source", f"{awkward_dir}/feed_posts.parquet", "--topic", topic)
+    run("training-csv", "--source", topic, "--output", csv, *list_flags)
+    run("train", f"{tmp_path}/", csv, "--numeric")
+    assert "if ratio_neg_words <= " in capsys.readouterr().out
+
+
 def test_upkeep_of_the_table_of_posts(spark, run, awkward_dir, list_flags, tmp_path, capsys):
     source, table = ["--source", f"{awkward_dir}/feed_posts.parquet"], tmp_path / "posts"
     run("store-posts", *source, "--table", table, *list_flags)
