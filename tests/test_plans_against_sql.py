@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from feedtone.plans import catalogue
 from feedtone.sources.tables import SCHEMAS
-from tests.support import MANY_TASKS, assert_same, query, statement_of, write_tables
+from tests.support import MANY_TASKS, assert_same, query, side_by_side, statement_of, write_tables
 
 PLANS = catalogue()
 STATEMENTS = {name: sql for name in PLANS if (sql := statement_of(name))}
@@ -21,8 +19,7 @@ def folders(sample_dir, awkward_dir, tmp_path_factory):
 
 
 @pytest.fixture(scope="module")
-def results(request, spark, folders):
-    """The result of each selected case. They run side by side, as small tables leave cores idle."""
+def plan_results(request, spark, folders):
     in_many_tasks = spark.newSession()
     for setting, value in MANY_TASKS.items():
         in_many_tasks.conf.set(setting, value)
@@ -31,15 +28,12 @@ def results(request, spark, folders):
         session = in_many_tasks if tables == "awkward" else spark
         return PLANS[name](session, folders[tables]).toArrow()
 
-    cases = [test for test in request.session.items if test.module is request.module]
-    with ThreadPoolExecutor(4) as pool:
-        yield {test: pool.submit(run, **test.callspec.params) for test in cases}
-        pool.shutdown(cancel_futures=True)
+    yield from side_by_side(request, run)
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
 @pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
-def test_plan_equals_its_statement(request, folders, results, tables, name):
+def test_plan_equals_its_statement(request, folders, plan_results, tables, name):
     expected = query(folders[tables], STATEMENTS[name])
     assert expected.num_rows > 0 or tables == "empty"
-    assert_same(results[request.node].result(), expected)
+    assert_same(plan_results[request.node].result(), expected)

@@ -23,7 +23,16 @@ from feedtone.streaming.redeliveries import RedeliveryFilter
 from feedtone.streaming.retractions import Retractions, posts_and_deletions
 from feedtone.streaming.retraining import Retrainer
 from tests.awkward_data import START, TABLES
-from tests.support import MANY_TASKS, assert_same, data_files, query, rows_of, settings, write_rows
+from tests.support import (
+    MANY_TASKS,
+    assert_same,
+    data_files,
+    query,
+    rows_of,
+    settings,
+    side_by_side,
+    write_rows,
+)
 
 
 class Inbox:
@@ -110,13 +119,21 @@ JOBS = [
 ]
 
 
+@pytest.fixture(scope="module")
+def rough_runs(request, spark, lists, keywords, tmp_path_factory):
+    folders = {job: tmp_path_factory.mktemp(job.__name__) for job, _, _ in JOBS}
+
+    def run(job, table, **_):
+        more = [keywords] if issubclass(job, live_tables.KeywordTable) else []
+        output, inbox = str(folders[job] / "output"), Inbox(spark, folders[job], table)
+        return run_roughly(lambda: job(spark, output, lists, *more), inbox)
+
+    yield from side_by_side(request, run)
+
+
 @pytest.mark.parametrize(("job", "table", "sql"), JOBS, ids=[job.__name__ for job, _, _ in JOBS])
-def test_batches_and_restarts_change_nothing(
-    spark, awkward_dir, lists, keywords, tmp_path, output, job, table, sql
-):
-    more = [keywords] if issubclass(job, live_tables.KeywordTable) else []
-    result = run_roughly(lambda: job(spark, output, lists, *more), Inbox(spark, tmp_path, table))
-    assert_same(result, query(awkward_dir, sql))
+def test_batches_and_restarts_change_nothing(request, awkward_dir, rough_runs, job, table, sql):
+    assert_same(rough_runs[request.node].result(), query(awkward_dir, sql))
 
 
 def assert_published(published, data_dir):
