@@ -12,7 +12,7 @@ from feedtone.operators.joins import fits_broadcast, join_lookup, lookup_joiner
 from feedtone.reports.hashtags import with_hashtags
 from feedtone.storage.scratch import materialize
 
-# The links of a post with more tags than this are formed by many tasks rather than by one.
+# A longer list of tags is cut into slices of this length, whose links different tasks form.
 LONG_LIST = 100
 
 _COUNTS = ("n_posts", "n_positive")
@@ -91,15 +91,23 @@ class HashtagGraph:
         n_others = (F.array_size("tags") - 1).alias("n_others")
         return self._tag_sets.select("set_id", *_COUNTS, n_others, F.explode("tags").alias("tag"))
 
+    def _co_uses(self) -> DataFrame:
+        """Each set's tags as ``tag_b``, with every tag before them in the set as ``tag_a``."""
+        n_tags = F.array_size("tags")
+        starts = F.explode(F.sequence(F.lit(0), n_tags - 1, F.lit(LONG_LIST)))
+        slices = self._tag_sets.where(n_tags > 1).withColumn("start", starts)
+        cores = slices.sparkSession.sparkContext.defaultParallelism
+        dealt = slices.where(n_tags > LONG_LIST).repartition(cores, "set_id", "start")
+        slices = slices.where(n_tags <= LONG_LIST).union(dealt)
+
+        start, place = F.col("start"), F.col("place")
+        in_slice = F.posexplode(F.slice("tags", start + 1, LONG_LIST)).alias("place", "tag_b")
+        before = F.explode(F.slice("tags", 1, start + place))
+        return slices.select("*", in_slice).withColumn("tag_a", before)
+
     def _links(self, min_posts: int = 1) -> DataFrame:
         """Each pair's counts, both nodes, and ``n_either``: the posts with one tag or both."""
-        seconds = self._tag_sets.select("*", F.posexplode("tags").alias("n_before", "tag_b"))
-        is_long = F.array_size("tags") > LONG_LIST
-        cores = seconds.sparkSession.sparkContext.defaultParallelism
-        dealt = seconds.where(is_long).repartition(cores, "set_id", "n_before")
-        firsts = F.explode(F.slice("tags", 1, "n_before"))
-        paired = seconds.where(~is_long).union(dealt).withColumn("tag_a", firsts)
-        links = paired.groupBy("tag_a", "tag_b").agg(*sums(*_COUNTS))
+        links = self._co_uses().groupBy("tag_a", "tag_b").agg(*sums(*_COUNTS))
         links = links.where(F.col("n_posts") >= min_posts)
         ends = self._tags.select("tag", "node", "n_posts")
         for end in ("a", "b"):
