@@ -83,12 +83,19 @@ class Draft(Folder):
         if not self._fs.rename(self._location, target._location):
             raise OSError(f"could not rename {self.path} to {target.path}")
 
+    def change_suffix(self, old: str, new: str) -> None:
+        """Rename the files that Spark wrote here, as it chooses their endings itself."""
+        for file in self.glob(f"*{old}"):
+            renamed = self / (file.name.removesuffix(old) + new)
+            if not self._fs.rename(file._location, renamed._location):
+                raise OSError(f"could not rename {file.path} to {renamed.path}")
+
     def discard(self) -> None:
         self._fs.delete(self._location, True)
 
 
 @contextmanager
-def creating(target: Folder) -> Iterator[Folder]:
+def creating(target: Folder) -> Iterator[Draft]:
     """Yield a draft to write into, and publish it as ``target`` if the block succeeds."""
     target.require_absent()
     draft = Draft(target)
