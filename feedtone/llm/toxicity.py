@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from feedtone.llm.frames import per_slice
 from feedtone.llm.learning import labelled_sample, readable_text, sigmoid
-from feedtone.llm.words import as_lists, hash_folded_words, tally
+from feedtone.llm.words import as_lists, hash_words_and_stems, tally
 from feedtone.storage.scratch import materialize, scratch_scope
 
 MAX_TRAINING_ROWS = 20_000
@@ -35,9 +35,10 @@ CATEGORY_CUES = {
 }
 
 # A word is a feature if its log-likelihood ratio reaches this among the rows that a model sees.
-_LEAST_EVIDENCE = 3.0
-_WORD_PENALTY = 0.3
-_INPUT_PENALTY = 1.0
+_LEAST_EVIDENCE = 4.0
+# A word's first bytes count as a word too, so that what is learned carries over to its other forms.
+_STEM_BYTES = 5
+_WORD_LASSO, _WORD_RIDGE, _INPUT_RIDGE = 0.1, 0.05, 1.0
 _STEPS = 120
 
 
@@ -75,9 +76,9 @@ class ToxicityChain:
         return per_slice(self._predict, fields)(readable_text())
 
     def _predict(self, texts: pa.Array) -> pa.StructArray:
-        hashes, n_words = hash_folded_words(texts)
+        hashes, n_words = hash_words_and_stems(texts, _STEM_BYTES)
         known, words = _look_up(self.vocabulary, hashes.view(np.int64))
-        rows = np.repeat(np.arange(len(texts)), n_words)[known]
+        rows = np.repeat(np.arange(len(texts)), n_words)[known // 2]
         counts = Counts(*tally(words, np.bincount(rows, minlength=len(texts))), n_words)
         found: dict[str, np.ndarray] = {}
         for category, link in self.links.items():
@@ -188,8 +189,8 @@ def _gather(sample: DataFrame, marks: Column, width: int) -> tuple[np.ndarray, C
 
 
 def _bags(texts: pa.Array) -> pa.StructArray:
-    hashes, n_words = hash_folded_words(texts)
-    rows, words, frequencies = tally(hashes.view(np.int64), n_words)
+    hashes, n_words = hash_words_and_stems(texts, _STEM_BYTES)
+    rows, words, frequencies = tally(hashes.view(np.int64), 2 * n_words)
     sizes = np.bincount(rows, minlength=len(texts))
     lists = {"words": as_lists(words, sizes), "frequencies": as_lists(frequencies, sizes)}
     return pa.record_batch({"n_words": n_words, **lists}).to_struct_array()
@@ -233,7 +234,7 @@ def _fitter(
     Words can only raise a probability, so no amount of harmless text hides a toxic passage.
     """
     strengths = np.sqrt(counts.frequency)
-    input_penalties = np.where(np.arange(inputs.shape[1]) > 0, _INPUT_PENALTY, 0.0)
+    input_penalties = np.where(np.arange(inputs.shape[1]) > 0, _INPUT_RIDGE, 0.0)
 
     def fit(seen: np.ndarray) -> Link:
         usable = _evidence(counts, target, seen, n_known) >= _LEAST_EVIDENCE
@@ -243,10 +244,11 @@ def _fitter(
         for _ in range(_STEPS):
             errors = (link.predict(counts, inputs) - target) * seen
             by_word = np.bincount(counts.word, errors[counts.row] * strengths, n_known)
+            by_word = by_word * usable + _WORD_LASSO + _WORD_RIDGE * link.word_weights
             by_input = errors @ inputs + input_penalties * link.input_weights
             # An imagined empty, harmless text holds the constant down when there are no rows.
             by_input[0] += sigmoid(link.input_weights[0]) - 0.01
-            slopes = np.sign(np.concatenate([by_word * usable + _WORD_PENALTY, by_input]))
+            slopes = np.sign(np.concatenate([by_word, by_input]))
             turns = slopes * last
             steps = np.clip(steps * np.select([turns > 0, turns < 0], [1.2, 0.5], 1.0), 1e-4, 0.5)
             last = np.where(turns < 0, 0.0, slopes)

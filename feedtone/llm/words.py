@@ -74,19 +74,20 @@ def utf8(texts: pa.Array) -> list[bytes]:
 
 def hash_words(texts: pa.Array, alphabet: bytes) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of all words in order, with A-Z lower-cased, and each text's number of words."""
-    encoded = utf8(texts)
-    joined = b" ".join([b"", *encoded, b" " * 8]).lower()
-    in_word = np.frombuffer(joined.translate(alphabet), bool)
-    edges = np.flatnonzero(in_word[1:] != in_word[:-1]) + 1
-    starts, lengths = edges[::2], edges[1::2] - edges[::2]
-    text_starts = offsets_of(np.array([len(text) + 1 for text in encoded], np.int64))
-    return _hash_spans(joined, starts, lengths), np.diff(np.searchsorted(starts, text_starts))
+    data, starts, lengths, counts = _find_words(texts, alphabet)
+    return _hash_spans(data, starts, lengths), counts
 
 
 def hash_folded_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Like ``hash_words``, for runs of letters and digits of any script and in any case."""
-    folded = pc.replace_substring(pc.utf8_lower(texts), "ß", "ss")
-    return hash_words(pc.replace_substring_regex(folded, _WIDE_SIGNS, " "), LETTERS_AND_DIGITS)
+    return hash_words(_fold(texts), LETTERS_AND_DIGITS)
+
+
+def hash_words_and_stems(texts: pa.Array, stem_bytes: int) -> tuple[np.ndarray, np.ndarray]:
+    """Like ``hash_folded_words``, with two hashes for each word: of all of it, and of its start."""
+    data, starts, lengths, counts = _find_words(_fold(texts), LETTERS_AND_DIGITS)
+    stems = ~_hash_spans(data, starts, np.minimum(lengths, stem_bytes))
+    return np.column_stack([_hash_spans(data, starts, lengths), stems]).ravel(), counts
 
 
 def tally(values: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -99,6 +100,24 @@ def tally(values: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return texts[starts], ordered[starts], np.diff(starts, append=len(ordered))
 
 
+def _fold(texts: pa.Array) -> pa.Array:
+    lowered = pc.replace_substring(pc.utf8_lower(texts), "ß", "ss")
+    return pc.replace_substring_regex(lowered, _WIDE_SIGNS, " ")
+
+
+def _find_words(
+    texts: pa.Array, alphabet: bytes
+) -> tuple[bytes, np.ndarray, np.ndarray, np.ndarray]:
+    """All texts joined, the start and length of each word in that, and each text's word count."""
+    encoded = utf8(texts)
+    joined = b" ".join([b"", *encoded, b" " * 8]).lower()
+    in_word = np.frombuffer(joined.translate(alphabet), bool)
+    edges = np.flatnonzero(in_word[1:] != in_word[:-1]) + 1
+    starts, lengths = edges[::2], edges[1::2] - edges[::2]
+    text_starts = offsets_of(np.array([len(text) + 1 for text in encoded], np.int64))
+    return joined, starts, lengths, np.diff(np.searchsorted(starts, text_starts))
+
+
 def _hash_spans(data: bytes, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Hash every span eight bytes at a time. ``data`` goes on for eight bytes after the last."""
     eight_bytes_at = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
