@@ -231,19 +231,19 @@ def _cheapest_probes(postings: DataFrame) -> DataFrame:
     lookups = F.when(deleted, F.array(lookup(2, False, F.col("n_whole")))).otherwise(
         F.array(lookup(1, False, F.col("n_whole") - 1), lookup(2, True, F.col("n_deleted")))
     )
-    one_set = ["node", "guest"]
+    one_set, worth_probing = ["node", "guest"], F.when(F.col("cost") > 0, F.col("target"))
     units = (
         postings.where("rank < top_rank")
         .select(*one_set, "tile", "rank", "spare", "segment", F.inline(lookups))
-        .where("cost > 0")
         .repartition(*one_set)
         .groupBy(*one_set, "tile", "rank", "spare", "segment", "unit")
-        .agg(F.sum("cost").alias("cost"), F.collect_list("target").alias("targets"))
+        .agg(F.sum("cost").alias("cost"), F.collect_list(worth_probing).alias("targets"))
     )
     # A second unit is priced with the first, so that it is never taken without it.
     price = F.sum("cost").over(Window.partitionBy(*one_set, "segment").orderBy("unit"))
     dearest_first = Window.partitionBy(*one_set).orderBy(F.desc("price"), F.desc("unit"), "segment")
-    ordered = units.withColumn("price", price).withColumn("place", F.row_number().over(dearest_first))
+    priced = units.withColumn("price", price).where("price > 0")
+    ordered = priced.withColumn("place", F.row_number().over(dearest_first))
     return ordered.where("place > spare").select("node", "tile", "rank", F.inline("targets"))
 
 
