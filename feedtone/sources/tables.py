@@ -14,6 +14,8 @@ from feedtone.storage.folders import Folder
 
 # Shuffling texts costs about a third of scoring them, so it pays below this share of busy cores.
 _BUSY_SHARE = 2 / 3
+# Unless told otherwise, a stream takes this much of a backlog for each core in one batch.
+BATCH_BYTES_PER_CORE = 64 * 1024 * 1024
 _WORD_LIST = "line_no bigint, word string"
 
 SCHEMAS = {
@@ -81,7 +83,10 @@ def stream_table(
     reader = spark.readStream.schema(SCHEMAS[table]).options(**_layout(spark, path))
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    if path.endswith(".parquet"):
+    else:
+        n_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+        reader = reader.option("maxBytesPerTrigger", n_bytes)
+    if Folder(spark, path).is_file():
         # The file source accepts a single file only when it is named by a pattern.
         folder, slash, name = path.rpartition("/")
         path = f"{folder}{slash}{{{name}}}"

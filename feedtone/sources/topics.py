@@ -14,6 +14,8 @@ from feedtone.storage.folders import Folder
 
 # A folder topic is readable as topic records, and also tells which post a record came from.
 FOLDER_TOPIC_SCHEMA = SCHEMAS["topic_records"] + ", post_id bigint, tag_pos int"
+# Unless its address says otherwise, a Kafka topic gives this many records for each core in a batch.
+BATCH_RECORDS_PER_CORE = 500_000
 
 
 @dataclass(frozen=True)
@@ -51,8 +53,9 @@ class KafkaTopic:
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """Subscribe. Progress is kept in the stream's checkpoint, not by the broker."""
-        reader = spark.readStream.format("kafka").options(**self.read_options)
-        return records_of_messages(reader.load())
+        n_records = BATCH_RECORDS_PER_CORE * spark.sparkContext.defaultParallelism
+        reader = spark.readStream.format("kafka").option("maxOffsetsPerTrigger", n_records)
+        return records_of_messages(reader.options(**self.read_options).load())
 
     def send(self, records: DataFrame) -> None:
         """Publish ``record_key`` and ``record_value`` as strings, at least once."""

@@ -35,6 +35,12 @@ class Folder:
     def exists(self) -> bool:
         return self._fs.exists(self._location)
 
+    def is_file(self) -> bool:
+        return self._fs.isFile(self._location)
+
+    def modified_at(self) -> int:
+        return self._fs.getFileStatus(self._location).getModificationTime()
+
     def require_absent(self) -> None:
         if self.exists():
             raise FileExistsError(f"{self.path} exists already and will not be overwritten")
@@ -42,10 +48,20 @@ class Folder:
     def mkdir(self) -> None:
         self._fs.mkdirs(self._location)
 
+    def rename(self, target: Folder) -> None:
+        """Give it another name, which must still be free."""
+        target.require_absent()
+        if not self._fs.rename(self._location, target._location):
+            raise OSError(f"could not rename {self.path} to {target.path}")
+
     def glob(self, pattern: str) -> list[Folder]:
         found = self._fs.globStatus((self / pattern)._location) or []
         return [Folder(self.spark, status.getPath().toString()) for status in found]
 
+    def sizes(self, pattern: str) -> list[int]:
+        """The bytes of each file that ``glob`` would find."""
+        return [status.getLen() for status in self._fs.globStatus((self / pattern)._location) or []]
+
     def holds(self, pattern: str) -> bool:
         """Whether ``glob`` would find anything."""
         return bool(self._fs.globStatus(self._location.suffix(f"/{pattern}")))
@@ -79,21 +95,39 @@ class Draft(Folder):
 
     def publish(self, target: Folder) -> None:
         """Give the finished draft its final name, which must still be free."""
-        target.require_absent()
-        if not self._fs.rename(self._location, target._location):
-            raise OSError(f"could not rename {self.path} to {target.path}")
+        self.rename(target)
 
     def change_suffix(self, old: str, new: str) -> None:
         """Rename the files that Spark wrote here, as it chooses their endings itself."""
         for file in self.glob(f"*{old}"):
-            renamed = self / (file.name.removesuffix(old) + new)
-            if not self._fs.rename(file._location, renamed._location):
-                raise OSError(f"could not rename {file.path} to {renamed.path}")
+            file.rename(self / (file.name.removesuffix(old) + new))
 
     def discard(self) -> None:
         self._fs.delete(self._location, True)
 
 
+class Bookmark:
+    """A few numbers from 0 up that a job keeps between runs.
+
+    They are the name of an empty folder, so renaming changes them all at once and nothing piles up.
+    """
+
+    def __init__(self, inside: Folder, name: str):
+        self.name = name
+        self._holder = inside / f"_{name}"
+
+    def read(self) -> tuple[int, ...]:
+        """The numbers that were written last, or none."""
+        return tuple(int(part) for mark in self._holder.glob("*") for part in mark.name.split("-"))
+
+    def write(self, *numbers: int) -> None:
+        target, old = self._holder / "-".join(map(str, numbers)), self._holder.glob("*")
+        if not old:
+            target.mkdir()
+        elif not target.exists():
+            old[0].rename(target)
+
+
 @contextmanager
 def creating(target: Folder) -> Iterator[Draft]:
     """Yield a draft to write into, and publish it as ``target`` if the block succeeds."""
