@@ -12,7 +12,7 @@ from feedtone.operators.scoring import score
 from feedtone.operators.word_lists import StopList, WordList, WordLists
 from feedtone.reports.lexicon import lexicon_lines
 from feedtone.storage.folders import Folder
-from feedtone.storage.partitioned import BY_POST_ID, PartitionedTable
+from feedtone.storage.ranges import RangedTable, ranges_of
 from feedtone.storage.scratch import materialize
 
 _SCHEMA = (
@@ -49,11 +49,11 @@ def using_any(deliveries: DataFrame, words: WordList, stop: StopList) -> DataFra
 class PostStore:
     """One row per post, without its text.
 
-    A change rewrites only the partitions that hold a changed post, and may be made twice.
+    A change rewrites only the ranges of ids that hold a changed post, and may be made twice.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = PartitionedTable(Folder(spark, path), _SCHEMA, BY_POST_ID)
+        self.table = RangedTable(Folder(spark, path), _SCHEMA, ranges_of("post_id"))
 
     def create(self, deliveries: DataFrame, lists: WordLists) -> None:
         """Store each post as last delivered, in a new table. A null text has a null label."""

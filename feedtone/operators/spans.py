@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedtone.functions.measures import sums
@@ -30,23 +30,19 @@ class Spans:
     def cells(self, events: DataFrame, time: str, counts: Sequence[Column]) -> DataFrame:
         """The cells that hold events, with the given aggregates over those."""
         ends = F.min(time).alias("first_at"), F.max(time).alias("last_at")
-        return self._by_cell(events, time).agg(*ends, *counts).drop("_cell", "_day")
-
-    def add_up(self, cells: DataFrame) -> DataFrame:
-        """Turn the ``cells`` of several sets of events into those of all the events."""
-        return self._by_cell(cells, "first_at").agg(*self._totals(cells)).drop("_cell", "_day")
+        cell, day = floor_time(time, self.pause).alias("_cell"), F.col(time).cast("date").alias("_day")
+        return events.groupBy(self.key, cell, day).agg(*ends, *counts).drop("_cell", "_day")
 
     def of_cells(self, cells: DataFrame) -> DataFrame:
         """Merge the cells that lie within the pause of each other."""
         first_at, last_at = F.col("first_at"), F.col("last_at")
         daily = self._merge(cells, within=first_at.cast("date"))
         near_midnight = (first_at - self.pause).cast("date") != (last_at + self.pause).cast("date")
-        joined = self._merge(daily.where(near_midnight), within=F.lit(0))
-        return daily.where(~near_midnight).unionByName(joined)
+        return daily.where(~near_midnight).unionByName(self.join(daily.where(near_midnight)))
 
-    def _by_cell(self, rows: DataFrame, time: str) -> GroupedData:
-        cell, day = floor_time(time, self.pause), F.col(time).cast("date")
-        return rows.groupBy(self.key, cell.alias("_cell"), day.alias("_day"))
+    def join(self, spans: DataFrame) -> DataFrame:
+        """Merge spans of any length, which may overlap. One task sees all those of a key."""
+        return self._merge(spans, within=F.lit(0))
 
     def _totals(self, spans: DataFrame) -> list[Column]:
         counts = spans.drop(self.key, "first_at", "last_at").columns
@@ -55,9 +51,10 @@ class Spans:
 
     def _merge(self, spans: DataFrame, within: Column) -> DataFrame:
         in_order = Window.partitionBy(self.key, "_within").orderBy("first_at")
+        reached = F.max("last_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
         return (
             spans.withColumn("_within", within)
-            .withColumn("_opens", F.col("first_at") > F.lag("last_at").over(in_order) + self.pause)
+            .withColumn("_opens", F.col("first_at") > reached + self.pause)
             .withColumn("_span", F.count_if("_opens").over(in_order))
             .groupBy(self.key, "_within", "_span")
             .agg(*self._totals(spans))

@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from feedtone.storage.folders import Draft, Folder, creating
+from feedtone.storage.folders import Bookmark, Folder, creating
 from feedtone.storage.scratch import cached
 
 Transform = Callable[[DataFrame], DataFrame]
 
+# An empty folder of this name marks a partition that is about to be replaced, and goes with it.
+_STALE = "_stale"
+
 
 @dataclass(frozen=True)
 class Partitioning:
@@ -29,63 +31,58 @@ class Partitioning:
         return Partitioning("day", "date", f"CAST({time_column} AS DATE)")
 
 
-# Post ids rise with time, so neighbouring ids share a stripe and a batch touches few stripes.
-# Stripes wrap around, which bounds the number of folders however the ids are distributed.
-BY_POST_ID = Partitioning("stripe", "bigint", "pmod(shiftright(post_id, 28), 1024)")
 UNDIVIDED = Partitioning("part", "int", "0")
 
 
-def read_partitions(root: Folder, schema: str, names: Iterable[str] | None) -> DataFrame:
-    """Read the named partition folders of ``root`` without listing the others, or all of them."""
-    folders = [root] if names is None else [root / name for name in names]
-    paths = [folder.path for folder in folders if folder.exists()]
-    if not paths:
-        return root.spark.read.schema(schema).parquet().limit(0)
-    return root.spark.read.schema(schema).option("basePath", root.path).parquet(*paths)
-
-
-def replacing_partitions(writer: DataFrameWriter) -> DataFrameWriter:
-    """Make the writer replace the partitions that receive rows, and leave all others."""
-    return writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-
-
 class PartitionedTable:
     """A table that any Parquet reader can open and that one job at a time changes.
 
-    Replacing a partition is not atomic, so a change first writes the new partitions to a draft and
-    marks it ready. Whatever stops the job after that, the next change copies the draft in again. A
-    change whose id is marked done is skipped, which makes replayed micro-batches harmless.
+    Spark writes new partitions to a staging folder, and then renames them into place one by one.
+    A job may stop in between, so a change first marks the partitions that it is going to replace.
+    When it is made again, only those that still bear its mark are rewritten. This makes replayed
+    micro-batches harmless.
     """
 
     def __init__(self, root: Folder, schema: str, partitioning: Partitioning):
         self.root = root
         self.columns = StructType.fromDDL(schema).names
+        self.partitioning = partitioning
+        self.last_change = Bookmark(root, "change")
         self._schema = f"{schema}, {partitioning.column} {partitioning.data_type}"
-        self._partition = partitioning.column
-        self._partition_value = F.expr(partitioning.expression).alias(partitioning.column)
+
+    def folder(self, partition: object) -> Folder:
+        return self.root / f"{self.partitioning.column}={partition}"
 
     def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
-        """The rows of the given partitions, by default of all, with the partition column."""
-        names = None if partitions is None else map(self._folder_name, partitions)
-        return read_partitions(self.root, self._schema, names)
+        """The rows of the given partitions, by default of all, with the partition column.
+
+        Other partitions are not even listed.
+        """
+        folders = [self.root] if partitions is None else map(self.folder, partitions)
+        paths = [folder.path for folder in folders if folder.exists()]
+        reader = self.root.spark.read.schema(self._schema)
+        if not paths:
+            return reader.parquet().limit(0)
+        return reader.option("basePath", self.root.path).parquet(*paths)
 
     def partitions_of(self, rows: DataFrame) -> list[object]:
         """The partitions that the rows belong in: one value for each folder."""
-        return [value for (value,) in rows.select(self._partition_value).distinct().collect()]
+        return [value for (value,) in rows.select(self._placement()).distinct().collect()]
 
     def create(self, rows: DataFrame, change_id: int | None = None) -> None:
         """Write a table that does not exist yet. It appears whole or not at all."""
-        with creating(self.root) as draft:
-            self._writer(rows).parquet(draft.path)
-            if change_id is not None:
-                (draft / f"_done/{change_id}").mkdir()
+        self._create(rows, self._placement(), change_id)
+
+    def append(self, rows: DataFrame) -> None:
+        """Add files to the partitions that the rows belong in."""
+        self._writer(rows, self._placement()).mode("append").parquet(self.root.path)
 
     def replace(self, rows: DataFrame) -> None:
         """Replace the partitions that the rows belong in and leave the others."""
-        replacing_partitions(self._writer(rows)).parquet(self.root.path)
+        self._replace(rows, self._placement())
 
     def merge(self, changes: DataFrame, reduce: Transform, change_id: int) -> None:
-        """Fold ``changes`` into the table, once for each ``change_id``.
+        """Fold ``changes`` into the table, once for each of a rising series of ``change_id``.
 
         ``reduce`` turns stored and new rows together into the rows to store, without moving any
         to another partition. ``changes`` must be reduced already.
@@ -93,6 +90,7 @@ class PartitionedTable:
         if not self.root.exists():
             self.create(changes, change_id)
             return
+        self.recover()
         with cached(changes.select(self.columns)) as new:
             partitions = self.partitions_of(new)
             self.rewrite(partitions, lambda stored: reduce(stored.union(new)), change_id)
@@ -100,40 +98,50 @@ class PartitionedTable:
     def rewrite(
         self, partitions: list[object], transform: Transform, change_id: int | None = None
     ) -> None:
-        """Replace the rows of the given partitions by what ``transform`` makes of them."""
-        name = uuid.uuid4().hex if change_id is None else str(change_id)
-        self.recover()
-        if not partitions or (self.root / f"_done/{name}").exists():
-            return
-        stored = self.read(partitions).select(self.columns)
-        draft = Draft(self.root / name)
-        self._writer(transform(stored)).parquet(draft.path)
-        for value in partitions:
-            (draft / self._folder_name(value)).mkdir()
-        (draft / f"_ready/{name}").mkdir()
-        self._copy_in(draft, name)
-        draft.discard()
+        """Replace the rows of the given partitions by what ``transform`` makes of them.
+
+        Call ``recover`` first. Without a ``change_id``, applying ``transform`` twice must do no harm.
+        """
+        mark, (last_id,) = f"{_STALE}-{change_id}", self.last_change.read() or (-1,)
+        if change_id is None or change_id > last_id:
+            for partition in partitions:
+                (self.folder(partition) / mark).mkdir()
+            if change_id is not None:
+                self.last_change.write(change_id)
+
+        def still_marked() -> list[object]:
+            return [each for each in partitions if (self.folder(each) / mark).exists()]
+
+        if stale := still_marked():
+            rows = transform(self.read(stale).select(self.columns))
+            self.replace(rows if stale == partitions else rows.where(self._placement().isin(stale)))
+        # Spark passes over partitions that receive no rows.
+        for emptied in still_marked():
+            no_rows = self.read([]).select(self.columns)
+            no_rows.write.mode("overwrite").parquet(self.folder(emptied).path)
 
     def recover(self) -> None:
-        """Finish the change that a stopped job was copying in, if there is one."""
-        for mark in self.root.glob("_drafts/*/_ready/*"):
-            if not (self.root / f"_done/{mark.name}").exists():
-                self._copy_in(mark.parent.parent, mark.name)
+        """Put in place a partition whose old folder Spark had just dropped when a job was killed."""
+        staged = self.root.glob(f".spark-staging-*/{self.partitioning.column}=*")
+        for folder in sorted(staged, key=Folder.modified_at, reverse=True):
+            if not (self.root / folder.name).exists():
+                folder.rename(self.root / folder.name)
+
+    def _placement(self) -> Column:
+        return F.expr(self.partitioning.expression)
+
+    def _create(self, rows: DataFrame, placement: Column, change_id: int | None) -> None:
+        with creating(self.root) as draft:
+            self._writer(rows, placement).parquet(draft.path)
+            if change_id is not None:
+                Bookmark(draft, self.last_change.name).write(change_id)
 
-    def _folder_name(self, value: object) -> str:
-        return f"{self._partition}={value}"
+    def _replace(self, rows: DataFrame, placement: Column) -> None:
+        writer = self._writer(rows, placement).option("partitionOverwriteMode", "dynamic")
+        writer.mode("overwrite").parquet(self.root.path)
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+    def _writer(self, rows: DataFrame, placement: Column) -> DataFrameWriter:
         # Rebalancing gathers each partition into few files, yet splits a large one over tasks.
-        placed = rows.select(*self.columns, self._partition_value)
-        return placed.hint("rebalance", self._partition).write.partitionBy(self._partition)
-
-    def _copy_in(self, draft: Folder, name: str) -> None:
-        rows = read_partitions(draft, self._schema, None)
-        replacing_partitions(rows.write.partitionBy(self._partition)).parquet(self.root.path)
-        for folder in draft.glob(self._folder_name("*")):
-            if not folder.glob("*.parquet"):
-                # A dynamic overwrite passes over partitions that receive no rows.
-                no_rows = rows.select(self.columns).limit(0)
-                no_rows.write.mode("overwrite").parquet((self.root / folder.name).path)
-        (self.root / f"_done/{name}").mkdir()
+        column = self.partitioning.column
+        placed = rows.select(*self.columns, placement.alias(column))
+        return placed.hint("rebalance", column).write.partitionBy(column)

@@ -1,72 +1,94 @@
-"""Streams that follow the activity of every hashtag.
+"""Streams that keep tables of every hashtag's activity.
 
-There are too many tags to rewrite their counts after each batch. A batch therefore only appends
-its own counts, per tag and few minutes, at a cost that does not grow with the past. Windows and
-bursts are put together from those counts on reading, so a post counts however late it arrives.
+There are too many tags to rewrite a whole day after each batch. The tables are divided into ranges
+of time by their size instead, and a batch rewrites only those that its posts fall into.
 """
 
 from __future__ import annotations
 
-from abc import abstractmethod
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedtone.functions.measures import n_positive, n_posts, sums
+from feedtone.operators.joins import join_stored
 from feedtone.operators.scoring import score, with_text
 from feedtone.operators.spans import Spans
 from feedtone.operators.word_lists import WordLists
 from feedtone.reports.hashtags import per_tag
-from feedtone.storage.daily_log import DailyLog
-from feedtone.streaming.job import StreamJob
+from feedtone.storage.batch_folders import BatchFolders
+from feedtone.storage.ranges import RangedTable, minute_ranges
+from feedtone.storage.scratch import materialize
+from feedtone.streaming.live_tables import LiveTable
 
+_COUNTS = ("n_posts", "n_positive")
 
-class HashtagActivity(StreamJob):
-    """A stream that appends each batch's counts of posts and positive posts to a daily log."""
+
+class HashtagTable(LiveTable):
+    """A live table of each tag's posts and positive posts over some stretches of time."""
 
     reads = ("created_at", "text", "hashtags")
-    # The columns that say when the counted posts were written.
-    times: tuple[str, ...]
+    table_type = RangedTable
 
-    def __init__(self, spark: SparkSession, output: str, lists: WordLists):
-        super().__init__(spark, output)
-        self.lists = lists
-        times = ", ".join(f"{name} timestamp_ntz" for name in self.times)
-        schema = f"tag string, {times}, n_posts bigint, n_positive bigint"
-        self.counts = DailyLog(self.output / "counts", schema, self.times[0])
+    def tagged(self, batch: DataFrame) -> DataFrame:
+        """One labelled row for each ``tag`` of each post that has a text."""
+        return per_tag(score(with_text(batch), self.lists))
 
-    @abstractmethod
-    def count(self, tagged: DataFrame) -> DataFrame:
-        """The rows to log for labelled posts that are listed once for each ``tag``."""
+    def combine(self, summaries: DataFrame) -> DataFrame:
+        stretches = summaries.groupBy(summaries.drop(*_COUNTS).columns)
+        return stretches.agg(*sums(*_COUNTS)).where(F.col("n_posts") != 0)
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.counts.append(self.count(per_tag(score(with_text(batch), self.lists))), batch_id)
 
-
-class HashtagWindows(HashtagActivity):
+class HashtagWindows(HashtagTable):
     """Each tag's posts and positive posts in hour-long windows that start every quarter hour."""
 
-    times = ("quarter_start",)
+    schema = "tag string, window_start timestamp_ntz, n_posts bigint, n_positive bigint"
+    partitioning = minute_ranges("window_start")
     window, slide = "1 hour", "15 minutes"
 
-    def count(self, tagged: DataFrame) -> DataFrame:
+    def summarise(self, batch: DataFrame) -> DataFrame:
         quarter = F.window("created_at", self.slide)["start"].alias("quarter_start")
-        return tagged.groupBy("tag", quarter).agg(n_posts(), n_positive())
-
-    def result(self) -> DataFrame:
+        quarters = self.tagged(batch).groupBy("tag", quarter).agg(n_posts(), n_positive())
         start = F.window("quarter_start", self.window, self.slide)["start"].alias("window_start")
-        return self.counts.read().groupBy("tag", start).agg(*sums("n_posts", "n_positive"))
+        return quarters.groupBy("tag", start).agg(*sums(*_COUNTS))
 
 
-class HashtagBursts(HashtagActivity):
-    """Each tag's bursts of posts at most ten minutes apart; a late post may join two bursts."""
+class HashtagBursts(HashtagTable):
+    """Each tag's bursts of posts at most ten minutes apart; a late post may join two bursts.
 
-    times = ("first_at", "last_at")
+    What each batch changes is also kept in ``<output>/changes``: the bursts that it adds, and with
+    negative counts those that it swallows. A replayed batch takes its change from there.
+    """
+
+    schema = (
+        "tag string, first_at timestamp_ntz, last_at timestamp_ntz, n_posts bigint, "
+        "n_positive bigint"
+    )
+    partitioning = minute_ranges("last_at")
     bursts = Spans("tag", timedelta(minutes=10))
 
-    def count(self, tagged: DataFrame) -> DataFrame:
-        return self.bursts.cells(tagged, "created_at", [n_posts(), n_positive()])
+    def __init__(self, spark: SparkSession, output: str, lists: WordLists):
+        super().__init__(spark, output, lists)
+        self.changes = BatchFolders(self.output / "changes", self.schema)
+
+    def summarise(self, batch: DataFrame) -> DataFrame:
+        cells = self.bursts.cells(self.tagged(batch), "created_at", [n_posts(), n_positive()])
+        return self.bursts.of_cells(cells)
 
-    def result(self) -> DataFrame:
-        return self.bursts.of_cells(self.bursts.add_up(self.counts.read()))
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        self.table.recover()
+        if self.changes.write(self._change(materialize(self.summarise(batch))), batch_id):
+            self.table.merge(self.changes.read(batch_id), self.combine, batch_id)
+
+    def _change(self, new: DataFrame) -> DataFrame:
+        pause = self.bursts.pause
+        reach = new.groupBy("tag").agg(
+            (F.min("first_at") - pause).alias("since"), (F.max("last_at") + pause).alias("until")
+        )
+        (first,) = self.table.partitions_of(reach.agg(F.min("since").alias("last_at")))
+        recent = self.table.read(start for start in self.table.starts() if start >= first)
+        near = join_stored(recent, reach, "tag").where("last_at >= since AND first_at <= until")
+        old = near.select(self.table.columns)
+        withdrawn = old.withColumns({name: -F.col(name) for name in _COUNTS})
+        return self.combine(self.bursts.join(old.unionByName(new)).unionByName(withdrawn))

@@ -9,7 +9,7 @@ from feedtone.operators.publishing import number_from, unnumbered_records
 from feedtone.operators.tracking import track
 from feedtone.operators.word_lists import WordList
 from feedtone.sources.topics import KafkaTopic, folder_topic
-from feedtone.storage.folders import creating
+from feedtone.storage.folders import Bookmark
 from feedtone.storage.scratch import cached
 from feedtone.streaming.job import StreamJob
 
@@ -35,23 +35,21 @@ class Ingest(StreamJob):
         self.keywords = keywords
         self.forward_to = forward_to
         self.topic = folder_topic(self.output)
-        self.progress = self.output / "_progress"
+        self.progress = Bookmark(self.output, "next")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        done = self.progress / str(batch_id)
-        if done.exists():
+        next_batch, next_key = self.progress.read() or (0, 0)
+        if batch_id < next_batch:
             return
-        next_key = int((self.progress / str(batch_id - 1)).read_text("next_key")) if batch_id else 0
-        tracked = track(batch.where(F.array_size("hashtags") > 0), self.keywords)
-        with cached(unnumbered_records(tracked)) as records:
-            has_records = self.topic.write(number_from(records, next_key), batch_id)
+        with cached(track(batch.where(F.array_size("hashtags") > 0), self.keywords)) as tracked:
+            records = number_from(unnumbered_records(tracked), next_key)
+            has_records = self.topic.write(records, batch_id)
         if has_records:
             published = self.topic.read(batch_id)
             next_key += published.count()
             if self.forward_to:
                 self.forward_to.send(published)
-        with creating(done) as draft:
-            draft.write_text("next_key", str(next_key))
+        self.progress.write(batch_id + 1, next_key)
 
     def result(self) -> DataFrame:
         return self.topic.read()

@@ -19,7 +19,8 @@ from feedtone.operators.deliveries import latest_deliveries
 from feedtone.operators.scoring import score, score_records, with_text
 from feedtone.operators.tracking import for_every_keyword, per_keyword, track
 from feedtone.operators.word_lists import WordList, WordLists
-from feedtone.storage.partitioned import BY_POST_ID, UNDIVIDED, PartitionedTable, Partitioning
+from feedtone.storage.partitioned import UNDIVIDED, PartitionedTable, Partitioning
+from feedtone.storage.ranges import RangedTable, ranges_of
 from feedtone.streaming.job import StreamJob
 
 
@@ -28,11 +29,12 @@ class LiveTable(StreamJob):
 
     schema: str
     partitioning: Partitioning
+    table_type = PartitionedTable
 
     def __init__(self, spark: SparkSession, output: str, lists: WordLists):
         super().__init__(spark, output)
         self.lists = lists
-        self.table = PartitionedTable(self.output / "table", self.schema, self.partitioning)
+        self.table = self.table_type(self.output / "table", self.schema, self.partitioning)
 
     @abstractmethod
     def summarise(self, batch: DataFrame) -> DataFrame:
@@ -57,7 +59,8 @@ class CurrentPosts(LiveTable):
         "post_id bigint, first_received_at timestamp_ntz, received_at timestamp_ntz, "
         "ratio_pos double, ratio_neg double, label string"
     )
-    partitioning = BY_POST_ID
+    partitioning = ranges_of("post_id")
+    table_type = RangedTable
 
     def summarise(self, batch: DataFrame) -> DataFrame:
         scored = score(batch, self.lists)

@@ -9,7 +9,7 @@ from feedtone.operators.deliveries import POSITION_SCHEMA, RECORD_POSITION
 from feedtone.operators.scoring import score_records
 from feedtone.operators.word_lists import WordLists
 from feedtone.storage.batch_folders import BatchFolders
-from feedtone.storage.daily_log import DailyLog
+from feedtone.storage.ranges import RangedLog, ranges_of
 from feedtone.storage.scratch import cached
 from feedtone.streaming.job import StreamJob
 
@@ -22,8 +22,8 @@ _BIT = "shiftleft(1L, int(record_offset & 63)) AS bit"
 class RedeliveryFilter(StreamJob):
     """Label each position of the topic once, however often and however late it is delivered.
 
-    The positions seen so far are logged as bit masks, a small fraction of the output's size. Copies
-    share their time of publishing, so a batch is compared only with the masks of its own days.
+    The positions seen so far are logged as bit masks, a small fraction of the output's size. A batch
+    is compared only with the masks in the ranges of its own offsets.
     """
 
     reads = (*RECORD_POSITION, "published_at", "record_key", "record_value")
@@ -35,24 +35,27 @@ class RedeliveryFilter(StreamJob):
             self.output / "records",
             f"{POSITION_SCHEMA}, published_at timestamp_ntz, record_key string, label string",
         )
-        self.seen = DailyLog(
+        self.seen = RangedLog(
             self.output / "seen",
-            "published_on date, topic_partition bigint, mask_no bigint, mask bigint",
-            "published_on",
+            "topic_partition bigint, mask_no bigint, mask bigint",
+            ranges_of("mask_no"),
+            _merge_masks,
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         labelled = score_records(batch, self.lists).select(self.records.schema.names)
-        day = F.col("published_at").cast("date").alias("published_on")
         with cached(labelled.distinct().selectExpr("*", _MASK_NO, _BIT)) as records:
-            masks = records.groupBy(day, *_MASK).agg(F.bit_or("bit").alias("mask"))
-            days = self.seen.append(masks, batch_id)
+            own = records.groupBy(_MASK).agg(F.bit_or("bit").alias("mask"))
+            self.seen.append(own, batch_id)
             # Narrowed down to the batch's own masks first, the log is scanned but not shuffled.
-            own = self.seen.of_batch(batch_id, days)
-            earlier = self.seen.before(batch_id, days).join(own, _MASK, "semi")
+            earlier = self.seen.before(batch_id, near=own).join(own, _MASK, "semi")
             seen = earlier.groupBy(_MASK).agg(F.bit_or("mask").alias("mask"))
             new = records.join(seen, _MASK, "left").where("mask IS NULL OR (mask & bit) = 0")
             self.records.write(new, batch_id)
 
     def result(self) -> DataFrame:
         return self.records.read()
+
+
+def _merge_masks(masks: DataFrame) -> DataFrame:
+    return masks.groupBy(_MASK).agg(F.bit_or("mask").alias("mask"), F.max("batch").alias("batch"))

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from datetime import date, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +12,8 @@ from feedtone.operators.notices import DELETE, about_posts
 from feedtone.operators.scoring import score
 from feedtone.operators.word_lists import WordLists
 from feedtone.storage.batch_folders import BatchFolders
-from feedtone.storage.daily_log import DailyLog
+from feedtone.storage.ranges import RangedLog, ranges_of
+from feedtone.storage.scratch import cached
 from feedtone.streaming.job import StreamJob
 
 REACH = timedelta(days=1)
@@ -28,8 +28,8 @@ class Retractions(StreamJob):
     """Append a row for each deletion notice and each delivery of its post within a day of it.
 
     The input is ``posts_and_deletions``. Either side may lag the other by any time, which a join
-    with watermarks would not allow. Both are logged by day instead, and each batch is joined with
-    the other side's days that are within reach.
+    with watermarks would not allow. Both are logged instead, and each batch is joined with the
+    other side's ranges of post ids that it touches.
     """
 
     reads = ("notice_id", "post_id", "received_at", "text")
@@ -37,15 +37,15 @@ class Retractions(StreamJob):
     def __init__(self, spark: SparkSession, output: str, lists: WordLists):
         super().__init__(spark, output)
         self.lists = lists
-        self.posts = DailyLog(
+        self.posts = RangedLog(
             self.output / "posts",
             "post_id bigint, post_received_at timestamp_ntz, label string",
-            "post_received_at",
+            ranges_of("post_id"),
         )
-        self.notices = DailyLog(
+        self.notices = RangedLog(
             self.output / "notices",
             "notice_id bigint, post_id bigint, notice_received_at timestamp_ntz",
-            "notice_received_at",
+            ranges_of("post_id"),
         )
         self.retractions = BatchFolders(
             self.output / "retractions",
@@ -54,31 +54,23 @@ class Retractions(StreamJob):
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        is_post = F.col("notice_id").isNull()
-        posts = batch.where(is_post).withColumnRenamed("received_at", "post_received_at")
-        notices = batch.where(~is_post).withColumnRenamed("received_at", "notice_received_at")
-        post_days = self.posts.append(score(posts, self.lists), batch_id)
-        notice_days = self.notices.append(notices, batch_id)
-
-        # A match belongs to the batch that brings the later of its two rows.
-        of_new_posts = _match(
-            self.posts.of_batch(batch_id, post_days),
-            self.notices.before(batch_id + 1, _within_reach(post_days)),
-        )
-        of_old_posts = _match(
-            self.posts.before(batch_id, _within_reach(notice_days)),
-            self.notices.of_batch(batch_id, notice_days),
-        )
-        self.retractions.write(of_new_posts.unionByName(of_old_posts), batch_id)
+        received_at, is_post = F.col("received_at"), F.col("notice_id").isNull()
+        times = (received_at.alias(f"{side}_received_at") for side in ("post", "notice"))
+        with cached(score(batch, self.lists).select("notice_id", "post_id", *times, "label")) as rows:
+            posts = rows.where(is_post).select(self.posts.columns)
+            notices = rows.where(~is_post).select(self.notices.columns)
+            self.posts.append(posts, batch_id)
+            self.notices.append(notices, batch_id)
+
+            # A match belongs to the batch that brings the later of its two rows.
+            of_new_posts = _match(posts, self.notices.before(batch_id + 1, near=posts))
+            of_old_posts = _match(self.posts.before(batch_id, near=notices), notices)
+            self.retractions.write(of_new_posts.unionByName(of_old_posts), batch_id)
 
     def result(self) -> DataFrame:
         return self.retractions.read()
 
 
-def _within_reach(days: Iterable[date]) -> set[date]:
-    return {near for day in days for near in (day - REACH, day, day + REACH)}
-
-
 def _match(posts: DataFrame, notices: DataFrame) -> DataFrame:
     noticed_at = F.col("notice_received_at")
     in_reach = F.col("post_received_at").between(noticed_at - REACH, noticed_at + REACH)

@@ -10,8 +10,8 @@ import pytest
 
 from feedtone import cli
 from feedtone.plans import catalogue, feed_sql, posts_sql, streams_sql
-from tests.awkward_data import NEGATIVE, POSITIVE, STOP
-from tests.support import assert_same, query
+from tests.awkward_data import NEGATIVE, POSITIVE, STOP, TABLES
+from tests.support import assert_same, query, write_rows
 
 
 @pytest.fixture
@@ -116,6 +116,24 @@ def test_a_live_table_is_plain_parquet(spark, run, awkward_dir, list_flags, tmp_
     assert_same(table, query(awkward_dir, streams_sql.STREAM_LABEL_WINDOWS))
 
 
+@pytest.mark.parametrize(
+    ("command", "sql"),
+    [
+        ("hashtag-windows", streams_sql.STREAM_HASHTAG_SLIDING),
+        ("hashtag-bursts", streams_sql.STREAM_HASHTAG_BURSTS),
+    ],
+    ids=["windows", "bursts"],
+)
+def test_late_posts_correct_the_stored_hashtag_tables(
+    spark, run, awkward_dir, list_flags, tmp_path, command, sql
+):
+    feed, output = tmp_path / "feed", tmp_path / "output"
+    for part in range(2):
+        write_rows(feed / f"{part}.parquet", "feed_posts", TABLES["feed_posts"][part::2])
+        run(command, "--source", feed, "--output", output, *list_flags, "--once")
+    assert_same(spark.read.parquet(f"{output}/table").drop("range_start"), query(awkward_dir, sql))
+
+
 def test_any_plan_can_be_saved(spark, run, awkward_dir, tmp_path):
     run("plan", "feed_health_hourly", awkward_dir, "--output", tmp_path / "health")
     saved = spark.read.parquet(str(tmp_path / "health"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -12,12 +12,11 @@ from pyspark.sql import functions as F
 
 from feedtone.functions.measures import sums
 from feedtone.sources.tables import local_table
-from feedtone.storage import scratch
+from feedtone.storage import ranges, scratch
 from feedtone.storage.batch_folders import BatchFolders
-from feedtone.storage.daily_log import DailyLog
 from feedtone.storage.folders import Folder, creating
 from feedtone.storage.partitioned import PartitionedTable, Partitioning
-from tests.awkward_data import START
+from feedtone.storage.ranges import RangedLog, RangedTable, ranges_of
 from tests.support import data_files, rows_of
 
 COUNTS = "key int, n bigint"
@@ -74,20 +73,41 @@ def test_a_merge_happens_once_and_leaves_other_partitions_alone(root):
 
 
 def test_a_merge_that_stopped_halfway_is_finished_later(root, monkeypatch):
-    def lose_a_partition(draft, name):
-        for path in Path(root.path, "parity=1").glob("*.parquet"):
-            path.unlink()
+    def stop_between_renames(rows):
+        """Spark has put one partition in place, dropped the second, and not reached the third."""
+        staging = Path(root.path, ".spark-staging-0")
+        rows.withColumn("rest", F.col("key") % 3).write.partitionBy("rest").parquet(str(staging))
+        for name in ("rest=0", "rest=1"):
+            shutil.rmtree(Path(root.path, name))
+        (staging / "rest=0").rename(Path(root.path, "rest=0"))
         raise OSError("stopped on purpose")
 
-    failing = counts_table(root)
-    add(failing, {1: 1, 2: 1}, change_id=0)
-    monkeypatch.setattr(failing, "_copy_in", lose_a_partition)
+    failing, restarted = (
+        PartitionedTable(root, COUNTS, Partitioning("rest", "int", "key % 3")) for _ in range(2)
+    )
+    add(failing, {0: 1, 1: 1, 2: 1}, change_id=0)
+    monkeypatch.setattr(failing, "replace", stop_between_renames)
     with pytest.raises(OSError, match="stopped on purpose"):
-        add(failing, {1: 10, 2: 10}, change_id=1)
+        add(failing, {0: 10, 1: 10, 2: 10}, change_id=1)
+
+    add(restarted, {0: 10, 1: 10, 2: 10}, change_id=1)
+    assert stored(restarted) == [(0, 11), (1, 11), (2, 11)]
+
+
+def test_ranges_are_split_as_they_grow_also_across_a_stop(root, monkeypatch):
+    monkeypatch.setattr(ranges, "MOST_RANGE_ROWS", 10)
+    failing, restarted = (RangedTable(root, COUNTS, ranges_of("key")) for _ in range(2))
+    add(failing, dict.fromkeys(range(-20, 20), 1), change_id=0)
+    assert len(failing.starts()) == 4
+
+    writes = iter([failing._replace, failing._replace])
+    monkeypatch.setattr(failing, "_replace", lambda *arguments: next(writes)(*arguments))
+    with pytest.raises((StopIteration, RuntimeError)):
+        add(failing, dict.fromkeys(range(19, 60), 1), change_id=1)
 
-    restarted = counts_table(root)
-    add(restarted, {1: 10, 2: 10}, change_id=1)
-    assert stored(restarted) == [(1, 11), (2, 11)]
+    add(restarted, dict.fromkeys(range(19, 60), 1), change_id=1)
+    assert sorted(stored(restarted)) == [(key, 1 + (key == 19)) for key in range(-20, 60)]
+    assert max(dict(restarted.read().groupBy("range_start").count().collect()).values()) < 20
 
 
 def test_a_rewrite_can_empty_a_partition(spark, root):
@@ -97,16 +117,16 @@ def test_a_rewrite_can_empty_a_partition(spark, root):
     assert rows_of(spark.read.parquet(root.path)) == [(2, 1, 0)]
 
 
-def test_a_log_replaces_a_replayed_batch_and_reads_only_the_days_asked_for(spark, root):
-    schema, later = "at timestamp_ntz, n int", START + timedelta(days=1)
-    log = DailyLog(root, schema, "at")
-    for batch_id in (0, 1, 1):
-        rows = local_table(spark, [(START, batch_id), (later, batch_id)], schema)
-        assert sorted(log.append(rows, batch_id)) == [START.date(), later.date()]
-    assert log.read().count() == 4
-    earlier = log.before(1, [later.date()])
-    assert rows_of(earlier) == [(later, 0)]
-    assert all(f"day={later.date()}" in path for path in earlier.inputFiles())
+def test_a_log_replaces_a_replayed_batch_and_reads_only_the_ranges_asked_for(
+    spark, root, monkeypatch
+):
+    monkeypatch.setattr(ranges, "MOST_RANGE_ROWS", 10)
+    log = RangedLog(root, "id bigint, n int", ranges_of("id"))
+    for batch_id, step in [(0, 1), (1, 10), (1, 10)]:
+        log.append(spark.range(0, 40, step).withColumn("n", F.lit(batch_id)), batch_id)
+    assert log.table.read().count() == 44
+    earlier = rows_of(log.before(1, near=spark.range(39, 40)))
+    assert (39, 0) in earlier and len(earlier) < 15 and {n for _, n in earlier} == {0}
 
 
 def test_intermediate_tables_lie_in_the_shared_folder_until_their_scope_ends(spark):

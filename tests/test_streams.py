@@ -9,13 +9,16 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 
 from feedtone.classifier import trees
 from feedtone.classifier.models import save_model
 from feedtone.plans import streams, streams_sql
 from feedtone.plans.dataset import Dataset
+from feedtone.sources import tables
 from feedtone.sources.tables import stream_table
 from feedtone.sources.topics import stream_topic
+from feedtone.storage import ranges
 from feedtone.streaming import hashtag_activity, live_tables, scorers
 from feedtone.streaming.ingest import Ingest
 from feedtone.streaming.job import StreamJob
@@ -231,6 +234,59 @@ def test_a_late_post_joins_two_bursts_across_midnight(spark, lists, tmp_path, ou
     assert rows_of(job.catch_up(feed.stream())) == [("a", first, last, 3, 2)]
 
 
+def test_a_late_post_inside_a_long_burst_joins_it(spark, lists, tmp_path, output, monkeypatch):
+    monkeypatch.setattr(ranges, "MOST_RANGE_ROWS", 50)
+    feed = Inbox(spark, tmp_path, "feed_posts")
+    job = hashtag_activity.HashtagBursts(spark, output, lists)
+    feed.deliver([post(no, "good", ["a", f"once{no}"], minute=10 * no) for no in range(400)])
+    job.catch_up(feed.stream())
+    feed.deliver([post(400, "bad", ["a"], minute=1005)])
+    bursts = job.catch_up(feed.stream()).where("tag = 'a'")
+    assert rows_of(bursts) == [("a", START, START + timedelta(minutes=3990), 401, 400)]
+
+
+def test_one_edit_rewrites_one_file_once(spark, sample_dir, lists, tmp_path, output, monkeypatch):
+    feed, rows = Inbox(spark, tmp_path, "feed_posts"), rows_of(query(sample_dir, "FROM feed_posts"))
+    job = live_tables.CurrentPosts(spark, output, lists)
+    feed.deliver(rows)
+    n_posts, before = job.catch_up(feed.stream()).count(), data_files(Path(output))
+
+    written, parquet = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda *call: written.append(parquet(*call)))
+    feed.deliver([post(rows[0][0], "awful", minute=10**6)])
+    assert job.catch_up(feed.stream()).count() == n_posts
+    assert len(written) == len(before - data_files(Path(output))) == 1 and len(before) >= 4
+
+
+@pytest.mark.parametrize("job_type", [scorers.PairScorer, RedeliveryFilter, Retractions])
+def test_a_late_batch_reads_no_more_of_its_log_than_an_early_one(
+    spark, lists, tmp_path, output, monkeypatch, job_type
+):
+    def spy(*arguments, **options):
+        rows = look_up(*arguments, **options)
+        n_files.append(len(rows.inputFiles()))
+        return rows
+
+    n_files, look_up = [], ranges.RangedLog.before
+    monkeypatch.setattr(ranges.RangedLog, "before", spy)
+    monkeypatch.setattr(ranges, "CROWDED_FILES", 2)
+    monkeypatch.setattr(ranges, "MOST_RANGE_ROWS", 2)
+    monkeypatch.setattr(tables, "BATCH_BYTES_PER_CORE", 1)
+    topic, feed, notices = (
+        Inbox(spark, tmp_path, name) for name in ("topic_records", "feed_posts", "feed_notices")
+    )
+    for first in range(0, 12, 2):
+        times = {no: START + timedelta(minutes=no) for no in (first, first + 1)}
+        topic.deliver([(64 * no, 0, time, None, "good") for no, time in times.items()])
+        feed.deliver([post(no, "good", minute=no) for no in times])
+        notices.deliver([(no, time, "delete", no, 1, None) for no, time in times.items()])
+    both = posts_and_deletions(feed.stream(), notices.stream())
+
+    job = job_type(spark, output, lists)
+    assert job.catch_up(both if job_type is Retractions else topic.stream()).count() == 12
+    assert len(n_files) >= 6 and max(n_files) <= 2
+
+
 def test_deletions_match_whichever_stream_is_first(spark, awkward_dir, lists, tmp_path, output):
     posts, notices = Inbox(spark, tmp_path, "feed_posts"), Inbox(spark, tmp_path, "feed_notices")
 
