@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedtone.functions.measures import is_finite
+from feedtone.sources.csv_text import read_records, split_fields, unquote
 
 FIELDS = {
     "id": "bigint",
@@ -20,12 +21,10 @@ FIELDS = {
     "label": "string",
 }
 
-# Quoted line breaks keep Spark from splitting a file, so no file may grow large.
+# Quoted line breaks keep Spark's CSV source from splitting a file, so no file may grow large.
 RECORDS_PER_FILE = 1_000_000
 
 # Cells are read as text and typed afterwards: Spark's own conversion accepts NaN and the like.
-_CELLS = ", ".join(f"{name} string" for name in [*FIELDS, "_wrong_width"])
-_PARSING = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_wrong_width", "escape": '"'}
 _DECIMAL_PATTERN = r"\A[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
 _WHOLE_PATTERN = r"\A[+-]?[0-9]+\z"
 
@@ -36,14 +35,22 @@ def parse_training_lines(lines: DataFrame) -> DataFrame:
     A missing, empty or unreadable cell becomes null and leaves the other cells alone. A line is
     valid if it has exactly seven fields and none but ``text`` is null.
     """
-    cells = F.inline(F.array(F.from_csv("csv_line", _CELLS, _PARSING)))
-    return _typed(lines.select("line_id", cells))
+    fields = lines.select("line_id", split_fields(F.col("csv_line")).alias("fields"))
+    cells = fields.select(
+        "line_id",
+        F.size("fields").alias("n_fields"),
+        *(unquote(F.get("fields", place)).alias(name) for place, name in enumerate(FIELDS)),
+    )
+    rows = cells.withColumns({name: _cell(name, kind) for name, kind in FIELDS.items()})
+    filled = [F.col(name).isNotNull() for name in FIELDS if name != "text"]
+    is_valid = reduce(and_, filled, F.col("n_fields") == len(FIELDS)).alias("is_valid")
+    # A filter cannot pass a generator, so it never has the line split once more for every cell.
+    return rows.select("line_id", F.inline(F.array(F.struct(*FIELDS, is_valid))))
 
 
 def parse_training_files(spark: SparkSession, path: str) -> DataFrame:
-    """Like ``parse_training_lines`` for CSV files of any origin, numbering their records."""
-    cells = spark.read.schema(_CELLS).options(multiLine=True, **_PARSING).csv(path)
-    return _typed(cells.withColumn("line_id", F.monotonically_increasing_id()))
+    """Like ``parse_training_lines`` for CSV files of any origin and size."""
+    return parse_training_lines(read_records(spark, path, len(FIELDS)))
 
 
 def write_training_csv(rows: DataFrame, path: str) -> None:
@@ -64,13 +71,6 @@ def read_training_csv(spark: SparkSession, path: str) -> DataFrame:
     return reader.csv(path, mode="FAILFAST").fillna({"text": ""})
 
 
-def _typed(cells: DataFrame) -> DataFrame:
-    rows = cells.withColumns({name: _cell(name, kind) for name, kind in FIELDS.items()})
-    filled = [F.col(name).isNotNull() for name in FIELDS if name != "text"]
-    is_valid = reduce(and_, filled, F.col("_wrong_width").isNull())
-    return rows.select("line_id", *FIELDS, is_valid.alias("is_valid"))
-
-
 def _cell(name: str, kind: str) -> Column:
     cell = F.col(name)
     if kind == "string":

@@ -7,13 +7,13 @@ from datetime import datetime
 import pytest
 
 from feedtone.operators.json_posts import parse_messages
-from feedtone.sources import training_csv
+from feedtone.sources import csv_text, training_csv
 from feedtone.sources.scored_text import read_scored_text
 from feedtone.sources.tables import SCHEMAS, local_table
 from feedtone.sources.topics import KafkaTopic, json_messages_of, records_of_messages
 from feedtone.sources.word_files import read_word_file
 from tests.awkward_data import CSV_LINES, PAYLOADS
-from tests.support import assert_same, rows_of
+from tests.support import assert_same, rows_of, settings
 
 
 def test_word_files_are_read_verbatim(spark, tmp_path):
@@ -57,6 +57,35 @@ def test_a_csv_file_is_parsed_like_its_lines(spark, tmp_path):
     )
 
 
+def test_a_line_of_very_many_fields_is_merely_invalid(spark):
+    lines = ["1,a,0.1,0.2,3,4,positive" + "," * 25_000, '2,"' + '""' * 50_000 + '",0,0,1,1,x']
+    table = local_table(spark, enumerate(lines), SCHEMAS["training_lines"])
+    parsed = training_csv.parse_training_lines(table).selectExpr("label", "len(text)", "is_valid")
+    assert rows_of(parsed) == [("positive", 1, False), ("x", 50_000, True)]
+
+
+@pytest.mark.parametrize("split_bytes", [700, 10**8])
+def test_a_cut_off_line_costs_only_itself_however_the_file_is_split(
+    spark, tmp_path, monkeypatch, split_bytes
+):
+    monkeypatch.setattr(csv_text, "STRETCH_LINES", 4)
+    texts = ["plain", "a, b", "\nstarts", "a\n\n" + 'say ""b""\n' * 9, ",\r\n,"]
+    content, expected = "", []
+    for no in range(200):
+        # Cut off on purpose, and made up for the test.
+        content += f'{no},"cut off\r\n' * (no % 7 == 0)
+        text = texts[no % 5]
+        expected.append((content.count("\n"), no, text.replace('""', '"')))
+        content += f'{no},"{text}",0.5,0.5,1,1,positive\r\n'.replace('"plain"', "plain")
+    (tmp_path / "rows.csv").write_bytes(content.encode())
+
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": str(split_bytes)}):
+        parsed = training_csv.parse_training_files(spark, str(tmp_path / "rows.csv"))
+    assert (len(parsed.inputFiles()) > 10) == (split_bytes < len(content))
+    valid = parsed.where("is_valid AND label = 'positive'").select("line_id", "id", "text")
+    assert sorted(valid.collect()) == expected and parsed.count() == 200 + 29
+
+
 def test_each_message_gets_the_first_status_that_applies(spark):
     messages = [(status, payload) for status, group in PAYLOADS.items() for payload in group]
     parsed = parse_messages(local_table(spark, messages, "expected string, payload string"))
