@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from feedtone.classifier import trees
 from feedtone.classifier.evaluation import label_metrics
-from feedtone.classifier.features import FEATURES, per_feature, usable
-from feedtone.classifier.models import predict, save_and_reload, save_model
+from feedtone.classifier.features import FEATURES, usable
+from feedtone.classifier.indexing import INDEXED, UNSEEN, categories_of
+from feedtone.classifier.models import is_blank, predict, save_and_reload, save_model
 from feedtone.classifier.splitting import SEED, TRAIN, side, with_split
 from feedtone.classifier.word_counts import train_word_counts
-from feedtone.operators.joins import fits_broadcast, join_lookup
 from feedtone.storage.scratch import checkpoint
 
 _IDENTITY = ["row_id", "label", "split_name"]
@@ -39,15 +39,9 @@ def unseen_categories(rows: DataFrame, seed: int = SEED) -> DataFrame:
     """
     split, examples = _split_and_tally(rows, seed)
     training = side(examples, TRAIN)
-    model = trees.train_categorical_tree(training, trees.categories_of(training), seed=seed)
-
-    seen = checkpoint(per_feature(training).distinct())
-    small = fits_broadcast(seen)
-    for name in FEATURES:
-        values = seen.where(F.col("feature") == name).toDF(f"seen_{name}", name)
-        split = join_lookup(split, values, name, "left", small)
-    n_unseen = sum(F.col(f"seen_{name}").isNull().cast("int") for name in FEATURES)
-    return predict(model, split).select(*_IDENTITY, n_unseen.alias("n_unseen"), "predicted_label")
+    model = trees.train_categorical_tree(training, categories_of(training), seed=seed)
+    n_unseen = sum((F.col(name) == UNSEEN).cast("int") for name in INDEXED)
+    return predict(model, split, n_unseen.alias("n_unseen")).drop(*FEATURES)
 
 
 def tree_against_forest(rows: DataFrame, seed: int = SEED) -> DataFrame:
@@ -55,7 +49,8 @@ def tree_against_forest(rows: DataFrame, seed: int = SEED) -> DataFrame:
     split, examples = _split_and_tally(rows, seed)
     tree = trees.train_tree(side(examples, TRAIN), seed=seed)
     forest = trees.train_forest(side(examples, TRAIN), seed=seed)
-    confidence = F.array_max(vector_to_array(F.col("probability"))).alias("forest_confidence")
+    highest = F.array_max(vector_to_array(F.col("probability")))
+    confidence = (F.lit(None) if is_blank(forest) else highest).cast("double").alias("forest_confidence")
     both = predict(forest, predict(tree, split, into="tree_label"), confidence, into="forest_label")
     return both.select(*_IDENTITY, "tree_label", "forest_label", "forest_confidence")
 

@@ -26,9 +26,14 @@ def with_features(scored: DataFrame) -> DataFrame:
     )
 
 
+def has_features() -> Column:
+    """True if all four features are finite, else false or null."""
+    return reduce(and_, map(is_finite, FEATURES))
+
+
 def usable(rows: DataFrame) -> DataFrame:
     """The rows that have a label and four finite features."""
-    return rows.where(reduce(and_, map(is_finite, FEATURES), F.col("label").isNotNull()))
+    return rows.where(F.col("label").isNotNull() & has_features())
 
 
 def per_feature(rows: DataFrame, *keep: str) -> DataFrame:

@@ -4,14 +4,53 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedtone.classifier.features import FEATURES, per_feature, usable
-from feedtone.operators.joins import fits_broadcast, join_lookup
+from feedtone.functions.measures import sums
+from feedtone.operators.joins import fits_broadcast, join_lookup, numbers_fit_broadcast
 from feedtone.operators.ordering import number_in_order
 from feedtone.storage.scratch import materialize
 
+INDEXED = [f"indexed_{name}" for name in FEATURES]
+UNSEEN = -1
+# The indexes as a tree takes them: with one more category, the last, for all unseen values.
+CATEGORIES = [f"category_{name}" for name in FEATURES]
+
+
+class Categories:
+    """A stored ``feature_index``, which rows are joined to. It is never held in memory."""
+
+    schema = "feature string, value_index int, feature_value double, n_rows bigint"
+
+    def __init__(self, index: DataFrame):
+        self.index = index
+        self.sizes = dict.fromkeys(FEATURES, 0) | dict(index.groupBy("feature").count().collect())
+
+    def encode(self, rows: DataFrame) -> DataFrame:
+        """Add the columns ``INDEXED`` and ``CATEGORIES``."""
+        small = numbers_fit_broadcast(2 * sum(self.sizes.values()))
+        for name, indexed, category in zip(FEATURES, INDEXED, CATEGORIES):
+            lookup = self.index.where(F.col("feature") == name).select("feature_value", "value_index")
+            rows = join_lookup(rows, lookup.toDF(name, indexed), name, "left", small)
+            nominal = {"ml_attr": {"type": "nominal", "num_vals": self.sizes[name] + 1}}
+            number = F.coalesce(indexed, F.lit(self.sizes[name])).cast("double")
+            rows = rows.select("*", number.alias(category, metadata=nominal))
+        return rows.withColumns({name: F.coalesce(name, F.lit(UNSEEN)) for name in INDEXED})
+
+
+class IndexedModel(PipelineModel):
+    """A model whose stages take rows that ``categories`` has encoded."""
+
+    def __init__(self, stages: list[Transformer], categories: Categories):
+        super().__init__(stages)
+        self.categories = categories
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        return super()._transform(self.categories.encode(dataset))
+
 
 def label_index(rows: DataFrame) -> DataFrame:
     """Number the labels from 0; ties go to the label that sorts first."""
@@ -21,7 +60,17 @@ def label_index(rows: DataFrame) -> DataFrame:
 
 def feature_index(rows: DataFrame) -> DataFrame:
     """Number each feature's values in the usable rows from 0; ties go to the smaller value."""
-    index = _by_frequency(per_feature(usable(rows)), ["feature"])
+    return _index_features(usable(rows).withColumn("weight", F.lit(1)))
+
+
+def categories_of(examples: DataFrame) -> Categories:
+    """The ``feature_index`` of the rows that a tally counts."""
+    return Categories(materialize(_index_features(examples)))
+
+
+def _index_features(examples: DataFrame) -> DataFrame:
+    values = per_feature(examples, "weight").withColumnRenamed("weight", "n_rows")
+    index = _by_count(values.groupBy("feature", "feature_value").agg(*sums("n_rows")), ["feature"])
     return index.select("feature", "value_index", "feature_value", "n_rows")
 
 
@@ -43,7 +92,10 @@ def feature_vectors(rows: DataFrame) -> DataFrame:
 
 
 def _by_frequency(values: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    counts = values.groupBy(values.columns).agg(F.count("*").alias("n_rows"))
-    order = [F.desc("n_rows"), *(name for name in values.columns if name not in within)]
+    return _by_count(values.groupBy(values.columns).agg(F.count("*").alias("n_rows")), within)
+
+
+def _by_count(counts: DataFrame, within: Sequence[str]) -> DataFrame:
+    order = [F.desc("n_rows"), *counts.drop("n_rows", *within).columns]
     numbered = number_in_order(counts, order, "value_index", within)
     return numbered.withColumn("value_index", F.col("value_index").cast("int"))

@@ -1,16 +1,19 @@
-"""Looking inside a learned model. A tree's depth bounds the size of everything here."""
+"""Looking inside a learned model. Nothing here is larger than the tree itself."""
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import StringIndexerModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from feedtone.classifier.evaluation import n_correct
 from feedtone.classifier.features import FEATURES
-from feedtone.classifier.models import classifier_of
+from feedtone.classifier.indexing import IndexedModel
+from feedtone.classifier.models import classifier_of, is_blank, predict
 from feedtone.sources.tables import local_table
 from feedtone.storage.scratch import scratch_folder, scratch_scope
 
@@ -27,7 +30,8 @@ class Node:
     gini: float
     feature: str | None = None
     threshold: float | None = None
-    left_values: tuple[str, ...] = ()
+    left_values: list[float] | None = None
+    unseen_go_left: bool = False
 
 
 def tree_nodes(spark: SparkSession, model: PipelineModel) -> dict[int, Node]:
@@ -35,13 +39,16 @@ def tree_nodes(spark: SparkSession, model: PipelineModel) -> dict[int, Node]:
 
     PySpark exposes a tree's structure only through the table that it is saved as.
     """
+    if is_blank(model):
+        return {}
     with scratch_scope():
         path = scratch_folder(spark).path
         classifier_of(model).write().session(spark).save(path)
-        saved = {row.id: row for row in spark.read.parquet(f"{path}/data").collect()}
+        table = spark.read.parquet(f"{path}/data")
+        if isinstance(model, IndexedModel):
+            table = table.join(_left_values(table, model.categories.index), "id", "left")
+        saved = {row.id: row for row in table.collect()}
     labels = model.stages[-1].getLabels()
-    indexer = model.stages[0]
-    categories = indexer.labelsArray if isinstance(indexer, StringIndexerModel) else None
 
     def walk(saved_id: int, node_id: int) -> Iterator[Node]:
         row = saved[saved_id]
@@ -50,19 +57,51 @@ def tree_nodes(spark: SparkSession, model: PipelineModel) -> dict[int, Node]:
             yield Node(*summary)
             return
         feature_no, left, _ = row.split
-        if categories is None:
-            yield Node(*summary, FEATURES[feature_no], threshold=left[0])
+        if isinstance(model, IndexedModel):
+            yield Node(*summary, FEATURES[feature_no], None, row.known, len(row.known) < len(left))
         else:
-            known = categories[feature_no]
-            values = sorted((known[int(no)] for no in left if no < len(known)), key=float)
-            values += [_OTHER_VALUES] * (len(known) in left)
-            yield Node(*summary, FEATURES[feature_no], left_values=tuple(values))
+            yield Node(*summary, FEATURES[feature_no], threshold=left[0])
         yield from walk(row.leftChild, 2 * node_id)
         yield from walk(row.rightChild, 2 * node_id + 1)
 
     return {node.node_id: node for node in walk(0, 1)}
 
 
+def _left_values(saved: DataFrame, index: DataFrame) -> DataFrame:
+    """For each inner node's ``id``, the ``known`` values whose categories go left, rising."""
+    left = saved.select(
+        "id",
+        F.get(F.lit(FEATURES), "split.featureIndex").alias("feature"),
+        F.explode("split.leftCategoriesOrThreshold").alias("value_index"),
+    )
+    values = F.sort_array(F.collect_list("feature_value")).alias("known")
+    return left.join(index, ["feature", "value_index"]).groupBy("id").agg(values)
+
+
+def tested_nodes(model: PipelineModel, examples: DataFrame) -> DataFrame:
+    """A categorical tree's nodes, with the tallied lines that reach each and are labelled right."""
+    spark = examples.sparkSession
+    nodes = tree_nodes(spark, model)
+    leaves = [node for node in nodes.values() if node.feature is None]
+    by_leaf = predict(model, examples, F.col("leaf")).groupBy("leaf")
+    reaching, right = Counter(), Counter()
+    for leaf, n_lines, n_right in by_leaf.agg(F.sum("weight"), n_correct()).collect():
+        node_id = leaves[int(leaf)].node_id
+        while node_id:
+            reaching[node_id] += n_lines
+            right[node_id] += n_right
+            node_id //= 2
+    rows = [
+        (n, node.feature, node.left_values, None if node.feature else node.label, reaching[n], right[n])
+        for n, node in nodes.items()
+    ]
+    schema = (
+        "node_id int, feature string, left_values array<double>, predicted_label string, "
+        "n_lines bigint, n_correct bigint"
+    )
+    return local_table(spark, rows, schema)
+
+
 def node_table(spark: SparkSession, model: PipelineModel) -> DataFrame:
     """A numeric tree's splits and leaves, with the training rows that reach each."""
     rows = [
@@ -84,14 +123,19 @@ def rule_lines(spark: SparkSession, model: PipelineModel) -> list[str]:
         if node.feature is None:
             yield f"{indent}predict {node.label} ({node.n_rows} rows, gini {node.gini:.3f})"
             return
-        values = ", ".join(node.left_values)
-        test = f"in {{{values}}}" if node.threshold is None else f"<= {node.threshold}"
-        yield f"{indent}if {node.feature} {test}:"
+        yield f"{indent}if {node.feature} {_test(node)}:"
         yield from lines(nodes[2 * node.node_id], indent + "  ")
         yield f"{indent}else:"
         yield from lines(nodes[2 * node.node_id + 1], indent + "  ")
 
-    return list(lines(nodes[1], ""))
+    return list(lines(nodes[1], "")) if nodes else []
+
+
+def _test(node: Node) -> str:
+    if node.left_values is None:
+        return f"<= {node.threshold}"
+    values = [str(value).removesuffix(".0") for value in node.left_values]
+    return f"in {{{', '.join(values + [_OTHER_VALUES] * node.unseen_go_left)}}}"
 
 
 def rule_table(spark: SparkSession, model: PipelineModel) -> DataFrame:

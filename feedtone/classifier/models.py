@@ -1,7 +1,7 @@
 """What all classifiers share: class labels, prediction, saving and loading.
 
 A model is a ``PipelineModel`` that goes all the way from plain columns to ``predicted_label``, so a
-saved one needs nothing else to classify new rows.
+saved one needs nothing else to classify new rows. A categorical one is saved with its index table.
 """
 
 from __future__ import annotations
@@ -9,27 +9,34 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
-from pyspark.ml.feature import IndexToString, StringIndexerModel
+from pyspark.ml.feature import IndexToString, SQLTransformer, StringIndexerModel
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from feedtone.classifier.indexing import Categories, IndexedModel
 from feedtone.storage.folders import Folder, creating
 
-MAX_LABELS = 100
 INDEXED_LABEL = "indexed_label"
 
+_INDEX_FOLDER = "feature_index"
+_NO_PREDICTION = "SELECT *, double(NULL) AS leaf, string(NULL) AS predicted_label FROM __THIS__"
+
 
 def label_summary(examples: DataFrame) -> list[Row]:
     """Each ``label`` with its total ``weight`` and its ``n_examples``, the heaviest first."""
     totals = examples.groupBy("label").agg(
         F.sum("weight").alias("weight"), F.count("*").alias("n_examples")
     )
-    summary = totals.orderBy(F.desc("weight"), "label").take(MAX_LABELS + 1)
-    if not summary:
-        raise ValueError("there are no usable rows to train on")
-    if len(summary) > MAX_LABELS:
-        raise ValueError(f"a classifier tells at most {MAX_LABELS} labels apart")
-    return summary
+    return sorted(totals.collect(), key=lambda row: (-row.weight, row.label))
+
+
+def blank_model() -> PipelineModel:
+    """What is learned from no rows: a model that predicts null."""
+    return PipelineModel([SQLTransformer(statement=_NO_PREDICTION)])
+
+
+def is_blank(model: PipelineModel) -> bool:
+    return not isinstance(model.stages[-1], IndexToString)
 
 
 def fit(
@@ -50,22 +57,25 @@ def predict(
     model: PipelineModel, rows: DataFrame, *also: Column, into: str = "predicted_label"
 ) -> DataFrame:
     """Add the predicted label, and ``also``, which may use the model's other output columns."""
-    # Categories are looked up as text. Adding zero turns -0.0 into the 0.0 that it equals.
-    doubles = {name: F.col(name) + 0.0 for name, kind in rows.dtypes if kind == "double"}
-    outputs = model.transform(rows.withColumns(doubles))
+    outputs = model.transform(rows)
     return outputs.select(*rows.columns, *also, F.col("predicted_label").alias(into))
 
 
 def save_model(spark: SparkSession, model: PipelineModel, path: str) -> None:
     """Save to a new path, at which the model appears whole or not at all."""
     with creating(Folder(spark, path)) as draft:
-        model.write().session(spark).save(draft.path)
+        PipelineModel(model.stages).write().session(spark).save(draft.path)
+        if isinstance(model, IndexedModel):
+            model.categories.index.write.parquet((draft / _INDEX_FOLDER).path)
 
 
 def load_model(spark: SparkSession, path: str) -> PipelineModel:
     if not Folder(spark, path).exists():
         raise FileNotFoundError(f"model not found: {path}")
-    return PipelineModel.read().session(spark).load(path)
+    model, index = PipelineModel.read().session(spark).load(path), Folder(spark, path) / _INDEX_FOLDER
+    if not index.exists():
+        return model
+    return IndexedModel(model.stages, Categories(spark.read.schema(Categories.schema).parquet(index.path)))
 
 
 def save_and_reload(spark: SparkSession, model: PipelineModel, path: str) -> PipelineModel:

@@ -8,12 +8,13 @@ from __future__ import annotations
 
 from pyspark.ml import Estimator, PipelineModel, Transformer
 from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
-from pyspark.ml.feature import StringIndexer, StringIndexerModel, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedtone.classifier.features import FEATURES, usable
-from feedtone.classifier.models import INDEXED_LABEL, fit, label_summary
+from feedtone.classifier.indexing import CATEGORIES, Categories, IndexedModel
+from feedtone.classifier.models import INDEXED_LABEL, blank_model, fit, label_summary
 from feedtone.classifier.splitting import SEED
 from feedtone.functions.measures import sums
 from feedtone.operators.repeats import split_count
@@ -21,11 +22,7 @@ from feedtone.storage.scratch import checkpoint
 
 MAX_DEPTH = 5
 MAX_BINS = 32
-# A model holds its categories in memory. Beyond this many, the rarest values of a feature share
-# the category of unseen values; their rows are still learned from and classified.
-MAX_CATEGORIES = 100_000
 
-_INDEXED = [f"indexed_{name}" for name in FEATURES]
 _COLUMNS = {"labelCol": INDEXED_LABEL, "weightCol": "weight", "rawPredictionCol": ""}
 
 
@@ -44,28 +41,18 @@ def usable_examples(rows: DataFrame) -> DataFrame:
     return checkpoint(tally(usable(rows)))
 
 
-def categories_of(examples: DataFrame) -> StringIndexerModel:
-    """An indexer of each feature's values, with one more index for all other values."""
-    as_text = examples.select("weight", *(F.col(name).cast("string") for name in FEATURES))
-    values = as_text.unpivot("weight", FEATURES, "feature", "value").groupBy("feature", "value")
-    ranked = values.agg(*sums("weight")).orderBy(F.desc("weight"), "feature", "value")
-    known = ranked.limit(MAX_CATEGORIES).withColumns(
-        {name: F.when(F.col("feature") == name, F.col("value")) for name in FEATURES}
-    )
-    return StringIndexer(inputCols=FEATURES, outputCols=_INDEXED, handleInvalid="keep").fit(known)
-
-
 def train_tree(examples: DataFrame, max_depth: int = MAX_DEPTH, seed: int = SEED) -> PipelineModel:
     """A Gini tree that takes the features as ordered numbers. It also outputs its ``leaf``."""
     return _train(examples, [_assembler(FEATURES)], _tree(max_depth, MAX_BINS, seed))
 
 
 def train_categorical_tree(
-    examples: DataFrame, indexer: StringIndexerModel, max_depth: int = MAX_DEPTH, seed: int = SEED
-) -> PipelineModel:
-    """A Gini tree that takes each feature's values as the categories that ``indexer`` knows."""
-    bins = max(MAX_BINS, *(len(values) + 1 for values in indexer.labelsArray))
-    return _train(examples, [indexer, _assembler(_INDEXED)], _tree(max_depth, bins, seed))
+    examples: DataFrame, categories: Categories, max_depth: int = MAX_DEPTH, seed: int = SEED
+) -> IndexedModel:
+    """A Gini tree that takes every value that ``categories`` knows as a category of its own."""
+    tree = _tree(max_depth, max(MAX_BINS, max(categories.sizes.values()) + 1), seed)
+    encoded = checkpoint(categories.encode(examples).select(*CATEGORIES, "label", "weight"))
+    return IndexedModel(_train(encoded, [_assembler(CATEGORIES)], tree).stages, categories)
 
 
 def train_forest(examples: DataFrame, trees: int = 20, seed: int = SEED) -> PipelineModel:
@@ -89,6 +76,8 @@ def _assembler(columns: list[str]) -> VectorAssembler:
 def _train(examples: DataFrame, encoders: list[Transformer], learner: Estimator) -> PipelineModel:
     """``examples`` is a tally that is read several times, so it should be stored."""
     summary = label_summary(examples)
+    if not summary:
+        return blank_model()
     n_pieces = max(sum(row.n_examples for row in summary), learner.getMaxBins())
     evened = _even_out(examples, sum(row.weight for row in summary), n_pieces)
     return fit(evened, [row.label for row in summary], [*encoders, learner])

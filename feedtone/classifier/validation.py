@@ -58,10 +58,13 @@ def choose_depth(
     best = max(correct, key=correct.get)
     save_model(spark, train_tree(examples, best, seed), model_path)
 
-    n_rows = examples.agg(F.sum("weight")).first()[0]
+    n_rows = examples.agg(F.zeroifnull(F.sum("weight"))).first()[0]
     return local_table(
         spark,
-        [(depth, n_rows, n, n / n_rows, depth == best) for depth, n in correct.items()],
+        [
+            (depth, n_rows, n, n / n_rows if n_rows else None, depth == best)
+            for depth, n in correct.items()
+        ],
         "max_depth int, n_rows bigint, n_correct bigint, accuracy double, is_best boolean",
     )
 

@@ -9,7 +9,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedtone.classifier.models import INDEXED_LABEL, fit, label_summary
+from feedtone.classifier.models import INDEXED_LABEL, blank_model, fit, label_summary
 from feedtone.functions.text import LETTERS_PATTERN
 from feedtone.storage.scratch import checkpoint
 
@@ -37,5 +37,7 @@ def train_word_counts(rows: DataFrame) -> PipelineModel:
     mean_counts = Summarizer.mean(F.col("features")).alias("features")
     means = checkpoint(shards.agg(mean_counts, F.count("*").alias("weight")))
     labels = [row.label for row in label_summary(means)]
+    if not labels:
+        return blank_model()
     learned = fit(means, labels, [NaiveBayes(labelCol=INDEXED_LABEL, weightCol="weight")])
     return PipelineModel([*encoders, *learned.stages])

@@ -7,15 +7,20 @@ from pyspark.sql import functions as F
 
 from feedtone.classifier.evaluation import error_rate
 from feedtone.classifier.features import FEATURES, with_features
+from feedtone.classifier.indexing import categories_of
 from feedtone.classifier.inspection import rule_lines
 from feedtone.classifier.models import predict, save_and_reload
 from feedtone.classifier.splitting import SEED, TEST, TRAIN, side, with_split
-from feedtone.classifier.trees import categories_of, tally, train_categorical_tree, train_tree
+from feedtone.classifier.trees import tally, train_categorical_tree, train_tree
 from feedtone.functions.text import tokens
 from feedtone.operators.scoring import records_as_posts
 from feedtone.operators.word_lists import WordList, WordLists
 from feedtone.sources.scored_text import read_scored_text
-from feedtone.sources.training_csv import parse_training_files, write_training_csv
+from feedtone.sources.training_csv import (
+    parse_training_files,
+    read_training_csv,
+    write_training_csv,
+)
 from feedtone.storage.folders import Folder
 from feedtone.storage.scratch import checkpoint, materialize
 from feedtone.streaming.ingest import Ingest
@@ -39,8 +44,11 @@ def convert_saved_scores(spark: SparkSession, scores_path: str, csv_path: str) -
 def train_from_csv(
     spark: SparkSession, model_prefix: str, csv_path: str, seed: int = SEED, numeric: bool = False
 ) -> DataFrame:
-    """``train_from_lines`` on the records of a CSV file or a folder of them."""
-    return train_from_lines(parse_training_files(spark, csv_path), model_prefix, seed, numeric)
+    """``train_from_lines`` on a CSV file or a folder of them, which must have a valid line."""
+    parsed = parse_training_files(spark, csv_path)
+    if parsed.where("is_valid").isEmpty():
+        raise ValueError(f"{csv_path} has no valid line to train on")
+    return train_from_lines(parsed, model_prefix, seed, numeric)
 
 
 def train_from_lines(
@@ -54,10 +62,11 @@ def train_from_lines(
     """
     spark, model_path = parsed.sparkSession, model_prefix + MODEL_NAME
     Folder(spark, model_path).require_absent()
-    valid = parsed.where("is_valid").drop("is_valid")
-    valid.show(10)
+    parsed.where("is_valid").drop("is_valid").show(10, truncate=False)
 
-    rows = materialize(with_split(valid.select("line_id", *FEATURES, "label"), ["line_id"], seed))
+    lines = materialize(parsed.select("line_id", *FEATURES, "label", "is_valid"))
+    print(f"invalid lines left out: {lines.where('NOT is_valid').count()}")
+    rows = with_split(lines.where("is_valid").drop("is_valid"), ["line_id"], seed)
     examples = checkpoint(tally(rows, "split_name"))
     if numeric:
         trained = train_tree(side(examples, TRAIN), seed=seed)
@@ -66,8 +75,9 @@ def train_from_lines(
     model = save_and_reload(spark, trained, model_path)
 
     predicted = predict(model, rows)
-    side(predicted, TEST).show(20)
-    side(predicted, TEST).select("predicted_label", "label").show(5)
+    shown = spark.createDataFrame(side(predicted, TEST).limit(20).toArrow(), predicted.schema)
+    shown.show(20, truncate=False)
+    shown.select("predicted_label", "label").show(5, truncate=False)
     test_error = error_rate(predict(model, side(examples, TEST)))
     print(f"test error: {test_error}", *rule_lines(spark, model), sep="\n")
     return predicted.drop(*FEATURES).withColumn("test_error", F.lit(test_error).cast("double"))
@@ -87,7 +97,8 @@ def feed_to_classifier(
     rows = with_features(records_as_posts(records, lists))
     write_training_csv(rows.withColumn("id", F.col("record_offset")), csv_path)
 
-    lines = parse_training_files(spark, csv_path).withColumn("line_id", F.col("id"))
+    written = read_training_csv(spark, csv_path)
+    lines = written.withColumns({"line_id": F.col("id"), "is_valid": F.lit(True)})
     predicted = train_from_lines(lines, f"{output}/", seed)
     traced = records.join(predicted, F.col("record_offset") == F.col("line_id"))
     return traced.select("post_id", "tag_pos", "label", "split_name", "predicted_label")

@@ -28,6 +28,11 @@ def fits_broadcast(lookup: DataFrame) -> bool:
     return size <= BROADCAST_BYTES
 
 
+def numbers_fit_broadcast(n_values: int) -> bool:
+    """Like ``fits_broadcast``, for a table of numbers that has been counted already."""
+    return n_values * _BYTES_PER_VALUE <= BROADCAST_BYTES
+
+
 def lookup_joiner(
     stored: DataFrame, key: str, how: str, small: bool
 ) -> Callable[[DataFrame], DataFrame]:

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from feedtone.classifier import drift, experiments, inspection, trees, validation
 from feedtone.classifier.features import with_features
-from feedtone.classifier.models import save_and_reload
-from feedtone.jobs import training
+from feedtone.classifier.indexing import categories_of
+from feedtone.classifier.models import load_model, save_and_reload
+from feedtone.jobs import saved_models, training
 from feedtone.operators.scoring import records_as_posts
 from feedtone.plans.dataset import Dataset
 from feedtone.sources.training_csv import parse_training_lines
@@ -17,8 +18,21 @@ from feedtone.storage.scratch import scratch_path
 
 def train_tree_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train a categorical tree on the training CSV, report its test error, save and reload it."""
-    lines = parse_training_lines(Dataset(spark, data_dir).table("training_lines"))
-    return training.train_from_lines(lines, scratch_path(spark, "model") + "/")
+    return training.train_from_lines(_lines(spark, data_dir), scratch_path(spark, "model") + "/")
+
+
+def apply_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save a categorical tree from the training CSV, then classify the training rows with it."""
+    output = scratch_path(spark, "predictions")
+    return saved_models.apply_model(_saved_tree(spark, data_dir), _rows(spark, data_dir), output)
+
+
+def inspect_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save a categorical tree, print it, and count the lines that each of its rules gets right."""
+    path = _saved_tree(spark, data_dir)
+    saved_models.show_model(spark, path)
+    examples = trees.tally(_lines(spark, data_dir).where("is_valid"))
+    return inspection.tested_nodes(load_model(spark, path), examples)
 
 
 def feed_to_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +91,7 @@ def tree_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
 def tree_debug_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """A categorical tree learned from all usable rows, as nested rules with one row per line."""
     examples = trees.usable_examples(_rows(spark, data_dir))
-    model = trees.train_categorical_tree(examples, trees.categories_of(examples))
+    model = trees.train_categorical_tree(examples, categories_of(examples))
     return inspection.rule_table(spark, model)
 
 
@@ -88,6 +102,16 @@ def model_settings(spark: SparkSession, data_dir: str) -> DataFrame:
     return inspection.settings_table(spark, reloaded)
 
 
+def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return parse_training_lines(Dataset(spark, data_dir).table("training_lines"))
+
+
+def _saved_tree(spark: SparkSession, data_dir: str) -> str:
+    prefix = scratch_path(spark, "model") + "/"
+    training.train_from_lines(_lines(spark, data_dir), prefix)
+    return prefix + training.MODEL_NAME
+
+
 def _rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return Dataset(spark, data_dir).table("training_rows")
 

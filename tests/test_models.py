@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 
 import pandas as pd
 import pytest
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from feedtone.classifier import experiments, inspection, trees, validation
 from feedtone.classifier.features import FEATURES, usable
+from feedtone.classifier.indexing import INDEXED, categories_of, feature_index
 from feedtone.classifier.models import (
     INDEXED_LABEL,
     classifier_of,
@@ -28,7 +30,7 @@ from feedtone.plans.dataset import Dataset
 from feedtone.plans.streams_sql import RECORD_LABELS
 from feedtone.plans.training_data_sql import LOAD_TRAINING_CSV
 from feedtone.sources.tables import SCHEMAS, local_table
-from tests.support import assert_same, query, rows_of
+from tests.support import assert_same, query, rows_of, write_tables
 
 
 def usable_rows(data_dir: str) -> pd.DataFrame:
@@ -136,12 +138,66 @@ def test_unseen_values_are_counted_and_classified(spark, data_dir):
     assert (rows.n_unseen == n_unseen).all()
 
 
-def test_rare_categories_beyond_the_limit_still_get_a_label(spark, awkward_dir, monkeypatch):
-    exact = with_inputs(models.tree_unseen_categories(spark, awkward_dir), awkward_dir)
-    monkeypatch.setattr(trees, "MAX_CATEGORIES", 5)
-    pooled = with_inputs(models.tree_unseen_categories(spark, awkward_dir), awkward_dir)
-    assert_predicts(pooled, "predicted_label", slack=0.15)
-    assert dict(zip(pooled.row_id, pooled.n_unseen)) == dict(zip(exact.row_id, exact.n_unseen))
+def test_every_one_of_very_many_values_keeps_its_own_category(spark):
+    rows = spark.range(101_000).selectExpr(
+        *(f"0D AS {name}" for name in FEATURES[:3]), "id AS no_chars", "string(id % 2) AS label"
+    )
+    examples = trees.usable_examples(rows)
+    model = trees.train_categorical_tree(examples, categories_of(examples), max_depth=1)
+    predicted = predict(model, rows, F.col(INDEXED[-1]))
+    assert predicted.where(f"predicted_label = label AND {INDEXED[-1]} = no_chars").count() == 101_000
+
+
+def test_any_number_of_labels_can_be_learned(spark):
+    stray = [(0.0, 0.0, no, 1, f"stray {no}") for no in range(149)]
+    rows = training_rows(spark, stray + [(1.0, 0.0, 1, 1, "usual")] * 99)
+    model = trees.train_tree(trees.usable_examples(rows))
+    assert classifier_of(model).numClasses == 150
+    assert predict(model, rows).where("predicted_label = 'usual'").count() == 99
+
+
+def test_a_saved_model_has_the_feature_index(spark, awkward_dir, tmp_path):
+    rows = Dataset(spark, awkward_dir).table("training_rows")
+    examples = trees.usable_examples(rows)
+    model = trees.train_categorical_tree(examples, categories_of(examples))
+    reloaded = save_and_reload(spark, model, str(tmp_path / "model"))
+    assert_same(reloaded.categories.index, feature_index(rows))
+
+
+def test_a_saved_model_is_applied_with_its_saved_numbers(spark, data_dir):
+    def number(name: str) -> str:
+        return f"""coalesce((SELECT number FROM (
+            SELECT {name} AS value, row_number() OVER (ORDER BY count(*) DESC, {name}) - 1 AS number
+            FROM valid GROUP BY {name}) WHERE value = {name}), -1)::DOUBLE"""
+
+    result = models.apply_saved_model(spark, data_dir)
+    numbered = f"""
+        WITH valid AS (FROM ({LOAD_TRAINING_CSV}) WHERE is_valid)
+        SELECT row_id, label, CASE WHEN {" AND ".join(f"isfinite({name})" for name in FEATURES)}
+            THEN [{", ".join(map(number, FEATURES))}] END AS features
+        FROM training_rows"""
+    assert_same(result.drop("predicted_label"), query(data_dir, numbered))
+    assert result.where("isnull(features) != isnull(predicted_label)").isEmpty()
+    rows = with_inputs(result.dropna(), data_dir)
+    assert len(rows) < 2000 or (rows.label == rows.predicted_label).mean() > rule_accuracy(rows) - 0.15
+
+
+def test_the_rules_of_a_saved_model_sort_the_lines_as_counted(spark, data_dir, capsys):
+    nodes = {node.node_id: node for node in models.inspect_saved_model(spark, data_dir).collect()}
+
+    def n_correct(node, lines: pd.DataFrame) -> int:
+        if node.feature is None:
+            found = (lines.label == node.predicted_label).sum()
+        else:
+            assert node.predicted_label is None and node.left_values == sorted(set(node.left_values))
+            left = lines[node.feature].isin(node.left_values)
+            found = n_correct(nodes.pop(2 * node.node_id), lines[left])
+            found += n_correct(nodes.pop(2 * node.node_id + 1), lines[~left])
+        assert (node.n_lines, node.n_correct) == (len(lines), found) and len(lines) > 0
+        return found
+
+    n_correct(nodes.pop(1), query(data_dir, f"FROM ({LOAD_TRAINING_CSV}) WHERE is_valid").to_pandas())
+    assert not nodes and ".maxDepth = 5: Maximum depth" in capsys.readouterr().out
 
 
 def test_tree_and_forest(spark, data_dir):
@@ -196,7 +252,7 @@ def test_a_tally_gives_the_tree_that_its_rows_give(spark):
 def test_rules_name_features_values_and_labels(spark):
     rows = [(0.0, 0.0, size, 1, "short" if size in (2, 10) else "long") for size in (2, 5, 10, 10)]
     examples = trees.usable_examples(training_rows(spark, rows))
-    model = trees.train_categorical_tree(examples, trees.categories_of(examples))
+    model = trees.train_categorical_tree(examples, categories_of(examples))
     assert inspection.rule_lines(spark, model) == [
         "if no_words in {2, 10}:",
         "  predict short (3 rows, gini 0.000)",
@@ -227,9 +283,7 @@ def test_a_reloaded_model_predicts_as_before_without_labels(spark, awkward_dir,
     examples = trees.usable_examples(rows)
     model = {
         "numeric": lambda: trees.train_tree(examples),
-        "categorical": lambda: trees.train_categorical_tree(
-            examples, trees.categories_of(examples)
-        ),
+        "categorical": lambda: trees.train_categorical_tree(examples, categories_of(examples)),
         "words": lambda: train_word_counts(rows),
     }[kind]()
     reloaded = save_and_reload(spark, model, str(tmp_path / "model"))
@@ -238,14 +292,31 @@ def test_a_reloaded_model_predicts_as_before_without_labels(spark, awkward_dir,
         save_and_reload(spark, model, str(tmp_path / "model"))
 
 
-def test_few_rows_of_one_label_can_be_learned_but_none_cannot(spark, tmp_path):
+def test_few_rows_of_one_label_can_be_learned(spark, tmp_path):
     rows = training_rows(spark, [(no / 10, 0.0, no, no, "only") for no in range(6)])
     numeric = experiments.numeric_tree(rows, str(tmp_path / "tree"))
     by_words = experiments.word_count_labels(rows, str(tmp_path / "words"))
     for result in (numeric, by_words, experiments.unseen_categories(rows)):
         assert [row.predicted_label for row in result.collect()] == ["only"] * 6
-    with pytest.raises(ValueError, match="no usable rows"):
-        experiments.held_out_metrics(rows.limit(0))
+
+
+@pytest.mark.parametrize(
+    "plan",
+    [
+        models.train_tree_from_csv,
+        models.apply_saved_model,
+        models.inspect_saved_model,
+        models.train_numeric_tree,
+        models.tree_unseen_categories,
+        models.tree_test_metrics,
+        models.compare_tree_and_forest,
+        models.word_count_classifier,
+        models.tree_nodes,
+        models.tree_debug_text,
+    ],
+)
+def test_no_usable_rows_give_no_rows(spark, tmp_path, plan):
+    assert plan(spark, write_tables(tmp_path, dict.fromkeys(SCHEMAS, ()))).isEmpty()
 
 
 def test_cross_validation_picks_and_saves_the_best_depth(spark, data_dir, tmp_path):
@@ -300,6 +371,11 @@ def test_tree_from_csv(spark, data_dir, capsys):
     assert test_error == pytest.approx(1 - held_out_accuracy(rows))
     printed = capsys.readouterr().out
     assert f"test error: {test_error}" in printed and "predict " in printed
+    shown = re.findall(r"(?m)^\+[-+]+\n\|.*\n\+[-+]+\n((?:\|.*\n)*)\+[-+]+$", printed)
+    n_test = (rows.split_name == "test").sum()
+    assert [table.count("\n") for table in shown] == [10, min(n_test, 20), min(n_test, 5)]
+    n_invalid = query(data_dir, "FROM training_lines").num_rows - len(valid)
+    assert f"invalid lines left out: {n_invalid}\n" in printed
 
 
 def test_feed_to_classifier(spark, data_dir):
