@@ -19,6 +19,7 @@ from feedtone.functions.text import BREAKS, is_word
 from feedtone.operators.joins import join_stored, with_matches
 from feedtone.sources.tables import local_table
 from feedtone.sources.word_files import read_word_file
+from feedtone.storage.scratch import materialize
 
 INLINE_LINES = 100_000
 INLINE_LINE_BYTES = 256
@@ -111,21 +112,40 @@ class StopList:
         self.lines = source.lines
         self.plain = source.only_words()
         if source.entries is None:
-            source = WordList.of(source.lines.where(F.col("word").rlike(f"^{_DOTTED.pattern}$")))
-        if source.entries is None:
-            raise ValueError("the stop list's entries with a dot are too many or too long")
-        self._dotted = sorted(filter(_DOTTED.fullmatch, source.entries))
+            source = WordList.of(source.lines.where(F.col("word").rlike(rf"\A{_DOTTED.pattern}\z")))
+        self._joined = source.lines if source.entries is None else None
+        self._dotted = sorted(filter(_DOTTED.fullmatch, source.entries or ()))
         self._dotted_pattern = "|".join(self._dotted).replace(".", "[a-z]")
 
     def prepare_test(self, rows: DataFrame, tokens: Column | str) -> tuple[DataFrame, str]:
         """Like ``WordList.prepare_test``, for whether ``word`` is a stop word."""
         rows, is_stop = self.plain.prepare_test(rows, tokens)
+        if self._joined is not None:
+            rows = with_matches(rows, "_dotted", lambda numbered: self._join_dotted(numbered, tokens))
+            rows = rows.withColumn("_listed", F.concat("_listed", "_dotted")).drop("_dotted")
         if self._dotted:
             lengths = ", ".join(map(str, sorted({len(entry) for entry in self._dotted})))
             pattern = rf"\A(?:{self._dotted_pattern})\z"
             is_stop += f" OR (octet_length(word) IN ({lengths}) AND word RLIKE r'{pattern}')"
         return rows, f"({is_stop})"
 
+    def _join_dotted(self, numbered: DataFrame, tokens: Column | str) -> DataFrame:
+        """Put dots into each word wherever an entry of its length has them, and look that up."""
+        used = numbered.select("_row", F.explode(F.array_distinct(tokens)).alias("match"))
+        shapes = self._joined.select(
+            F.length("word").alias("length"), F.regexp_replace("word", "[a-z]", "-").alias("shape")
+        )
+        words = used.select("match", F.length("match").alias("length")).where(is_word("match"))
+        letters = F.zip_with(
+            F.split("match", ""),
+            F.split("shape", ""),
+            lambda letter, mark: F.when(mark == ".", mark).otherwise(letter),
+        )
+        tried = join_stored(words.distinct(), shapes.distinct(), "length")
+        dotted = tried.select("match", F.array_join(letters, "").alias("word"))
+        matching = dotted.join(self._joined, "word", "semi").select("match")
+        return join_stored(used, materialize(matching), "match", "semi")
+
     def drop_from(self, words: DataFrame) -> DataFrame:
         """The rows whose ``word`` is not a stop word."""
         rows, is_stop = self.prepare_test(words, F.array("word"))

@@ -136,6 +136,13 @@ def test_a_list_with_a_huge_line_is_not_inlined(spark):
     assert in_order(rows, "filtered_text", "n_removed") == [("  c", 2)]
 
 
+def test_a_very_long_entry_with_a_dot_is_a_stop_word_too(spark):
+    stop = StopList(WordList.from_words(spark, ["a", "b.", "c" * 299 + "."]))
+    texts = texts_table(spark, [f"a by {'c' * 299}x {'c' * 299} bye"])
+    rows = scoring.remove_stop_words(texts, stop)
+    assert in_order(rows, "filtered_text", "n_removed") == [(f"   {'c' * 299} bye", 3)]
+
+
 @pytest.mark.parametrize("inline_keywords", [tracking.INLINE_KEYWORDS, 0])
 def test_a_post_matches_the_keywords_whose_terms_it_has(spark, monkeypatch, inline_keywords):
     def terms(*texts) -> set[str]:
