@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from feedtone.operators.publishing import number_by_arrival, unnumbered_records
+from feedtone.operators.publishing import number_by_arrival
 from feedtone.sources.topics import folder_topic
 from feedtone.storage.folders import Folder
 
@@ -14,5 +14,5 @@ def publish_stored_feed(posts: DataFrame, path: str) -> DataFrame:
     folder = Folder(posts.sparkSession, path)
     folder.require_absent()
     topic = folder_topic(folder)
-    topic.write(number_by_arrival(unnumbered_records(posts)), batch_id=0)
+    topic.write(number_by_arrival(posts), batch_id=0)
     return topic.read()

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedtone.operators.ordering import number_in_order, number_rows
+from feedtone.operators.ordering import in_blocks, number_rows, running_sums
+from feedtone.operators.repeats import number_copies
+from feedtone.storage.scratch import checkpoint
 
 
 def fan_out(posts: DataFrame) -> DataFrame:
@@ -26,14 +28,31 @@ def unnumbered_records(posts: DataFrame) -> DataFrame:
     )
 
 
-def number_by_arrival(records: DataFrame) -> DataFrame:
-    """Give records the keys 0 to n-1 in order of arrival, post and tag."""
-    order = ["published_at", "post_id", "tag_pos"]
-    return _keyed(number_in_order(records, order, "number"), 0)
+def number_by_arrival(posts: DataFrame) -> DataFrame:
+    """The posts' records with the keys 0 to n-1, in order of arrival, post and tag.
+
+    Only the deliveries' numbers of records are sorted and summed. Each text then travels once, to
+    meet its first key, and is repeated last. Exact copies of a delivery take turns at each tag.
+    """
+    delivery = ["received_at", "post_id"]
+    tagged = posts.withColumn("n_tags", F.array_size("hashtags")).where(F.col("n_tags") > 0)
+    sizes = tagged.groupBy(delivery).agg(F.count("*").alias("n_copies"), F.sum("n_tags").alias("n"))
+    blocks = checkpoint(in_blocks(sizes, *delivery)).withColumn("place", F.struct(*delivery))
+    first = (F.col("n_so_far") - F.col("n")).alias("first")
+    starts = running_sums(blocks, [], "place", ["n"]).select(*delivery, "n_copies", "n", first)
+    texts = tagged.select(*delivery, "text").dropDuplicates(delivery)
+    records = number_copies(texts.join(starts, delivery), "n", "turn").select(
+        F.col("received_at").alias("published_at"),
+        "post_id",
+        F.expr("int(turn DIV n_copies)").alias("tag_pos"),
+        F.col("text").alias("record_value"),
+        (F.col("first") + F.col("turn")).alias("number"),
+    )
+    return _keyed(records, 0)
 
 
 def number_from(stored_records: DataFrame, first_key: int) -> DataFrame:
-    """Give cached records consecutive keys in the order they lie in, without a shuffle."""
+    """Give the records of cached posts consecutive keys as they lie, without a shuffle."""
     return _keyed(number_rows(stored_records, "number"), first_key)
 
 

@@ -30,3 +30,14 @@ def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
     slices = split_count(large, times, F.least(needed, F.lit(COPIES_AT_ONCE))).repartition(cores)
     pieces = rows.where(count.between(1, COPIES_AT_ONCE)).union(split_count(slices, times, needed))
     return pieces.withColumn(times, F.explode(F.sequence(F.lit(1), count))).drop(times)
+
+
+def number_copies(rows: DataFrame, times: str, name: str) -> DataFrame:
+    """Like ``repeat_rows``, with the copies of each row numbered from 0 in the column ``name``."""
+    count, first = F.col(times), F.col("_first")
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    firsts = F.explode(F.sequence(F.lit(0), count - 1, F.lit(COPIES_AT_ONCE)))
+    slices = rows.where(count > COPIES_AT_ONCE).withColumn("_first", firsts).repartition(cores)
+    pieces = rows.where(count.between(1, COPIES_AT_ONCE)).withColumn("_first", F.lit(0)).union(slices)
+    numbers = F.sequence(first, F.least(first + COPIES_AT_ONCE, count) - 1)
+    return pieces.withColumn(name, F.explode(numbers)).drop(times, "_first")

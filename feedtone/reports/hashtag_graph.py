@@ -38,8 +38,25 @@ class HashtagGraph:
 
     def pairs(self) -> DataFrame:
         """Per pair of tags that share a post: those posts, the positive ones, the Jaccard index."""
-        jaccard = F.col("n_posts") / F.col("n_either")
-        return self._links().select("tag_a", "tag_b", *_COUNTS, jaccard.alias("jaccard"))
+        links = _co_uses(self._tag_sets).groupBy("tag_a", "tag_b").agg(*sums(*_COUNTS))
+        sizes = self._tags.select("tag", "n_posts")
+        for end in ("a", "b"):
+            links = self._join(links, sizes.toDF(f"tag_{end}", f"n_{end}"), f"tag_{end}")
+        jaccard = F.col("n_posts") / (F.col("n_a") + F.col("n_b") - F.col("n_posts"))
+        return links.select("tag_a", "tag_b", *_COUNTS, jaccard.alias("jaccard"))
+
+    def possible_links(self, min_posts: int, min_percent: int) -> DataFrame:
+        """Each set's pairs of nodes, but for those whose own numbers of posts rule a link out.
+
+        Rare tags are dropped before any pair is formed, and lopsided pairs before any is shuffled.
+        """
+        frequent = self._tags.where(F.col("n_posts") >= min_posts)
+        sized = frequent.select("tag", F.col("n_posts").alias("n_own"), "node")
+        sets = self._join(self._uses().where(F.col("n_others") > 0), sized, "tag")
+        rarest_first = F.sort_array(F.collect_list(F.struct("n_own", "node"))).alias("tags")
+        pairs = _co_uses(sets.groupBy("set_id", "n_posts").agg(rarest_first))
+        ends = pairs.select("n_posts", "tag_a.*", "tag_b.*").toDF("n_posts", "n_a", "a", "n_b", "b")
+        return ends.where(F.col("n_a") * 100 >= F.col("n_b") * min_percent)
 
     def clusters(self, min_posts: int = 2, min_percent: int = 10) -> DataFrame:
         """Give every tag its theme: the first tag, size, posts and positive posts of its cluster.
@@ -47,8 +64,11 @@ class HashtagGraph:
         Two tags are close if they share at least ``min_posts`` posts that make up ``min_percent``
         of the posts with either. A cluster is all that chains of close tags connect.
         """
-        is_close = F.col("n_posts") * 100 >= F.col("n_either") * min_percent
-        close = self._links(min_posts).where(is_close).select("node_a", "node_b")
+        shared = F.col("n_posts")
+        n_either = F.col("n_a") + F.col("n_b") - shared
+        is_close = (shared >= min_posts) & (shared * 100 >= n_either * min_percent)
+        links = self.possible_links(min_posts, min_percent).groupBy("a", "b", "n_a", "n_b")
+        close = links.agg(*sums("n_posts")).where(is_close).select("a", "b")
         placed = self._join(self._tags, connected_components(close, self._small), "node", "left")
         members = materialize(placed.select("tag", F.coalesce("component", "node").alias("theme")))
 
@@ -91,33 +111,24 @@ class HashtagGraph:
         n_others = (F.array_size("tags") - 1).alias("n_others")
         return self._tag_sets.select("set_id", *_COUNTS, n_others, F.explode("tags").alias("tag"))
 
-    def _co_uses(self) -> DataFrame:
-        """Each set's tags as ``tag_b``, with every tag before them in the set as ``tag_a``."""
-        n_tags = F.array_size("tags")
-        starts = F.explode(F.sequence(F.lit(0), n_tags - 1, F.lit(LONG_LIST)))
-        slices = self._tag_sets.where(n_tags > 1).withColumn("start", starts)
-        cores = slices.sparkSession.sparkContext.defaultParallelism
-        dealt = slices.where(n_tags > LONG_LIST).repartition(cores, "set_id", "start")
-        slices = slices.where(n_tags <= LONG_LIST).union(dealt)
-
-        start, place = F.col("start"), F.col("place")
-        in_slice = F.posexplode(F.slice("tags", start + 1, LONG_LIST)).alias("place", "tag_b")
-        before = F.explode(F.slice("tags", 1, start + place))
-        return slices.select("*", in_slice).withColumn("tag_a", before)
-
-    def _links(self, min_posts: int = 1) -> DataFrame:
-        """Each pair's counts, both nodes, and ``n_either``: the posts with one tag or both."""
-        links = self._co_uses().groupBy("tag_a", "tag_b").agg(*sums(*_COUNTS))
-        links = links.where(F.col("n_posts") >= min_posts)
-        ends = self._tags.select("tag", "node", "n_posts")
-        for end in ("a", "b"):
-            tag = f"tag_{end}"
-            links = self._join(links, ends.toDF(tag, f"node_{end}", f"n_{end}"), tag)
-        return links.withColumn("n_either", F.col("n_a") + F.col("n_b") - F.col("n_posts"))
-
     def _join(self, rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
         return join_lookup(rows, lookup, key, how, self._small)
 
 
+def _co_uses(tag_sets: DataFrame) -> DataFrame:
+    """Each set's tags as ``tag_b``, with every tag before them in the set as ``tag_a``."""
+    n_tags = F.array_size("tags")
+    starts = F.explode(F.sequence(F.lit(0), n_tags - 1, F.lit(LONG_LIST)))
+    slices = tag_sets.where(n_tags > 1).withColumn("start", starts)
+    cores = slices.sparkSession.sparkContext.defaultParallelism
+    dealt = slices.where(n_tags > LONG_LIST).repartition(cores, "set_id", "start")
+    slices = slices.where(n_tags <= LONG_LIST).union(dealt)
+
+    start, place = F.col("start"), F.col("place")
+    in_slice = F.posexplode(F.slice("tags", start + 1, LONG_LIST)).alias("place", "tag_b")
+    before = F.explode(F.slice("tags", 1, start + place))
+    return slices.select("*", in_slice).withColumn("tag_a", before)
+
+
 def _store_with_ids(rows: DataFrame, name: str) -> DataFrame:
     return materialize(rows.withColumn(name, F.monotonically_increasing_id()))

@@ -120,6 +120,19 @@ def test_components_follow_chains_and_stars(spark):
     ]
 
 
+def test_tags_that_cannot_link_form_no_pair(spark):
+    lists = [[f"once{no}" for no in range(10_000)] + ["a", "b", "hot"], ["a", "b", "hot"]]
+    rows = [(tags, "positive") for tags in lists + [["hot"]] * 19]
+    graph = hashtag_graph.HashtagGraph(local_table(spark, rows, "hashtags array<string>, label string"))
+    assert rows_of(graph.possible_links(2, 10).select("n_a", "n_b")) == [(2, 2), (2, 2)]
+
+
+def test_a_flood_of_copies_is_published_in_slices(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(repeats, "COPIES_AT_ONCE", 7)
+    expected = query(awkward_dir, statement_of("number_records"))
+    assert_same(catalogue()["number_records"](spark, awkward_dir), expected)
+
+
 def test_an_authors_negative_run_spans_several_tasks(spark):
     labels = ["positive"] * 50 + ["negative"] * 600 + ["positive", "negative"] * 75
     posts = local_table(
