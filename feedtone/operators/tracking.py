@@ -45,6 +45,11 @@ def for_every_keyword(counts: DataFrame, keywords: WordList) -> DataFrame:
     return keywords.lines.toDF("keyword").distinct().join(counts, "keyword", "left").fillna(0)
 
 
+def post_terms() -> Column:
+    """The different terms of a post's text and hashtags."""
+    return F.array_distinct(terms(_text_and_tags()))
+
+
 def _text_and_tags() -> Column:
     return F.concat_ws(" ", "text", "hashtags")
 
@@ -79,7 +84,6 @@ def _match_by_join(numbered: DataFrame, keywords: WordList) -> DataFrame:
         F.array_size(own_terms).alias("n_terms"),
         F.explode(own_terms).alias("term"),
     )
-    post_terms = F.array_distinct(terms(_text_and_tags()))
-    present = numbered.select("_row", F.explode(post_terms).alias("term"))
+    present = numbered.select("_row", F.explode(post_terms()).alias("term"))
     counted = join_stored(present, wanted, "term").groupBy("_row", "match", "n_terms").count()
     return counted.where(F.col("count") == F.col("n_terms"))

@@ -12,6 +12,23 @@ KEYWORD_YIELD = f"""{WITH_POSTS},
     GROUP BY keyword
 """
 
+SUGGEST_TRACK_KEYWORDS = f"""{WITH_POSTS},
+    uses AS (
+        SELECT DISTINCT row_no, coalesce(len(hashtags), 0) AS n_records, lower(unnest(
+            regexp_extract_all(concat_ws(' ', text, array_to_string(hashtags, ' ')), '\\w+')
+        )) AS term
+        FROM deliveries
+    ),
+    totals AS (SELECT term, count(*) AS n_posts FROM uses GROUP BY term),
+    gains AS (
+        SELECT term, count(*) AS n_new_posts, sum(n_records)::BIGINT AS n_new_records
+        FROM uses ANTI JOIN matches USING (row_no) GROUP BY term
+    )
+    SELECT keyword, term, count(*) AS n_together, n_posts, n_new_posts, n_new_records
+    FROM matches JOIN uses USING (row_no) JOIN totals USING (term) JOIN gains USING (term)
+    GROUP BY ALL HAVING n_together >= 5 AND n_together * 2 > any_value(n_posts)
+"""
+
 SENTIMENT_BY_KEYWORD_DAY = f"""{WITH_POSTS},
     dated AS (SELECT *, created_at::DATE AS day FROM matches WHERE text IS NOT NULL),
     totals AS (SELECT day, count(DISTINCT row_no) AS n_tracked FROM dated GROUP BY day)
