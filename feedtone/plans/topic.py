@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feedtone.jobs.archive import ScoreArchive
 from feedtone.jobs.backfill import ScoredTopic
 from feedtone.operators import pairing
 from feedtone.plans.dataset import Dataset
-from feedtone.reports import topic
+from feedtone.reports import restarts, topic
 from feedtone.storage.scratch import scratch_path
 
 
@@ -51,7 +52,7 @@ def topic_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publisher_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The publisher's runs between restarts, with the records that each numbered but lost."""
-    return topic.publisher_runs(Dataset(spark, data_dir).table("topic_records"))
+    return restarts.publisher_runs(Dataset(spark, data_dir).table("topic_records"))
 
 
 def backfill_scored_topic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,3 +61,11 @@ def backfill_scored_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = ScoredTopic(spark, scratch_path(spark, "scored-topic"))
     scored.backfill(data.table("topic_records"), data.lists)
     return scored.summary()
+
+
+def archive_saved_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gather the saved score files into a table divided by day, and summarise each batch in it."""
+    archive = ScoreArchive(spark, scratch_path(spark, "score-archive"))
+    faults = archive.add(Dataset(spark, data_dir).texts("saved_score_files"))
+    faults.groupBy("fault").count().show()
+    return archive.batches()

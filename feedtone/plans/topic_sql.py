@@ -74,23 +74,26 @@ TOPIC_DELIVERY_AUDIT = """
     FROM steps GROUP BY topic_partition
 """
 
-PUBLISHER_RUNS = """
-    WITH keyed AS (
-        SELECT *, if(record_key ~ '^[0-9]{1,18}$', try_cast(record_key AS BIGINT), NULL) AS number
-        FROM (SELECT DISTINCT * FROM topic_records)
-    ),
-    restarts AS (
-        SELECT published_at, row_number() OVER (ORDER BY published_at) AS restart_no
-        FROM keyed WHERE number = 0 GROUP BY published_at
-    )
-    SELECT coalesce(restart_no, 0) AS run_no, min(published_at) AS first_at,
-           max(published_at) AS last_at, count(*) AS n_records, max(number) AS highest_key,
-           greatest(highest_key + 1 - n_records, 0) AS n_lost
-    FROM keyed ASOF LEFT JOIN restarts USING (published_at) GROUP BY run_no
-"""
-
 BACKFILL_SCORED_TOPIC = f"""{WITH_RECORDS}
     SELECT published_at::DATE AS day, label, count(*) AS n_records,
            avg(ratio_pos) AS mean_ratio_pos, avg(ratio_neg) AS mean_ratio_neg
     FROM (SELECT DISTINCT * FROM records) GROUP BY ALL
 """
+
+_SHARE = r"(?:NaN|\d+(?:\.\d+)?(?:[eE][+-]?\d+)?)"
+
+ARCHIVE_SAVED_BATCHES = rf"""
+    WITH found AS (
+        SELECT file_id, epoch_ms(try_cast(folder[2:] AS BIGINT)) AS batch_time,
+               string_split(unnest(regexp_extract_all(
+                   content, '\((-?\d{{1,18}},[^,()]*,{_SHARE},{_SHARE},(?:positive|negative))\)', 1
+               )), ',') AS fields
+        FROM saved_score_files WHERE regexp_full_match(folder, '_\d{{1,13}}')
+    )
+    SELECT batch_time, batch_time::DATE AS day, count(DISTINCT file_id) AS n_files,
+           count(*) AS n_records, count(DISTINCT fields[2]) AS n_texts,
+           count(*) FILTER (fields[5] = 'positive') AS n_positive,
+           avg(nullif(fields[3], 'NaN')::DOUBLE) AS mean_ratio_pos,
+           avg(nullif(fields[4], 'NaN')::DOUBLE) AS mean_ratio_neg
+    FROM found GROUP BY batch_time
+"""

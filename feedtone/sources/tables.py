@@ -37,6 +37,7 @@ SCHEMAS = {
         "row_id bigint, id bigint, text string, ratio_pos_words double, ratio_neg_words double, "
         "no_words int, no_chars int, label string"
     ),
+    "saved_score_files": "file_id bigint, folder string, file_name string, content string",
     "stop_words": _WORD_LIST,
     "positive_words": _WORD_LIST,
     "negative_words": _WORD_LIST,

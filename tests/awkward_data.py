@@ -189,6 +189,19 @@ def _training_rows(rng: random.Random) -> list[tuple]:
     return rows
 
 
+SAVED_FILES = [
+    ("_1741476599999", "(7, ,NaN,NaN,negative)\n(9,a\r\nb ,0.25,8.0E-4,positive)\n"),
+    ("_1741476599999", "(7, ,NaN,NaN,negative)\n(7, ,NaN,NaN,negative)"),
+    ("_1741478400000", "(3,cut,0.(0,,NaN,NaN,negative)\n...\n(x4,a,0.0,0.0,positive)\n"),
+    ("_1741478405000", "(1,a,n/a,0.0,positive)\n(1,a,0.0,0.0)\n(1,a,0.0,0.0,null)\n"),
+    ("_0", "(1,a,1.0,0.0,positive)\n" * 50),
+    ("_000", "(1,a,1.0,0.0,positive)\n"),
+    ("_5", ""),
+    ("_5", None),
+    *((name, "(1,a,1.0,0.0,positive)\n") for name in (None, "_", "5", "_5.old", "_" + "1" * 14)),
+]
+
+
 def _tables() -> dict[str, list[tuple]]:
     rng = random.Random(0)
     posts = _posts(rng)
@@ -200,6 +213,9 @@ def _tables() -> dict[str, list[tuple]]:
         "json_records": [(no, START, payload) for no, payload in enumerate(payloads)],
         "training_lines": list(enumerate(CSV_LINES * 2)),
         "training_rows": _training_rows(rng),
+        "saved_score_files": [
+            (no, folder, "part-00000", content) for no, (folder, content) in enumerate(SAVED_FILES)
+        ],
         "stop_words": list(enumerate(STOP, start=1)),
         "positive_words": list(enumerate(POSITIVE, start=1)),
         "negative_words": list(enumerate(NEGATIVE, start=1)),
