@@ -8,24 +8,28 @@ from collections.abc import Callable, Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedtone.classifier.splitting import SEED
-from feedtone.jobs import list_growth, training
+from feedtone.jobs import list_growth, saved_models, training
+from feedtone.jobs.archive import ScoreArchive
 from feedtone.jobs.backfill import ScoredTopic
 from feedtone.jobs.keyword_reach import KeywordReach
 from feedtone.jobs.post_store import PostStore, using_any
 from feedtone.jobs.stored_feed import publish_stored_feed
 from feedtone.operators.filters import on_days
+from feedtone.operators.ordering import top
 from feedtone.operators.word_lists import WordList, WordLists
 from feedtone.plans import catalogue
 from feedtone.reports.lexicon import list_audit
 from feedtone.session import build_session
+from feedtone.sources.scored_text import read_saved_files
 from feedtone.sources.tables import read_table, read_texts, stream_table
 from feedtone.sources.topics import KafkaTopic, stream_json_messages, stream_topic
 from feedtone.sources.word_files import read_word_file
 from feedtone.storage.scratch import scratch_scope
 from feedtone.streaming import hashtag_activity, live_tables, scorers
-from feedtone.streaming.ingest import Ingest
+from feedtone.streaming.ingest import BrokerIngest, Ingest
 from feedtone.streaming.job import INTERVAL_MS, StreamJob
 from feedtone.streaming.redeliveries import RedeliveryFilter
 from feedtone.streaming.retractions import Retractions, posts_and_deletions
@@ -58,6 +62,7 @@ NOTICES = _required("--notices", "Parquet file or folder of the feed's control m
 TOPIC_FOLDER = _required("--topic", "folder to publish to")
 OUTPUT = _required("--output", "folder for the results")
 TABLE = _required("--table", "folder of the stored table")
+MODEL = _required("--model", "path of a saved tree")
 KEYWORDS = _required("--keywords", "words or quoted phrases to follow", nargs="+")
 FORWARD = _argument("--forward-to", "also send to kafka://host:port/topic", type=KafkaTopic.parse)
 SPLIT_SEED = _argument("--seed", "seed of the random split", type=int, default=SEED)
@@ -112,10 +117,23 @@ def _run(job: StreamJob, stream: DataFrame, args: Namespace) -> None:
     job.start(stream, None if args.once else args.interval_ms).awaitTermination()
 
 
-@_command("ingest", FEED, TOPIC_FOLDER, KEYWORDS, FORWARD, *PACE)
+@_command(
+    "ingest",
+    FEED,
+    _required("--topic", "folder or kafka://host:port/topic to publish to"),
+    _argument("--state", "folder for the job's progress, if the topic is on a broker"),
+    KEYWORDS,
+    FORWARD,
+    *PACE,
+)
 def ingest(spark: SparkSession, args: Namespace) -> None:
     """Follow the feed by keyword and publish each matching text once per hashtag."""
-    job = Ingest(spark, args.topic, _keywords(spark, args), args.forward_to)
+    if not KafkaTopic.is_address(args.topic):
+        job = Ingest(spark, args.topic, _keywords(spark, args), args.forward_to)
+    elif args.state and not args.forward_to:
+        job = BrokerIngest(spark, args.state, _keywords(spark, args), KafkaTopic.parse(args.topic))
+    else:
+        raise ValueError("a topic on a broker needs --state, and takes no --forward-to")
     _run(job, _feed(spark, args), args)
 
 
@@ -168,6 +186,14 @@ def convert_scores(spark: SparkSession, args: Namespace) -> None:
     training.convert_saved_scores(spark, args.source, args.output)
 
 
+@_command("archive-scores", _required("--source", "folder that holds the batch folders"), TABLE)
+def archive_scores(spark: SparkSession, args: Namespace) -> None:
+    """Gather saved batches into a table divided by day, and name undated and damaged files."""
+    faults = ScoreArchive(spark, args.table).add(read_saved_files(spark, args.source))
+    for file in faults.toLocalIterator():
+        print(f"{file.fault}: {file.folder}/{file.file_name}")
+
+
 @_command(
     "train",
     _argument("model_prefix", f"the model is saved as this prefix plus {training.MODEL_NAME}"),
@@ -180,6 +206,19 @@ def train(spark: SparkSession, args: Namespace) -> None:
     training.train_from_csv(spark, args.model_prefix, args.csv_path, args.seed, args.numeric)
 
 
+@_command("show-model", MODEL)
+def show_model(spark: SparkSession, args: Namespace) -> None:
+    """Print the rules and settings of a saved tree."""
+    saved_models.show_model(spark, args.model)
+
+
+@_command("apply-model", MODEL, _required("--source", "Parquet file or folder of rows"), OUTPUT)
+def apply_model(spark: SparkSession, args: Namespace) -> None:
+    """Classify a stored table of training rows with a saved tree."""
+    rows = read_table(spark, "training_rows", args.source)
+    saved_models.apply_model(args.model, rows, args.output)
+
+
 @_command("feed-to-classifier", FEED, OUTPUT, KEYWORDS, *LISTS, SPLIT_SEED)
 def feed_to_classifier(spark: SparkSession, args: Namespace) -> None:
     """Run ingest, scoring and training in order."""
@@ -188,7 +227,7 @@ def feed_to_classifier(spark: SparkSession, args: Namespace) -> None:
     training.feed_to_classifier(feed, keywords, lists, args.output, args.seed)
 
 
-@_command("classify", TOPIC, OUTPUT, _required("--model", "path of a saved tree"), *LISTS, *PACE)
+@_command("classify", TOPIC, OUTPUT, MODEL, *LISTS, *PACE)
 def classify(spark: SparkSession, args: Namespace) -> None:
     """Label every text on the topic with a saved tree, next to its lexicon label."""
     job = scorers.TopicClassifier(spark, args.output, _lists(spark, args), args.model)
@@ -266,7 +305,9 @@ def keyword_reach(spark: SparkSession, args: Namespace) -> None:
     reach = KeywordReach(spark, args.table)
     posts = on_days(_stored_feed(spark, args), "created_at", args.first_day, args.last_day)
     reach.add_days(posts, _keywords(spark, args))
-    reach.to_date().orderBy(["day", "keyword"], ascending=[False, True]).show(len(args.keywords))
+    days = reach.to_date().where(F.col("keyword").isin(args.keywords))
+    latest = top(days, 1, ["keyword"], [F.desc("day")]).drop("place")
+    latest.orderBy("keyword").show(len(args.keywords), truncate=False)
 
 
 @_command("check-lists", *LISTS)
@@ -295,7 +336,7 @@ def plan(spark: SparkSession, args: Namespace) -> None:
     if args.output:
         result.write.parquet(args.output)
     else:
-        result.show()
+        result.show(truncate=False)
 
 
 def build_parser() -> ArgumentParser:

@@ -42,14 +42,28 @@ class Ingest(StreamJob):
         if batch_id < next_batch:
             return
         with cached(track(batch.where(F.array_size("hashtags") > 0), self.keywords)) as tracked:
-            records = number_from(unnumbered_records(tracked), next_key)
-            has_records = self.topic.write(records, batch_id)
-        if has_records:
-            published = self.topic.read(batch_id)
-            next_key += published.count()
-            if self.forward_to:
-                self.forward_to.send(published)
-        self.progress.write(batch_id + 1, next_key)
+            n_records = self.publish(number_from(unnumbered_records(tracked), next_key), batch_id)
+        self.progress.write(batch_id + 1, next_key + n_records)
+
+    def publish(self, records: DataFrame, batch_id: int) -> int:
+        """Deliver a batch's records, and return how many they are."""
+        if not self.topic.write(records, batch_id):
+            return 0
+        published = self.topic.read(batch_id)
+        if self.forward_to:
+            self.forward_to.send(published)
+        return published.count()
 
     def result(self) -> DataFrame:
         return self.topic.read()
+
+
+class BrokerIngest(Ingest):
+    """Like ``Ingest``, but the records go to ``forward_to`` alone; the folder keeps the progress.
+
+    A batch that is sent again after a stop uses the same range of keys.
+    """
+
+    def publish(self, records: DataFrame, batch_id: int) -> int:
+        self.forward_to.send(records)
+        return records.count()

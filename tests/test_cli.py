@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import subprocess
 import sys
+from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
 import pytest
@@ -80,12 +81,50 @@ def test_from_the_feed_to_a_classifying_stream(
         run("train", f"{tmp_path}/first-", csv)
     assert "will not be overwritten" in capsys.readouterr().err
 
+    run("show-model", "--model", model)
+    printed = capsys.readouterr().out
+    assert "predict positive" in printed and ".impurity = gini: " in printed
+    rows = f"{awkward_dir}/training_rows.parquet"
+    run("apply-model", "--model", model, "--source", rows, "--output", tmp_path / "applied")
+    assert spark.read.parquet(str(tmp_path / "applied")).count() == len(TABLES["training_rows"])
+
     run("classify", *following, "--output", labelled, "--model", model)
     labels = spark.read.parquet(f"{labelled}/batch-*").toPandas()
     assert len(labels) == spark.read.parquet(f"{topic}/batch-*").count()
     assert (labels.label == labels.predicted_label).mean() > 0.9
 
 
+def test_own_and_older_batches_are_archived_once(
+    spark, run, awkward_dir, list_flags, tmp_path, capsys
+):
+    saved, table = tmp_path / "saved", tmp_path / "archive"
+    source = f"{awkward_dir}/topic_records.parquet"
+    run("score", "--source", source, "--output", saved, *list_flags, "--once")
+    # The second record is cut off on purpose.
+    for folder in (saved / "_1500000000000", saved / "kept", tmp_path / "more" / "_1500000005000"):
+        folder.mkdir(parents=True)
+        (folder / "part-00000").write_text("(4,good,1.0,0.0,positive)\n(3,ba")
+    for source in (saved, tmp_path / "more", saved):
+        run("archive-scores", "--source", source, "--table", table)
+
+    printed = capsys.readouterr().out
+    assert "undated: kept/part-00000" in printed and "damaged: _1500000000000/part" in printed
+    *older, (own_time, n_own) = sorted(spark.read.parquet(str(table)).groupBy("batch_time").count().collect())
+    assert older == [(datetime(2017, 7, 14, 2, 40, second), 1) for second in (0, 5)]
+    assert n_own == query(awkward_dir, streams_sql.SCORE_TOPIC_STREAM).num_rows
+    assert abs(datetime.now(timezone.utc).replace(tzinfo=None) - own_time) < timedelta(minutes=20)
+    assert spark.read.parquet(str(table / "day=2017-07-14")).count() == 2
+
+
+def test_reach_is_shown_for_a_keyword_without_posts_on_the_last_day(
+    run, awkward_dir, tmp_path, capsys
+):
+    source, table = f"{awkward_dir}/feed_posts.parquet", tmp_path / "reach"
+    run("keyword-reach", "--source", source, "--table", table, "--keywords", "rain", "acme", "taxi")
+    printed = capsys.readouterr().out
+    assert [printed.count(f"|{keyword} ") for keyword in ("rain", "acme", "taxi")] == [1, 1, 1]
+
+
 def test_from_a_stored_feed_to_a_numeric_tree(run, awkward_dir, list_flags, tmp_path, capsys):
     topic, csv = tmp_path / "topic", tmp_path / "csv"
     run("publish", "--source", f"{awkward_dir}/feed_posts.parquet", "--topic", topic)

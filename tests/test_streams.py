@@ -20,7 +20,7 @@ from feedtone.sources.tables import stream_table
 from feedtone.sources.topics import stream_topic
 from feedtone.storage import ranges
 from feedtone.streaming import hashtag_activity, live_tables, scorers
-from feedtone.streaming.ingest import Ingest
+from feedtone.streaming.ingest import BrokerIngest, Ingest
 from feedtone.streaming.job import StreamJob
 from feedtone.streaming.redeliveries import RedeliveryFilter
 from feedtone.streaming.retractions import Retractions, posts_and_deletions
@@ -162,6 +162,14 @@ def test_ingest_numbers_on_across_restarts(spark, awkward_dir, keywords, tmp_pat
     assert sorted(broker.received) == sorted(saved)
 
 
+def test_ingest_to_a_broker_keeps_no_copy(spark, awkward_dir, keywords, tmp_path, output):
+    broker, feed = RecordingTopic(), Inbox(spark, tmp_path, "feed_posts")
+    run_roughly(lambda: BrokerIngest(spark, output, keywords, broker), feed)
+    n_records = query(awkward_dir, streams_sql.PUBLISHED_RECORDS).num_rows
+    assert sorted(int(key) for key, _ in broker.received) == list(range(n_records))
+    assert not data_files(Path(output))
+
+
 def test_a_small_batch_is_saved_as_one_file(spark, awkward_dir, keywords, output):
     before = spark.conf.getAll
     Ingest(spark, output, keywords).catch_up(Dataset(spark, awkward_dir).stream("feed_posts"))
@@ -190,7 +198,7 @@ def test_the_scorer_follows_what_ingest_publishes(spark, lists, keywords, tmp_pa
 
 def test_batches_are_saved_as_text_and_previewed(spark, lists, tmp_path, output, capsys):
     topic = Inbox(spark, tmp_path, "topic_records")
-    for values in (["The the", "not good\nday bad"], [None], ["love"] * 11):
+    for values in (["The the", "not good\nday bad"], [None], ["well beyond twenty characters of love"] * 11):
         topic.deliver(records(values))
         scorers.TopicScorer(spark, output, lists).catch_up(topic.stream())
 
