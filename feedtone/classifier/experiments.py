@@ -49,8 +49,8 @@ def tree_against_forest(rows: DataFrame, seed: int = SEED) -> DataFrame:
     split, examples = _split_and_tally(rows, seed)
     tree = trees.train_tree(side(examples, TRAIN), seed=seed)
     forest = trees.train_forest(side(examples, TRAIN), seed=seed)
-    highest = F.array_max(vector_to_array(F.col("probability")))
-    confidence = (F.lit(None) if is_blank(forest) else highest).cast("double").alias("forest_confidence")
+    shares = F.lit(None) if is_blank(forest) else vector_to_array(F.col("probability"))
+    confidence = F.array_max(shares.cast("array<double>")).alias("forest_confidence")
     both = predict(forest, predict(tree, split, into="tree_label"), confidence, into="forest_label")
     return both.select(*_IDENTITY, "tree_label", "forest_label", "forest_confidence")
 

@@ -33,8 +33,8 @@ class Categories:
         """Add the columns ``INDEXED`` and ``CATEGORIES``."""
         small = numbers_fit_broadcast(2 * sum(self.sizes.values()))
         for name, indexed, category in zip(FEATURES, INDEXED, CATEGORIES):
-            lookup = self.index.where(F.col("feature") == name).select("feature_value", "value_index")
-            rows = join_lookup(rows, lookup.toDF(name, indexed), name, "left", small)
+            own = self.index.where(F.col("feature") == name).select("feature_value", "value_index")
+            rows = join_lookup(rows, own.toDF(name, indexed), name, "left", small)
             nominal = {"ml_attr": {"type": "nominal", "num_vals": self.sizes[name] + 1}}
             number = F.coalesce(indexed, F.lit(self.sizes[name])).cast("double")
             rows = rows.select("*", number.alias(category, metadata=nominal))

@@ -91,8 +91,9 @@ def tested_nodes(model: PipelineModel, examples: DataFrame) -> DataFrame:
             reaching[node_id] += n_lines
             right[node_id] += n_right
             node_id //= 2
+    labels = {leaf.node_id: leaf.label for leaf in leaves}
     rows = [
-        (n, node.feature, node.left_values, None if node.feature else node.label, reaching[n], right[n])
+        (n, node.feature, node.left_values, labels.get(n), reaching[n], right[n])
         for n, node in nodes.items()
     ]
     schema = (

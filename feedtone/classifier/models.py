@@ -70,12 +70,14 @@ def save_model(spark: SparkSession, model: PipelineModel, path: str) -> None:
 
 
 def load_model(spark: SparkSession, path: str) -> PipelineModel:
-    if not Folder(spark, path).exists():
+    folder = Folder(spark, path)
+    if not folder.exists():
         raise FileNotFoundError(f"model not found: {path}")
-    model, index = PipelineModel.read().session(spark).load(path), Folder(spark, path) / _INDEX_FOLDER
-    if not index.exists():
+    model = PipelineModel.read().session(spark).load(path)
+    if not (folder / _INDEX_FOLDER).exists():
         return model
-    return IndexedModel(model.stages, Categories(spark.read.schema(Categories.schema).parquet(index.path)))
+    index = spark.read.schema(Categories.schema).parquet((folder / _INDEX_FOLDER).path)
+    return IndexedModel(model.stages, Categories(index))
 
 
 def save_and_reload(spark: SparkSession, model: PipelineModel, path: str) -> PipelineModel:

@@ -38,6 +38,6 @@ def number_copies(rows: DataFrame, times: str, name: str) -> DataFrame:
     cores = rows.sparkSession.sparkContext.defaultParallelism
     firsts = F.explode(F.sequence(F.lit(0), count - 1, F.lit(COPIES_AT_ONCE)))
     slices = rows.where(count > COPIES_AT_ONCE).withColumn("_first", firsts).repartition(cores)
-    pieces = rows.where(count.between(1, COPIES_AT_ONCE)).withColumn("_first", F.lit(0)).union(slices)
+    whole = rows.where(count.between(1, COPIES_AT_ONCE)).withColumn("_first", F.lit(0))
     numbers = F.sequence(first, F.least(first + COPIES_AT_ONCE, count) - 1)
-    return pieces.withColumn(name, F.explode(numbers)).drop(times, "_first")
+    return whole.union(slices).withColumn(name, F.explode(numbers)).drop(times, "_first")

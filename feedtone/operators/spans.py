@@ -30,8 +30,9 @@ class Spans:
     def cells(self, events: DataFrame, time: str, counts: Sequence[Column]) -> DataFrame:
         """The cells that hold events, with the given aggregates over those."""
         ends = F.min(time).alias("first_at"), F.max(time).alias("last_at")
-        cell, day = floor_time(time, self.pause).alias("_cell"), F.col(time).cast("date").alias("_day")
-        return events.groupBy(self.key, cell, day).agg(*ends, *counts).drop("_cell", "_day")
+        cell, day = floor_time(time, self.pause), F.col(time).cast("date")
+        by_cell = events.groupBy(self.key, cell.alias("_cell"), day.alias("_day"))
+        return by_cell.agg(*ends, *counts).drop("_cell", "_day")
 
     def of_cells(self, cells: DataFrame) -> DataFrame:
         """Merge the cells that lie within the pause of each other."""

@@ -10,7 +10,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable
 from dataclasses import dataclass
-from functools import cached_property, reduce
+from functools import cached_property, partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -121,7 +121,7 @@ class StopList:
         """Like ``WordList.prepare_test``, for whether ``word`` is a stop word."""
         rows, is_stop = self.plain.prepare_test(rows, tokens)
         if self._joined is not None:
-            rows = with_matches(rows, "_dotted", lambda numbered: self._join_dotted(numbered, tokens))
+            rows = with_matches(rows, "_dotted", partial(self._join_dotted, tokens=tokens))
             rows = rows.withColumn("_listed", F.concat("_listed", "_dotted")).drop("_dotted")
         if self._dotted:
             lengths = ", ".join(map(str, sorted({len(entry) for entry in self._dotted})))

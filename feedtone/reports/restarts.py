@@ -55,7 +55,8 @@ def _with_neighbours(blocks: DataFrame) -> DataFrame:
     """Add the numbers around each row. Only the rows at the ends of blocks are sorted together."""
 
     def look_around(rows: DataFrame, window: WindowSpec) -> DataFrame:
-        return rows.withColumns({name: F.lag("number", n).over(window) for name, n in _NEIGHBOURS.items()})
+        around = {name: F.lag("number", back).over(window) for name, back in _NEIGHBOURS.items()}
+        return rows.withColumns(around)
 
     block = Window.partitionBy("block")
     place = F.row_number().over(block.orderBy(*_ORDER))
@@ -69,7 +70,9 @@ def _with_neighbours(blocks: DataFrame) -> DataFrame:
 def _summarise(numbered: DataFrame) -> DataFrame:
     number, run_no = F.col("number"), F.col("run_no")
     regular = numbered.where("number IS NOT NULL AND excess IS NULL")
-    ends = regular.groupBy("run_no").agg(F.max(number).alias("key"), F.max("published_at").alias("at"))
+    ends = regular.groupBy("run_no").agg(
+        F.max(number).alias("key"), F.max("published_at").alias("at")
+    )
     ended_before = ends.select((run_no + 1).alias("run_no"), F.col("key").alias("key_before"))
     bounds = checkpoint(ends.drop("key").join(ended_before, "run_no", "left"))
     rows = join_stored(numbered, bounds, "run_no", "left")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
@@ -55,16 +55,20 @@ class Folder:
             raise OSError(f"could not rename {self.path} to {target.path}")
 
     def glob(self, pattern: str) -> list[Folder]:
-        found = self._fs.globStatus((self / pattern)._location) or []
+        found = self._statuses(pattern)
         return [Folder(self.spark, status.getPath().toString()) for status in found]
 
+    def names(self, pattern: str) -> list[str]:
+        """The names of what ``glob`` would find, at a third of its calls to the JVM."""
+        return [status.getPath().getName() for status in self._statuses(pattern)]
+
     def sizes(self, pattern: str) -> list[int]:
         """The bytes of each file that ``glob`` would find."""
-        return [status.getLen() for status in self._fs.globStatus((self / pattern)._location) or []]
+        return [status.getLen() for status in self._statuses(pattern)]
 
     def holds(self, pattern: str) -> bool:
         """Whether ``glob`` would find anything."""
-        return bool(self._fs.globStatus(self._location.suffix(f"/{pattern}")))
+        return bool(self._statuses(pattern))
 
     def write_text(self, name: str, text: str) -> None:
         """Create the small file ``name`` in this folder; it must not exist yet."""
@@ -82,6 +86,9 @@ class Folder:
         finally:
             stream.close()
 
+    def _statuses(self, pattern: str) -> Sequence:
+        return self._fs.globStatus(self._location.suffix(f"/{pattern}")) or []
+
 
 class Draft(Folder):
     """A new, hidden folder that becomes visible all at once or not at all.

@@ -100,7 +100,7 @@ class PartitionedTable:
     ) -> None:
         """Replace the rows of the given partitions by what ``transform`` makes of them.
 
-        Call ``recover`` first. Without a ``change_id``, applying ``transform`` twice must do no harm.
+        Call ``recover`` first. Without a ``change_id``, ``transform`` must be harmless to repeat.
         """
         mark, (last_id,) = f"{_STALE}-{change_id}", self.last_change.read() or (-1,)
         if change_id is None or change_id > last_id:
@@ -121,7 +121,7 @@ class PartitionedTable:
             no_rows.write.mode("overwrite").parquet(self.folder(emptied).path)
 
     def recover(self) -> None:
-        """Put in place a partition whose old folder Spark had just dropped when a job was killed."""
+        """Put in place a partition whose old folder Spark had just dropped when the job died."""
         staged = self.root.glob(f".spark-staging-*/{self.partitioning.column}=*")
         for folder in sorted(staged, key=Folder.modified_at, reverse=True):
             if not (self.root / folder.name).exists():

@@ -32,14 +32,14 @@ def ranges_of(key: str) -> Partitioning:
 
 def minute_ranges(time: str) -> Partitioning:
     """Ranges of a time without a zone, by its minute since 1970."""
-    return ranges_of(f"unix_date(CAST({time} AS DATE)) * 1440L + hour({time}) * 60 + minute({time})")
+    return ranges_of(f"unix_date(date({time})) * 1440L + hour({time}) * 60 + minute({time})")
 
 
 class RangedTable(PartitionedTable):
     """A table whose partitions are named after the first key of their range."""
 
     def starts(self) -> list[int]:
-        names = (folder.name.partition("=")[2] for folder in self.root.glob("range_start=*"))
+        names = (name.partition("=")[2] for name in self.root.names("range_start=*"))
         return sorted({_FIRST_START, *map(int, names)})
 
     def create(self, rows: DataFrame, change_id: int | None = None) -> None:
@@ -92,7 +92,8 @@ class RangedTable(PartitionedTable):
         strides = F.lit([1 << bit for bit in reversed(range(len(starts).bit_length()))])
 
         def advance(place: Column, stride: Column) -> Column:
-            return F.when(F.get(table, place + stride) <= self._key(), place + stride).otherwise(place)
+            further = place + stride
+            return F.when(F.get(table, further) <= self._key(), further).otherwise(place)
 
         return F.get(table, F.aggregate(strides, F.lit(0), advance))
 
@@ -120,7 +121,8 @@ class RangedLog:
             return
         table.recover()
         is_replay = table.last_change.read() == (batch_id,)
-        if untidy := [each for each in table.partitions_of(rows) if is_replay or self._crowded(each)]:
+        touched = table.partitions_of(rows)
+        if untidy := [start for start in touched if is_replay or self._crowded(start)]:
             table.rewrite(untidy, lambda old: self._compact(old.where(F.col("batch") < batch_id)))
         table.last_change.write(batch_id)
         table.append(rows)

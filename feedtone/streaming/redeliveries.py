@@ -22,8 +22,8 @@ _BIT = "shiftleft(1L, int(record_offset & 63)) AS bit"
 class RedeliveryFilter(StreamJob):
     """Label each position of the topic once, however often and however late it is delivered.
 
-    The positions seen so far are logged as bit masks, a small fraction of the output's size. A batch
-    is compared only with the masks in the ranges of its own offsets.
+    The positions seen so far are logged as bit masks, a small fraction of the output's size. A
+    batch is compared only with the masks in the ranges of its own offsets.
     """
 
     reads = (*RECORD_POSITION, "published_at", "record_key", "record_value")

@@ -56,7 +56,8 @@ class Retractions(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         received_at, is_post = F.col("received_at"), F.col("notice_id").isNull()
         times = (received_at.alias(f"{side}_received_at") for side in ("post", "notice"))
-        with cached(score(batch, self.lists).select("notice_id", "post_id", *times, "label")) as rows:
+        labelled = score(batch, self.lists).select("notice_id", "post_id", *times, "label")
+        with cached(labelled) as rows:
             posts = rows.where(is_post).select(self.posts.columns)
             notices = rows.where(~is_post).select(self.notices.columns)
             self.posts.append(posts, batch_id)

@@ -109,7 +109,8 @@ def test_own_and_older_batches_are_archived_once(
 
     printed = capsys.readouterr().out
     assert "undated: kept/part-00000" in printed and "damaged: _1500000000000/part" in printed
-    *older, (own_time, n_own) = sorted(spark.read.parquet(str(table)).groupBy("batch_time").count().collect())
+    batches = spark.read.parquet(str(table)).groupBy("batch_time").count()
+    *older, (own_time, n_own) = sorted(batches.collect())
     assert older == [(datetime(2017, 7, 14, 2, 40, second), 1) for second in (0, 5)]
     assert n_own == query(awkward_dir, streams_sql.SCORE_TOPIC_STREAM).num_rows
     assert abs(datetime.now(timezone.utc).replace(tzinfo=None) - own_time) < timedelta(minutes=20)

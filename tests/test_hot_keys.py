@@ -123,7 +123,8 @@ def test_components_follow_chains_and_stars(spark):
 def test_tags_that_cannot_link_form_no_pair(spark):
     lists = [[f"once{no}" for no in range(10_000)] + ["a", "b", "hot"], ["a", "b", "hot"]]
     rows = [(tags, "positive") for tags in lists + [["hot"]] * 19]
-    graph = hashtag_graph.HashtagGraph(local_table(spark, rows, "hashtags array<string>, label string"))
+    posts = local_table(spark, rows, "hashtags array<string>, label string")
+    graph = hashtag_graph.HashtagGraph(posts)
     assert rows_of(graph.possible_links(2, 10).select("n_a", "n_b")) == [(2, 2), (2, 2)]
 
 

@@ -145,7 +145,8 @@ def test_every_one_of_very_many_values_keeps_its_own_category(spark):
     examples = trees.usable_examples(rows)
     model = trees.train_categorical_tree(examples, categories_of(examples), max_depth=1)
     predicted = predict(model, rows, F.col(INDEXED[-1]))
-    assert predicted.where(f"predicted_label = label AND {INDEXED[-1]} = no_chars").count() == 101_000
+    right = predicted.where(f"predicted_label = label AND {INDEXED[-1]} = no_chars")
+    assert right.count() == 101_000
 
 
 def test_any_number_of_labels_can_be_learned(spark):
@@ -179,7 +180,8 @@ def test_a_saved_model_is_applied_with_its_saved_numbers(spark, data_dir):
     assert_same(result.drop("predicted_label"), query(data_dir, numbered))
     assert result.where("isnull(features) != isnull(predicted_label)").isEmpty()
     rows = with_inputs(result.dropna(), data_dir)
-    assert len(rows) < 2000 or (rows.label == rows.predicted_label).mean() > rule_accuracy(rows) - 0.15
+    accuracy = (rows.label == rows.predicted_label).mean()
+    assert len(rows) < 2000 or accuracy > rule_accuracy(rows) - 0.15
 
 
 def test_the_rules_of_a_saved_model_sort_the_lines_as_counted(spark, data_dir, capsys):
@@ -189,14 +191,16 @@ def test_the_rules_of_a_saved_model_sort_the_lines_as_counted(spark, data_dir, c
         if node.feature is None:
             found = (lines.label == node.predicted_label).sum()
         else:
-            assert node.predicted_label is None and node.left_values == sorted(set(node.left_values))
+            assert node.predicted_label is None
+            assert node.left_values == sorted(set(node.left_values))
             left = lines[node.feature].isin(node.left_values)
             found = n_correct(nodes.pop(2 * node.node_id), lines[left])
             found += n_correct(nodes.pop(2 * node.node_id + 1), lines[~left])
         assert (node.n_lines, node.n_correct) == (len(lines), found) and len(lines) > 0
         return found
 
-    n_correct(nodes.pop(1), query(data_dir, f"FROM ({LOAD_TRAINING_CSV}) WHERE is_valid").to_pandas())
+    valid = query(data_dir, f"FROM ({LOAD_TRAINING_CSV}) WHERE is_valid").to_pandas()
+    n_correct(nodes.pop(1), valid)
     assert not nodes and ".maxDepth = 5: Maximum depth" in capsys.readouterr().out
 
 

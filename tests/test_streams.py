@@ -198,7 +198,8 @@ def test_the_scorer_follows_what_ingest_publishes(spark, lists, keywords, tmp_pa
 
 def test_batches_are_saved_as_text_and_previewed(spark, lists, tmp_path, output, capsys):
     topic = Inbox(spark, tmp_path, "topic_records")
-    for values in (["The the", "not good\nday bad"], [None], ["well beyond twenty characters of love"] * 11):
+    long_texts = ["well beyond twenty characters of love"] * 11
+    for values in (["The the", "not good\nday bad"], [None], long_texts):
         topic.deliver(records(values))
         scorers.TopicScorer(spark, output, lists).catch_up(topic.stream())
 

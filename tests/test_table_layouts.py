@@ -34,7 +34,8 @@ def layouts(spark, awkward_dir, tmp_path_factory):
             dated = rows.withColumn("day", F.col(time).cast("date")).repartition(2)
             columns = [name for name in by if name in dated.columns]
             dated.write.partitionBy(columns).parquet(str(folder / f"{table}.parquet"))
-        folders[layout] = write_tables(folder, {name: TABLES[name] for name in TABLES.keys() - TIMES})
+        others = {name: TABLES[name] for name in TABLES.keys() - TIMES}
+        folders[layout] = write_tables(folder, others)
     return folders
 
 
