@@ -7,6 +7,8 @@ empty tables is stated by the operator that it calls.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,8 @@ from feedtone.llm.mixing import mix, temperature_weights
 from feedtone.llm.pseudonyms import pseudonymise, session_key
 from feedtone.llm.tables import read_corpus_table
 from feedtone.llm.toxicity import drop_toxic, train_chain_from_cues
-from feedtone.storage.scratch import materialize
+from feedtone.session import build_session
+from feedtone.storage.scratch import materialize, scratch_scope
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,3 +66,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = ArgumentParser(description="Turn raw documents into a training mix.")
+    parser.add_argument("data_dir", help="folder with the documents, labels and benchmark tables")
+    parser.add_argument("output", help="new Parquet folder for the mix")
+    args = parser.parse_args()
+    with scratch_scope():
+        mixed = run(build_session("corpus pipeline"), args.data_dir)
+        mixed.orderBy("position").write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
