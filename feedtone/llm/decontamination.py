@@ -21,7 +21,8 @@ def benchmark_matches(
     A window is ``width`` consecutive words of an item's ``text``, or all of them if there are
     fewer. An item without words has none.
     """
-    items = benchmark.select("item_id", F.transform(words_of(text_or_empty()), term_of).alias("all"))
+    terms = F.transform(words_of(text_or_empty()), term_of)
+    items = benchmark.select("item_id", terms.alias("all"))
     firsts = F.sequence(F.lit(1), F.greatest(F.size("all") - width + 1, F.lit(1)))
     cut = F.transform(firsts, lambda first: F.slice("all", first, width))
     windows = items.select("item_id", F.explode(cut).alias("terms")).where(F.size("terms") > 0)

@@ -117,7 +117,8 @@ def _different_vectors(rows: DataFrame, planes: Hyperplanes) -> DataFrame:
 
     buckets = F.transform("signs", lambda code, table: F.xxhash64("label", table, code))
     named = {"buckets": buckets, "node": F.monotonically_increasing_id()}
-    return materialize(different.withColumn("signs", signs("embedding")).withColumns(named).drop("signs"))
+    hashed = different.withColumn("signs", signs("embedding"))
+    return materialize(hashed.withColumns(named).drop("signs"))
 
 
 def _blocks(nodes: DataFrame) -> DataFrame:
@@ -155,7 +156,8 @@ def _verify(items: pa.Table, candidates: np.ndarray, threshold: float) -> pa.Tab
     close = np.zeros_like(candidates)
     for rows, matrix in _by_length(items["embedding"].combine_chunks()):
         squares = np.einsum("ij,ij->i", matrix, matrix)
-        close[np.ix_(rows, rows)] = matrix @ matrix.T / np.sqrt(np.outer(squares, squares)) >= threshold
+        cosines = matrix @ matrix.T / np.sqrt(np.outer(squares, squares))
+        close[np.ix_(rows, rows)] = cosines >= threshold
     a, b = np.nonzero(candidates & close & (labels[:, None] == labels))
     nodes, n_copies = items["node"].to_numpy(), items["n_copies"].to_numpy()
     n_near = np.bincount(a, n_copies[b], len(nodes)) + np.bincount(b, n_copies[a], len(nodes))
@@ -192,8 +194,8 @@ def _name_components(rows: DataFrame, nodes: DataFrame, found: DataFrame) -> Dat
         .where("n_links > 0")
     )
     heads = materialize(members.groupBy("component").agg(F.min("first_id").alias("head")))
-    named = materialize(join_stored(members, heads, "component").select("digest", "n_links", "head"))
-    joined = join_stored(rows.fillna("", "digest"), named, "digest", "left")
+    named = join_stored(members, heads, "component").select("digest", "n_links", "head")
+    joined = join_stored(rows.fillna("", "digest"), materialize(named), "digest", "left")
     component = F.coalesce("head", "vec_id")
     return joined.select(
         "vec_id",

@@ -26,8 +26,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int, seed: int
     marks = [F.max((F.col(name) != 0).cast("int")).alias(name) for name in names]
     usable = labels.dropna().groupBy("doc_id").agg(*marks)
     known = usable.join(docs.select("doc_id").distinct(), "doc_id")
-    drawn = known.withColumn("lot", F.xxhash64(F.lit(seed), "doc_id")).orderBy("lot").limit(max_rows)
-    rows = docs.join(F.broadcast(drawn), "doc_id")
+    drawn = known.withColumn("lot", F.xxhash64(F.lit(seed), "doc_id")).orderBy("lot")
+    rows = docs.join(F.broadcast(drawn.limit(max_rows)), "doc_id")
     return rows.groupBy("text").agg(*(F.min(name).alias(name) for name in ("lot", *inputs)), *marks)
 
 

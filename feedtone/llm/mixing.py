@@ -22,7 +22,7 @@ from feedtone.llm.frames import boxed, unboxed
 from feedtone.storage.scratch import materialize
 
 BLOCK_ROWS = 8
-# The finest ratio that weights can state. The table of one period, which is broadcast, is this long.
+# The most that weights may sum to, which bounds the broadcast table of one period.
 MAX_PERIOD = 20_000
 # About this many rows of a source are put in order by one task.
 RANGE_ROWS = 50_000
@@ -77,7 +77,8 @@ def mix(
     in_last_period = F.size(F.filter("slots", lambda slot: slot < n_slots % period))
     lanes = lanes.withColumn("n_draws", (share * (n_slots // period) + in_last_period) * block_rows)
     draws = F.when(rank < F.col("n_draws"), F.sequence(rank, F.col("n_draws") - 1, size))
-    drawn = ranked.join(F.broadcast(lanes), "lane", "left").withColumn("draw", F.explode_outer(draws))
+    scheduled = ranked.join(F.broadcast(lanes), "lane", "left")
+    drawn = scheduled.withColumn("draw", F.explode_outer(draws))
 
     draw = F.col("draw")
     block = _quotient(draw, block_rows)
@@ -114,7 +115,8 @@ def period_schedule(spark: SparkSession, shares: list[int]) -> DataFrame:
     slots = F.slice(F.sequence(F.lit(0), F.lit(period)), 1, period)
     order = F.aggregate(slots, start, serve, lambda state: state["order"])
     served = spark.range(1, numPartitions=1).select(F.posexplode(order).alias("slot", "lane"))
-    return materialize(served.groupBy("lane").agg(F.array_sort(F.collect_list("slot")).alias("slots")))
+    own_slots = F.array_sort(F.collect_list("slot")).alias("slots")
+    return materialize(served.groupBy("lane").agg(own_slots))
 
 
 def _state(served: Column, order: Column) -> Column:
@@ -135,7 +137,7 @@ def _deadline(block: Column, share: Column, period: int) -> Column:
     return _quotient((block + 1) * period + share - 1, share)
 
 
-def _rank_in_lanes(docs: DataFrame, names: list[str], seed: int) -> tuple[DataFrame, dict[int, int]]:
+def _rank_in_lanes(docs: DataFrame, names: list[str], seed: int) -> tuple[DataFrame, dict]:
     """The boxed rows with their ``lane``, its ``size`` and a random ``rank``; and each lane's size.
 
     Rows are ordered by a hash, whose leading bits cut even a huge source into small ranges. Each

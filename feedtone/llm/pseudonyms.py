@@ -61,9 +61,9 @@ def _rewrite(docs: DataFrame, permute: Permutation, spans: str | None) -> DataFr
     rewrite = per_slice(partial(_rewrite_texts, permute=permute), f"text binary, spans {_SPANS}")
     # Only texts that can hold an identifier are sent to Python.
     rows = boxed(docs, old=text, new=rewrite(F.when(text.rlike(HINT), text.cast("binary"))))
-    new_text = F.coalesce(F.col("new.text").cast("string"), "old")
+    row = F.col("row").withField("text", F.coalesce(F.col("new.text").cast("string"), "old"))
     found = {spans: F.coalesce("new.spans", F.array())} if spans else {}
-    return unboxed(rows.withColumns({"row": F.col("row").withField("text", new_text), **found}), *found)
+    return unboxed(rows.withColumns({"row": row, **found}), *found)
 
 
 def _rewrite_texts(texts: pa.Array, permute: Permutation) -> pa.Array:

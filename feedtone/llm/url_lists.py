@@ -18,7 +18,10 @@ from feedtone.storage.scratch import materialize
 BLOCK, ALLOW, REMOVE = "block", "allow", "remove"
 
 # An optional scheme and user, the host (group 1), an optional port, and the path (group 2).
-_URL = r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:\s]*)[^/?#]*([^?#\s]*)"
+_URL = (
+    r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#]*@)?"
+    r"(\[[^\]]*\]|[^/?#:\s]*)[^/?#]*([^?#\s]*)"
+)
 
 
 def validity_intervals(changes: DataFrame) -> DataFrame:
@@ -70,9 +73,9 @@ def judge_captures(captures: DataFrame, changes: DataFrame) -> DataFrame:
     fetch = content_digest(F.concat_ws(" ", F.xxhash64(fetched_at), url))
     fetches = captures.select(url.alias("url"), fetched_at).dropna().distinct()
     covering = F.explode(_covering_entries(F.col("url"), *deepest)).alias("entry")
-    listed = join_stored(fetches.select(fetch.alias("fetch"), fetched_at, covering), intervals, "entry")
-    active = listed.where(
-        (F.col("valid_from") <= fetched_at) & F.coalesce(fetched_at < F.col("valid_to"), F.lit(True))
+    expanded = fetches.select(fetch.alias("fetch"), fetched_at, covering)
+    active = join_stored(expanded, intervals, "entry").where(
+        "valid_from <= fetched_at AND (fetched_at < valid_to OR valid_to IS NULL)"
     )
     shown = ("list_name", "entry", "valid_from", "valid_to")
     blocks = (F.col("action") == BLOCK).alias("blocked")
@@ -106,7 +109,8 @@ def _covering_entries(url: Column, most_labels: int, most_steps: int) -> Column:
     def combine(labels: Column, steps: Column) -> Column:
         def below(n_labels: Column) -> Column:
             host = F.slice(labels, -n_labels, n_labels)
-            return F.transform(up_to(steps, most_steps), lambda n: _entry(host, F.slice(steps, 1, n)))
+            depths = up_to(steps, most_steps)
+            return F.transform(depths, lambda depth: _entry(host, F.slice(steps, 1, depth)))
 
         return F.flatten(F.transform(F.array_remove(up_to(labels, most_labels), 0), below))
 

@@ -27,6 +27,8 @@ from feedtone.storage.scratch import materialize, scratch_scope
 MIN_REVISIT_BYTES = 100
 RECORDS_PER_FILE = 5000
 
+_RECORD = from_arrow_schema(warc_records.RECORD)
+
 
 def captures_of(pages: DataFrame, fetched_at: datetime | None = None) -> DataFrame:
     """Pages (``page_id``, ``url``, ``html``) as captures made at one time, by default now.
@@ -91,13 +93,12 @@ def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> Data
     """
     reader = spark.read.format("binaryFile")
     files = reader.load(path, pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True)
-    return files.select("path", "content").mapInArrow(
-        partial(warc_records.decode_files, payloads=payloads), from_arrow_schema(warc_records.RECORD)
-    )
+    decode = partial(warc_records.decode_files, payloads=payloads)
+    return files.select("path", "content").mapInArrow(decode, _RECORD)
 
 
 def resolve_revisits(records: DataFrame) -> DataFrame:
-    """Give each revisit the ``payload``, ``payload_bytes`` and page (``refers_to``) of its response.
+    """Give each revisit its response's ``payload``, ``payload_bytes`` and page (``refers_to``).
 
     That is the response with the same payload digest, or the first of several. All three stay null
     for a revisit whose response is not among the records. Responses pass through.

@@ -137,9 +137,10 @@ def _read_record(first_line: bytes, stream: BinaryIO) -> tuple[dict[str, str], b
 
 
 def _row(fields: Mapping[str, str], block: bytes, payloads: bool) -> dict[str, Any]:
-    is_http = fields.get("content-type", "").startswith("application/http")
-    blank_line = re.search(rb"\r?\n\r?\n|\Z", block) if is_http else None
-    head, payload = (block[: blank_line.end()], block[blank_line.end() :]) if is_http else (None, block)
+    head, payload = None, block
+    if fields.get("content-type", "").startswith("application/http"):
+        end = re.search(rb"\r?\n\r?\n|\Z", block).end()
+        head, payload = block[:end], block[end:]
     is_response = fields["warc-type"] == RESPONSE
     digest = _in_hex(fields.get("warc-payload-digest", ""))
     if is_response:

@@ -49,7 +49,7 @@ def test_a_later_link_leans_on_an_earlier_one(spark):
     rude = [f"rude{word}" for word in prose(rng, 25)]
     marks = [int(rng.random() < 0.25) for _ in range(1200)]
     texts = [" ".join(prose(rng, 20, 200) + rng.sample(rude, 2 * mark)) for mark in marks]
-    labels = local_table(spark, [(n, m, m) for n, m in enumerate(marks)], "doc_id long, a int, b int")
+    labels = local_table(spark, zip(range(1200), marks, marks), "doc_id long, a int, b int")
     links = toxicity.train_chain(documents(spark, enumerate(texts)), labels, ["a", "b"]).links
     assert links["b"].input_weights[-1] > 1
     assert links["b"].word_weights.sum() < links["a"].word_weights.sum()
@@ -67,7 +67,7 @@ def test_models_without_examples_still_score(spark):
 
 
 def test_the_sample_is_bounded_and_settles_conflicts(spark):
-    docs = documents(spark, [(1, "a"), (2, "a"), (3, "b"), (3, "b"), (4, "c"), (None, "d"), (5, "e")])
+    docs = documents(spark, zip([1, 2, 3, 3, 4, None, 5], "aabbcde"))
     marks = [(1, 0), (2, 1), (3, 0), (3, 1), (4, None), (None, 1), (5, 0), (6, 1)]
     labels = local_table(spark, marks, "doc_id long, mark int")
     sample = labelled_sample(docs, labels, 10, 0).select("text", "mark")
@@ -81,19 +81,19 @@ def test_the_sum_of_squares_identity_adds_up_all_pairs():
     machine = quality.FactorisationMachine((), np.zeros(0), np.zeros(0), weights, factors)
     logits, _ = machine.logits(quality.Features(np.arange(8), values, np.array([5, 3])))
     for logit, own in zip(logits, (range(5), range(5, 8))):
-        pairs = (factors[:, a] @ factors[:, b] * values[a] * values[b] for a, b in combinations(own, 2))
+        pairs = (a @ b for a, b in combinations((factors * values).T[own], 2))
         assert logit == pytest.approx(weights[-1] + weights[own] @ values[own] + sum(pairs))
 
 
 def test_the_machine_learns_what_no_linear_model_can(spark):
     rows = [(n, f"{('verse', 'code')[n % 2]} w{n}", "ab"[n // 2 % 2]) for n in range(400)]
     docs = local_table(spark, rows, "doc_id long, text string, site string")
-    labels = docs.select("doc_id", F.expr("int(startswith(text, 'v') = (site = 'a'))").alias("quality"))
+    labels = docs.selectExpr("doc_id", "int(startswith(text, 'v') = (site = 'a')) AS quality")
     machine = quality.train_quality_model(docs, labels.where("doc_id < 300"), ["site"])
     scored = quality.score_quality(docs.where("doc_id >= 300"), machine).join(labels, "doc_id")
     assert scored.where("predicted = quality").count() >= 95
 
-    odd = with_clashing_columns(documents(spark, ODD)).withColumn("site", F.lit(None).cast("string"))
+    odd = with_clashing_columns(documents(spark, ODD)).withColumn("site", F.expr("string(NULL)"))
     scores = [row.score for row in quality.score_quality(odd, machine).collect()]
     assert all(0 <= score <= 1 for score in scores)
     assert scores[0] == scores[1] and scores[3] == scores[4]
@@ -101,7 +101,7 @@ def test_the_machine_learns_what_no_linear_model_can(spark):
 
 def test_held_out_labels_are_predicted_but_never_learned(spark, sample_dir, tmp_path):
     scored = plans.quality_scores(spark, sample_dir).collect()
-    labels = {row.doc_id: row.quality for row in read_corpus_table(spark, sample_dir, "labels").collect()}
+    labels = dict(read_corpus_table(spark, sample_dir, "labels").drop("toxic").collect())
     held_out = {row.doc_id for row in scored if row.held_out}
     assert held_out == {r.doc_id for r in scored if zlib.crc32(str(r.doc_id).encode()) % 4 == 2}
     tested = [r.predicted == labels[r.doc_id] for r in scored if r.held_out and r.doc_id in labels]

@@ -38,14 +38,15 @@ def corpus() -> tuple[list[tuple], list[tuple]]:
     rng = random.Random(4)
     first, second = prose(rng, 25, 40), prose(rng, 10, 40)
     items = [
-        (10, " ".join(first)), (9, " ".join(first[5:])), (2, " ".join(second)), (2, " ".join(second)),
+        (10, " ".join(first)), (9, " ".join(first[5:])),
+        (2, " ".join(second)), (2, " ".join(second)),
         (3, "Été, 42!"), (4, "solo"), (5, None), (6, "?!"), (None, "no name"), (7, "la " * 12),
     ]
     docs = [
         (1, None), (2, ""), (3, "-- " + ", ".join(first).upper()), (4, " ".join(first[:9])),
         (5, " ".join(first[:11] + ["x"] + first[11:])), (6, "Été_42 été 42 ÉTÉ 42 ÉTé 42"),
-        (7, "solo SOLO solos"), (7, "solo SOLO solos"), (7, "the same id"), (None, "no name at all"),
-        (None, "clean"), (8, "la " * 9), (9, "la " * 300),
+        (7, "solo SOLO solos"), (7, "solo SOLO solos"), (7, "the same id"),
+        (None, "no name at all"), (None, "clean"), (8, "la " * 9), (9, "la " * 300),
         (11, " ".join(prose(rng, 40_000, 40) + second)), (12, " ".join(reversed(second))),
     ]
     return docs + [(n, " ".join(prose(rng, 60, 40))) for n in range(20, 50)], items

@@ -27,14 +27,15 @@ def clusters() -> tuple[list[tuple], list[tuple]]:
     labels = rng.integers(2, size=600)
     unit = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
     linked = (unit @ unit.T >= 0.98) & (labels[:, None] == labels) & ~np.eye(600, dtype=bool)
-    first = {n: min(group) for n, group in groups_of(range(600), np.argwhere(linked).tolist()).items()}
+    first = list(map(min, groups_of(range(600), np.argwhere(linked).tolist()).values()))
     result = [(n, int(linked[n].sum()), first[n], n == first[n]) for n in range(600)]
     return list(zip(range(600), matrix.tolist(), labels.tolist())), bag(result)
 
 
 def test_nearly_all_links_are_found_and_no_false_one(spark):
     rows, expected = clusters()
-    found, true = ({row[0]: row[1] for row in each} for each in (deduplicated(spark, rows), expected))
+    found = dict(row[:2] for row in deduplicated(spark, rows))
+    true = dict(row[:2] for row in expected)
     assert all(found[vec_id] <= true[vec_id] for vec_id in true)
     assert sum(found.values()) >= 0.99 * sum(true.values()) > 3000
 

@@ -35,7 +35,8 @@ def earliest_deadline_first(shares: dict[str, Fraction], n_slots: int) -> list[t
 
 
 @pytest.mark.parametrize(
-    "weights", [{"a": 1, "b": 1, "c": 1, "d": 1, "e": 12}, {"a": 37, "b": 29, "c": 17, "d": 3, "e": 11}]
+    "weights",
+    [{"a": 1, "b": 1, "c": 1, "d": 1, "e": 12}, {"a": 37, "b": 29, "c": 17, "d": 3, "e": 11}],
 )
 def test_every_prefix_is_less_than_one_block_from_its_target(spark, weights):
     docs = corpus(spark, a=400, b=7, c=90, d=250, e=61)
@@ -64,7 +65,7 @@ def test_a_source_is_used_up_before_it_repeats_in_any_partitioning(spark, as_if_
 
 
 def test_odd_rows_and_weights_have_defined_results(spark):
-    rows = [(1, None, "a"), (1, None, "a"), (None, "", None), (2, "x" * 10**6, "new"), (3, "x", "no")]
+    rows = [(1, None, "a")] * 2 + [(None, "", None), (2, "x" * 10**6, "new"), (3, "x", "no")]
     docs = with_clashing_columns(local_table(spark, rows, DOCS)).withColumn("Slot", F.lit("old"))
     mixed = mix(docs, {"a": 1, None: 1, "no": 0, "absent": 5}, block_rows=1, n_slots=4)
     found = mixed.collect()

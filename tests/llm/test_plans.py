@@ -49,7 +49,8 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path, keyed):
     assert found.keys() == texts.keys() - {*range(25), 100, 101, 102}
     assert [n for n, text in found.items() if text != texts[n]] == [103]
     assert card not in found[103] and len(found[103]) == len(texts[103])
-    assert sorted(row.position for row in mixed) == list(range(96)) and keeps_clashing_columns(mixed)
+    assert sorted(row.position for row in mixed) == list(range(96))
+    assert keeps_clashing_columns(mixed)
 
 
 def test_the_pipeline_passes_empty_tables(spark, tmp_path, keyed):

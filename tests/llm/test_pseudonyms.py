@@ -1,4 +1,7 @@
-"""Pseudonyms keep formats and links, and can be undone. All identifiers are made up for the tests."""
+"""Pseudonyms keep formats and links, and can be undone.
+
+All identifiers here are made up for the tests.
+"""
 
 from __future__ import annotations
 
@@ -80,7 +83,8 @@ def test_any_list_of_identifiers_comes_back(values):
 
 def test_odd_rows_pass_through_and_come_back(spark):
     card = "4111111111111111"
-    rows = [(1, None), (2, ""), (None, f"😀 {card}"), (3, card), (3, card), (4, "a\n" * 10**6 + card)]
+    rows = [(1, None), (2, ""), (None, f"😀 {card}"), (3, card), (3, card)]
+    rows.append((4, "a\n" * 10**6 + card))
     docs = with_clashing_columns(documents(spark, rows))
     found = pseudonymise(docs, KEY, spans="spans").collect()
     assert keeps_clashing_columns(found)

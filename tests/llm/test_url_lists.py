@@ -56,14 +56,17 @@ def test_verdicts_equal_a_replay_of_the_lists(spark, as_if_large):
     rng = random.Random(7)
 
     def address() -> str:
-        hosts = ["a.example", "a.example", "x.a.example", "xa.example", "y.x.a.example", "b.example"]
+        hosts = ["a.example"] * 2 + ["x.a.example", "xa.example", "y.x.a.example", "b.example"]
         return rng.choice(hosts) + rng.choice(["", "", "/p", "/pq", "/p/q", "/p/q/r"])
 
     changes = [
-        (rng.choice("xy"), address(), rng.choice(ACTIONS), day(rng.randint(2, 20))) for _ in range(90)
+        (rng.choice("xy"), address(), rng.choice(ACTIONS), day(rng.randint(2, 20)))
+        for _ in range(90)
     ]
     captures = [(address(), day(rng.randint(1, 21))) for _ in range(400)]
-    judged = judge_captures(local_table(spark, captures, CAPTURES), local_table(spark, changes, CHANGES))
+    judged = judge_captures(
+        local_table(spark, captures, CAPTURES), local_table(spark, changes, CHANGES)
+    )
     expected = [replayed(*capture, changes) for capture in captures]
     assert bag(row[:6] for row in judged.collect()) == bag(expected)
 
@@ -81,7 +84,8 @@ def test_odd_captures_have_defined_results(spark):
         None: False,
     }
     rows = [(url, day(2)) for url in verdicts] + [("bad.example/ads", None)]
-    captures = with_clashing_columns(local_table(spark, rows, CAPTURES)).withColumn("entry", F.lit(1))
+    captures = with_clashing_columns(local_table(spark, rows, CAPTURES))
+    captures = captures.withColumn("entry", F.lit(1))
     changes = local_table(spark, [("x", "bad.example/ads", "block", day(2))], CHANGES)
     found = judge_captures(captures, with_clashing_columns(changes)).collect()
     assert keeps_clashing_columns(found)

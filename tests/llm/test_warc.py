@@ -43,7 +43,8 @@ def foreign_record(kind: str, url: str, payload: bytes) -> bytes:
     head = (
         f"WARC/1.0\r\nwarc-type: {kind}\r\nWARC-Target-URI: {url}\r\n"
         f"WARC-Date: 2020-01-02T03:04:05Z\r\nWARC-Payload-Digest: sha1:{digest}\r\n"
-        f"Content-Type: application/http;\r\n msgtype=response\r\nContent-Length: {len(block)}\r\n\r\n"
+        "Content-Type: application/http;\r\n msgtype=response\r\n"
+        f"Content-Length: {len(block)}\r\n\r\n"
     )
     return head.encode() + block + b"\r\n\r\n"
 
