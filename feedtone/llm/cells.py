@@ -15,17 +15,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedtone.operators.ordering import number_in_order
 from feedtone.storage.scratch import materialize
 
 TILE_NODES = 1024
-CELL = ("left_tile", "right_tile")
+_CELL = ("low_tile", "high_tile")
 
 Check = Callable[[pa.Table, np.ndarray], pa.Table]
 
 
 def in_tiles(rows: DataFrame, order: list[str], capacity: Column) -> DataFrame:
     """Sort the rows and store them with a ``tile`` that ``capacity`` neighbours share."""
-    placed = rows.orderBy(*order).withColumn("place", F.monotonically_increasing_id())
+    placed = number_in_order(rows, order, "place")
     tile = F.col("place") - F.col("place") % capacity
     return materialize(placed.withColumn("tile", tile).drop("place"))
 
@@ -36,19 +37,20 @@ def check_cells(blocks: DataFrame, items: DataFrame, check: Check, schema: str)
     ``blocks`` has ``left_tile`` and ``right_tile``, and their nodes in the arrays ``left`` and
     ``right``. The matrix marks each pair of different rows once, above its diagonal.
     """
-    blocks = materialize(blocks.select(*CELL, "left", "right"))
+    cell = (pick("left_tile", "right_tile") for pick in (F.least, F.greatest))
+    blocks = materialize(blocks.select(*cell, "left", "right").toDF(*_CELL, "left", "right"))
     nodes = F.array_distinct(F.flatten(F.collect_list(F.concat("left", "right"))))
-    needed = blocks.groupBy(*CELL).agg(nodes.alias("nodes"))
+    needed = blocks.groupBy(*_CELL).agg(nodes.alias("nodes"))
     shipped = needed.select(
-        *(F.col(name).alias(f"to_{name}") for name in CELL), F.explode("nodes").alias("node")
+        *(F.col(name).alias(f"to_{name}") for name in _CELL), F.explode("nodes").alias("node")
     ).join(items, "node")
 
     def check_cell(cell_blocks: pa.Table, cell_items: pa.Table) -> pa.Table:
         ordered = cell_items.sort_by("node").combine_chunks()
         return check(ordered, _candidates(cell_blocks, ordered["node"].to_numpy()))
 
-    by_cell = shipped.groupBy(*(f"to_{name}" for name in CELL))
-    return blocks.groupBy(*CELL).cogroup(by_cell).applyInArrow(check_cell, schema)
+    by_cell = shipped.groupBy(*(f"to_{name}" for name in _CELL))
+    return blocks.groupBy(*_CELL).cogroup(by_cell).applyInArrow(check_cell, schema)
 
 
 def _candidates(blocks: pa.Table, nodes: np.ndarray) -> np.ndarray:
