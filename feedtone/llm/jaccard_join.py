@@ -18,6 +18,7 @@ The index is built in steps, so that the large one-deletion neighbourhoods are m
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
@@ -36,7 +37,7 @@ from feedtone.llm.frames import (
 )
 from feedtone.llm.graph import connected_components, merge_components
 from feedtone.llm.segments import Similarity
-from feedtone.operators.joins import join_stored
+from feedtone.operators.joins import HOT_SHARE, join_stored
 from feedtone.storage.scratch import materialize
 
 TILE_SHINGLES = 1 << 18
@@ -124,7 +125,7 @@ def _suspects(texts: DataFrame, profiles: DataFrame, similarity: Similarity) ->
         judged.where(_shares_too_much() | F.col("ambiguous")).select(
             F.monotonically_increasing_id().alias("node"),
             (F.col("home_slack") - F.zeroifnull("home_shared")).alias("oddity"),
-            *("digest", "band", "home_slack", "guest_slack", "anchors"),
+            *("digest", "band", "cramped", "home_slack", "guest_slack", "anchors"),
         )
     )
 
@@ -170,25 +171,34 @@ def _ranked(members: DataFrame, components: DataFrame) -> DataFrame:
     )
 
 
-def _contested(members: DataFrame, similarity: Similarity, neighbourhoods: bool) -> DataFrame:
-    """The postings whose signature several components have, with the lengths of its lists."""
-    postings = members.select("node", "tile", "rank", "text").mapInArrow(
-        partial(similarity.postings, neighbourhoods=neighbourhoods), segments.POSTING
-    )
-    lists = postings.groupBy("signature").agg(
-        F.count_if(~F.col("deleted")).alias("n_whole"),
-        F.count_if("deleted").alias("n_deleted"),
-        F.min("rank").alias("low_rank"),
-        F.max("rank").alias("top_rank"),
+def _contested(members: DataFrame, index: Callable) -> DataFrame:
+    """The postings whose signature several components have, with the lengths of its lists.
+
+    Postings are shuffled once, by signature. The few hot lists are spread over many tasks, so
+    their figures are counted beforehand instead.
+    """
+    postings = members.select("node", "rank", "text").mapInArrow(index, segments.POSTING)
+    figures = {
+        "n_whole": F.count_if(~F.col("deleted")),
+        "n_deleted": F.count_if("deleted"),
+        "low_rank": F.min("rank"),
+        "top_rank": F.max("rank"),
+    }
+    is_hot = F.col("signature").isin(postings.stat.freqItems(["signature"], HOT_SHARE).first()[0])
+    of_hot = F.struct(*(figure.alias(name) for name, figure in figures.items())).alias("hot")
+    hot_lists = postings.where(is_hot).groupBy("signature").agg(of_hot)
+    in_task = Window.partitionBy("signature", F.when(F.isnotnull("hot"), F.col("node")))
+    of_others = F.struct(*(figure.over(in_task).alias(name) for name, figure in figures.items()))
+    listed = postings.join(F.broadcast(hot_lists), "signature", "left").select(
+        *postings.columns, F.coalesce("hot", of_others).alias("list")
     )
-    contested = lists.where("low_rank < top_rank AND n_whole > 0").drop("low_rank")
-    return join_stored(postings, materialize(contested), "signature")
+    return listed.select(*postings.columns, "list.*").where("low_rank < top_rank AND n_whole > 0")
 
 
 def _undecided(seeded: DataFrame, similarity: Similarity) -> DataFrame:
     """Step 3: the members that may have a partner outside their component."""
     shared = (
-        _contested(seeded, similarity, neighbourhoods=False)
+        _contested(seeded, similarity.postings)
         .groupBy("node")
         .agg(
             F.count_if(~F.col("guest")).alias("home_shared"),
@@ -196,20 +206,26 @@ def _undecided(seeded: DataFrame, similarity: Similarity) -> DataFrame:
         )
     )
     open_ones = seeded.join(shared, "node", "left").where(_shares_too_much())
-    return materialize(open_ones.select("node", "tile", "rank", "component", "text"))
+    return materialize(
+        open_ones.select("node", "tile", "band", "cramped", "rank", "component", "text")
+    )
 
 
 def _candidate_blocks(undecided: DataFrame, similarity: Similarity) -> DataFrame:
     """Step 4: the probers of each posting list against its members, tile by tile."""
-    postings = materialize(_contested(undecided, similarity, neighbourhoods=True))
-    posting_list = ["signature", "deleted"]
+    cramped_band = undecided.where("cramped").agg(F.zeroifnull(F.max("band") + 1)).first()[0]
+    index = partial(similarity.postings, deletions=True, cramped_band=cramped_band)
+    postings = materialize(_contested(undecided, index))
+    posting_list, tiles = ["signature", "deleted"], undecided.select("node", "tile")
     probers = materialize(
         _cheapest_probes(postings)
+        .join(tiles, "node")
         .groupBy(*posting_list, F.col("tile").alias("left_tile"))
         .agg(F.collect_list("node").alias("left"), F.min("rank").alias("left_rank"))
     )
     members = (
         join_stored(postings, probers.select("signature"), "signature", "semi")
+        .join(tiles, "node")
         .groupBy(*posting_list, F.col("tile").alias("right_tile"))
         .agg(F.collect_list("node").alias("right"), F.max("rank").alias("right_rank"))
     )
@@ -220,7 +236,7 @@ def _cheapest_probes(postings: DataFrame) -> DataFrame:
     """Allocate units by cost, and name the lists (``signature``, ``deleted``) that they probe.
 
     A segment's first unit finds equal segments, its second those with one shingle more or less.
-    Units that cost nothing are not among ``postings``; of the others, the ``spare`` dearest go.
+    All units are taken but the ``spare`` dearest. Most cost nothing and are not among ``postings``.
     """
     deleted, signature = F.col("deleted"), F.col("signature")
 
@@ -234,9 +250,10 @@ def _cheapest_probes(postings: DataFrame) -> DataFrame:
     one_set, worth_probing = ["node", "guest"], F.when(F.col("cost") > 0, F.col("target"))
     units = (
         postings.where("rank < top_rank")
-        .select(*one_set, "tile", "rank", "spare", "segment", F.inline(lookups))
+        .select(*one_set, "rank", "spare", "segment", "units", F.inline(lookups))
+        .where("unit <= units")
         .repartition(*one_set)
-        .groupBy(*one_set, "tile", "rank", "spare", "segment", "unit")
+        .groupBy(*one_set, "rank", "spare", "segment", "unit")
         .agg(F.sum("cost").alias("cost"), F.collect_list(worth_probing).alias("targets"))
     )
     # A second unit is priced with the first, so that it is never taken without it.
@@ -244,7 +261,7 @@ def _cheapest_probes(postings: DataFrame) -> DataFrame:
     dearest_first = Window.partitionBy(*one_set).orderBy(F.desc("price"), F.desc("unit"), "segment")
     priced = units.withColumn("price", price).where("price > 0")
     ordered = priced.withColumn("place", F.row_number().over(dearest_first))
-    return ordered.where("place > spare").select("node", "tile", "rank", F.inline("targets"))
+    return ordered.where("place > spare").select("node", "rank", F.inline("targets"))
 
 
 def _verified(blocks: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:

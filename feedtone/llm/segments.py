@@ -17,11 +17,14 @@ import pyarrow as pa
 from feedtone.llm import words
 from feedtone.llm.words import in_slices, offsets_of, places_in_runs, run_starts, scramble
 
-PROFILE = "n_shingles long, band int, home_slack long, guest_slack long, anchors array<long>"
+PROFILE = (
+    "n_shingles long, band int, cramped boolean, home_slack long, guest_slack long, "
+    "anchors array<long>"
+)
 PACKED = "bucket long, signatures binary, holders binary"
 SHARED = "key long, home_shared long, guest_shared long"
 POSTING = (
-    "node long, tile long, rank long, guest boolean, spare long, segment long, deleted boolean, "
+    "node long, rank long, guest boolean, spare long, segment long, units long, deleted boolean, "
     "signature long"
 )
 LINK = "a long, b long"
@@ -52,6 +55,10 @@ class Segments(NamedTuple):
     def signatures(self) -> np.ndarray:
         return _signature(np.repeat(self.band, self.n_filled), self.number, self.total)
 
+    def room(self) -> np.ndarray:
+        """The units that each set can allocate without looking up an empty subset."""
+        return np.add.reduceat(np.minimum(self.size, 2), offsets_of(self.n_filled)[:-1])
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -68,13 +75,15 @@ class Similarity:
         """Each text's set size and band, its first segments, and how many it can share unharmed.
 
         A set that shares no more segments with others than its slack has no partner in that band.
+        One is ``cramped`` if it cannot allocate all its units without the lists of empty subsets.
         """
         shingles, sizes = self._sets(texts)
         columns = {"n_shingles": sizes, "band": _band_of(sizes).astype(np.int32)}
-        owners, anchors = [], []
+        columns["cramped"], owners, anchors = np.zeros(len(sizes), bool), [], []
         for name, part in zip(("home_slack", "guest_slack"), self._segments(shingles, sizes)):
             columns[name] = np.zeros(len(sizes), np.int64)
             columns[name][part.rows] = part.n_filled - part.n_needed
+            columns["cramped"][part.rows] |= part.room() < part.n_needed
             leading = places_in_runs(part.n_filled) < _ANCHORS
             owners.append(np.repeat(part.rows, part.n_filled)[leading])
             anchors.append(part.signatures()[leading])
@@ -97,25 +106,29 @@ class Similarity:
             yield _pack(signatures, np.concatenate(holders), n_buckets, detour=keys.sum())
 
     def postings(
-        self, batches: Iterable[pa.RecordBatch], neighbourhoods: bool
+        self, batches: Iterable[pa.RecordBatch], deletions: bool = False, cramped_band: int = 0
     ) -> Iterator[pa.RecordBatch]:
-        """A row for each non-empty segment; with ``neighbourhoods`` also for the empty ones, and
-        for every way to delete one shingle from a segment.
+        """A row for each segment, and with ``deletions`` for each way to leave one shingle out.
+
+        Empty subsets have by far the longest lists. They are indexed only up to ``cramped_band``;
+        above it, a segment offers no more ``units`` than it has shingles.
         """
         for batch in in_slices(batches):
             for guest, part in enumerate(self._segments(*self._sets(batch["text"]))):
-                for sets, numbers, totals, deleted in _subsets(part, neighbourhoods):
-                    owners = batch.select(["node", "tile", "rank"]).take(part.rows[sets])
-                    yield pa.record_batch(
-                        {
-                            **dict(zip(owners.column_names, owners.columns)),
-                            "guest": np.full(len(sets), bool(guest)),
-                            "spare": (2 * part.n_segments - part.n_needed)[sets],
-                            "segment": numbers,
-                            "deleted": np.full(len(sets), deleted),
-                            "signature": _signature(part.band[sets], numbers, totals),
-                        }
-                    )
+                with_empty = part.band <= cramped_band
+                spare = np.where(with_empty, 2 * part.n_segments, part.room()) - part.n_needed
+                for sets, numbers, sizes, totals, deleted in _subsets(part, deletions):
+                    columns = {
+                        "node": batch["node"].take(part.rows[sets]),
+                        "rank": batch["rank"].take(part.rows[sets]),
+                        "guest": np.full(len(sets), bool(guest)),
+                        "spare": spare[sets],
+                        "segment": numbers,
+                        "units": np.where(with_empty[sets], 2, np.minimum(sizes, 2)),
+                        "deleted": np.full(len(sets), deleted),
+                        "signature": _signature(part.band[sets], numbers, totals),
+                    }
+                    yield pa.record_batch(columns).filter(with_empty[sets] | (sizes > deleted))
 
     def verify(self, items: pa.Table, candidates: np.ndarray) -> pa.Table:
         """Compare the real shingles of candidates, and return links between their components.
@@ -242,20 +255,19 @@ def _pack(
     )
 
 
-def _subsets(
-    part: Segments, neighbourhoods: bool
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, bool]]:
-    """The set, segment number and sum of subsets, and whether a shingle was deleted from them."""
+def _subsets(part: Segments, deletions: bool) -> Iterator[tuple]:
+    """Subsets by their set, their segment's number and size, their sum, and being a deletion."""
     sets = np.repeat(np.arange(len(part.rows)), part.n_filled)
-    yield sets, part.number, part.total, False
-    if neighbourhoods:
+    whole = sets, part.number, part.size, part.total
+    yield *whole, False
+    if deletions:
         empty = np.ones(part.n_segments.sum(), bool)
         empty[offsets_of(part.n_segments)[sets] + part.number] = False
         lacking = np.repeat(np.arange(len(part.rows)), part.n_segments)[empty]
-        numbers = places_in_runs(part.n_segments)[empty]
-        yield lacking, numbers, np.zeros(len(lacking), np.uint64), False
-        remainders = np.repeat(part.total, part.size) - part.shingles
-        yield np.repeat(sets, part.size), np.repeat(part.number, part.size), remainders, True
+        zeros = np.zeros(len(lacking), np.int64)
+        yield lacking, places_in_runs(part.n_segments)[empty], zeros, zeros.view(np.uint64), False
+        *segment, total = (np.repeat(each, part.size) for each in whole)
+        yield *segment, total - part.shingles, True
 
 
 def _band_of(sizes: np.ndarray) -> np.ndarray:

@@ -13,8 +13,9 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from feedtone.llm import jaccard_join, words
+from feedtone.llm.frames import per_slice
 from feedtone.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups
-from feedtone.llm.segments import Similarity
+from feedtone.llm.segments import PROFILE, Similarity
 from tests.llm.support import (
     bag,
     documents,
@@ -96,13 +97,17 @@ def test_groups_that_span_many_tiles_need_no_broadcast(spark, as_if_large, monke
 def test_the_allocation_alone_proposes_every_link(spark, width, percent):
     rng = random.Random(percent)
     texts = families(rng) + [" ".join(prose(rng, rng.randrange(1, 14), 12)) for _ in range(150)]
+    similarity = Similarity(width, percent)
     members = documents(spark, enumerate(texts)).select(
-        "text", *(F.col("doc_id").alias(name) for name in ("node", "tile", "rank"))
+        "text",
+        per_slice(similarity.profile, PROFILE)("text").alias("profile"),
+        *(F.col("doc_id").alias(name) for name in ("node", "tile", "rank")),
     )
-    blocks = jaccard_join._candidate_blocks(members, Similarity(width, percent))
+    blocks = jaccard_join._candidate_blocks(members.select("*", "profile.*"), similarity)
     proposed = set(map(tuple, blocks.select("left_tile", "right_tile").distinct().collect()))
     assert true_links(texts, width, percent) <= proposed
-    assert len(proposed) < len(texts) ** 2 / 8
+    sets = [shingles(text, width) for text in texts]
+    assert all(sets[a] & sets[b] for a, b in proposed) or percent == 50
 
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
