@@ -64,11 +64,11 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
     Of rows that are equal in id and text, one stays. ``docs`` is read several times.
     """
-    kept = _groups(docs, similarity).where("kept")
-    copies = materialize(kept.groupBy(_row_key(F.col("digest")).alias("key")).count())
+    alike = _groups(docs, similarity).groupBy(_row_key(F.col("digest")).alias("key"), "kept")
+    unusual = materialize(alike.count().where("count > 1 OR NOT kept"))
     keyed = boxed(docs, key=_row_key(content_digest(text_or_empty())))
-    single = join_stored(keyed, copies.where("count = 1").select("key"), "key", "semi")
-    repeated = join_stored(keyed, copies.where("count > 1").select("key"), "key", "semi")
+    single = join_stored(keyed, unusual.select("key"), "key", "anti")
+    repeated = join_stored(keyed, unusual.where("kept").select("key"), "key", "semi")
     return unboxed(single.unionByName(repeated.dropDuplicates(["key"])))
 
 
@@ -287,7 +287,7 @@ def _name_groups(profiles: DataFrame, components: DataFrame) -> DataFrame:
     named = join_stored(grouped.drop("first"), materialize(heads), "group").drop("group")
     rows = join_stored(profiles, materialize(named), "digest", "left")
     alone = F.isnull("head_digest")
-    is_head = F.col("doc_id").eqNullSafe(F.col("head_id")) & (F.col("digest") == F.col("head_digest"))
+    is_head = F.expr("doc_id <=> head_id AND digest = head_digest")
     return rows.select(
         "doc_id",
         "n_shingles",

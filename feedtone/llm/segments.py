@@ -100,7 +100,8 @@ class Similarity:
             keys, first = np.unique(batch["key"].to_numpy(), return_index=True)
             parts = self._segments(*self._sets(batch["text"].take(first)))
             holders = [
-                np.repeat(keys[part.rows] + guest, part.n_filled) for guest, part in enumerate(parts)
+                np.repeat(keys[part.rows] + guest, part.n_filled)
+                for guest, part in enumerate(parts)
             ]
             signatures = np.concatenate([part.signatures() for part in parts])
             yield _pack(signatures, np.concatenate(holders), n_buckets, detour=keys.sum())
@@ -219,9 +220,8 @@ def count_shared(bucket: pa.Table) -> pa.Table:
     shared = np.repeat(several, np.diff(starts, append=len(holders)))
     holders, counts = np.unique(holders[shared], return_counts=True)
     guest = holders & 1
-    return pa.table(
-        {"key": holders - guest, "home_shared": counts * (1 - guest), "guest_shared": counts * guest}
-    )
+    by_band = {"home_shared": counts * (1 - guest), "guest_shared": counts * guest}
+    return pa.table({"key": holders - guest, **by_band})
 
 
 def _pack(

@@ -28,7 +28,8 @@ from tests.llm.support import (
 
 def shingles(text: str | None, width: int = 5) -> set[tuple]:
     tokens = (text or "").encode().lower().split()
-    return {tuple(tokens[at : at + width]) for at in range(max(len(tokens) - width + 1, 1)) if tokens}
+    starts = range(max(len(tokens) - width + 1, 1))
+    return {tuple(tokens[at : at + width]) for at in starts if tokens}
 
 
 def true_links(texts: list, width: int = 5, percent: int = 75) -> set[tuple[int, int]]:
