@@ -38,7 +38,7 @@ CATEGORY_CUES = {
 _LEAST_EVIDENCE = 4.0
 # A word's first bytes count as a word too, so that what is learned carries over to its other forms.
 _STEM_BYTES = 5
-_WORD_LASSO, _WORD_RIDGE, _INPUT_RIDGE = 0.1, 0.05, 1.0
+_WORD_LASSO, _RIDGE, _LENGTH_RIDGE = 0.1, 0.05, 1.0
 _STEPS = 120
 
 
@@ -234,7 +234,7 @@ def _fitter(
     Words can only raise a probability, so no amount of harmless text hides a toxic passage.
     """
     strengths = np.sqrt(counts.frequency)
-    input_penalties = np.where(np.arange(inputs.shape[1]) > 0, _INPUT_RIDGE, 0.0)
+    input_penalties = np.array([0.0, _LENGTH_RIDGE] + [_RIDGE] * (inputs.shape[1] - 2))
 
     def fit(seen: np.ndarray) -> Link:
         usable = _evidence(counts, target, seen, n_known) >= _LEAST_EVIDENCE
@@ -244,7 +244,7 @@ def _fitter(
         for _ in range(_STEPS):
             errors = (link.predict(counts, inputs) - target) * seen
             by_word = np.bincount(counts.word, errors[counts.row] * strengths, n_known)
-            by_word = by_word * usable + _WORD_LASSO + _WORD_RIDGE * link.word_weights
+            by_word = by_word * usable + _WORD_LASSO + _RIDGE * link.word_weights
             by_input = errors @ inputs + input_penalties * link.input_weights
             # An imagined empty, harmless text holds the constant down when there are no rows.
             by_input[0] += sigmoid(link.input_weights[0]) - 0.01
