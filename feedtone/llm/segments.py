@@ -243,8 +243,9 @@ def _pack(
     starts = run_starts(buckets[order])
 
     def blobs(values: np.ndarray) -> pa.Array:
-        pieces = np.split(values[order], starts)[1:]
-        return pa.array([piece.tobytes() for piece in pieces], pa.binary())
+        offsets = np.append(starts, len(values)).astype(np.int32) * values.itemsize
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values[order])]
+        return pa.Array.from_buffers(pa.binary(), len(starts), buffers)
 
     return pa.record_batch(
         {
