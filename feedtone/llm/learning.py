@@ -1,12 +1,19 @@
-"""What the classifiers share: how they see a text, and the bounded sample they learn from."""
+"""What the classifiers share: their view of a text, their bounded sample, and their files."""
 
 from __future__ import annotations
 
+import json
+from dataclasses import asdict
+from typing import Any
+
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedtone.llm.frames import text_or_empty
+from feedtone.storage.folders import Folder, creating
+
+_MODEL_FILE = "model.json"
 
 
 def readable_text() -> Column:
@@ -31,5 +38,15 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int, seed: int
     return rows.groupBy("text").agg(*(F.min(name).alias(name) for name in ("lot", *inputs)), *marks)
 
 
+def save_classifier(spark: SparkSession, model: Any, path: str) -> None:
+    """Write the fields of a toxicity chain or a factorisation machine to a new folder."""
+    with creating(Folder(spark, path)) as draft:
+        draft.write_text(_MODEL_FILE, json.dumps(asdict(model), default=np.ndarray.tolist))
+
+
+def saved_fields(spark: SparkSession, path: str) -> dict[str, Any]:
+    return json.loads(Folder(spark, path).read_text(_MODEL_FILE))
+
+
 def sigmoid(logits: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * logits)

@@ -16,11 +16,11 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedtone.llm.frames import per_slice
-from feedtone.llm.learning import labelled_sample, readable_text, sigmoid
+from feedtone.llm.learning import labelled_sample, readable_text, saved_fields, sigmoid
 from feedtone.llm.words import as_lists, hash_folded_words, offsets_of, tally, utf8
 
 MAX_TRAINING_ROWS = 12_000
@@ -44,7 +44,8 @@ _KIND_OF_BYTE = bytes(
     next((number for number, kind in enumerate(_BYTE_KINDS) if byte in kind), len(_BYTE_KINDS))
     for byte in range(256)
 )
-_N_STATISTICS = len(_BYTE_KINDS) + 1 + 9
+# A share for each kind of byte, four statistics of the lines and five of the words.
+_N_STATISTICS = len(_BYTE_KINDS) + 1 + 4 + 5
 _N_FEATURES = WORD_BUCKETS + METADATA_BUCKETS + _N_STATISTICS
 _DESCRIPTION = "words array<smallint>, shares array<float>, tags array<int>, shape array<float>"
 
@@ -123,7 +124,7 @@ def train_quality_model(
     texts, target = table["described"].combine_chunks(), table["quality"].to_numpy()
 
     shape = texts.field("shape").flatten().to_numpy().reshape(-1, _N_STATISTICS)
-    known = shape if len(shape) else np.zeros((1, _N_STATISTICS))
+    known = shape.astype(float) if len(shape) else np.zeros((1, _N_STATISTICS))
     model = FactorisationMachine(
         tuple(metadata),
         shape_means=known.mean(axis=0),
@@ -136,6 +137,12 @@ def train_quality_model(
     return model
 
 
+def load_quality_model(spark: SparkSession, path: str) -> FactorisationMachine:
+    """The model that ``save_classifier`` wrote."""
+    metadata, *arrays = saved_fields(spark, path).values()
+    return FactorisationMachine(tuple(metadata), *map(np.array, arrays))
+
+
 def score_quality(
     docs: DataFrame, model: FactorisationMachine, threshold: float = THRESHOLD
 ) -> DataFrame:

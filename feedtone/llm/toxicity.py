@@ -15,11 +15,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedtone.llm.frames import per_slice
-from feedtone.llm.learning import labelled_sample, readable_text, sigmoid
+from feedtone.llm.learning import labelled_sample, readable_text, saved_fields, sigmoid
 from feedtone.llm.words import as_lists, hash_words_and_stems, tally
 from feedtone.storage.scratch import materialize, scratch_scope
 
@@ -126,6 +126,13 @@ def train_chain_from_cues(
     return _train(sample, {**named, "other": other, "toxic": toxic})
 
 
+def load_chain(spark: SparkSession, path: str) -> ToxicityChain:
+    """The chain that ``save_classifier`` wrote."""
+    fields = saved_fields(spark, path)
+    links = {name: Link(*map(np.array, link.values())) for name, link in fields["links"].items()}
+    return ToxicityChain(np.array(fields["vocabulary"], np.int64), links)
+
+
 def score_toxicity(
     docs: DataFrame, chain: ToxicityChain, threshold: float = THRESHOLD
 ) -> DataFrame:

@@ -2,7 +2,8 @@
 
 An entry names a host, which covers its subdomains, and optionally a path, which covers everything
 below it: ``example.org`` or ``forum.example.org/members``. A capture is expanded to the few entries
-that could cover it, so the as-of join is an equi-join with a test of the time.
+that could cover it, so the as-of join is an equi-join with a test of the time. That test is
+made once for each time the entry changed its action; saying the same again costs nothing.
 """
 
 from __future__ import annotations

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedtone.llm import plans, quality, toxicity
-from feedtone.llm.learning import labelled_sample
+from feedtone.llm.learning import labelled_sample, save_classifier
 from feedtone.llm.tables import SCHEMAS, read_corpus_table
 from feedtone.sources.tables import local_table
 from tests.llm.support import bag, documents, keeps_clashing_columns, prose, with_clashing_columns
@@ -44,6 +44,13 @@ def test_the_chain_reads_odd_rows_whole(spark, chain):
     assert bag(row[:2] for row in kept) == bag(ODD) and keeps_clashing_columns(kept)
 
 
+def test_a_saved_chain_scores_as_before(spark, sample_dir, chain, tmp_path):
+    save_classifier(spark, chain, str(tmp_path / "chain"))
+    docs = read_corpus_table(spark, sample_dir, "documents")
+    again = toxicity.score_toxicity(docs, toxicity.load_chain(spark, str(tmp_path / "chain")))
+    assert again.collect() == toxicity.score_toxicity(docs, chain).collect()
+
+
 def test_a_later_link_leans_on_an_earlier_one(spark):
     rng = random.Random(8)
     rude = [f"rude{word}" for word in prose(rng, 25)]
@@ -85,11 +92,13 @@ def test_the_sum_of_squares_identity_adds_up_all_pairs():
         assert logit == pytest.approx(weights[-1] + weights[own] @ values[own] + sum(pairs))
 
 
-def test_the_machine_learns_what_no_linear_model_can(spark):
+def test_the_machine_learns_what_no_linear_model_can(spark, tmp_path):
     rows = [(n, f"{('verse', 'code')[n % 2]} w{n}", "ab"[n // 2 % 2]) for n in range(400)]
     docs = local_table(spark, rows, "doc_id long, text string, site string")
     labels = docs.selectExpr("doc_id", "int(startswith(text, 'v') = (site = 'a')) AS quality")
-    machine = quality.train_quality_model(docs, labels.where("doc_id < 300"), ["site"])
+    trained = quality.train_quality_model(docs, labels.where("doc_id < 300"), ["site"])
+    save_classifier(spark, trained, str(tmp_path / "model"))
+    machine = quality.load_quality_model(spark, str(tmp_path / "model"))
     scored = quality.score_quality(docs.where("doc_id >= 300"), machine).join(labels, "doc_id")
     assert scored.where("predicted = quality").count() >= 95
 

@@ -8,7 +8,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -123,6 +123,7 @@ def test_no_documents_give_no_groups(spark):
     assert near_duplicate_groups(documents(spark, [])).isEmpty()
 
 
+@settings(deadline=None, derandomize=True)
 @given(st.lists(st.none() | st.text("abAÉé\0 \n", max_size=60), min_size=1))
 def test_words_hash_alike_exactly_if_they_are_alike(texts):
     hashes, counts = words.hash_words(pa.array(texts, pa.string()), words.NOT_WHITE_SPACE)

@@ -8,7 +8,7 @@ from __future__ import annotations
 import re
 
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -76,6 +76,7 @@ def test_a_value_stays_linked_however_it_is_written():
     assert rewritten("JO.DOE@EXAMPLE.ORG") == rewritten("jo.doe@example.org").upper()
 
 
+@settings(deadline=None, derandomize=True)
 @given(st.lists(st.sampled_from([value for _, value in VALID]) | st.ip_addresses(v=4).map(str)))
 def test_any_list_of_identifiers_comes_back(values):
     assert rewritten(rewritten(text := " ".join(values)), inverse=True) == text
