@@ -53,7 +53,7 @@ class ScoreArchive:
             self.table.read()
             .groupBy("batch_time", "day")
             .agg(
-                F.size(F.collect_set("file_id")).cast("bigint").alias("n_files"),
+                F.count_distinct("file_id").alias("n_files"),
                 F.count("*").alias("n_records"),
                 F.count_distinct("text").alias("n_texts"),
                 n_positive(),
