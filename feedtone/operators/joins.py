@@ -21,9 +21,11 @@ _BYTES_PER_VALUE = 24
 
 
 def fits_broadcast(lookup: DataFrame) -> bool:
-    """Measure a table of numbers and strings. It is read once, so it should be stored."""
-    strings = [F.octet_length(name) for name, kind in lookup.dtypes if kind == "string"]
-    n_rows, *lengths = lookup.agg(F.count("*"), *map(F.sum, strings)).first()
+    """Measure a table, nested values as JSON. It is read once, so it should be stored."""
+    flat = [F.col(name) for name, kind in lookup.dtypes if kind in ("string", "binary")]
+    nested = [F.to_json(name) for name, kind in lookup.dtypes if "<" in kind]
+    totals = (F.sum(F.octet_length(value)) for value in flat + nested)
+    n_rows, *lengths = lookup.agg(F.count("*"), *totals).first()
     size = n_rows * len(lookup.columns) * _BYTES_PER_VALUE + sum(n or 0 for n in lengths)
     return size <= BROADCAST_BYTES
 

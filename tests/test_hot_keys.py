@@ -60,6 +60,7 @@ def test_a_lookup_table_is_measured_in_bytes(spark, monkeypatch):
     assert joins.fits_broadcast(local_table(spark, [("a",), (None,)], "word string"))
     assert not joins.fits_broadcast(local_table(spark, [("a" * 1001,)], "word string"))
     assert not joins.fits_broadcast(spark.range(1000))
+    assert not joins.fits_broadcast(spark.sql("SELECT sequence(1, 1000) AS numbers"))
 
 
 def test_a_flood_of_ties_is_numbered_by_many_tasks(skewed):
