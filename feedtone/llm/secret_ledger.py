@@ -24,7 +24,6 @@ from feedtone.storage.scratch import materialize, scratch_scope
 
 _SCANNED = "blob string, rules array<string>"
 _FINDINGS = "blob string, rule string, start long, end long"
-_SPANS = "array<struct<kind: string, start: long, end: long>>"
 
 
 @dataclass(frozen=True)
@@ -96,7 +95,7 @@ class SecretLedger:
             if not pending.isEmpty():
                 self._commit(_with_text(pending, blobs.drop("row")), rules)
         found = join_stored(paths, materialize(self._spans(rules)), "blob", "left")
-        spans = F.from_json(F.coalesce("spans", F.lit("[]")), _SPANS)
+        spans = F.coalesce("spans", F.array())
         return unboxed(found.withColumn("spans", spans), "blob", "spans")
 
     def scanned(self) -> DataFrame:
@@ -135,13 +134,14 @@ class SecretLedger:
             findings.write.parquet((draft / "findings").path)
 
     def _spans(self, rules: Sequence[Rule]) -> DataFrame:
-        """The ordered spans of each blob that has any, as JSON, whose size can be measured."""
+        """The ordered spans of each blob that has any."""
         versions = F.lit([rule.version for rule in rules]).cast("array<string>")
         kinds = F.lit([rule.kind for rule in rules]).cast("array<string>")
         numbered = self.findings().withColumn("place", F.array_position(versions, F.col("rule")))
         kind = F.element_at(kinds, F.col("place").cast("int")).alias("kind")
-        spans = F.array_sort(F.collect_list(F.struct("start", "place", "end", kind)))
-        return numbered.where("place > 0").groupBy("blob").agg(F.to_json(spans).alias("spans"))
+        span = F.struct(kind, "start", "end").alias("span")
+        spans = F.array_sort(F.collect_list(F.struct("start", "place", span)))["span"]
+        return numbered.where("place > 0").groupBy("blob").agg(spans.alias("spans"))
 
 
 def _with_text(pending: DataFrame, blobs: DataFrame) -> DataFrame:

@@ -65,13 +65,11 @@ def write_archives(
     )
     name = content_digest(F.to_json(F.struct(F.lit(uuid.uuid4().hex), *header, "digest")))
     rows = digested.withColumn("own", F.struct(*header, name.alias("name")))
-    header_type = rows.schema["own"].dataType
 
     with scratch_scope(), creating(Folder(spark, path)) as draft:
         large = rows.where(F.octet_length("payload") >= min_revisit_bytes)
         groups = large.groupBy("digest").agg(F.min("own").alias("first"), F.count("*").alias("n"))
-        repeated = groups.where("n > 1").select("digest", F.to_json("first").alias("first"))
-        first = F.from_json("first", header_type)
+        repeated, first = groups.where("n > 1").drop("n"), F.col("first")
         records = join_stored(rows, materialize(repeated), "digest", "left").select(
             *("own", "digest", "http_head", "payload"),
             F.when(first["name"] != F.col("own.name"), first).alias("original"),
