@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Arrays of several times a slice's size are alive at once, so slices stay small.
-SLICE_BYTES = 2 * 1024 * 1024
+SLICE_BYTES = 512 * 1024
 
 # Tables for ``bytes.translate`` that say which bytes belong to a word.
 NOT_WHITE_SPACE = bytes(not bytes([byte]).isspace() for byte in range(256))
