@@ -40,7 +40,7 @@ def test_runs_and_their_losses(spark, keys, expected):
 
 def test_the_sample_loses_what_its_offsets_miss(spark, sample_dir):
     runs = topic.publisher_runs(spark, sample_dir).collect()
-    n_missing = sum(row.n_missing for row in topic.topic_delivery_audit(spark, sample_dir).collect())
-    assert sum(run.n_lost for run in runs) == n_missing
+    audit = topic.topic_delivery_audit(spark, sample_dir).collect()
+    assert sum(run.n_lost for run in runs) == sum(partition.n_missing for partition in audit)
     assert all(run.n_records <= run.highest_key + 1 for run in runs)
     assert datetime(2025, 5, 31, 19, 47, 34, 845000) in {run.first_at for run in runs}
