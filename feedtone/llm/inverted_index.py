@@ -17,6 +17,8 @@ from feedtone.storage.scratch import materialize
 
 # ASCII letters and digits, and everything beyond ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# One task indexes this much text. Its postings, fifteen times as large, are then sorted in memory.
+SEGMENT_BYTES = 5 * 1024 * 1024
 
 _POSTINGS = "term string, doc_key long, position int"
 _DOCUMENTS = "doc_key long, doc_id long, n_words long"
@@ -53,7 +55,9 @@ class PositionalIndex:
             F.col("doc_id").cast("long").alias("doc_id"),
             text_or_empty().alias("text"),
         )
-        words = keyed.select("doc_key", F.posexplode(words_of(F.col("text"))))
+        n_bytes = keyed.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0]
+        segments = keyed.repartition(n_bytes // SEGMENT_BYTES + 1)
+        words = segments.select("doc_key", F.posexplode(words_of(F.col("text"))))
         postings = words.select(
             term_of(F.col("col")).alias("term"), "doc_key", F.col("pos").alias("position")
         )
