@@ -86,13 +86,18 @@ def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> Data
     """The response and revisit records of the ``.warc`` and ``.warc.gz`` files below ``path``.
 
     The columns are those of ``warc_records.RECORD``. Without ``payloads`` those are still read,
-    measured and hashed, but not returned. A task holds one file at a time, as it is stored. A
-    damaged file stops the job with its name.
+    measured and hashed, but not returned. A gzipped file of any size streams through its task; a
+    plain one is held whole. A damaged file stops the job with its name.
     """
+    separator = warc_records.RECORD_START.decode()
+    # Spark never divides a gzipped file among tasks, so its pieces arrive together and in order.
+    gzipped = spark.read.text(
+        path, lineSep=separator, pathGlobFilter="*.warc.gz", recursiveFileLookup=True
+    ).select("_metadata.file_path", F.col("value").cast("binary"))
     reader = spark.read.format("binaryFile")
-    files = reader.load(path, pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True)
+    plain = reader.load(path, pathGlobFilter="*.warc", recursiveFileLookup=True)
     decode = partial(warc_records.decode_files, payloads=payloads)
-    return files.select("path", "content").mapInArrow(decode, _RECORD)
+    return plain.select("path", "content").union(gzipped).mapInArrow(decode, _RECORD)
 
 
 def resolve_revisits(records: DataFrame) -> DataFrame:

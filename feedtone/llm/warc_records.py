@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import base64
-import gzip
 import hashlib
 import io
 import re
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator, Mapping
+from itertools import groupby
+from operator import itemgetter
 from typing import Any, BinaryIO
 from urllib.parse import quote
 
@@ -32,6 +33,8 @@ RECORD = pa.schema(
 RESPONSE, REVISIT = "response", "revisit"
 # Spark's text writer ends every row with a separator. It is told to use a gzip member's last byte.
 LAST_BYTE = b"\0"
+# Its reader cuts files at these bytes. A payload may hold them too, so the pieces are rejoined.
+RECORD_START = b"WARC/1."
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _BATCH_BYTES = 4 * 1024 * 1024
@@ -48,17 +51,24 @@ def encode_records(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def decode_files(batches: Iterable[pa.RecordBatch], payloads: bool) -> Iterator[pa.RecordBatch]:
-    """The response and revisit records of each file's ``content``, a few megabytes at a time."""
+    """The response and revisit records of some files, a few megabytes at a time.
+
+    The rows of one ``path`` follow each other, and hold its ``content`` cut at ``RECORD_START``.
+    """
+    pieces = (
+        (path.as_py(), content.as_py())
+        for batch in batches
+        for path, content in zip(batch["path"], batch["content"])
+    )
     rows, n_bytes = [], 0
-    for batch in batches:
-        for path, content in zip(batch["path"], batch["content"]):
-            for fields, block in _read(content.as_buffer(), path.as_py()):
-                if fields.get("warc-type") in (RESPONSE, REVISIT):
-                    rows.append(_row(fields, block, payloads))
-                    n_bytes += len(block) + 500
-                if n_bytes >= _BATCH_BYTES:
-                    yield pa.RecordBatch.from_pylist(rows, RECORD)
-                    rows, n_bytes = [], 0
+    for path, own in groupby(pieces, itemgetter(0)):
+        for fields, block in _read(map(itemgetter(1), own), path):
+            if fields.get("warc-type") in (RESPONSE, REVISIT):
+                rows.append(_row(fields, block, payloads))
+                n_bytes += len(block) + 500
+            if n_bytes >= _BATCH_BYTES:
+                yield pa.RecordBatch.from_pylist(rows, RECORD)
+                rows, n_bytes = [], 0
     yield pa.RecordBatch.from_pylist(rows, RECORD)
 
 
@@ -107,11 +117,26 @@ def _member(record: bytes) -> bytes:
     return packed[:-1] if packed.endswith(LAST_BYTE) else packed + _member(b"")
 
 
-def _read(content: pa.Buffer, path: str) -> Iterator[tuple[dict[str, str], bytes]]:
-    """The fields, under lower-case names, and the block of each record of a plain or gzip file."""
-    stream: BinaryIO = io.BufferedReader(pa.BufferReader(content))
-    if content[:2].to_pybytes() == b"\x1f\x8b":
-        stream = gzip.GzipFile(fileobj=stream)
+class _Rejoined(io.RawIOBase):
+    """The pieces of a file as one stream, of which only the current piece is held."""
+
+    def __init__(self, pieces: Iterator[bytes]):
+        self._current, self._later = io.BytesIO(next(pieces)), pieces
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        n_bytes = self._current.readinto(buffer)
+        if n_bytes or (piece := next(self._later, None)) is None:
+            return n_bytes
+        self._current = io.BytesIO(RECORD_START + piece)
+        return self._current.readinto(buffer)
+
+
+def _read(pieces: Iterator[bytes], path: str) -> Iterator[tuple[dict[str, str], bytes]]:
+    """The fields, under lower-case names, and the block of each record of a file."""
+    stream = io.BufferedReader(_Rejoined(pieces))
     try:
         while line := stream.readline():
             if line.strip():

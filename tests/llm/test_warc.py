@@ -8,7 +8,9 @@ import hashlib
 import zlib
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PythonException
 
 from feedtone.llm import plans, warc, warc_records
@@ -103,6 +105,23 @@ def test_a_cut_off_archive_is_named(spark, tmp_path):
         warc.read_archives(spark, str(tmp_path)).collect()
 
 
+def test_a_cut_off_gzipped_archive_is_named(spark, tmp_path):
+    member = gzip.compress(foreign_record(warc_records.RESPONSE, "a", b"x" * 50))
+    (tmp_path / "cut.warc.gz").write_bytes(member + member[:-20])
+    with pytest.raises(Py4JJavaError, match="FAILED_READ_FILE.*cut.warc.gz"):
+        warc.read_archives(spark, str(tmp_path)).collect()
+
+
+def test_records_leave_long_before_their_file_has_been_read():
+    record = foreign_record(warc_records.RESPONSE, "a/WARC/1.0", TRICKY.encode() + b"x" * 10**5)
+    pieces = [b"", *record.split(warc_records.RECORD_START)[1:] * 10_000]
+    unread = iter(pieces)
+    batches = (pa.record_batch({"path": ["large"], "content": [piece]}) for piece in unread)
+    first = next(warc_records.decode_files(batches, payloads=True))
+    assert set(first["payload"].to_pylist()) == {TRICKY.encode() + b"x" * 10**5}
+    assert len(list(unread)) > 0.99 * len(pieces)
+
+
 def test_no_pages_give_no_records(spark, tmp_path):
     local_table(spark, [], SCHEMAS["pages"]).write.parquet(str(tmp_path / "pages.parquet"))
     assert plans.warc_revisits(spark, str(tmp_path)).isEmpty()
