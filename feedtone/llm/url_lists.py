@@ -2,8 +2,8 @@
 
 An entry names a host, which covers its subdomains, and optionally a path, which covers everything
 below it: ``example.org`` or ``forum.example.org/members``. A capture is expanded to the few entries
-that could cover it, so the as-of join is an equi-join with a test of the time. That test is
-made once for each time the entry changed its action; saying the same again costs nothing.
+that could cover it. For those that a list has ever named, an as-of join finds the one interval that
+may hold the fetch, so a capture costs the same however often an entry has changed.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedtone.functions.arrays import let
+from feedtone.llm.as_of import join_as_of
 from feedtone.llm.frames import boxed, content_digest, unboxed
 from feedtone.operators.joins import join_stored
 from feedtone.storage.scratch import materialize
@@ -75,9 +76,10 @@ def judge_captures(captures: DataFrame, changes: DataFrame) -> DataFrame:
     fetches = captures.select(url.alias("url"), fetched_at).dropna().distinct()
     covering = F.explode(_covering_entries(F.col("url"), *deepest)).alias("entry")
     expanded = fetches.select(fetch.alias("fetch"), fetched_at, covering)
-    active = join_stored(expanded, intervals, "entry").where(
-        "valid_from <= fetched_at AND (fetched_at < valid_to OR valid_to IS NULL)"
-    )
+    listing = ["entry", "list_name"]
+    listed = join_stored(expanded, materialize(intervals.select(listing).distinct()), "entry")
+    latest = join_as_of(listed, intervals, listing, at="fetched_at", since="valid_from")
+    active = latest.where("fetched_at < valid_to OR valid_to IS NULL")
     shown = ("list_name", "entry", "valid_from", "valid_to")
     blocks = (F.col("action") == BLOCK).alias("blocked")
     verdicts = active.groupBy("fetch").agg(
