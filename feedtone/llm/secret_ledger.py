@@ -2,14 +2,14 @@
 
 A blob is a text, addressed by its SHA-256. However many paths and historical versions share it, and
 however often the scan is run, each version of each rule reads it once. The ledger keeps where the
-secrets are, never the secrets themselves.
+secrets are, never the secrets themselves. A small scan shuffles only its own blobs' part of it.
 """
 
 from __future__ import annotations
 
 import hashlib
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import astuple, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -90,11 +90,13 @@ class SecretLedger:
             text_or_empty().alias("text"),
         )
         paths = materialize(blobs.drop("text"))
+        narrow = _narrower(paths.select("blob"))
         with scratch_scope():
-            pending = materialize(self._pending(paths, rules))
+            pending = materialize(_pending(paths, narrow(self.scanned()), rules))
             if not pending.isEmpty():
                 self._commit(_with_text(pending, blobs.drop("row")), rules)
-        found = join_stored(paths, materialize(self._spans(rules)), "blob", "left")
+        by_blob = materialize(_spans(narrow(self.findings()), rules))
+        found = join_stored(paths, by_blob, "blob", "left")
         spans = F.coalesce("spans", F.array())
         return unboxed(found.withColumn("spans", spans), "blob", "spans")
 
@@ -112,14 +114,6 @@ class SecretLedger:
             return local_table(self.spark, [], schema)
         return self.spark.read.schema(schema).parquet(*parts)
 
-    def _pending(self, paths: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-        """The blobs that some of the rules have not seen, with the versions of those ``rules``."""
-        done = self.scanned().groupBy("blob").agg(F.flatten(F.collect_list("rules")).alias("done"))
-        current = F.lit([rule.version for rule in rules]).cast("array<string>")
-        missing = F.array_except(current, F.coalesce("done", F.array())).alias("rules")
-        known = paths.select("blob").distinct().join(done, "blob", "left")
-        return known.select("blob", missing).where(F.size("rules") > 0)
-
     def _commit(self, unseen: DataFrame, rules: Sequence[Rule]) -> None:
         matches = F.flatten(F.array_compact(F.array(*map(_matches, rules))))
         scanned = materialize(unseen.select("blob", "rules", matches.alias("matches")))
@@ -133,15 +127,32 @@ class SecretLedger:
             scanned.drop("matches").write.parquet((draft / "scanned").path)
             findings.write.parquet((draft / "findings").path)
 
-    def _spans(self, rules: Sequence[Rule]) -> DataFrame:
-        """The ordered spans of each blob that has any."""
-        versions = F.lit([rule.version for rule in rules]).cast("array<string>")
-        kinds = F.lit([rule.kind for rule in rules]).cast("array<string>")
-        numbered = self.findings().withColumn("place", F.array_position(versions, F.col("rule")))
-        kind = F.element_at(kinds, F.col("place").cast("int")).alias("kind")
-        span = F.struct(kind, "start", "end").alias("span")
-        spans = F.array_sort(F.collect_list(F.struct("start", "place", span)))["span"]
-        return numbered.where("place > 0").groupBy("blob").agg(spans.alias("spans"))
+
+def _narrower(blobs: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """If the blobs are few, a function that drops a table's other rows before any is shuffled."""
+    if fits_broadcast(blobs):
+        return lambda table: table.join(F.broadcast(blobs), "blob", "semi")
+    return lambda table: table
+
+
+def _pending(paths: DataFrame, scanned: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """The blobs that some of the rules have not seen, with the versions of those ``rules``."""
+    done = scanned.groupBy("blob").agg(F.flatten(F.collect_list("rules")).alias("done"))
+    current = F.lit([rule.version for rule in rules]).cast("array<string>")
+    missing = F.array_except(current, F.coalesce("done", F.array())).alias("rules")
+    known = paths.select("blob").distinct().join(done, "blob", "left")
+    return known.select("blob", missing).where(F.size("rules") > 0)
+
+
+def _spans(findings: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """The ordered spans of each blob that has any."""
+    versions = F.lit([rule.version for rule in rules]).cast("array<string>")
+    kinds = F.lit([rule.kind for rule in rules]).cast("array<string>")
+    numbered = findings.withColumn("place", F.array_position(versions, F.col("rule")))
+    kind = F.element_at(kinds, F.col("place").cast("int")).alias("kind")
+    span = F.struct(kind, "start", "end").alias("span")
+    spans = F.array_sort(F.collect_list(F.struct("start", "place", span)))["span"]
+    return numbered.where("place > 0").groupBy("blob").agg(spans.alias("spans"))
 
 
 def _with_text(pending: DataFrame, blobs: DataFrame) -> DataFrame:
