@@ -6,22 +6,49 @@ are valid too, and have digits, letters and separators in the same places as the
 
 from __future__ import annotations
 
+import ipaddress
 import re
 import string
-from collections.abc import Callable, Iterator
-from datetime import date
+from collections.abc import Callable, Iterable, Iterator
 
+from feedtone.llm import dates
 from feedtone.llm.feistel import Permutation
 
-# E-mail addresses, bank accounts, payment cards, US social security numbers, calendar dates, IPv4
+# European countries by the length of their bank account numbers, which tells where one ends.
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK|FI|NL",
+    19: "SI",
+    20: "AT|EE|LT|LU",
+    21: "CH|HR|LI|LV",
+    22: "BG|DE|GB|IE",
+    24: "AD|CZ|ES|RO|SE|SK",
+    25: "PT",
+    26: "IS|TR",
+    27: "FR|GR|IT|MC|SM",
+    28: "CY|HU|PL",
+    31: "MT",
+}
+_EUROPEAN_IBAN = "|".join(
+    rf"(?:{countries})\d\d(?: ?[A-Z0-9]){{{length - 4}}}"
+    for length, countries in _IBAN_COUNTRIES.items()
+)
+_HEX = "[0-9A-Fa-f]"
+
+# E-mail addresses, bank accounts, payment cards, US social security numbers, calendar dates, IP
 # addresses, and international or North American telephone numbers.
 _PATTERNS = {
     "email": r"(?<![\w.%+-])[\w.%+-]{1,64}@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}",
-    "iban": r"[A-Z]{2}\d{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4})(?: \d{4}){2,6}(?: \d{1,3})?)",
+    "iban": (
+        rf"(?=[A-Z][A-Z]\d)(?:{_EUROPEAN_IBAN})"
+        r"|[A-Z]{2}\d{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4})(?: \d{4}){2,6}(?: \d{1,3})?)"
+    ),
     "card": r"\d{13,19}|\d{4}(?: \d{4}){3}|\d{4}(?:-\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}",
     "ssn": r"\d{3}-\d{2}-\d{4}",
-    "date": r"\d{4}-\d\d-\d\d(?:T\d\d)?|\d\d\.\d\d\.\d{4}|\d\d/\d\d/\d{4}",
+    "date": dates.PATTERN,
     "ip": r"(?<!\d\.)\d{1,3}(?:\.\d{1,3}){3}(?!\.\d)",
+    "ipv6": rf"{_HEX}{{4}}(?:::?{_HEX}{{1,4}}){{1,7}}(?!\.\d)",
     "phone": (
         r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}"
         r"|\+\d{8,15}|\+\d{1,3}(?:[ -]\d{1,4}){1,3}[ -]\d{2,8}(?!\.\d)"
@@ -36,9 +63,6 @@ _IDENTIFIER = re.compile(rf"(?:(?<![A-Za-z0-9])|(?=[+(]))(?:{_ANY_KIND})(?![A-Za
 HINT = "[0-9@]"
 _HINT_TO_LINE_END = re.compile(f"{HINT}.*")
 
-_FIRST_DAY, _LAST_DAY = date(1900, 1, 1).toordinal(), date(2099, 12, 31).toordinal()
-# Where year, month and day start in a date, by its separator.
-_DATE_LAYOUTS = {"-": (0, 5, 8), ".": (6, 3, 0), "/": (6, 0, 3)}
 # The octets with one, two and three digits.
 _OCTETS = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
 # The alphabets within which the characters of a name are permuted.
@@ -48,16 +72,23 @@ _ALPHABETS = (
     string.ascii_uppercase,
     "àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþ",
     "ÀÁÂÃÄÅÆÇÈÉÊËÌÍÎÏÐÑÒÓÔÕÖØÙÚÛÜÝÞ",
+    "абвгдеёжзийклмнопрстуфхцчшщъыьэюя",
+    "АБВГДЕЁЖЗИЙКЛМНОПРСТУФХЦЧШЩЪЫЬЭЮЯ",
 )
 _ALPHABET_OF = {symbol: alphabet for alphabet in _ALPHABETS for symbol in alphabet}
 
 
 def replacements(text: str, permute: Permutation) -> Iterator[tuple[str, int, str]]:
-    """The kind, start and pseudonym of each valid identifier in the text."""
+    """The kind, start and pseudonym of each valid identifier in the text.
+
+    A match that is not valid hides nothing: the search goes on inside it.
+    """
     for hint in _HINT_TO_LINE_END.finditer(text):
-        for match in _IDENTIFIER.finditer(text, text.rfind("\n", 0, hint.start()) + 1, hint.end()):
+        done = text.rfind("\n", 0, hint.start()) + 1
+        while match := _IDENTIFIER.search(text, done, hint.end()):
             if pseudonym := FORMATS[match.lastgroup](match[0], permute):
                 yield match.lastgroup, match.start(), pseudonym
+            done = match.end() if pseudonym else match.start() + 1
 
 
 def _email(value: str, permute: Permutation) -> str:
@@ -65,7 +96,7 @@ def _email(value: str, permute: Permutation) -> str:
     name, _, domain = value.partition("@")
     symbols = [symbol for symbol in name if symbol in _ALPHABET_OF]
     image = _permuted("".join(symbols).lower(), permute, f"email {domain.lower()}")
-    cased = (new.upper() if old.isupper() else new for old, new in zip(symbols, image))
+    cased = _cased_like(symbols, image)
     return "".join(next(cased) if old in _ALPHABET_OF else old for old in name) + f"@{domain}"
 
 
@@ -103,23 +134,6 @@ def _ssn(value: str, permute: Permutation) -> str | None:
     return f"{area + 1 + (area >= 665):03}-{group + 1:02}-{serial + 1:04}"
 
 
-def _date(value: str, permute: Permutation) -> str | None:
-    """A day from 1900 to 2099 becomes the same other day in whichever layout it is written."""
-    starts = _DATE_LAYOUTS[value.lstrip(string.digits)[0]]
-    fields = [slice(start, start + width) for start, width in zip(starts, (4, 2, 2))]
-    try:
-        day = date(*(int(value[field]) for field in fields)).toordinal()
-    except ValueError:
-        return None
-    if not _FIRST_DAY <= day <= _LAST_DAY:
-        return None
-    image = _FIRST_DAY + permute.of_number(day - _FIRST_DAY, _LAST_DAY - _FIRST_DAY + 1, "date")
-    written = list(value)
-    for field, digits in zip(fields, date.fromordinal(image).isoformat().split("-")):
-        written[field] = digits
-    return "".join(written)
-
-
 def _ip(value: str, permute: Permutation) -> str | None:
     """Every octet keeps its number of digits."""
     octets = value.split(".")
@@ -130,6 +144,22 @@ def _ip(value: str, permute: Permutation) -> str | None:
     return ".".join(str(ord(symbol)) for symbol in image)
 
 
+def _ipv6(value: str, permute: Permutation) -> str | None:
+    """The first group and all zeros stay, so the short and long forms of an address stay equal."""
+    try:
+        ipaddress.IPv6Address(value)
+    except ValueError:
+        return None
+    network, rest = value[:4], value[4:]
+    symbols = [symbol for symbol in rest.lower() if symbol not in "0:"]
+    if not (symbols and _digits(value)):
+        return None
+    alphabets = ["123456789" if symbol.isdigit() else "abcdef" for symbol in symbols]
+    image = iter(permute.of_symbols(symbols, alphabets, f"ipv6 {network.lower()}"))
+    lowered = (old if old in "0:" else next(image) for old in rest)
+    return network + "".join(_cased_like(rest, lowered))
+
+
 def _phone(value: str, permute: Permutation) -> str | None:
     """The first digit after a plus, the world zone, stays. A number without one is of zone 1."""
     digits = _digits(value)
@@ -144,8 +174,9 @@ FORMATS: dict[str, Callable[[str, Permutation], str | None]] = {
     "iban": _iban,
     "card": _card,
     "ssn": _ssn,
-    "date": _date,
+    "date": dates.pseudonym,
     "ip": _ip,
+    "ipv6": _ipv6,
     "phone": _phone,
 }
 
@@ -158,6 +189,10 @@ def _permuted(symbols: str, permute: Permutation, domain: str) -> str:
     return permute.of_symbols(symbols, [_ALPHABET_OF[symbol] for symbol in symbols], domain)
 
 
+def _cased_like(model: Iterable[str], symbols: Iterable[str]) -> Iterator[str]:
+    return (new.upper() if old.isupper() else new for old, new in zip(model, symbols))
+
+
 def _refill(value: str, symbols: str) -> str:
     """The value's separators, with ``symbols`` in place of its digits and letters."""
     fresh = iter(symbols)

@@ -50,7 +50,11 @@ def pseudonymise(docs: DataFrame, key: bytes, spans: str | None = None) -> DataF
 
 
 def restore(docs: DataFrame, key: bytes) -> DataFrame:
-    """Undo ``pseudonymise`` with the same key."""
+    """Undo ``pseudonymise`` with the same key.
+
+    Identifiers are found anew. So one that overlaps an invalid number, such as a card right after
+    four more digits, does not come back if its pseudonym happens to make that number valid.
+    """
     return _rewrite(docs, Permutation(key, inverse=True), None)
 
 

@@ -6,6 +6,8 @@ All identifiers here are made up for the tests.
 from __future__ import annotations
 
 import re
+from datetime import date, timedelta
+from ipaddress import IPv6Address
 
 import pytest
 from hypothesis import given, settings
@@ -26,7 +28,11 @@ VALID = [
     ("card", "4111111111111111"), ("card", "4111-1111-1111-1111"), ("card", "3782 822463 10005"),
     ("ssn", "123-45-6789"), ("date", "2024-02-29"), ("date", "29.02.2024"), ("date", "02/29/2024"),
     ("ip", "192.0.2.17"), ("phone", "+1 (136) 555-0142"), ("phone", "202-555-0142"),
-    ("phone", "+44 20 7946 0958"),
+    ("phone", "+44 20 7946 0958"), ("email", "Иван.Петров@example.org"),
+    ("iban", "FR14 2004 1010 0505 0001 3M02 606"), ("iban", "BE68 5390 0754 7034"),
+    ("date", "31/12/1999"), ("date", "3/7/1985"), ("date", "3 September 1985"),
+    ("date", "March 23, 1985"), ("date", "07-May-2001"), ("date", "2024-02-29T12"),
+    ("ipv6", "2001:db8::8A2e:370:7334"), ("ipv6", "2001:0db8:0:0:0:ff00:42:8329"),
 ]
 
 
@@ -60,6 +66,7 @@ def test_a_pseudonym_is_another_valid_value_of_the_same_shape(kind, value):
     [
         "4111111111111112", "x4111111111111111", "DE88370400440532013000", "666-45-6789",
         "2023-02-29", "1066-10-14", "256.1.1.1", "1.2.3.4.5", "01.2.3.4", "CC BY-NC 4.0.", "a@b",
+        "31 April 2020", "13/13/2020", "May 2020", "rows[1::2]", "2024:12:30", "1 face::add",
     ],
 )
 def test_what_fails_validation_stays(text):
@@ -74,6 +81,28 @@ def test_a_value_stays_linked_however_it_is_written():
     assert digits("+1 (202) 555-0142") == "1" + digits("202.555.0142")
     assert rewritten("31.12.1999").split(".")[::-1] == rewritten("1999-12-31").split("-")
     assert rewritten("JO.DOE@EXAMPLE.ORG") == rewritten("jo.doe@example.org").upper()
+    assert f"{date.fromisoformat(rewritten('1999-12-31')):%d %b %Y}" == rewritten("31 Dec 1999")
+    address = IPv6Address("2001:db8::8a2e:370:7334")
+    assert IPv6Address(rewritten(address.exploded)) == IPv6Address(rewritten(address.compressed))
+
+
+@pytest.mark.parametrize(
+    ("before", "value", "after"),
+    [("since 2023 ", "4111 1111 1111 1111", ""), ("to ", "BE68 5390 0754 7034", " 12 times")],
+)
+def test_a_number_beside_an_identifier_does_not_hide_it(before, value, after):
+    assert rewritten(before + value + after) == before + rewritten(value) + after
+
+
+@pytest.mark.parametrize(
+    "layout", ["{0:%d/%m/%Y}", "{0.month}/{0.day}/{0:%Y}", "{0.day} {0:%B %Y}"]
+)
+def test_every_day_of_a_year_gets_its_own_pseudonym_and_comes_back(layout):
+    days = [layout.format(date(2024, 1, 1) + timedelta(number)) for number in range(366)]
+    images = [rewritten(day) for day in days]
+    assert len(set(images)) == len(days) and list(map(shape, images)) == list(map(shape, days))
+    assert sum(image == day for image, day in zip(images, days)) <= 1
+    assert [rewritten(image, inverse=True) for image in images] == days
 
 
 @settings(deadline=None, derandomize=True)
