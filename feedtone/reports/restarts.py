@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -11,17 +13,17 @@ from feedtone.operators.ordering import in_blocks, running_sums
 from feedtone.storage.scratch import checkpoint
 
 _ORDER = ("published_at", "number")
-_NEIGHBOURS = {"before_last": 2, "last": 1, "next": -1}
-_REACH = 2
+# A record is judged by this many on either side of it.
+_REACH = 8
 
 
 def publisher_runs(records: DataFrame) -> DataFrame:
     """Cut the topic at the publisher's restarts, and count what each run numbered but lost.
 
-    A restart is a lasting fall in the keys: a record lies below the two before it, and the next one
-    does not rise above them again. So it is seen even if key 0 was lost, and a single late record
-    is none. A key that stands out above its neighbours counts for the run before, if it is nearer
-    to where that one ended.
+    A restart is a lasting fall in the keys: either recent keys are used again, or the record lies
+    below all of them and most of the next records stay down. So it is seen even if key 0 was lost,
+    and up to four late records in a row are none. Keys that stand out above their neighbours count
+    for the run before, if they are nearer to where that one ended.
 
     A run has lost each number up to its highest key that no record has, less one for each record
     without a usable key up to there. Offsets cannot show such a loss, as a record that never
@@ -42,21 +44,37 @@ def _mark_restarts(keyed: DataFrame) -> DataFrame:
     def unless_absent(condition: Column) -> Column:
         return F.coalesce(condition, F.lit(True))
 
-    number, before_last, last, following = map(F.col, ("number", *_NEIGHBOURS))
-    lasts = unless_absent(number < before_last) & unless_absent(following <= last)
+    def mostly(numbers: Column, test: Callable[[Column], Column]) -> Column:
+        return 2 * F.size(F.filter(numbers, test)) > F.size(numbers)
+
+    number, before, after = F.col("number"), F.col("before"), F.col("after")
+    last, before_last, following = F.get(before, 0), F.get(before, 1), F.get(after, 0)
+    falls = (number < last) & unless_absent(number < before_last) & unless_absent(following <= last)
+    reuses = F.arrays_overlap(before, F.array_compact(F.array(number, following)))
+    lasts = (number < F.array_min(before)) & ~mostly(after, lambda later: later > last)
+
+    resumed_at = F.array_min(after)
+    goes_on = (resumed_at > F.array_min(before)) & ~F.arrays_overlap(before, after)
+    stands_out = goes_on & mostly(after, lambda later: later < number)
     return _with_neighbours(keyed).select(
         *keyed.columns,
-        F.zeroifnull(((number < last) & lasts).cast("int")).alias("restarts"),
-        F.when((number > following) & (following > last), number - following).alias("excess"),
+        F.zeroifnull((falls & (reuses | lasts)).cast("int")).alias("restarts"),
+        F.when(stands_out, number - resumed_at).alias("excess"),
     )
 
 
 def _with_neighbours(blocks: DataFrame) -> DataFrame:
-    """Add the numbers around each row. Only the rows at the ends of blocks are sorted together."""
+    """Add the numbers ``before`` and ``after`` each row, the nearest first.
+
+    Only the rows at the ends of blocks are sorted together.
+    """
 
     def look_around(rows: DataFrame, window: WindowSpec) -> DataFrame:
-        around = {name: F.lag("number", back).over(window) for name, back in _NEIGHBOURS.items()}
-        return rows.withColumns(around)
+        def numbers(shift: Callable[[str, int], Column]) -> Column:
+            shifted = (shift("number", step + 1).over(window) for step in range(_REACH))
+            return F.array_compact(F.array(*shifted))
+
+        return rows.withColumns({"before": numbers(F.lag), "after": numbers(F.lead)})
 
     block = Window.partitionBy("block")
     place = F.row_number().over(block.orderBy(*_ORDER))

@@ -21,6 +21,15 @@ TOPICS = {
         [*range(48), 49, 0, 1, 2, 48, 3, 4, 6],
         [(50, 49, 0), (6, 6, 1)],
     ),
+    "four late in their own run": (
+        [*range(10), *range(14, 40), 10, 11, 12, 13, *range(40, 50)],
+        [(50, 49, 0)],
+    ),
+    "three late from the run before": (
+        [*range(47), 0, 1, 2, 47, 48, 49, *range(3, 12)],
+        [(50, 49, 0), (12, 11, 0)],
+    ),
+    "a short run before a long one": ([0, 1, 2, *range(30)], [(3, 2, 0), (30, 29, 0)]),
     "many runs": ([*range(7)] * 30, [(7, 6, 0)] * 30),
     "no records": ([], []),
 }
