@@ -36,9 +36,7 @@ def connected_components(links: DataFrame, chunk_links: int = CHUNK_LINKS) -> Da
         arcs = links.select(ends).select(F.col("ends")[0].alias("a"), F.col("ends")[1].alias("b"))
         # Unlike a plain repartition, this lets Spark split the arcs of a hub over several tasks.
         dealt = arcs.repartition(1) if fits_chunk else arcs.hint("rebalance", "a")
-        merged = dealt.sortWithinPartitions("a").mapInArrow(
-            partial(_contract, step=step, chunk_links=chunk_links), "node long, root long"
-        )
+        merged = _merge_in_tasks(dealt, step, chunk_links)
         roots = materialize(merged.groupBy("node").agg(F.collect_set("root").alias("roots")))
         renamings.append(roots.select("node", F.array_min("roots").alias("component")))
         links = roots.select(F.array_min("roots").alias("a"), F.explode("roots").alias("b"))
@@ -70,6 +68,16 @@ def smallest_reachable(n_nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray
     return root
 
 
+def _merge_in_tasks(arcs: DataFrame, step: int, chunk_links: int) -> DataFrame:
+    """Each ``node`` with its ``root`` in every chunk that holds it.
+
+    After an executor is lost, some readers have a task's first output and others its second, and
+    only equal roots connect them. So the chunks must not depend on the order in which arcs arrive.
+    """
+    contract = partial(_contract, step=step, chunk_links=chunk_links)
+    return arcs.sortWithinPartitions("a", "b").mapInArrow(contract, "node long, root long")
+
+
 def _contract(
     batches: Iterable[pa.RecordBatch], step: int, chunk_links: int
 ) -> Iterator[pa.RecordBatch]:

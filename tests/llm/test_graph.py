@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+from feedtone.llm import graph
 from feedtone.llm.graph import connected_components
 from feedtone.sources.tables import local_table
 from tests.llm.support import groups_of
@@ -28,3 +29,13 @@ def test_chains_hubs_and_loops_are_connected_although_no_task_sees_them_whole(sp
 
 def test_no_links_give_no_components(spark):
     assert connected_components(local_table(spark, [], "a long, b long")).isEmpty()
+
+
+def test_a_task_that_is_run_again_merges_alike_in_any_order_of_arrival(spark):
+    def merged(arcs: list[tuple]) -> list:
+        one_task = local_table(spark, arcs, "a long, b long").coalesce(1)
+        return sorted(graph._merge_in_tasks(one_task, step=0, chunk_links=7).collect())
+
+    star = [(1000, leaf) for leaf in range(1, 100)]
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        assert merged(star) == merged(random.Random(1).sample(star, len(star)))
