@@ -14,12 +14,15 @@ The index is built in steps, so that the large one-deletion neighbourhoods are m
 3. Index those texts again. One with H + 1 segments that only its own component has leaves too.
 4. Index the rest with their neighbourhoods, allocate by cost, and verify every candidate from
    another component. A list's largest component need not probe it, as the others will find it.
+
+Steps 2 and 3 pass over links that connect nothing new, so ``similar_pairs`` goes from 1 to 4.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -45,6 +48,13 @@ BUCKET_SHINGLES = 2_000_000
 _LEAST_BUCKETS = 256
 
 
+class SimilarTexts(NamedTuple):
+    """Each row's class of exact copies (``members``), and the ``pairs`` of classes that link."""
+
+    members: DataFrame
+    pairs: DataFrame
+
+
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """For each row its ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
 
@@ -72,19 +82,57 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return unboxed(single.unionByName(repeated.dropDuplicates(["key"])))
 
 
+def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> SimilarTexts:
+    """Every link between two different texts, with its exact overlap.
+
+    ``members`` has each row's ``doc_id``, ``n_shingles`` and the ``digest`` of its text, which
+    exact copies share. ``pairs`` has each link once: ``left_digest``, the greater ``right_digest``,
+    ``n_common``, ``n_union`` and ``jaccard``. Texts without words are in no pair, ids play no part,
+    other columns are ignored, and an empty table gives no rows.
+
+    Different texts that are all near copies have quadratically many links. The work is spread over
+    cells, but ``near_duplicate_groups`` avoids it.
+    """
+    texts = _keyed_texts(docs)
+    profiles = _profiles(texts, similarity)
+
+    def compute() -> DataFrame:
+        placed = _side_by_side(_suspects(texts, profiles, similarity))
+        nodes = _with_texts(placed, texts).withColumn("rank", F.col("node"))
+        blocks, items = _candidate_blocks(nodes, similarity), nodes.select("node", "text")
+        links = check_cells(blocks, items, similarity.overlaps, segments.OVERLAP)
+        for end in ("a", "b"):
+            digests = placed.select("node", "digest").toDF(end, f"{end}_digest")
+            links = join_stored(materialize(links), digests, end)
+        return links.select(
+            F.least("a_digest", "b_digest").alias("left_digest"),
+            F.greatest("a_digest", "b_digest").alias("right_digest"),
+            "n_common",
+            "n_union",
+            (F.col("n_common") / F.col("n_union")).alias("jaccard"),
+        )
+
+    members = profiles.select("doc_id", "n_shingles", "digest")
+    return SimilarTexts(members, stored_result(docs.sparkSession, compute))
+
+
 def _row_key(digest: Column) -> Column:
     return F.concat_ws(":", digest, F.col("doc_id").cast("long"))
 
 
-def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
+def _keyed_texts(docs: DataFrame) -> DataFrame:
     text = text_or_empty()
-    texts = docs.select(
+    return docs.select(
         F.col("doc_id").cast("long").alias("doc_id"),
         text.alias("text"),
         content_digest(text).alias("digest"),
         F.shiftleft(F.xxhash64(text), 1).alias("key"),
     )
 
+
+def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
+    texts = _keyed_texts(docs)
+
     def compute() -> DataFrame:
         profiles = _profiles(texts, similarity)
         seeded = _seed_components(texts, _suspects(texts, profiles, similarity), similarity)
@@ -130,8 +178,8 @@ def _suspects(texts: DataFrame, profiles: DataFrame, similarity: Similarity) ->
     )
 
 
-def _seed_components(texts: DataFrame, suspects: DataFrame, similarity: Similarity) -> DataFrame:
-    """Step 2: the suspects with their ``text``, ``tile``, first ``component`` and its ``rank``."""
+def _side_by_side(suspects: DataFrame) -> DataFrame:
+    """The suspects with the ``leaders`` of their first segments, in a ``tile`` with their like."""
     holders = suspects.select("node", "oddity", F.explode("anchors").alias("anchor"))
     lists = holders.groupBy("anchor").agg(
         F.min_by("node", F.struct("oddity", "node")).alias("leader"), F.count("*").alias("length")
@@ -141,15 +189,22 @@ def _seed_components(texts: DataFrame, suspects: DataFrame, similarity: Similari
         F.max_by("leader", "length").alias("family"), F.collect_set("leader").alias("leaders")
     )
     capacity = F.greatest(F.lit(1), F.expr(f"least({TILE_NODES}, {TILE_SHINGLES} >> band)"))
-    placed = in_tiles(
+    return in_tiles(
         suspects.drop("anchors", "oddity").join(choices, "node", "left"),
         ["band", "family", "node"],
         capacity,
     )
+
+
+def _with_texts(placed: DataFrame, texts: DataFrame) -> DataFrame:
     wanted = join_stored(texts.select("digest", "text"), placed.select("digest"), "digest", "semi")
-    members = materialize(wanted.dropDuplicates(["digest"]).join(placed.drop("leaders"), "digest"))
-    members = members.withColumn("component", F.col("node"))
+    return materialize(wanted.dropDuplicates(["digest"]).join(placed.drop("leaders"), "digest"))
 
+
+def _seed_components(texts: DataFrame, suspects: DataFrame, similarity: Similarity) -> DataFrame:
+    """Step 2: the suspects with their ``text``, ``tile``, first ``component`` and its ``rank``."""
+    placed = _side_by_side(suspects)
+    members = _with_texts(placed, texts).withColumn("component", F.col("node"))
     followers = placed.select(
         F.col("tile").alias("left_tile"), "node", F.explode("leaders").alias("leader")
     ).where(F.col("node") != F.col("leader"))

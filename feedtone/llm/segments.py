@@ -7,7 +7,7 @@ band cuts the range of shingle hashes into its own number of segments.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -28,6 +28,7 @@ POSTING = (
     "signature long"
 )
 LINK = "a long, b long"
+OVERLAP = "a long, b long, n_common long, n_union long"
 
 _FIRST_BAND = 4
 # Segments per difference that a band allows. The surplus lets a set pass over common segments.
@@ -136,25 +137,44 @@ class Similarity:
 
         Pairs that are connected already, before or during this call, are passed over.
         """
+        partners = self._comparer(items["text"])
+        before = items["component"].to_numpy()
+        after = before.copy()
+        for left in np.flatnonzero(candidates.any(axis=1)):
+            rights = np.flatnonzero(candidates[left] & (after != after[left]))
+            if len(rights):
+                linked, _, _ = partners(left, rights)
+                after[np.isin(after, after[linked])] = after[left]
+        return pa.table({"a": before[before != after], "b": after[before != after]})
+
+    def overlaps(self, items: pa.Table, candidates: np.ndarray) -> pa.Table:
+        """Compare the real shingles of all candidates, and return every pair that links."""
+        partners, nodes = self._comparer(items["text"]), items["node"].to_numpy()
+        found = [np.zeros((4, 0), np.int64)]
+        for left in np.flatnonzero(candidates.any(axis=1)):
+            linked, common, union = partners(left, np.flatnonzero(candidates[left]))
+            found.append([np.full(len(linked), nodes[left]), nodes[linked], common, union])
+        return pa.table(list(np.hstack(found)), names=["a", "b", "n_common", "n_union"])
+
+    def _comparer(self, texts: pa.Array) -> Callable[[int, np.ndarray], tuple]:
+        """A function that picks a text's partners among others, with intersections and unions."""
         numbers: dict[tuple[bytes, ...], int] = {}
         sets = [
             np.array([numbers.setdefault(each, len(numbers)) for each in self._shingles(text)])
-            for text in words.utf8(items["text"])
+            for text in words.utf8(texts)
         ]
         sizes, in_left = np.array([len(each) for each in sets]), np.zeros(len(numbers), bool)
-        before = items["component"].to_numpy()
-        after = before.copy()
-        for left in np.flatnonzero(candidates.any(axis=1)):
-            rights = np.flatnonzero(candidates[left] & (after != after[left]))
-            if not len(rights):
-                continue
+
+        def partners(left: int, rights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
             in_left[sets[left]] = True
             hits = in_left[np.concatenate([sets[right] for right in rights])]
             in_left[sets[left]] = False
             common = np.add.reduceat(hits, offsets_of(sizes[rights])[:-1], dtype=np.int64)
-            linked = rights[100 * common >= self.percent * (sizes[left] + sizes[rights] - common)]
-            after[np.isin(after, after[linked])] = after[left]
-        return pa.table({"a": before[before != after], "b": after[before != after]})
+            union = sizes[left] + sizes[rights] - common
+            linked = 100 * common >= self.percent * union
+            return rights[linked], common[linked], union[linked]
+
+        return partners
 
     def _shingles(self, text: bytes) -> set[tuple[bytes, ...]]:
         tokens = text.lower().split()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 from itertools import combinations
 
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from feedtone.llm import jaccard_join, words
 from feedtone.llm.frames import per_slice
-from feedtone.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups
+from feedtone.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups, similar_pairs
 from feedtone.llm.segments import PROFILE, Similarity
 from tests.llm.support import (
     bag,
@@ -94,6 +95,24 @@ def test_groups_that_span_many_tiles_need_no_broadcast(spark, as_if_large, monke
     assert bag(found.collect()) == expected_groups(rows)
 
 
+def test_every_link_between_different_texts_is_listed_once(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "TILE_NODES", 16)
+    rng = random.Random(5)
+    rows = odd_rows(rng) + list(enumerate(families(rng) + ["one two"] * 90, 100))
+    members, pairs = similar_pairs(with_clashing_columns(documents(spark, rows)))
+
+    def digest(text: str | None) -> str:
+        return hashlib.sha256((text or "").encode()).hexdigest()[:32]
+
+    texts = sorted({text or "" for _, text in rows}, key=digest)
+    sets, expected = [shingles(text) for text in texts], []
+    for a, b in true_links(texts):
+        common, union = len(sets[a] & sets[b]), len(sets[a] | sets[b])
+        expected.append((digest(texts[a]), digest(texts[b]), common, union, common / union))
+    assert bag(pairs.collect()) == bag(expected)
+    assert bag(members.collect()) == bag((n, len(shingles(text)), digest(text)) for n, text in rows)
+
+
 @pytest.mark.parametrize(("width", "percent"), [(5, 75), (1, 50), (2, 90)])
 def test_the_allocation_alone_proposes_every_link(spark, width, percent):
     rng = random.Random(percent)
@@ -123,6 +142,10 @@ def test_no_documents_give_no_groups(spark):
     assert near_duplicate_groups(documents(spark, [])).isEmpty()
 
 
+def test_no_documents_give_no_pairs(spark):
+    assert all(table.isEmpty() for table in similar_pairs(documents(spark, [])))
+
+
 @settings(deadline=None, derandomize=True)
 @given(st.lists(st.none() | st.text("abAÉé\0 \n", max_size=60), min_size=1))
 def test_words_hash_alike_exactly_if_they_are_alike(texts):
