@@ -36,20 +36,33 @@ CATEGORY_CUES = {
 
 # A word is a feature if its log-likelihood ratio reaches this among the rows that a model sees.
 _LEAST_EVIDENCE = 4.0
-# A word's first bytes count as a word too, so that what is learned carries over to its other forms.
-_STEM_BYTES = 5
-_WORD_LASSO, _RIDGE, _LENGTH_RIDGE = 0.1, 0.05, 1.0
+# A word's first letters count as a word too, so what is learned carries over to its other forms.
+_STEM_LETTERS = 4
+# Further repeats of a word say nothing new, as in a text that repeats one line.
+_TELLING_REPEATS = 3
+# The ridge is that of a word with the least evidence, and falls with the square of the evidence.
+_WORD_LASSO, _WORD_RIDGE = 0.02, 1.0
+# Leaning on an earlier link is cheaper than learning its words again.
+_EARLIER_RIDGE, _LENGTH_RIDGE = 0.002, 1.0
 _STEPS = 120
 
 
 class Counts(NamedTuple):
-    """How often each known ``word`` occurs in each text (``row``), and all texts' lengths."""
+    """How strongly each known ``word`` marks each text (``row``), and all texts' lengths."""
 
     row: np.ndarray
     word: np.ndarray
-    frequency: np.ndarray
+    strength: np.ndarray
     n_words: np.ndarray
 
+    @classmethod
+    def of(
+        cls, row: np.ndarray, word: np.ndarray, frequency: np.ndarray, n_words: np.ndarray
+    ) -> Counts:
+        """An occurrence counts for more in a short text, but for at least one half in any."""
+        prominence = (1 + np.sqrt(200 / (n_words + 20))) / 2
+        return cls(row, word, np.minimum(frequency, _TELLING_REPEATS) * prominence[row], n_words)
+
 
 @dataclass(frozen=True)
 class Link:
@@ -59,7 +72,7 @@ class Link:
     input_weights: np.ndarray
 
     def predict(self, counts: Counts, inputs: np.ndarray) -> np.ndarray:
-        terms = self.word_weights[counts.word] * np.sqrt(counts.frequency)
+        terms = self.word_weights[counts.word] * counts.strength
         return sigmoid(np.bincount(counts.row, terms, len(inputs)) + inputs @ self.input_weights)
 
 
@@ -76,10 +89,10 @@ class ToxicityChain:
         return per_slice(self._predict, fields)(readable_text())
 
     def _predict(self, texts: pa.Array) -> pa.StructArray:
-        hashes, n_words = hash_words_and_stems(texts, _STEM_BYTES)
+        hashes, n_words = hash_words_and_stems(texts, _STEM_LETTERS)
         known, words = _look_up(self.vocabulary, hashes.view(np.int64))
         rows = np.repeat(np.arange(len(texts)), n_words)[known // 2]
-        counts = Counts(*tally(words, np.bincount(rows, minlength=len(texts))), n_words)
+        counts = Counts.of(*tally(words, np.bincount(rows, minlength=len(texts))), n_words)
         found: dict[str, np.ndarray] = {}
         for category, link in self.links.items():
             found[category] = link.predict(counts, _inputs(counts, list(found.values())))
@@ -191,12 +204,12 @@ def _gather(sample: DataFrame, marks: Column, width: int) -> tuple[np.ndarray, C
         found = known.toArrow().sort_by([("lot", "ascending"), ("word", "ascending")])
     hashes, words = np.unique(found["word"].to_numpy(), return_inverse=True)
     row = np.searchsorted(rows["lot"].to_numpy(), found["lot"].to_numpy())
-    counts = Counts(row, words, found["frequency"].to_numpy(), rows["n_words"].to_numpy())
+    counts = Counts.of(row, words, found["frequency"].to_numpy(), rows["n_words"].to_numpy())
     return hashes, counts, np.array(rows["marks"].to_pylist(), float).reshape(-1, width)
 
 
 def _bags(texts: pa.Array) -> pa.StructArray:
-    hashes, n_words = hash_words_and_stems(texts, _STEM_BYTES)
+    hashes, n_words = hash_words_and_stems(texts, _STEM_LETTERS)
     rows, words, frequencies = tally(hashes.view(np.int64), 2 * n_words)
     sizes = np.bincount(rows, minlength=len(texts))
     lists = {"words": as_lists(words, sizes), "frequencies": as_lists(frequencies, sizes)}
@@ -238,20 +251,21 @@ def _fitter(
 ) -> Callable[[np.ndarray], Link]:
     """A function that fits a link to the rows of a mask, by resilient propagation.
 
-    Words can only raise a probability, so no amount of harmless text hides a toxic passage.
+    Words can only raise a probability, so no amount of harmless text hides a toxic passage. Well
+    attested words are hardly penalised, so they keep a weight even if others say the same.
     """
-    strengths = np.sqrt(counts.frequency)
-    input_penalties = np.array([0.0, _LENGTH_RIDGE] + [_RIDGE] * (inputs.shape[1] - 2))
+    input_penalties = np.array([0.0, _LENGTH_RIDGE] + [_EARLIER_RIDGE] * (inputs.shape[1] - 2))
 
     def fit(seen: np.ndarray) -> Link:
-        usable = _evidence(counts, target, seen, n_known) >= _LEAST_EVIDENCE
+        evidence = _evidence(counts, target, seen, n_known) / _LEAST_EVIDENCE
+        usable, doubt = evidence >= 1, np.maximum(evidence, 1) ** -2
         weights = np.zeros(n_known + inputs.shape[1])
         link = Link(weights[:n_known], weights[n_known:])
         steps, last = np.full(len(weights), 0.1), np.zeros(len(weights))
         for _ in range(_STEPS):
             errors = (link.predict(counts, inputs) - target) * seen
-            by_word = np.bincount(counts.word, errors[counts.row] * strengths, n_known)
-            by_word = by_word * usable + _WORD_LASSO + _RIDGE * link.word_weights
+            by_word = np.bincount(counts.word, errors[counts.row] * counts.strength, n_known)
+            by_word = by_word * usable + _WORD_LASSO + _WORD_RIDGE * doubt * link.word_weights
             by_input = errors @ inputs + input_penalties * link.input_weights
             # An imagined empty, harmless text holds the constant down when there are no rows.
             by_input[0] += sigmoid(link.input_weights[0]) - 0.01

@@ -19,6 +19,8 @@ LETTERS_AND_DIGITS = bytes(byte > 127 or bytes([byte]).isalnum() for byte in ran
 # The Unicode blocks of punctuation, symbols and emoji.
 _WIDE_SIGNS = r"[\x{80}-\x{BF}\x{2000}-\x{2BFF}\x{3000}-\x{303F}\x{1F000}-\x{1FAFF}]"
 _FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
+# The length of a UTF-8 character, by its first byte.
+_CHARACTER_BYTES = 1 + np.digitize(np.arange(256), [0xC0, 0xE0, 0xF0])
 
 
 def slice_bounds(texts: pa.Array) -> Iterator[tuple[int, int]]:
@@ -83,10 +85,13 @@ def hash_folded_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return hash_words(_fold(texts), LETTERS_AND_DIGITS)
 
 
-def hash_words_and_stems(texts: pa.Array, stem_bytes: int) -> tuple[np.ndarray, np.ndarray]:
+def hash_words_and_stems(texts: pa.Array, stem_letters: int) -> tuple[np.ndarray, np.ndarray]:
     """Like ``hash_folded_words``, with two hashes for each word: of all of it, and of its start."""
     data, starts, lengths, counts = _find_words(_fold(texts), LETTERS_AND_DIGITS)
-    stems = ~_hash_spans(data, starts, np.minimum(lengths, stem_bytes))
+    byte_at, ends = np.frombuffer(data, np.uint8), starts
+    for _ in range(stem_letters):
+        ends = np.minimum(ends + _CHARACTER_BYTES[byte_at[ends]], starts + lengths)
+    stems = ~_hash_spans(data, starts, ends - starts)
     return np.column_stack([_hash_spans(data, starts, lengths), stems]).ravel(), counts
 
 

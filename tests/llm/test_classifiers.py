@@ -7,10 +7,11 @@ import zlib
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from feedtone.llm import plans, quality, toxicity
+from feedtone.llm import plans, quality, toxicity, words
 from feedtone.llm.learning import labelled_sample, save_classifier
 from feedtone.llm.tables import SCHEMAS, read_corpus_table
 from feedtone.sources.tables import local_table
@@ -32,6 +33,26 @@ def test_the_chain_finds_unseen_toxic_texts_and_spares_clean_ones(spark, large_d
     assert rejected[1] > 0.9 and rejected[0] < 0.01
 
 
+@pytest.mark.xfail(strict=True, reason="recall is 0.80: some languages have only five examples")
+def test_a_few_hundred_labels_teach_the_chain_most_of_the_abuse(spark, sample_dir, large_dir):
+    few, many = (
+        [read_corpus_table(spark, folder, name) for name in ("documents", "labels")]
+        for folder in (sample_dir, large_dir)
+    )
+    unseen = many[0].join(few[0], "text", "anti")
+    scored = toxicity.score_toxicity(unseen, toxicity.train_chain_from_cues(*few))
+    by_label = scored.join(many[1], "doc_id").groupBy("toxic")
+    rejected = dict(by_label.agg(F.avg(F.col("rejected").cast("int"))).collect())
+    assert rejected[1] > 0.85 and rejected[0] < 0.01
+
+
+@pytest.mark.parametrize("letters", ["abcdef", "éaçèob", "абвгде", "日本語文字列"])
+def test_a_stem_has_as_many_letters_in_any_script(letters):
+    forms = [letters, letters[:4], letters[:4] + letters[0], letters[:3] + letters[4], letters[:3]]
+    hashes, _ = words.hash_words_and_stems(pa.array([" ".join(forms).upper()]), 4)
+    assert (hashes[1::2] == hashes[1]).tolist() == [True, True, True, False, False]
+
+
 def test_the_chain_reads_odd_rows_whole(spark, chain):
     # The abuse is made up for the test.
     abusive = [(5, "“IDIOT”, you moron—loser!"), (6, "calm " * 20_000 + "worthless pathetic scum")]
