@@ -9,11 +9,13 @@ from pyspark.sql import SparkSession
 
 from feedtone.llm import quality, warc
 from feedtone.llm.embedding_dedup import THRESHOLD, near_duplicate_vectors
+from feedtone.llm.jaccard_join import similar_pairs
 from feedtone.llm.learning import save_classifier
 from feedtone.llm.secret_ledger import SecretLedger
+from feedtone.llm.segments import Similarity
 from feedtone.llm.url_lists import judge_captures
 from feedtone.session import build_session
-from feedtone.storage.folders import Folder
+from feedtone.storage.folders import Folder, creating
 from feedtone.storage.scratch import scratch_scope
 
 
@@ -40,6 +42,14 @@ def dedup_embeddings(spark: SparkSession, args: Namespace) -> None:
     near_duplicate_vectors(vectors, args.threshold).write.parquet(args.output)
 
 
+def join_texts(spark: SparkSession, args: Namespace) -> None:
+    """Write the pairs of different texts with similar shingles, and each text's documents."""
+    joined = similar_pairs(spark.read.parquet(args.source), Similarity(args.width, args.percent))
+    with creating(Folder(spark, args.output)) as draft:
+        joined.members.write.parquet((draft / "members").path)
+        joined.pairs.write.parquet((draft / "pairs").path)
+
+
 def train_quality(spark: SparkSession, args: Namespace) -> None:
     """Learn a quality model from labelled documents, and save it."""
     docs, labels = map(spark.read.parquet, (args.source, args.labels))
@@ -73,6 +83,11 @@ def build_parser() -> ArgumentParser:
     command(dedup_embeddings).add_argument(
         "--threshold", type=float, default=THRESHOLD, help="the least cosine that links"
     )
+    joining = command(join_texts)
+    joining.add_argument("--width", type=int, default=Similarity.width, help="words in a shingle")
+    joining.add_argument(
+        "--percent", type=int, default=Similarity.percent, help="the least similarity that links"
+    )
     command(train_quality, "labels").add_argument(
         "--metadata", nargs="+", default=[], help="columns to use as categories beside the text"
     )

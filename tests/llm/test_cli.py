@@ -69,6 +69,16 @@ def test_vectors_link_at_the_given_threshold(spark, stored, run):
     assert bag(found.select("vec_id", "component_id").collect()) == [(1, 1), (2, 1), (3, 3)]
 
 
+def test_texts_are_paired_at_the_given_similarity(spark, stored, run):
+    rows = list(enumerate(["a b c", "a b c", "c b x", "x y z"]))
+    source = stored("docs", rows, "doc_id long, text string")
+    output = run("join-texts", source=source, width=1, percent=50)
+    (pair,) = spark.read.parquet(f"{output}/pairs").collect()
+    members = spark.read.parquet(f"{output}/members").collect()
+    assert (pair.n_common, pair.n_union, pair.jaccard) == (2, 4, 0.5)
+    assert {row.doc_id for row in members if row.digest in pair[:2]} == {0, 1, 2}
+
+
 def test_a_saved_quality_model_scores_documents(spark, stored, run):
     source = stored("docs", [(0, "$$$ !!!"), (1, "A plain sentence.")], "doc_id long, text string")
     labels = stored("labels", [(0, 0), (1, 1)], "doc_id long, quality int")
