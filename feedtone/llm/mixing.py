@@ -6,43 +6,41 @@ Each slot takes the released block with the earliest deadline, which keeps every
 one block from its share in every prefix of the mix. See Baruah, Cohen, Plaxton and Varvel,
 "Proportionate progress: a notion of fairness in resource allocation" (1996).
 
-Whole-number weights make the schedule repeat after their sum. One such period is scheduled, and
-every document finds its slot from that by arithmetic.
+Sizes, weights and blocks are all tables, so every source is scheduled on its own, however many
+there are.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
+from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedtone.functions.arrays import let
-from feedtone.llm.frames import boxed, unboxed
+from feedtone.llm.deadlines import earliest_deadline_first
+from feedtone.llm.frames import boxed, stored_result, unboxed
+from feedtone.operators.joins import fits_broadcast
+from feedtone.sources.tables import local_table
 from feedtone.storage.scratch import materialize
 
 BLOCK_ROWS = 8
-# The most that weights may sum to, which bounds the broadcast table of one period.
-MAX_PERIOD = 20_000
 # About this many rows of a source are put in order by one task.
 RANGE_ROWS = 50_000
 _LEAST_RANGE_BITS = 8
 
-# The key None stands for a null source and for all sources that are not named.
-Weights = Mapping[str | None, int]
+# A table of ``source`` and ``weight``, or a mapping. In a mapping, the null source and all sources
+# that are not named divide the weight of the key None among them, in proportion to their sizes.
+Weights = DataFrame | Mapping[str | None, int]
 
 
-def temperature_weights(docs: DataFrame, exponent: float = 0.5, period: int = 1000) -> Weights:
-    """Weights that sum to about ``period``, in proportion to each ``source``'s size to a power.
+def temperature_weights(docs: DataFrame, exponent: float = 0.5) -> DataFrame:
+    """Every ``source``, the null one too, with its ``size`` and that to a power as its ``weight``.
 
-    An exponent of 1 keeps the natural shares, and 0 makes them equal. Sources with less than one
-    ``period``-th of the rows are weighed together under None, so at most ``period`` are named.
+    An exponent of 1 keeps the natural shares, and 0 makes them equal.
     """
-    sizes = docs.groupBy(F.col("source").cast("string").alias("source")).count()
-    named = F.when(F.col("count") * period >= docs.count(), F.col("source"))
-    pooled = dict(sizes.groupBy(named).agg(F.pow(F.sum("count"), exponent)).collect())
-    total = sum(sorted(pooled.values()))
-    return {source: max(1, round(period * size / total)) for source, size in pooled.items()}
+    by_source = docs.groupBy(F.col("source").cast("string").alias("source"))
+    return by_source.agg(F.count("*").alias("size")).withColumn("weight", F.pow("size", exponent))
 
 
 def mix(
@@ -62,66 +60,80 @@ def mix(
 
     Null ids and null or empty texts are mixed like any other; repeated rows are separate documents.
     A source without a positive weight is never drawn, and the weight of one without documents goes
-    to the others. Equal deadlines are served in order of source name. No rows give no rows.
+    to the others. One whose share of the mix is less than a block gets one block or none. Weights
+    count to nine decimal places. Equal deadlines are served in order of source name, the null
+    source last. No rows give no rows.
     """
-    if min(weights.values(), default=0) < 0 or sum(weights.values()) > MAX_PERIOD:
-        raise ValueError(f"weights must not be negative or sum to more than {MAX_PERIOD}")
-    names = sorted(name for name in weights if name is not None)
-    ranked, sizes = _rank_in_lanes(docs, names, seed)
-    shares = [weights.get(name, 0) * (lane in sizes) for lane, name in enumerate([*names, None])]
-    period = max(sum(shares), 1)
-    n_slots = -(-sum(sizes.values()) // block_rows) if n_slots is None else n_slots
-
-    lanes = period_schedule(docs.sparkSession, shares)
-    share, size, rank = F.size("slots").cast("long"), F.col("size"), F.col("rank")
-    in_last_period = F.size(F.filter("slots", lambda slot: slot < n_slots % period))
-    lanes = lanes.withColumn("n_draws", (share * (n_slots // period) + in_last_period) * block_rows)
-    draws = F.when(rank < F.col("n_draws"), F.sequence(rank, F.col("n_draws") - 1, size))
-    scheduled = ranked.join(F.broadcast(lanes), "lane", "left")
-    drawn = scheduled.withColumn("draw", F.explode_outer(draws))
-
-    draw = F.col("draw")
-    block = _quotient(draw, block_rows)
-    slot = _quotient(block, share) * period + F.get("slots", (block % share).cast("int"))
+    n_docs = docs.count()
+    n_slots = -(-n_docs // block_rows) if n_slots is None else n_slots
+    rows, ranges = _shuffle_in_lanes(docs, n_docs, seed)
+    shares = materialize(_shares(ranges.select("lane", "size").distinct(), weights))
+    total = F.lit(shares.agg(F.sum("share")).first()[0] or Decimal(1))
+
+    def schedule() -> DataFrame:
+        return earliest_deadline_first(_blocks(shares, total, n_slots), n_slots, "lane")
+
+    blocks = stored_result(docs.sparkSession, schedule)
+    drawn_lanes = blocks.groupBy("lane").agg((F.count("*") * block_rows).alias("n_draws"))
+    lanes = shares.join(drawn_lanes, "lane", "left")
+    ranked = rows.join(materialize(ranges.join(lanes, "lane")), ["lane", "range"])
+
+    rank, size, draw = F.col("before") + F.col("in_range"), F.col("size"), F.col("draw")
+    # A document that is not drawn keeps its place in a block that has no slot.
+    draws = F.sequence(rank, F.greatest(rank, F.col("n_draws") - 1), size)
+    drawn = (
+        ranked.withColumn("draw", F.explode_outer(draws))
+        .withColumn("block", _quotient(draw, block_rows))
+        .join(F.broadcast(blocks) if fits_broadcast(blocks) else blocks, ["lane", "block"], "left")
+    )
     added = {
-        "target_weight": F.when(F.isnull("slots"), 0.0).otherwise(share / period),
-        "epoch": _quotient(draw, size),
-        "block": block,
-        "release": _release(block, share, period),
-        "deadline": _deadline(block, share, period),
-        "slot": slot,
-        "position": slot * block_rows + draw % block_rows,
+        "target_weight": F.col("share").cast("double") / total.cast("double"),
+        "epoch": F.when(F.isnotnull("slot"), _quotient(draw, size)),
+        "block": F.when(F.isnotnull("slot"), F.col("block")),
+        **{name: F.col(name) for name in ("release", "deadline", "slot")},
+        "position": F.col("slot") * block_rows + draw % block_rows,
     }
     return unboxed(drawn.withColumns(added), *added)
 
 
-def period_schedule(spark: SparkSession, shares: list[int]) -> DataFrame:
-    """For each ``lane`` (place in ``shares``) with a share, its rising ``slots`` in one period."""
-    period, share_of = sum(shares), F.lit(shares).cast("array<long>")
-
-    def serve(state: Column, slot: Column) -> Column:
-        def claim(block: Column, lane: Column) -> Column:
-            share = F.nullif(share_of[lane], F.lit(0))
-            due = F.struct(_deadline(block, share, period).alias("deadline"), lane.alias("lane"))
-            return F.when(_release(block, share, period) <= slot, due)
-
-        def advance(chosen: Column) -> Column:
-            served = F.transform(state["served"], lambda n, lane: n + (lane == chosen).cast("long"))
-            return _state(served, F.array_append(state["order"], chosen))
-
-        return let(F.array_min(F.transform(state["served"], claim))["lane"], advance)
-
-    start = _state(F.array_repeat(F.lit(0), len(shares)), F.array())
-    slots = F.slice(F.sequence(F.lit(0), F.lit(period)), 1, period)
-    order = F.aggregate(slots, start, serve, lambda state: state["order"])
-    served = spark.range(1, numPartitions=1).select(F.posexplode(order).alias("slot", "lane"))
-    own_slots = F.array_sort(F.collect_list("slot")).alias("slots")
-    return materialize(served.groupBy("lane").agg(own_slots))
-
-
-def _state(served: Column, order: Column) -> Column:
-    return F.struct(
-        served.cast("array<long>").alias("served"), order.cast("array<int>").alias("order")
+def _lane() -> Column:
+    """A key for each ``source`` that is never null and sorts by name, the null source last."""
+    return F.coalesce(F.concat(F.lit("0"), F.col("source").cast("string")), F.lit("1"))
+
+
+def _shares(sizes: DataFrame, weights: Weights) -> DataFrame:
+    """Each ``lane`` of ``sizes`` with a whole number in proportion to its weight as ``share``."""
+    rest = 0
+    if isinstance(weights, Mapping):
+        rest = weights.get(None, 0)
+        named = [(source, weight) for source, weight in weights.items() if source is not None]
+        weights = local_table(sizes.sparkSession, named, "source string, weight long")
+    weight = F.col("weight")
+    given = materialize(weights.select(_lane().alias("lane"), weight))
+    if rest < 0 or not given.where((weight < 0) | (weight >= 10**18)).isEmpty():
+        raise ValueError("weights must be numbers from 0 to below 10 ** 18")
+
+    billionths = F.greatest(weight.cast("decimal(27,9)") * 10**9, (weight > 0).cast("int"))
+    own = given.groupBy("lane").agg(F.sum(billionths.cast("decimal(38,0)")).alias("share"))
+    lanes, share = sizes.join(own, "lane", "left"), F.col("share")
+    if rest and (rest_size := lanes.where(share.isNull()).agg(F.sum("size")).first()[0]):
+        # Scaling the others up divides the weight of the rest without rounding.
+        share = F.coalesce(share * rest_size, F.col("size") * F.lit(Decimal(rest * 10**9)))
+    return lanes.select("lane", F.coalesce(share, F.lit(0)).alias("share"))
+
+
+def _blocks(shares: DataFrame, total: Column, n_slots: int) -> DataFrame:
+    """Each ``block`` of a ``lane`` whose ``release`` is in the mix, with its ``deadline``."""
+    share, block, first, last = (F.col(name) for name in ("share", "block", "first", "last"))
+    lanes = shares.withColumn("last", _quotient(share * n_slots + total - 1, total) - 1)
+    firsts = F.explode(F.sequence(F.lit(0), last, F.lit(RANGE_ROWS)))
+    runs = lanes.where(last >= 0).withColumn("first", firsts).repartition("lane", "first")
+    run = F.explode(F.sequence(first, F.least(first + RANGE_ROWS - 1, last)))
+    return runs.withColumn("block", run).select(
+        "lane",
+        "block",
+        _quotient(block * total, share).alias("release"),
+        _quotient((block + 1) * total + share - 1, share).alias("deadline"),
     )
 
 
@@ -129,25 +141,15 @@ def _quotient(dividend: Column, divisor: Column | int) -> Column:
     return F.call_function("div", dividend, F.lit(divisor))
 
 
-def _release(block: Column, share: Column, period: int) -> Column:
-    return _quotient(block * period, share)
-
-
-def _deadline(block: Column, share: Column, period: int) -> Column:
-    return _quotient((block + 1) * period + share - 1, share)
-
-
-def _rank_in_lanes(docs: DataFrame, names: list[str], seed: int) -> tuple[DataFrame, dict]:
-    """The boxed rows with their ``lane``, its ``size`` and a random ``rank``; and each lane's size.
+def _shuffle_in_lanes(docs: DataFrame, n_docs: int, seed: int) -> tuple[DataFrame, DataFrame]:
+    """The boxed rows with their ``lane``, a random ``range`` and their place ``in_range``; and for
+    each range the number of rows ``before`` it in its lane, and the lane's ``size``.
 
-    Rows are ordered by a hash, whose leading bits cut even a huge source into small ranges. Each
-    range is numbered apart, starting from the count of those before it.
+    Rows are ordered by a hash, whose leading bits cut even a huge source into small ranges.
     """
-    place = F.array_position(F.lit(names).cast("array<string>"), F.col("source").cast("string"))
-    lane = F.when(place > 0, place - 1).otherwise(len(names)).cast("int")
     lot = F.xxhash64(F.lit(seed), "doc_id", "text")
-    bits = max(_LEAST_RANGE_BITS, (docs.count() // RANGE_ROWS).bit_length())
-    rows = boxed(docs, lane=lane, lot=lot).withColumn("range", F.shiftright("lot", 64 - bits))
+    bits = max(_LEAST_RANGE_BITS, (n_docs // RANGE_ROWS).bit_length())
+    rows = boxed(docs, lane=_lane(), lot=lot).withColumn("range", F.shiftright("lot", 64 - bits))
 
     whole_lane = Window.partitionBy("lane")
     ranges = materialize(
@@ -161,7 +163,4 @@ def _rank_in_lanes(docs: DataFrame, names: list[str], seed: int) -> tuple[DataFr
         )
     )
     in_range = F.row_number().over(Window.partitionBy("lane", "range").orderBy("lot")) - 1
-    ranked = rows.withColumn("in_range", in_range).join(ranges, ["lane", "range"])
-    rank = (F.col("before") + F.col("in_range")).alias("rank")
-    sizes = dict(ranges.select("lane", "size").distinct().collect())
-    return ranked.select("row", "lane", "size", rank), sizes
+    return rows.withColumn("in_range", in_range), ranges

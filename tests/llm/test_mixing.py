@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import math
+import random
 from collections import Counter
 from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
 
+from feedtone.llm import deadlines
 from feedtone.llm.mixing import mix, temperature_weights
 from feedtone.sources.tables import local_table
 from tests.llm.support import bag, keeps_clashing_columns, with_clashing_columns
@@ -81,6 +83,45 @@ def test_no_documents_give_no_mix(spark):
     assert mix(corpus(spark), temperature_weights(corpus(spark))).isEmpty()
 
 
-def test_tiny_sources_are_weighed_together(spark):
-    docs = corpus(spark, large=900, small=100, **{f"tiny{n}": 1 for n in range(100)})
-    assert temperature_weights(docs, period=100) == {"large": 60, "small": 20, None: 20}
+def test_thousands_of_small_sources_beside_a_hot_one_each_keep_their_own_share(spark):
+    sizes = {"hot": 150**2, **{f"small{n}": (1 + n % 3) ** 2 for n in range(3000)}}
+    docs = corpus(spark, **sizes).union(local_table(spark, [(-1, "text", None)], DOCS))
+    roots = {source: math.isqrt(size) for source, size in sizes.items()} | {None: 1}
+    total, n_slots = sum(roots.values()), math.ceil(docs.count() / 8)
+    rows = mix(docs, temperature_weights(docs)).collect()
+    targets = {source: root / total for source, root in roots.items()}
+    assert {row.source: row.target_weight for row in rows} == pytest.approx(targets)
+
+    drawn = [row for row in rows if row.position is not None]
+    assert sorted(row.position for row in drawn) == list(range(n_slots * 8))
+    blocks = sorted({(r.slot, r.source, r.block, r.release, r.deadline) for r in drawn})
+    served = Counter()
+    for slot, source, block, release, deadline in blocks:
+        share = Fraction(roots[source], total)
+        assert (release, deadline) == (block // share, math.ceil((block + 1) / share))
+        assert block == served[source] and release <= slot < deadline
+        served[source] += 1
+    assert all(abs(served[source] - target * n_slots) < 1 for source, target in targets.items())
+
+
+def test_unnamed_sources_divide_their_weight_and_weights_may_be_large(spark):
+    rows = mix(corpus(spark, a=8, b=6, c=2), {"a": 10**6, None: 10**6}, block_rows=2).collect()
+    assert Counter((row.source, row.target_weight) for row in rows) == {
+        ("a", 0.5): 8, ("b", 0.375): 6, ("c", 0.125): 2,
+    }
+    assert len({(row.slot, row.source) for row in rows}) == 8
+
+
+@pytest.mark.parametrize("cell_bits", [4, deadlines.CELL_BITS])
+def test_halving_gives_the_schedule_of_one_slot_after_the_other(spark, monkeypatch, cell_bits):
+    monkeypatch.setattr(deadlines, "CELL_BITS", cell_bits)
+    rng = random.Random(3)
+    releases = [0] * 40 + [rng.randrange(300) for _ in range(216)]
+    jobs = [(release + rng.randint(1, 90), n, release) for n, release in enumerate(releases)]
+    table = local_table(spark, jobs, "deadline long, name long, release long")
+    expected = []
+    for slot in range(280):
+        if waiting := [job for job in jobs if job[2] <= slot]:
+            jobs.remove(min(waiting))
+            expected.append((*min(waiting), slot))
+    assert bag(deadlines.earliest_deadline_first(table, 280, "name").collect()) == bag(expected)
