@@ -24,7 +24,6 @@ from feedtone.llm.words import as_lists, hash_words_and_stems, tally
 from feedtone.storage.scratch import materialize, scratch_scope
 
 MAX_TRAINING_ROWS = 20_000
-MAX_VOCABULARY = 8192
 FOLDS = 3
 THRESHOLD = 0.5
 
@@ -109,8 +108,8 @@ def train_chain(
     """Learn the 0/1 columns ``categories`` of ``labels``, in this order, from the ``text``.
 
     The fit sees a ``labelled_sample`` of at most ``max_rows`` texts, and of those only the counts
-    of the ``MAX_VOCABULARY`` most telling words leave the executors. A category without a positive
-    example, as with empty tables, gets probabilities below one half.
+    of the telling words, however many, leave the executors. A category without a positive example,
+    as with empty tables, gets probabilities below one half.
     """
     sample = _sample(docs, labels.select("doc_id", *categories), max_rows, seed)
     return _train(sample, {category: F.col(category) == 1 for category in categories})
@@ -217,16 +216,14 @@ def _bags(texts: pa.Array) -> pa.StructArray:
 
 
 def _choose_vocabulary(bags: DataFrame) -> DataFrame:
-    """The words that are in marked texts most often beyond chance."""
+    """All words that are in marked texts well beyond chance."""
     marked = F.array_max("marks").cast("int").alias("marked")
     rate = bags.agg(F.avg(marked)).first()[0] or 0.0
     words = bags.select(marked, F.explode("bag.words").alias("word"))
     tallies = words.groupBy("word").agg(F.count("*").alias("n"), F.sum("marked").alias("k"))
     n, k = F.col("n"), F.col("k")
     # The odds of a mark must be at least doubled.
-    telling = tallies.where((k >= 2) & (k * (1 - rate) >= 2 * (n - k) * rate))
-    surplus = (k - n * rate) / F.sqrt(n)
-    return telling.orderBy(surplus.desc(), "word").limit(MAX_VOCABULARY).select("word")
+    return tallies.where((k >= 2) & (k * (1 - rate) >= 2 * (n - k) * rate)).select("word")
 
 
 def _look_up(vocabulary: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -83,6 +83,18 @@ def test_a_later_link_leans_on_an_earlier_one(spark):
     assert links["b"].word_weights.sum() < links["a"].word_weights.sum()
 
 
+def test_a_rare_telling_word_counts_beside_thousands_of_commoner_ones(spark):
+    # The abuse is made up for the test.
+    tirade = " ".join(prose(random.Random(11), 10_000, 10**7))
+    texts = [f"{tirade} {n}" for n in range(12)] + [f"snarglefoot {n}" for n in range(12, 22)]
+    texts += [f"calm {n}" for n in range(22, 300)]
+    labels = local_table(spark, [(n, int(n < 22)) for n in range(300)], "doc_id long, toxic int")
+    learned = toxicity.train_chain(documents(spark, enumerate(texts)), labels, ["toxic"])
+    kept = toxicity.drop_toxic(documents(spark, [(1, "snarglefoot"), (2, "calm")]), learned)
+    assert [row.doc_id for row in kept.collect()] == [2]
+    assert len(learned.vocabulary) > 10_000
+
+
 def test_models_without_examples_still_score(spark):
     docs, nothing = documents(spark, ODD[:5]), documents(spark, [])
     labels = local_table(spark, [], SCHEMAS["labels"])
