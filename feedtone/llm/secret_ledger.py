@@ -31,18 +31,22 @@ class Rule:
     """Secrets of a ``kind``: the leftmost, non-overlapping matches of a Java ``pattern``.
 
     The secret is the match's ``group``, with which the match must end. A match whose secret has
-    fewer than ``min_length`` characters is dropped, but still uses up its text.
+    fewer than ``min_length`` characters is dropped, but still uses up its text. The span is that
+    of the secret, or with ``whole_match`` that of all the match, such as a name and its value.
     """
 
     kind: str
     pattern: str
     group: int = 0
     min_length: int = 1
+    whole_match: bool = False
 
     @property
     def version(self) -> str:
         """Changes with any part of the rule, so that an edited rule scans everything again."""
-        return f"{self.kind}@{hashlib.sha256(repr(astuple(self)).encode()).hexdigest()[:12]}"
+        # Unless it is set, ``whole_match`` is left out, so ledgers written without it stay valid.
+        parts = astuple(self) if self.whole_match else astuple(self)[:-1]
+        return f"{self.kind}@{hashlib.sha256(repr(parts).encode()).hexdigest()[:12]}"
 
 
 # Assigned credentials, cloud access key ids, and long hexadecimal strings.
@@ -53,6 +57,7 @@ BASE_RULES = (
         r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
         group=2,
         min_length=12,
+        whole_match=True,
     ),
     Rule("access", r"AKIA[A-Z0-9]{14,}"),
     Rule("hex", r"[0-9a-f]{16,}"),
@@ -163,7 +168,7 @@ def _with_text(pending: DataFrame, blobs: DataFrame) -> DataFrame:
 
 
 def _matches(rule: Rule) -> Column:
-    """Each match's secret ``length``, and how far its end lies beyond that of the match before.
+    """Each match's span ``length``, and how far its end lies beyond that of the match before.
 
     Spark reports no positions of matches, but splitting by the pattern gives the gaps between them.
     """
@@ -175,7 +180,7 @@ def _matches(rule: Rule) -> Column:
             F.lit(rule.version).alias("rule"),
             number.alias("number"),
             (gap + whole).alias("advance"),
-            secret.alias("length"),
+            (whole if rule.whole_match else secret).alias("length"),
             (secret >= rule.min_length).alias("long_enough"),
         )
 
