@@ -15,8 +15,11 @@ from feedtone.llm.frames import text_or_empty
 from feedtone.operators.joins import fits_broadcast, join_stored, lookup_joiner
 from feedtone.storage.scratch import materialize
 
+# Listed one by one: Java looks single characters up in a table, but tries ranges in turn, which
+# takes several times as long.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
 # ASCII letters and digits, and everything beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+WORD = f"[^{_SEPARATORS}]+"
 # One task indexes this much text. Its postings, fifteen times as large, are then sorted in memory.
 SEGMENT_BYTES = 5 * 1024 * 1024
 
@@ -100,11 +103,13 @@ class PositionalIndex:
         return occurrences.where("n_found = n_terms").drop("n_found", "n_terms")
 
     def _by_rarity(self, terms: DataFrame, small: bool) -> DataFrame:
-        """The terms of the phrases that can occur, with ``rarity`` 1 for each one's rarest."""
-        used = self.postings.join(F.broadcast(terms), "term", "semi") if small else self.postings
-        counted = lookup_joiner(terms, "term", "inner", small)(
-            materialize(used.groupBy("term").count())
-        )
+        """The terms of the phrases that can occur, with ``rarity`` 1 for each one's rarest.
+
+        Terms with equal hashes share a count. It only ranks them: matching compares the terms.
+        """
+        counts = self._narrowed_to(terms, small).groupBy(_term_hash()).count()
+        hashed = terms.select("*", _term_hash())
+        counted = lookup_joiner(hashed, "term_hash", "inner", small)(materialize(counts))
         phrase = Window.partitionBy("phrase")
         ranked = counted.withColumns(
             {
@@ -112,11 +117,12 @@ class PositionalIndex:
                 "n_known": F.count("*").over(phrase),
             }
         )
-        return materialize(ranked.where("n_known = n_terms").drop("count", "n_known"))
+        return materialize(ranked.where("n_known = n_terms").drop("term_hash", "count", "n_known"))
 
     def _intersect_rarest(self, terms: DataFrame, slack: int, small: bool) -> DataFrame:
         """The starts on which the offset-adjusted lists of a phrase's two rarest terms agree."""
-        hits = lookup_joiner(self.postings, "term", "inner", small)(terms.where("rarity <= 2"))
+        rarest = terms.where("rarity <= 2")
+        hits = lookup_joiner(self._narrowed_to(rarest, small), "term", "inner", small)(rarest)
         hits = hits.withColumn("shift", _shifts((F.col("rarity") - 1) * slack))
         start = (F.col("position") - F.col("offset") - F.col("shift")).alias("start")
         agreed = hits.groupBy("phrase", "doc_key", start, "n_terms").agg(
@@ -124,6 +130,19 @@ class PositionalIndex:
         )
         return agreed.where("n_lists = least(n_terms, 2)").select("phrase", "doc_key", "start")
 
+    def _narrowed_to(self, terms: DataFrame, small: bool) -> DataFrame:
+        """The postings, and if the terms are few, only those with the hash of one of them."""
+        if not small:
+            return self.postings
+        hashes = F.broadcast(terms.select(_term_hash()).distinct())
+        hashed = self.postings.select("*", _term_hash())
+        return hashed.join(hashes, "term_hash", "semi").drop("term_hash")
+
+
+def _term_hash() -> Column:
+    """A number for the ``term``, by which Spark joins and groups quicker than by a string."""
+    return F.xxhash64("term").alias("term_hash")
+
 
 def _shifts(slack: Column) -> Column:
     return F.explode(F.sequence(-slack, slack))

@@ -5,8 +5,11 @@ from __future__ import annotations
 import random
 import re
 
+from pyspark.sql import functions as F
+
+from feedtone.llm import inverted_index
 from feedtone.llm.decontamination import contamination, drop_contaminated
-from feedtone.llm.inverted_index import PositionalIndex
+from feedtone.llm.inverted_index import WORD, PositionalIndex, term_of, words_of
 from feedtone.sources.tables import local_table
 from tests.llm.support import bag, documents, keeps_clashing_columns, prose, with_clashing_columns
 
@@ -65,6 +68,20 @@ def test_a_benchmark_too_large_to_broadcast_hits_the_same(spark, as_if_large):
     assert screened(spark, *corpus()) == expected(*corpus())
 
 
+def test_words_are_cut_at_every_separator_without_slow_character_ranges(spark):
+    assert "-" not in WORD
+    text = "".join(f"a{chr(code)}Z " for code in [*range(0x300), 0x2028, 0xFFFF, 0x1F600, 0x10FFFF])
+    terms = F.transform(words_of(F.col("text")), term_of)
+    assert documents(spark, [(1, text)]).select(terms).first()[0] == words(text)
+
+
+def test_terms_with_equal_hashes_are_told_apart(spark, monkeypatch):
+    monkeypatch.setattr(inverted_index, "_term_hash", lambda: F.length("term").alias("term_hash"))
+    docs = [(1, "the old cat"), (2, "the old dog"), (3, "cat old the")]
+    items = [(1, "the old cat"), (2, "the old fox"), (3, "owl"), (4, "dog")]
+    assert screened(spark, docs, items) == [(1, 3, 3, [1]), (2, 3, 1, [4]), (3, 3, 0, [])]
+
+
 def test_empty_tables_hit_nothing(spark):
     assert screened(spark, [], [(1, "a b")]) == []
     assert screened(spark, [(1, "a b")], []) == [(1, 2, 0, [])]
